@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from petalake.functions.numbers import all_of, is_finite
 from petalake.operators.checks import QualityError, require_columns
+from petalake.operators.lookup import join_lookup
 from petalake.operators.quantiles import count_values, finite_values, rank_values
 from petalake.sources.scratch import Snapshot, snapshot
 from petalake.sources.storage import Storage
@@ -145,12 +146,18 @@ def fit_to_cells(cells: DataFrame, binning: Bucketizer, label: str, params: Fore
     if not 0 < len(classes) <= MAX_CLASSES:
         raise QualityError(f"Training needs between 1 and {MAX_CLASSES} values of {label}")
     labels = sorted(found[label] for found in classes)
-    index = F.array_position(F.lit(labels), F.col(label)).cast("double") - 1
-    class_count = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
 
     # Bootstrap weights follow a row's place, so fixed places make the fit repeatable, also after a lost task.
     tasks = max(_MIN_TASKS, sum(found.cells for found in classes) // _CELLS_PER_TASK)
     placed = cells.repartition(tasks, _CELL).sortWithinPartitions(_CELL, label)
+    assembler = VectorAssembler(inputCols=binning.getOutputCols(), outputCol="_features")
+    class_index = F.array_position(F.lit(labels), F.col(label)).cast("double") - 1
+    training = assembler.transform(binning.transform(placed)).select(
+        # Bucketizer marks its bins as categories, for which the trees would ignore their order.
+        F.col("_features").alias("_features", metadata={"ml_attr": {"num_attrs": len(features)}}),
+        class_index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}),
+        WEIGHT,
+    )
     forest = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",
@@ -164,14 +171,14 @@ def fit_to_cells(cells: DataFrame, binning: Bucketizer, label: str, params: Fore
         minWeightFractionPerNode=min((params.min_leaf_rows - 0.5) / sum(found.rows for found in classes), 0.499),
         cacheNodeIds=True,
         seed=params.seed,
-    )
-    stages = [binning, VectorAssembler(inputCols=binning.getOutputCols(), outputCol="_features"), forest]
-    pipeline = Pipeline(stages=stages).fit(placed.select(*features, WEIGHT, index.alias("_label", metadata=class_count)))
-    examples = cells.select(*features).orderBy(F.xxhash64(*features)).take(3)
-    return Classifier(pipeline, features, labels, [example.asDict() for example in examples])
+    ).fit(training)
+    examples = [example.asDict() for example in cells.select(*features).orderBy(F.xxhash64(*features)).take(3)]
+    return Classifier(PipelineModel([binning, assembler, forest]), features, labels, examples)
 
 
-def fit_forest(rows: DataFrame, features: Sequence[str], label: str, params: ForestParams = ForestParams()) -> Classifier:
+def fit_forest(
+    rows: DataFrame, features: Sequence[str], label: str, params: ForestParams = ForestParams()
+) -> Classifier:
     """Fit a forest to all of ``rows``, which must have no missing feature or label."""
     binning = quantile_bins(rows, features)
     with count_cells(rows, binning, [label]) as cells:
