@@ -119,7 +119,8 @@ def _run(options: argparse.Namespace) -> int:
 
 def _stream(options: argparse.Namespace) -> int:
     """Run a streaming job on the files that appear in a folder."""
-    spark, (job, schema) = build_session(), _STREAMS[options.job]
+    spark = build_session()
+    (job, schema) = _STREAMS[options.job]
     stream = read_stream(spark, options.inbox, schema, options.format)
     job(stream, Warehouse(spark, options.output), options.interval).awaitTermination()
     return 0
@@ -128,7 +129,8 @@ def _stream(options: argparse.Namespace) -> int:
 def _notify(options: argparse.Namespace) -> int:
     """Post the cards for a warehouse's own job events to the configured webhook, each once."""
     warehouse = Warehouse(build_session(), options.output)
-    cards, url = alert_cards(Monitor(warehouse).calls()), Settings.of(warehouse.spark).webhook_url
+    cards = alert_cards(Monitor(warehouse).calls())
+    url = Settings.of(warehouse.spark).webhook_url
     deliver_cards(cards, warehouse.table("card_deliveries"), url).groupBy("outcome").count().show()
     return 0
 

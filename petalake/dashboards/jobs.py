@@ -25,7 +25,8 @@ def current_status(documents: DataFrame) -> DataFrame:
 
     Two aggregations take the place of a window, which would sort a busy job's log in one task.
     """
-    status, when = F.col("pipeline_status"), F.struct("logged_at", "log_id")
+    status = F.col("pipeline_status")
+    when = F.struct("logged_at", "log_id")
     reports = documents.where(
         (F.col("logger") == MONITOR_LOGGER) & F.col("pipeline_name").isNotNull() & status.isNotNull()
     )

@@ -81,7 +81,8 @@ def metric_timeline(documents: DataFrame, width: timedelta = DAY, size: int = 10
 
 def error_table(documents: DataFrame, size: int = 10) -> DataFrame:
     """The jobs with the most errors and warnings, split by level."""
-    level, shown = standard_level(F.col("level")), ("ERROR", "WARN")
+    level = standard_level(F.col("level"))
+    shown = ("ERROR", "WARN")
     per_level = F.map_from_arrays(F.lit(list(shown)), F.array(*(F.count_if(level == name) for name in shown)))
     jobs = (
         documents.where(F.col("pipeline_name").isNotNull() & level.isin(*shown))

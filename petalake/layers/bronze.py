@@ -52,7 +52,8 @@ def ingest(
         rows = reduce(DataFrame.unionByName, (_ROWS[file_format](files) for file_format in formats))
         refusals = reduce(DataFrame.unionByName, (_REFUSALS[file_format](files) for file_format in formats))
 
-        table, written = warehouse.table(target), Observation()
+        table = warehouse.table(target)
+        written = Observation()
         draft = table.draft(rows.observe(written, F.count("*").alias("record_count")))
         quarantine = warehouse.publish(quarantine_table(target), refusals)
         results = _check_files(files, table.read_draft(draft), quarantine, rules)

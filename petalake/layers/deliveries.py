@@ -17,8 +17,11 @@ from petalake.schemas import FEATURE_OF_MEASURE, FEATURES, FLOWER, FLOWER_COLUMN
 HEADER = ",".join(FLOWER.names)
 
 # Why a whole file, or one line, is refused.
-EMPTY_FILE, BAD_HEADER = "empty_file", "bad_header"
-FIELD_COUNT, NOT_A_NUMBER, NOT_AN_OBJECT = "field_count", "not_a_number", "not_an_object"
+EMPTY_FILE = "empty_file"
+BAD_HEADER = "bad_header"
+FIELD_COUNT = "field_count"
+NOT_A_NUMBER = "not_a_number"
+NOT_AN_OBJECT = "not_an_object"
 
 _WELL_FORMED = rf"\A(?:(?:{DECIMAL_NUMBER})?,){{{len(MEASURES)}}}[^,]*\z"
 _JSON_KEYS = schema_of(**dict.fromkeys((*FLOWER_COLUMNS, *FEATURES), ANY_JSON))
@@ -65,7 +68,8 @@ def csv_rows(files: DataFrame) -> DataFrame:
 def csv_refusals(files: DataFrame) -> DataFrame:
     """The CSV files and non-empty lines that give no bronze row, with the reason and their ``occurrences``."""
     is_empty = F.coalesce("content", F.lit("")) == ""
-    line, file_reason = F.col("line"), F.col("file_reason")
+    line = F.col("line")
+    file_reason = F.col("file_reason")
     checked = files_of_format(files, "csv").withColumn(
         "file_reason", F.when(is_empty, EMPTY_FILE).when(_first_line() != HEADER, BAD_HEADER)
     )
@@ -77,7 +81,9 @@ def csv_refusals(files: DataFrame) -> DataFrame:
 
 def csv_schema_report(files: DataFrame) -> DataFrame:
     """How the columns of each CSV file differ from the expected ones, and which measures hold text."""
-    header, expected, measures = F.col("header"), F.lit(list(FLOWER_COLUMNS)), F.lit(list(MEASURES))
+    header = F.col("header")
+    expected = F.lit(list(FLOWER_COLUMNS))
+    measures = F.lit(list(MEASURES))
 
     def text_measures(fields: Column) -> Column:
         def holds_text(measure: Column) -> Column:

@@ -20,7 +20,8 @@ def export_copies(
     bronze: DataFrame, folder: str, catalog_table: str, formats: Sequence[str] = ("parquet", "csv", "json")
 ) -> dict[str, DataFrame]:
     """Write one subfolder per format and a catalog table, and return each as read back, by route."""
-    spark, copies = bronze.sparkSession, {}
+    spark = bronze.sparkSession
+    copies = {}
     for file_format in formats:
         exports.write_folder(bronze, f"{folder}/{file_format}", file_format)
         copies[file_format] = exports.read_folder(spark, f"{folder}/{file_format}", file_format, bronze.schema)

@@ -73,7 +73,8 @@ def silver_quality_score(
 
 def silver_upsert(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2) -> DataFrame:
     """Merge the measurements, load by load, into a table of one current row per specimen."""
-    warehouse, name = Warehouse(spark, output), "silver_current"
+    warehouse = Warehouse(spark, output)
+    name = "silver_current"
     for load, rows in loads_of(warehouse, name, read_input(spark, data_dir, "measurements"), "batch_id", loads):
         silver.merge_specimens(warehouse, rows, name, load)
     return warehouse.read(name).select("specimen_id", *FLOWER_COLUMNS, "ingestion_timestamp", "batch_id")
@@ -91,7 +92,8 @@ def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Build the daily history of gold load by load, newest batches first, so that older ones come late."""
-    warehouse, name = Warehouse(spark, output), "gold_history"
+    warehouse = Warehouse(spark, output)
+    name = "gold_history"
     backlog = loads_of(warehouse, name, read_input(spark, data_dir, "measurements"), "batch_id", loads)
     for load, rows in reversed(backlog):
         gold.add_to_history(warehouse.table(name), silver.clean_rows(rows), load)

@@ -56,7 +56,8 @@ def _for_logger(settings: Mapping[str, str], default: str) -> Column:
 
 def with_route(documents: DataFrame, rules: RoutingRules) -> DataFrame:
     """Add ``min_level`` and ``route``. A document below its minimum, or of no known level, is dropped."""
-    ladder, min_level = F.lit(list(LEVELS)), _for_logger(rules.min_levels, rules.default_level)
+    ladder = F.lit(list(LEVELS))
+    min_level = _for_logger(rules.min_levels, rules.default_level)
     loud_enough = F.array_position(ladder, standard_level(F.col("level"))) >= F.array_position(ladder, min_level)
     route = F.when(loud_enough, _for_logger(rules.routes, rules.default_route)).otherwise(DROPPED)
     return documents.withColumns({"min_level": min_level, "route": route})

@@ -134,7 +134,8 @@ def entry_documents(lines: DataFrame) -> DataFrame:
 
 def errors_with_details(lines: DataFrame) -> DataFrame:
     """Every ERROR or FATAL entry, with the lines that follow it in its file up to the next entry."""
-    is_entry, detail = F.col("logged_at").isNotNull(), F.col("detail")
+    is_entry = F.col("logged_at").isNotNull()
+    detail = F.col("detail")
     # Other entries matter only as the end of a stack trace, so their text is left behind.
     slim = parse_lines(lines.where(F.col("line").isNotNull())).select(
         *LINE_KEY,

@@ -19,7 +19,9 @@ from petalake.sources.tables import Load, Warehouse
 
 GIGABYTE = 1024**3
 
-HOT, WARM, DELETE = "hot", "warm", "delete"
+HOT = "hot"
+WARM = "warm"
+DELETE = "delete"
 
 _FILE_PLAN = schema_of(log_date=DateType(), first_file=INT, file_count=INT)
 _RETENTION_REPORT = schema_of(log_date=DateType(), age_days=INT, tier=STRING, docs_before=LONG, docs_after=LONG)
@@ -98,7 +100,8 @@ class LogStore:
 
         Files are planned half full before compression, which leaves room for the unevenness of hashing.
         """
-        plan, file_total = [], 0
+        plan = []
+        file_total = 0
         for day, size in rows.groupBy("log_date").agg(F.sum(row_bytes(LOG_DOCUMENTS))).collect():
             if day is None:
                 raise ValueError("Every log document needs a logged_at")

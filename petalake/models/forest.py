@@ -98,7 +98,8 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Classifier:
-        storage, signature = Storage(spark, location), f"{location}/signature.json"
+        storage = Storage(spark, location)
+        signature = f"{location}/signature.json"
         if not storage.exists(signature):
             raise FileNotFoundError(f"No model is saved at {location}")
         return cls(PipelineModel.load(f"{location}/pipeline"), **json.loads(storage.read_bytes(signature)))

@@ -18,7 +18,8 @@ _TIE_TOLERANCE = 1e-9
 def open_linear(content: bytes) -> Model:
     """A JSON file with one entry of ``intercepts`` and one row of ``weights`` per class."""
     stored = json.loads(content)
-    intercepts, weights = np.array(stored["intercepts"], float), np.array(stored["weights"], float)
+    intercepts = np.array(stored["intercepts"], float)
+    weights = np.array(stored["weights"], float)
     # Not a matrix product, whose last digits can depend on the other rows of the batch.
     return lambda features: intercepts + (features[:, np.newaxis, :] * weights).sum(axis=2)
 
@@ -43,7 +44,8 @@ def classify(model: Model, samples: pd.DataFrame) -> pd.DataFrame:
     """The winning class index, the lowest on a tie, and its softmax probability; null without finite features."""
     features = samples.to_numpy(dtype=float, na_value=np.nan)
     usable = np.isfinite(features).all(axis=1)
-    winners, confidence = np.zeros(len(features), np.int32), np.full(len(features), np.nan)
+    winners = np.zeros(len(features), np.int32)
+    confidence = np.full(len(features), np.nan)
     if usable.any():
         scores = np.asarray(model(features[usable]), dtype=float)
         behind = scores - scores.max(axis=1, keepdims=True)

@@ -79,7 +79,8 @@ def forest_depth_comparison(
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """Compare forests of several depths on one split, and register only the best."""
-    store, rows = ModelStore(Warehouse(spark, output)), _training_rows(spark, data_dir)
+    store = ModelStore(Warehouse(spark, output))
+    rows = _training_rows(spark, data_dir)
     return training.compare_depths(store, rows, "measurements", run_time, depths, params=params)
 
 
@@ -129,7 +130,8 @@ def synthetic_inference_report(
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """Train and store a model, try it on synthetic flowers, and report them by predicted class."""
-    warehouse, rows = Warehouse(spark, output), _training_rows(spark, data_dir)
+    warehouse = Warehouse(spark, output)
+    rows = _training_rows(spark, data_dir)
     run_id = training.train_on_all_rows(ModelStore(warehouse), rows, "measurements", run_time, params=params)
     return inference.try_on_synthetic_flowers(warehouse, run_time=run_time, run_id=run_id, sample_count=sample_count)
 
@@ -147,7 +149,8 @@ def foreign_model_scoring(spark: SparkSession, data_dir: str, model_file: str =
 
 def inference_results_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save all earlier runs under their stamps, save the still open last day again, and list what is stored."""
-    history, results = read_input(spark, data_dir, "scored_history"), ResultsStore(Warehouse(spark, output), "run_results")
+    history = read_input(spark, data_dir, "scored_history")
+    results = ResultsStore(Warehouse(spark, output), "run_results")
     results.save(history)
     day = utc_date(F.col("inference_timestamp"))
     last_day = history.agg(F.max(day)).first()[0]

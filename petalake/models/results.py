@@ -14,7 +14,8 @@ from petalake.sources.scratch import snapshot
 from petalake.sources.tables import Warehouse
 
 # A run's stamp is its time in UTC, in Spark's and in Python's notation.
-_STAMP_PATTERN, _STAMP_FORMAT = "yyyyMMdd_HHmmss", "%Y%m%d_%H%M%S"
+_STAMP_PATTERN = "yyyyMMdd_HHmmss"
+_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
 def run_stamp(run_time: datetime) -> str:
@@ -29,7 +30,8 @@ class ResultsStore:
 
     def save(self, results: DataFrame) -> None:
         """Save the rows of any number of runs. Under one model and stamp, only the latest run survives."""
-        run, run_time = ["model_name", "inference_timestamp"], F.col("inference_timestamp")
+        run = ["model_name", "inference_timestamp"]
+        run_time = F.col("inference_timestamp")
         last_of_second = results.groupBy("model_name", F.unix_seconds(run_time)).agg(F.max(run_time).alias(run[1]))
         with snapshot(last_of_second.select(*run)) as surviving:
             stamped = join_lookup(results, surviving, run, "semi").withColumns(

@@ -66,7 +66,8 @@ class ModelStore:
         classifier: Classifier | None = None,
     ) -> str:
         """Record a finished run in the model's experiment and return its id. A classifier is saved first."""
-        run_id, when = uuid.uuid4().hex, as_utc(run_time)
+        run_id = uuid.uuid4().hex
+        when = as_utc(run_time)
         if classifier:
             classifier.save(self.spark, self.location(MODEL_URI % run_id))
         record = (
@@ -105,12 +106,14 @@ class ModelStore:
 
     def find_by_run(self, run_id: str | None = None) -> StoredModel:
         """The model of the named run; failing that, the newest among each experiment's most recent runs."""
-        source, run = "named_run", self.run(run_id).where(saved_a_model()).first() if run_id else None
+        source = "named_run"
+        run = self.run(run_id).where(saved_a_model()).first() if run_id else None
         if run is None:
             newest = discover_models(self.runs()).orderBy(F.desc("start_time"), F.desc("run_id")).first()
             if newest is None:
                 raise ModelNotFoundError("No recent run of any experiment saved a model. Train one first.")
-            source, run = "recent_run", self.run(newest.run_id).first()
+            source = "recent_run"
+            run = self.run(newest.run_id).first()
         return StoredModel(run.model_name, run.run_id, self._version_of(run.run_id), source)
 
     def location(self, uri: str) -> str:

@@ -57,7 +57,8 @@ class Trial:
     def log(self, store: ModelStore, model_name: str, input_table: str, run_time: datetime, save: bool = True) -> str:
         """Track the trial as a run, with the feature importances among its metrics, and return the run's id."""
         importances = {f"importance_{name}": share for name, share in self.classifier.importances().items()}
-        metrics, saved = {**self.metrics, **importances}, self.classifier if save else None
+        metrics = {**self.metrics, **importances}
+        saved = self.classifier if save else None
         return store.log_run(model_name, input_table, run_time, asdict(self.params), metrics, saved)
 
 
@@ -85,7 +86,8 @@ class HoldOut:
         predicted = classifier.score_cells(self._cells)
         confusion = snapshot(confusion_counts(predicted, self._label, "predicted_class", ["split"], forest.WEIGHT)).rows
         sides = {side.split: side for side in weighted_metrics(confusion, ["split"]).collect()}
-        train, test = sides[TRAIN], sides[TEST]
+        train = sides[TRAIN]
+        test = sides[TEST]
         metrics = {"train_accuracy": train.accuracy, "test_accuracy": test.accuracy, **{s: test[s] for s in SCORES}}
         test_confusion = confusion.where(F.col("split") == TEST)
         return Trial(params, classifier, train.sample_count, test.sample_count, metrics, test_confusion)

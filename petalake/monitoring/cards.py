@@ -54,7 +54,8 @@ def message_card(title: Column, text: Column, color: Column, facts: Column, mome
 
 
 def _leading_facts() -> Column:
-    subject, status = F.col("subject"), by_kind(STATUS_OF_KIND)
+    subject = F.col("subject")
+    status = by_kind(STATUS_OF_KIND)
     about_job = {"Pipeline": subject, "Status": status}
     about = {
         START: about_job,

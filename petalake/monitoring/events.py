@@ -17,7 +17,11 @@ MONITOR_LOGGER = "app.monitoring"
 METRICS_LOGGER = "app.metrics"
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
 
-START, SUCCESS, ERROR, QUALITY, MODEL_METRICS = "start", "success", "error", "quality", "model_metrics"
+START = "start"
+SUCCESS = "success"
+ERROR = "error"
+QUALITY = "quality"
+MODEL_METRICS = "model_metrics"
 
 # The job status that a kind of call reports.
 STATUS_OF_KIND = {START: "Started", SUCCESS: "Success", ERROR: "Failed"}

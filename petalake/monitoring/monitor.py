@@ -96,7 +96,9 @@ class JobRun:
 
 
 def _log(call: Mapping[str, Any], facts: Mapping[str, Any]) -> None:
-    kind, subject, passed = call["kind"], call["subject"], call.get("passed", True)
+    kind = call["kind"]
+    subject = call["subject"]
+    passed = call.get("passed", True)
     level = logging.ERROR if kind == events.ERROR else logging.INFO if passed else logging.WARNING
     outcome = "PASSED" if passed else "FAILED"
     _event_log.log(level, events.MESSAGES[kind].format(subject=subject, error=call.get("error_text"), outcome=outcome))

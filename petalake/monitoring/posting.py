@@ -11,7 +11,9 @@ import pandas as pd
 # Takes the URL, the JSON body, a key that identifies the card and a timeout; returns the HTTP status.
 Post = Callable[[str, str, str, float], int]
 
-DELIVERED, FAILED, NOT_CONFIGURED = "delivered", "failed", "not_configured"
+DELIVERED = "delivered"
+FAILED = "failed"
+NOT_CONFIGURED = "not_configured"
 
 
 def post_json(url: str, body: str, key: str, timeout: float) -> int:

@@ -88,7 +88,8 @@ def telemetry_rollup(spark: SparkSession, data_dir: str, output: str | None = No
 
 def vector_dot_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Multiply every vector pair, log the products, and warn of those above the configured threshold."""
-    warehouse, threshold = Warehouse(spark, output), Settings.of(spark).alert_threshold
+    warehouse = Warehouse(spark, output)
+    threshold = Settings.of(spark).alert_threshold
     pairs = read_input(spark, data_dir, "vector_pairs")
     scored = warehouse.publish("vector_products", vector_alarm.score_pairs(pairs, threshold))
     warehouse.table("vector_log").replace(vector_alarm.alarm_log(scored, threshold))

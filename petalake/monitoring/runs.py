@@ -37,7 +37,8 @@ def combine_run_states(states: DataFrame) -> DataFrame:
 
 def run_outcomes(states: DataFrame) -> DataFrame:
     """Each run's job, start, end, status and, for a success that follows its start, execution time."""
-    started_at, ended_at = F.col("started_at"), F.col("last_end.called_at")
+    started_at = F.col("started_at")
+    ended_at = F.col("last_end.called_at")
     status = F.coalesce("last_end.status", F.lit(STATUS_OF_KIND[START]))
     timed = (status == STATUS_OF_KIND[SUCCESS]) & (started_at <= ended_at)
     return states.select(

@@ -13,8 +13,10 @@ from petalake.monitoring.events import ERROR, text_or_none
 
 def telemetry_totals(records: DataFrame) -> DataFrame:
     """Per service, kind and name: the records, a counter's total, and the time spent in finished spans."""
-    is_counter, is_span = F.col("kind") == "counter", F.col("kind") == "span"
-    began, ended = F.col("recorded_at"), F.col("ended_at")
+    is_counter = F.col("kind") == "counter"
+    is_span = F.col("kind") == "span"
+    began = F.col("recorded_at")
+    ended = F.col("ended_at")
     duration = F.when(ended >= began, seconds_between(began, ended))
     # Summed as decimals, so that large increments of both signs cannot overflow on the way.
     amount = F.sum(F.coalesce("amount", F.lit(0)).cast("decimal(20,0)")).try_cast("long")
@@ -33,7 +35,9 @@ def telemetry_totals(records: DataFrame) -> DataFrame:
 
 def exception_alerts(records: DataFrame) -> DataFrame:
     """One alert card per exception record, naming the service, the exception's type and its context."""
-    service, exception_type, context = F.col("service_name"), F.col("name"), F.col("detail")
+    service = F.col("service_name")
+    exception_type = F.col("name")
+    context = F.col("detail")
     title = F.concat(F.lit("Exception in "), service, F.lit(": "), text_or_none(exception_type))
     facts = pairs_of({"Service": service, "Type": text_or_none(exception_type), "Context": text_or_none(context)})
     card = message_card(title, text_or_none(context), F.lit(COLORS[ERROR]), facts, F.col("recorded_at"))

@@ -18,8 +18,10 @@ def loads_of(warehouse: Warehouse, name: str, rows: DataFrame, column: str, coun
     Rows with equal values stay together, and rows without one go with the first load. The cut is
     kept in the warehouse under ``name``, so a stopped backlog resumes with the very same loads.
     """
-    value, row_count = F.col(column), rows.count()
-    storage, record = Storage(warehouse.spark, warehouse.root), f"{warehouse.location('backlogs')}/{name}.json"
+    value = F.col(column)
+    row_count = rows.count()
+    storage = Storage(warehouse.spark, warehouse.root)
+    record = f"{warehouse.location('backlogs')}/{name}.json"
     if not storage.exists(record):
         bounds = sample_bounds(rows.where(value.isNotNull()), value, count, row_count)
         storage.create(record, json.dumps({"shape": [column, count, row_count], "bounds": bounds}))

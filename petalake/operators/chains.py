@@ -61,7 +61,8 @@ def follow_path(links: DataFrame, start: int) -> Snapshot:
     on_path = F.col("step").isNotNull()
     goes_on = F.count_if(on_path & F.col("successor").isNotNull())
     numbered = links.select("node", "successor", F.when(F.col("node") == start, 0).cast("long").alias("step"))
-    state, stride = snapshot(numbered, goes_on=goes_on), 1
+    state = snapshot(numbered, goes_on=goes_on)
+    stride = 1
     while state.figures["goes_on"]:
         with state:
             arrivals = state.rows.where(F.col("successor").isNotNull()).select(

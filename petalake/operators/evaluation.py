@@ -22,7 +22,8 @@ def confusion_counts(
 
 def class_scores(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1, ``support`` and ``hits`` per class. A ratio with denominator 0 is 0."""
-    count, as_label = F.col("sample_count"), F.col("role") == 0
+    count = F.col("sample_count")
+    as_label = F.col("role") == 0
     roles = confusion.select(
         *by,
         count,

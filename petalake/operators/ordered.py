@@ -79,7 +79,8 @@ def scan_in_order(source: DataFrame | Snapshot, by: Sequence[str], order: Sequen
     blocked = rows.withColumn("_block", evaluated_once(_block_of(sort_key, bounds, block_count)))
 
     # Only a group that a bound falls into can span blocks: at most two carry rows for each bound.
-    lower, upper = F.get(bounds, F.col("_block") - 1), F.get(bounds, F.col("_block"))
+    lower = F.get(bounds, F.col("_block") - 1)
+    upper = F.get(bounds, F.col("_block"))
     at_a_bound = blocked.where(group.eqNullSafe(lower["_group"]) | group.eqNullSafe(upper["_group"]))
     totals = at_a_bound.groupBy(*by, "_block").agg(*(s.aggregate(s.value).alias(name) for name, s in scans.items()))
     across = Window.partitionBy(*by).orderBy("_block")

@@ -49,10 +49,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: count, mean, sample deviation, extremes and exact quartiles of its finite values."""
-    value, copies = F.col("value"), F.col("copies")
+    value = F.col("value")
+    copies = F.col("copies")
     counts = count_values(finite_values(rows, columns), ["feature"])
     ranked = rank_values(counts, ["feature"], value_sum=group_sum(value * copies))
-    mean, count = F.col("value_sum") / F.col("total"), F.sum(copies)
+    mean = F.col("value_sum") / F.col("total")
+    count = F.sum(copies)
     squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sum((value - mean) ** 2 * copies))
     return (
         ranked.unionByName(_feature_names(rows, columns), allowMissingColumns=True)
@@ -72,7 +74,8 @@ def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 15) -> DataFr
     """Counts of each column's finite values in equal bins over the columns' common range, empty bins included."""
     finite = F.array(*(finite_or_null(F.col(column)).cast("double") for column in columns))
     low, high = rows.agg(F.min(F.array_min(finite)), F.max(F.array_max(finite))).first()
-    start, span = F.lit(low).cast("double"), F.lit(high).cast("double") - F.lit(low).cast("double")
+    start = F.lit(low).cast("double")
+    span = F.lit(high).cast("double") - F.lit(low).cast("double")
     bins_below = F.floor(F.try_divide(bins * (F.col("value") - start), span))
     bin_of_value = F.least(F.coalesce(bins_below, F.lit(0)), F.lit(bins - 1)).cast("int") + 1
     values = finite_values(rows, columns).select("feature", bin_of_value.alias("bin"), F.lit(1).alias("found"))
@@ -92,7 +95,8 @@ def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 15) -> DataFr
 
 def box_plot(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group: exact quartiles, the whiskers within 1.5 interquartile ranges, and the number of outliers."""
-    value, copies = F.col("value"), F.col("copies")
+    value = F.col("value")
+    copies = F.col("copies")
     counts = count_values(finite_values(rows, [column], by), by)
     boxes = snapshot(rank_values(counts, by).groupBy(*by).agg(*exact_quantiles(QUARTILES)))
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
@@ -118,7 +122,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def cell(first: str, second: str) -> Column:
         both = is_finite(F.col(first)) & is_finite(F.col(second))
-        x, y = F.when(both, F.col(first)), F.when(both, F.col(second))
+        x = F.when(both, F.col(first))
+        y = F.when(both, F.col(second))
         varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
         ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
         coefficient = F.when(is_finite(ratio), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))

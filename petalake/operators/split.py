@@ -35,7 +35,8 @@ def stratified_split(rows: DataFrame, label: str, test_share: float = 0.2, seed:
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    columns, keys = rows.columns, [label, "_bucket"]
+    columns = rows.columns
+    keys = [label, "_bucket"]
     ticketed = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *columns))
     bucketed = ticketed.withColumn("_bucket", F.pmod("_ticket", F.lit(_BUCKETS)))
     with snapshot(bucketed.groupBy(*keys).agg(F.count("*").alias("_rows")), total=F.sum("_rows")) as buckets:
@@ -76,7 +77,9 @@ def _class_quotas(buckets: Snapshot, label: str, total: int, test_total: int) ->
 
 def _bucket_quotas(buckets: DataFrame, quotas: DataFrame, label: str) -> DataFrame:
     """The buckets that supply test rows, and how many. A class has at most ``_BUCKETS`` rows here."""
-    size, class_rows, quota = F.col("_rows"), F.col("_class_rows"), F.col("_quota")
+    size = F.col("_rows")
+    class_rows = F.col("_class_rows")
+    quota = F.col("_quota")
     overfull = size > class_rows * (_OVERFULL_FACTOR / _BUCKETS)
     in_order = Window.partitionBy(label).orderBy("_bucket")
     overfull_rows = F.sum(F.when(overfull, size).otherwise(0))

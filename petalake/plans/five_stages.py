@@ -23,7 +23,9 @@ TARGETS = ("dev", "prod")
 # The stages in order, and how often each is tried again after a failure.
 RETRIES = {"bronze": 1, "silver": 2, "gold": 2, "training": 2, "inference": 2}
 
-SUCCESS, FAILED, SKIPPED = "Success", "Failed", "Skipped"
+SUCCESS = "Success"
+FAILED = "Failed"
+SKIPPED = "Skipped"
 
 # Only a lack of rows stops the run; the other checks warn.
 _FILE_RULES = tuple(rule.as_warning() for rule in rules.DELIVERY_RULES)
@@ -85,12 +87,14 @@ class FiveStages:
         return {"row_count": rows.count()}
 
     def training(self) -> dict[str, float]:
-        names, shared = self._names("silver", "model_stats"), {"store": self.store, "monitor": self.monitor}
+        names = self._names("silver", "model_stats")
+        shared = {"store": self.store, "monitor": self.monitor}
         statistics = train_model(self.warehouse, *names, run_time=self.run_time, params=self.params, **shared).first()
         return {"row_count": statistics.test_rows, "accuracy": statistics.accuracy}
 
     def inference(self) -> dict[str, int]:
-        (results,), shared = self._names("inference_results"), {"store": self.store, "monitor": self.monitor}
+        (results,) = self._names("inference_results")
+        shared = {"store": self.store, "monitor": self.monitor}
         scored = run_inference(self.warehouse, target=results, run_time=self.run_time, **shared)
         return {"row_count": scored.where(F.col("predicted_class").isNotNull()).count()}
 

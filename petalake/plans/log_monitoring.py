@@ -21,7 +21,8 @@ def monitor_logs(warehouse: Warehouse, source: str = "log_lines") -> DataFrame:
     activity of each job and checked table per day. Nothing is sent.
     """
     with Monitor(warehouse).job("log_monitoring", input_table=source):
-        lines, table = warehouse.read(source), warehouse.table("log_entries", partition_by="log_date")
+        lines = warehouse.read(source)
+        table = warehouse.table("log_entries", partition_by="log_date")
         table.replace(clustered(parsing.entry_documents(lines), table))
         warehouse.table("log_rejects").replace(parsing.rejected_lines(lines))
         documents = table.read()
@@ -42,7 +43,8 @@ def _monitor_calls(documents: DataFrame) -> DataFrame:
 
 
 def _activity(calls: DataFrame, cards: DataFrame) -> DataFrame:
-    kind, keys = F.col("kind"), ("log_date", "subject")
+    kind = F.col("kind")
+    keys = ("log_date", "subject")
     alerts = cards.select(*keys, F.lit(True).alias("is_card"))
     return (
         calls.select(*keys, kind, "passed")

@@ -36,7 +36,8 @@ def model_stats_append(
     spark: SparkSession, data_dir: str, output: str | None = None, log_loss_since: datetime = LOG_LOSS_SINCE
 ) -> DataFrame:
     """Append the runs to the statistics table, which gains a column on the day that log loss was introduced."""
-    warehouse, tracked = Warehouse(spark, output), _runs(spark, data_dir)
+    warehouse = Warehouse(spark, output)
+    tracked = _runs(spark, data_dir)
     is_early = F.col("start_time") < instant(log_loss_since)
     runs.append_statistics(warehouse, runs.statistics_rows(tracked.where(is_early)))
     return runs.append_statistics(warehouse, runs.statistics_rows(tracked.where(~is_early), {"log_loss": "log_loss"}))
@@ -74,7 +75,8 @@ def registry_promote(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Store the registry with its history, then promote each model's newest unstaged version."""
-    registry, request_id = ModelRegistry(Warehouse(spark, output)), f"{stage}@{as_utc(run_time).isoformat()}"
+    registry = ModelRegistry(Warehouse(spark, output))
+    request_id = f"{stage}@{as_utc(run_time).isoformat()}"
     registry.register(_runs(spark, data_dir))
     registry.record_changes(read_input(spark, data_dir, "stage_changes"))
     registry.promote(request_id, run_time, stage)

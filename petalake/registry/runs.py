@@ -67,7 +67,9 @@ def mark_choices(discovered: DataFrame) -> DataFrame:
 
 def accuracy_progress(runs: DataFrame) -> DataFrame:
     """Each finished run's test accuracy beside that of the model's previous run and its best so far."""
-    accuracy, previous, best = F.col("accuracy"), F.col("previous.accuracy"), F.col("best_before")
+    accuracy = F.col("accuracy")
+    previous = F.col("previous.accuracy")
+    best = F.col("best_before")
     scored = finished_runs(runs).withColumn("accuracy", value_of(F.col("metrics"), STATISTICS["accuracy"]))
     usable = scored.where(is_finite(accuracy)).select("run_id", "model_name", "start_time", accuracy)
     scans = {"previous": max_before(F.struct(*RUN_ORDER, accuracy)), "best_before": max_before(accuracy)}

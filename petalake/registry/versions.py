@@ -17,7 +17,8 @@ from petalake.sources.inputs import conform
 from petalake.sources.scratch import snapshot
 from petalake.sources.tables import Load, Warehouse
 
-UNSTAGED, PRODUCTION = "None", "Production"
+UNSTAGED = "None"
+PRODUCTION = "Production"
 
 _VERSION = ("model_name", "version")
 
@@ -111,7 +112,8 @@ class ModelRegistry:
         The choice is written to the history under ``request_id`` before any version moves. A retry
         finds it there and completes it rather than choosing again.
         """
-        request, versions = Load(f"promotion-{request_id}"), self.versions.read()
+        request = Load(f"promotion-{request_id}")
+        versions = self.versions.read()
         unstaged = versions.where(F.col("stage") == UNSTAGED)
         candidates = unstaged if run_id is None else unstaged.where(F.col("run_id") == run_id)
         chosen = candidates.groupBy("model_name").agg(

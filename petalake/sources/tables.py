@@ -122,7 +122,9 @@ class Table:
 
         Raises ``FileExistsError`` if another writer has published since the draft was begun.
         """
-        previous, schema, folders = draft.follows, draft.schema, {}
+        previous = draft.follows
+        schema = draft.schema
+        folders = {}
         if replacing is not None and previous.schema is not None:
             if previous.partition_by != self.partition_by:
                 raise ValueError(f"{self.location} is partitioned by {previous.partition_by}")
@@ -164,7 +166,8 @@ class Table:
 
     def _latest(self) -> _Version:
         """The newest version, found by probing in growing steps instead of listing them all."""
-        number, step = self._known.number, 1
+        number = self._known.number
+        step = 1
         while step:
             if self._storage.exists(self._version_file(number + step)):
                 number, step = number + step, step * 2

@@ -52,7 +52,8 @@ def keep_layers_current(bronze: DataFrame, warehouse: Warehouse, interval: str |
 
 def ingest_log_lines(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Store each line once: entries, parsed, in ``live_log_entries`` and all others in ``live_log_rejects``."""
-    entries, rejects = warehouse.table("live_log_entries", "log_date"), warehouse.table("live_log_rejects")
+    entries = warehouse.table("live_log_entries", "log_date")
+    rejects = warehouse.table("live_log_rejects")
 
     def handle(batch: DataFrame, load: Load) -> None:
         insert_new(entries, parsing.entry_documents(batch), parsing.LINE_KEY, load)
@@ -150,8 +151,10 @@ def score_samples(
     samples: DataFrame, warehouse: Warehouse, interval: str | None = None, model_name: str = MODEL_NAME
 ) -> StreamingQuery:
     """Append predictions to ``live_predictions``. The model found at the first start also serves every restart."""
-    results, store = warehouse.table("live_predictions", "request_date"), ModelStore(warehouse)
-    storage, choice = Storage(warehouse.spark, results.location), f"{results.location}/model.json"
+    results = warehouse.table("live_predictions", "request_date")
+    store = ModelStore(warehouse)
+    storage = Storage(warehouse.spark, results.location)
+    choice = f"{results.location}/model.json"
     if not storage.exists(choice):
         storage.create(choice, json.dumps(asdict(store.find(model_name))))
     model = StoredModel(**json.loads(storage.read_bytes(choice)))

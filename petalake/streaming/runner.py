@@ -68,7 +68,8 @@ def replay(
     Each portion appears whole in the inbox ``name``. The job then resumes from its checkpoint, works
     the portion off and stops, as it would on a schedule. A stopped replay can be run again.
     """
-    inbox, storage = warehouse.location(name), Storage(warehouse.spark, warehouse.root)
+    inbox = warehouse.location(name)
+    storage = Storage(warehouse.spark, warehouse.root)
     for load, portion in loads_of(warehouse, name, rows, arrival, portions):
         if not storage.exists(f"{inbox}/{load.name}"):
             pending = storage.new_folder(warehouse.location("pending"), "portion-")
