@@ -26,7 +26,7 @@ from petalake.session import build_session
 from petalake.settings import Settings
 from petalake.sources.exports import write_folder
 from petalake.sources.inputs import read_delivery_folder, read_input
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 from petalake.streaming import jobs
 from petalake.streaming.runner import read_stream
 

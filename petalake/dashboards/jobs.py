@@ -12,6 +12,7 @@ from petalake.monitoring.events import ERROR, MONITOR_LOGGER, STATUS_OF_KIND, SU
 from petalake.monitoring.job_lists import job_definitions
 from petalake.operators.lookup import join_lookup, join_null_safe
 from petalake.operators.quantiles import approximate_quantiles
+from petalake.sources.inputs import listed_values
 from petalake.sources.scratch import snapshot
 
 _JOB = ("environment", "pipeline_name")
@@ -91,7 +92,7 @@ def distinct_estimates(documents: DataFrame) -> DataFrame:
     )
     overall = F.lit(None).cast("date")
     both_levels = days.withColumn("log_date", F.explode(F.array_distinct(F.array("log_date", overall))))
-    even_if_empty = documents.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("doc_count"))
+    even_if_empty = listed_values(documents.sparkSession, "doc_count", [0])
     return (
         both_levels.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("log_date")

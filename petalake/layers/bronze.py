@@ -13,7 +13,7 @@ from petalake.monitoring.monitor import Monitor
 from petalake.operators.checks import ERROR, QualityError, Rule, check_results, observe
 from petalake.quality.reporting import checks_table, report_checks
 from petalake.quality.rules import DELIVERY_RULES
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 _ROWS = {"csv": deliveries.csv_rows, "json": deliveries.json_rows}
 _REFUSALS = {"csv": deliveries.csv_refusals, "json": deliveries.json_refusals}

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from petalake.functions.numbers import finite_or_null, how_many
 from petalake.monitoring.monitor import JobRun
 from petalake.schemas import FLOWER_COLUMNS, LABEL, MEASURES
-from petalake.sources import exports
+from petalake.sources.catalog import read_catalog_table, write_catalog_table
+from petalake.sources.exports import read_folder, write_folder
 
 CATALOG_ROUTE = "sql"
 
@@ -23,10 +24,10 @@ def export_copies(
     spark = bronze.sparkSession
     copies = {}
     for file_format in formats:
-        exports.write_folder(bronze, f"{folder}/{file_format}", file_format)
-        copies[file_format] = exports.read_folder(spark, f"{folder}/{file_format}", file_format, bronze.schema)
-    exports.write_catalog_table(bronze, catalog_table, f"{folder}/catalog")
-    return {**copies, CATALOG_ROUTE: exports.read_catalog_table(spark, catalog_table)}
+        write_folder(bronze, f"{folder}/{file_format}", file_format)
+        copies[file_format] = read_folder(spark, f"{folder}/{file_format}", file_format, bronze.schema)
+    write_catalog_table(bronze, catalog_table, f"{folder}/catalog")
+    return {**copies, CATALOG_ROUTE: read_catalog_table(spark, catalog_table)}
 
 
 def check_copies(copies: Mapping[str, DataFrame], run: JobRun) -> None:

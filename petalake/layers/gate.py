@@ -12,7 +12,7 @@ from petalake.operators.lookup import join_lookup
 from petalake.operators.merge import insert_new, upsert
 from petalake.quality.rules import DELIVERY_RULES
 from petalake.sources.scratch import snapshot
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 _DELIVERY = ("source", "batch_id")
 

@@ -13,7 +13,8 @@ from petalake.operators.checks import Rule
 from petalake.quality.reporting import publish_checked
 from petalake.quality.rules import AVERAGES, GOLD_RULES
 from petalake.schemas import LABEL, MEASURES
-from petalake.sources.tables import Load, Table, Warehouse
+from petalake.sources.tables import Load, Table
+from petalake.sources.warehouse import Warehouse
 
 SUMS = tuple(f"sum_{measure}" for measure in MEASURES)
 

@@ -15,7 +15,7 @@ from petalake.quality.rules import AVERAGES
 from petalake.schemas import FLOWER_COLUMNS, LABEL
 from petalake.settings import DEFAULT_RUN_TIME
 from petalake.sources.inputs import read_input, read_input_as_stored
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 
 def _with_landing_files(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:

@@ -18,7 +18,8 @@ from petalake.quality.reporting import publish_checked
 from petalake.quality.rules import SILVER_RULES
 from petalake.schemas import FLOWER_COLUMNS, LABEL, MEASURES
 from petalake.sources.scratch import snapshot
-from petalake.sources.tables import Load, Warehouse
+from petalake.sources.tables import Load
+from petalake.sources.warehouse import Warehouse
 
 INGEST_COLUMNS = ("ingestion_timestamp", "source", "batch_id")
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalake.monitoring.events import METRICS_LOGGER
-from petalake.sources.tables import Table, Warehouse
+from petalake.sources.tables import Table
+from petalake.sources.warehouse import Warehouse
 
 LEVELS = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL")
 

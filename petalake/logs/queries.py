@@ -12,7 +12,7 @@ from petalake.logs.store import GIGABYTE, LogStore
 from petalake.operators.backlog import loads_of
 from petalake.settings import DEFAULT_RUN_TIME
 from petalake.sources.inputs import read_input
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 
 def log_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ from petalake.functions.sizes import row_bytes
 from petalake.functions.times import utc_date
 from petalake.schemas import INT, LOG_DOCUMENTS, LONG, STRING, schema_of
 from petalake.sources.inputs import conform, literal_rows
-from petalake.sources.tables import Load, Warehouse
+from petalake.sources.tables import Load
+from petalake.sources.warehouse import Warehouse
 
 GIGABYTE = 1024**3
 

@@ -15,7 +15,7 @@ from petalake.monitoring.monitor import Monitor
 from petalake.operators.profile import describe, group_means, with_share_of_all
 from petalake.registry.versions import PRODUCTION
 from petalake.schemas import FEATURE_OF_MEASURE, FEATURES
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 
 def with_model_details(scored: DataFrame, model: StoredModel) -> DataFrame:

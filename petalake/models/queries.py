@@ -21,7 +21,7 @@ from petalake.registry.versions import PRODUCTION
 from petalake.schemas import DOUBLE, FEATURE_OF_MEASURE, FEATURES, INT, LABEL, MEASURES, STRING, schema_of
 from petalake.settings import DEFAULT_RUN_TIME
 from petalake.sources.inputs import literal_rows, read_input, read_input_as_stored
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 _IMPORTANCES = schema_of(feature=STRING, importance=DOUBLE, importance_rank=INT)
 

@@ -11,7 +11,7 @@ from petalake.functions.times import as_utc, utc_date, utc_text
 from petalake.operators.lookup import join_lookup
 from petalake.operators.merge import upsert
 from petalake.sources.scratch import snapshot
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 # A run's stamp is its time in UTC, in Spark's and in Python's notation.
 _STAMP_PATTERN = "yyyyMMdd_HHmmss"

@@ -18,7 +18,7 @@ from petalake.registry.runs import FINISHED, MODEL_ARTIFACT, MODEL_URI, discover
 from petalake.registry.versions import PRODUCTION, ModelRegistry
 from petalake.schemas import MODEL_RUNS
 from petalake.sources.inputs import literal_rows, no_rows
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 MODEL_NAME = "species_classifier"
 

@@ -25,7 +25,7 @@ from petalake.registry.versions import PRODUCTION
 from petalake.schemas import BOOLEAN, DOUBLE, FLOWER_COLUMNS, INT, LABEL, LONG, MEASURES, schema_of
 from petalake.sources.inputs import literal_rows
 from petalake.sources.scratch import snapshot
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 _COMPARISON = schema_of(
     max_depth=INT,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from petalake.functions.pairs import distinct_entries
 from petalake.functions.times import utc_date, utc_text
 from petalake.operators.merge import insert_new
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 MONITOR_LOGGER = "app.monitoring"
 METRICS_LOGGER = "app.metrics"

@@ -18,7 +18,7 @@ from petalake.schemas import MONITOR_CALLS
 from petalake.settings import Settings
 from petalake.sources.inputs import no_rows
 from petalake.sources.storage import Storage
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 _event_log = logging.getLogger(events.MONITOR_LOGGER)
 _metric_log = logging.getLogger(events.METRICS_LOGGER)

@@ -11,7 +11,7 @@ from petalake.monitoring.job_lists import find_job
 from petalake.monitoring.webhook import deliver_cards
 from petalake.settings import Settings
 from petalake.sources.inputs import read_input
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 _CARD_COLUMNS = ("title", "message", "theme_color", "facts")
 

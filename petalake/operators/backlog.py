@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalake.operators.ordered import bounds_array, sample_bounds
-from petalake.sources.storage import Storage
-from petalake.sources.tables import Load, Warehouse
+from petalake.operators.ranges import bounds_array, sample_bounds
+from petalake.sources.tables import Load
+from petalake.sources.warehouse import Warehouse
 
 
 def loads_of(warehouse: Warehouse, name: str, rows: DataFrame, column: str, count: int) -> list[tuple[Load, DataFrame]]:
@@ -18,18 +16,19 @@ def loads_of(warehouse: Warehouse, name: str, rows: DataFrame, column: str, coun
     Rows with equal values stay together, and rows without one go with the first load. The cut is
     kept in the warehouse under ``name``, so a stopped backlog resumes with the very same loads.
     """
+    if count < 1:
+        raise ValueError(f"A backlog needs at least one load, not {count}")
     value = F.col(column)
-    row_count = rows.count()
-    storage = Storage(warehouse.spark, warehouse.root)
-    record = f"{warehouse.location('backlogs')}/{name}.json"
-    if not storage.exists(record):
-        bounds = sample_bounds(rows.where(value.isNotNull()), value, count, row_count)
-        storage.create(record, json.dumps({"shape": [column, count, row_count], "bounds": bounds}))
-    cut = json.loads(storage.read_bytes(record))
-    if cut["shape"] != [column, count, row_count]:
-        raise ValueError(f"The backlog {name} was begun with other rows or loads. Give new rows a load of their own.")
-
-    bounds = bounds_array(rows, value, cut["bounds"])
+    shape = {"column": column, "loads": count, "rows": rows.count()}
+
+    def new_cut() -> dict:
+        return {"shape": shape, "bounds": sample_bounds(rows, value, count, shape["rows"])}
+
+    cut = warehouse.decide_once(f"{name}_backlog", new_cut)
+    if cut["shape"] != shape:
+        raise ValueError(f"The backlog {name} was begun with {cut['shape']}. Give new rows a load of their own.")
+
+    bounds = bounds_array(cut["bounds"], rows.schema[column].dataType)
     reached = [value.isNotNull() & bounds[i].isNotNull() & (value >= bounds[i]) for i in range(count - 1)]
     ranges = zip([F.lit(True), *reached], [*reached, F.lit(False)])
     return [(Load(f"{name}-backlog-{i}"), rows.where(begun & ~ended)) for i, (begun, ended) in enumerate(ranges)]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,46 +16,50 @@ def trace_to_roots(links: Snapshot) -> DataFrame:
 
     Returns ``node``, ``root``, ``depth`` and ``ancestor_weight``, the sum of the weights above the
     node. A node whose parent is null or unknown is a root. Nodes in or below a cycle have no root
-    and give no row.
+    and give no row. Each pass writes only the nodes that are still on their way.
     """
+    at_root = F.col("at_root")
+    latest = snapshot(_first_steps(links), arrivals=F.count_if(at_root))
+    finished = [latest.rows.where(at_root)]
+    # Depths have no gaps, so a pass in which no node reaches its root leaves only cycles.
+    while 0 < latest.figures["arrivals"] < latest.row_count:
+        pending = latest.where(~at_root)
+        all_nodes = reduce(DataFrame.unionByName, finished, pending.rows)
+        latest = snapshot(_jump_to_ancestors(pending, all_nodes), arrivals=F.count_if(at_root))
+        finished.append(latest.rows.where(at_root))
+    return reduce(DataFrame.unionByName, finished).withColumnRenamed("ancestor", "root").drop("at_root")
+
+
+def _first_steps(links: Snapshot) -> DataFrame:
+    """Every node with its parent as ``ancestor``; a root is its own."""
     parents = links.select(parent="node", parent_weight="weight")
     has_parent = F.col("parent_weight").isNotNull()
-    first_steps = join_lookup(links.rows, parents, ["parent"], "left").select(
+    return join_lookup(links.rows, parents, ["parent"], "left").select(
         "node",
         F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
         has_parent.cast("long").alias("depth"),
         F.coalesce("parent_weight", F.lit(0)).cast("long").alias("ancestor_weight"),
         (~has_parent).alias("at_root"),
     )
-    at_root = F.col("at_root")
-    everyone = latest = snapshot(first_steps, arrivals=F.count_if(at_root))
-    finished = [latest.rows.where(at_root)]
 
-    # Depths have no gaps, so a pass in which no node reaches its root leaves only cycles.
-    while 0 < latest.figures["arrivals"] < latest.row_count:
-        pending = latest.rows.where(~at_root)
-        # Still one row per node, so the size measured on the first steps holds.
-        progress = replace(everyone, rows=reduce(DataFrame.unionByName, finished, pending)).select(
-            ancestor="node", further="ancestor", more_depth="depth", more_weight="ancestor_weight", arrives="at_root"
-        )
-        advanced = join_lookup(pending, progress, ["ancestor"]).select(
-            "node",
-            F.col("further").alias("ancestor"),
-            (F.col("depth") + F.col("more_depth")).alias("depth"),
-            (F.col("ancestor_weight") + F.col("more_weight")).alias("ancestor_weight"),
-            F.col("arrives").alias("at_root"),
-        )
-        latest = snapshot(advanced, arrivals=F.count_if(at_root))
-        finished.append(latest.rows.where(at_root))
-    return reduce(DataFrame.unionByName, finished).withColumnRenamed("ancestor", "root").drop("at_root")
+
+def _jump_to_ancestors(pending: Snapshot, all_nodes: DataFrame) -> DataFrame:
+    """Let every pending node take over the way that its ancestor has covered so far."""
+    covered = all_nodes.select(F.col("node").alias("ancestor"), F.struct("*").alias("onward"))
+    return join_lookup(covered, pending, ["ancestor"]).select(
+        "node",
+        "onward.ancestor",
+        (F.col("depth") + F.col("onward.depth")).alias("depth"),
+        (F.col("ancestor_weight") + F.col("onward.ancestor_weight")).alias("ancestor_weight"),
+        "onward.at_root",
+    )
 
 
 def follow_path(links: DataFrame, start: int) -> Snapshot:
     """For rows of ``node`` and ``successor`` without cycles, number the nodes on the path from ``start``.
 
     Returns ``node`` and ``step``, which is 0 for the start. After k passes the first 2^k nodes of
-    the path are numbered and every successor lies 2^k links ahead. A node that nothing points to
-    any more cannot be on the rest of the path, so the table shrinks as the paths merge.
+    the path are numbered and every successor lies 2^k links ahead.
     """
     on_path = F.col("step").isNotNull()
     goes_on = F.count_if(on_path & F.col("successor").isNotNull())
@@ -64,21 +67,29 @@ def follow_path(links: DataFrame, start: int) -> Snapshot:
     state = snapshot(numbered, goes_on=goes_on)
     stride = 1
     while state.figures["goes_on"]:
-        with state:
-            arrivals = state.rows.where(F.col("successor").isNotNull()).select(
-                F.col("successor").alias("node"), (F.col("step") + stride).alias("step"), F.lit(True).alias("wanted")
-            )
-            survivors = (
-                state.rows.withColumn("wanted", on_path)
-                .unionByName(arrivals, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("successor").alias("successor"), F.max("step").alias("step"), F.max("wanted").alias("keep"))
-                .where("keep")
-            )
-            doubled = join_lookup(
-                survivors, state.select(successor="node", further="successor"), ["successor"], "left"
-            ).select("node", F.col("further").alias("successor"), "step")
-            following = snapshot(doubled, goes_on=goes_on)
-        state, stride = following, stride * 2
+        with state as previous:
+            state = snapshot(_double_stride(previous, stride), goes_on=goes_on)
+        stride *= 2
     with state:
         return snapshot(state.rows.where(on_path).select("node", "step"))
+
+
+def _double_stride(state: Snapshot, stride: int) -> DataFrame:
+    """Number the successors of the numbered nodes, and link every node to its successor's successor.
+
+    An unnumbered node that nothing points to cannot be on the rest of the path and is dropped, so
+    the table shrinks as the paths merge.
+    """
+    pointed_to = state.rows.where(F.col("successor").isNotNull()).select(
+        F.col("successor").alias("node"), (F.col("step") + stride).alias("step"), F.lit(True).alias("wanted")
+    )
+    survivors = (
+        state.rows.withColumn("wanted", F.col("step").isNotNull())
+        .unionByName(pointed_to, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*(F.max(name).alias(name) for name in ("successor", "step", "wanted")))
+        .where("wanted")
+    )
+    next_links = state.select(successor="node", further="successor")
+    doubled = join_lookup(survivors, next_links, ["successor"], "left")
+    return doubled.select("node", F.col("further").alias("successor"), "step")

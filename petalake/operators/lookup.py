@@ -1,4 +1,4 @@
-"""Joining a per-key lookup to rows whose keys may be badly skewed."""
+"""Joining a lookup of measured size to rows whose keys may be badly skewed."""
 
 from __future__ import annotations
 
@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalake.functions.numbers import all_of
+from petalake.settings import Settings
 from petalake.sources.scratch import Snapshot
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# What a row costs in a join's hash table beyond its own values.
+_ENTRY_BYTES = 64
 
 
 def join_lookup(rows: DataFrame, lookup: Snapshot, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, null matching null.
 
-    A lookup measured to be small is broadcast, and ``rows`` are not shuffled at all. A larger one
-    is joined by a shuffle. Because it is read from files rather than aggregated in the same stage,
-    adaptive execution is then free to split a hot key over many tasks.
+    A lookup measured to be within the broadcast limit is broadcast, and ``rows`` are not shuffled
+    at all. A larger one is joined by a shuffle. Because it is read from files rather than
+    aggregated in the same stage, adaptive execution is then free to split a hot key over many tasks.
     """
-    is_small = lookup.size_bytes <= BROADCAST_LIMIT_BYTES
-    return join_null_safe(rows, F.broadcast(lookup.rows) if is_small else lookup.rows, keys, how)
+    if lookup.size_bytes + _ENTRY_BYTES * lookup.row_count <= Settings.of(rows.sparkSession).broadcast_bytes:
+        return join_null_safe(rows, F.broadcast(lookup.rows), keys, how)
+    # Left to itself, Spark would judge by the compressed size of the files.
+    return join_null_safe(rows, lookup.rows.hint("merge"), keys, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,14 +1,19 @@
-"""Keyed writes to published tables. Each publishes in one step, so a stopped one can simply be repeated."""
+"""Keyed writes to published tables. Each publishes in one step, so a stopped one can simply be repeated.
+
+All of them first look up the incoming keys in the table's key columns, and then rewrite only the
+partitions that lose a row. With a ``load``, a write that is already published is skipped outright.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from petalake.operators.lookup import join_lookup, join_null_safe
-from petalake.sources.scratch import snapshot
+from petalake.operators.lookup import join_lookup
+from petalake.sources.scratch import Snapshot, snapshot
 from petalake.sources.tables import WHOLE_TABLE, Load, Table
 
 
@@ -17,26 +22,19 @@ def clustered(rows: DataFrame, table: Table) -> DataFrame:
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
 
 
-def _partition(table: Table) -> Column:
-    return F.col(table.partition_by) if table.partition_by else F.lit(WHOLE_TABLE)
-
-
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
     """Append the rows whose key the table does not hold yet.
 
-    A key must always fall into the same partition: only the key columns of the partitions that
-    ``rows`` reach are read. This keeps a feed free of repeats, however far apart they arrive,
-    without holding every key ever seen as streaming state.
+    This keeps a feed free of repeats, however far apart they arrive, without holding every key ever
+    seen as streaming state. If the partition column is among ``keys``, only the partitions that
+    ``rows`` reach are searched.
     """
-    if table.has_load(load):
-        return
-    if not table.exists():
+    if table.has_load(load) or not table.exists():
         table.append(clustered(rows, table), load)
         return
-    with snapshot(rows, partitions=F.collect_set(_partition(table))) as incoming:
-        stored = table.read(incoming.figures["partitions"]).select(*keys)
-        known = join_lookup(stored, incoming.select(*keys), keys, "semi")
-        table.append(clustered(join_null_safe(incoming.rows, known, keys, "anti"), table), load)
+    with _incoming(table, rows, keys) as incoming, _known_keys(table, incoming, keys) as known:
+        new_rows = join_lookup(incoming.rows, known.select(*keys), keys, "anti") if known.row_count else incoming.rows
+        table.append(clustered(new_rows, table), load)
 
 
 def upsert(
@@ -44,35 +42,54 @@ def upsert(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    precedence: Column | None = None,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
     load: Load | None = None,
 ) -> None:
-    """Let the rows of each key replace all stored rows of that key, and add those of new keys.
+    """Insert or update a table of one row per key. ``rows`` hold each key once, and are computed once.
 
-    With ``precedence``, which must be equal among the rows of a key, stored rows of higher
-    precedence stand and the incoming ones are ignored; the order of loads then does not matter.
-    Only the partitions that lose a row are rewritten. ``rows`` are computed twice.
+    An incoming row replaces the stored row of its key. With ``combine``, the two are instead given
+    to that aggregation, which returns the one row to keep for each key.
     """
-    if table.has_load(load):
+    if table.has_load(load) or not table.exists():
+        table.append(clustered(rows, table), load)
         return
+    with _incoming(table, rows, keys) as incoming, _known_keys(table, incoming, keys) as known:
+        stale = known.figures["partitions"]
+        matched = known.select(*keys)
+        if not stale:
+            merged = incoming.rows
+        elif combine is None:
+            merged = _union(join_lookup(table.read(stale), matched, keys, "anti"), incoming.rows)
+        else:
+            both = _union(table.read(stale), incoming.rows)
+            combined = combine(join_lookup(both, matched, keys, "semi"))
+            merged = _union(join_lookup(both, matched, keys, "anti"), combined)
+        table.replace_partitions(clustered(merged, table), stale, load)
+
+
+def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str], precedence: Column) -> None:
+    """Let all incoming rows of a key replace all its stored rows, unless those have a higher ``precedence``.
+
+    ``precedence`` must be equal among the rows of a key. The order of writes then does not matter.
+    The decision is made on one row per key, so a key may have any number of rows. ``rows`` are
+    computed twice.
+    """
     if not table.exists():
-        table.append(clustered(rows, table), load)
+        table.append(clustered(rows, table))
         return
-    rank = F.lit(0) if precedence is None else precedence
-    reached = {"partitions": F.collect_set(table.partition_by)} if table.partition_by in keys else {}
     replaced = F.col("_replaced")
-    with snapshot(rows.groupBy(*keys).agg(F.max(rank).alias("_offered")), **reached) as offered:
-        stored = table.read(offered.figures.get("partitions"))
-        held = stored.select(*keys, _partition(table).alias("_partition"), rank.alias("_held"))
-        verdicts = join_lookup(held, offered, keys).select(
+    with _incoming(table, rows.groupBy(*keys).agg(F.max(precedence).alias("_offered")), keys) as offered:
+        held = _within_reach(table, offered, keys).select(
+            *keys, _partition(table).alias("_partition"), precedence.alias("_held")
+        )
+        verdicts = join_lookup(held.distinct(), offered, keys).select(
             *keys, "_partition", (F.col("_offered") >= F.col("_held")).alias("_replaced")
         )
-        with snapshot(verdicts.distinct(), stale=F.collect_set(F.when(replaced, F.col("_partition")))) as contested:
-            stale = contested.figures["stale"]
+        with snapshot(verdicts, partitions=F.collect_set(F.when(replaced, F.col("_partition")))) as contested:
+            stale = contested.figures["partitions"]
             kept = join_lookup(table.read(stale), contested.where(replaced).select(*keys), keys, "anti")
-            if precedence is not None:
-                rows = join_lookup(rows, contested.where(~replaced).select(*keys), keys, "anti")
-            table.replace_partitions(clustered(kept.unionByName(rows, allowMissingColumns=True), table), stale, load)
+            admitted = join_lookup(rows, contested.where(~replaced).select(*keys), keys, "anti")
+            table.replace_partitions(clustered(_union(kept, admitted), table), stale)
 
 
 def compact(table: Table, max_pieces: int = 1) -> None:
@@ -80,3 +97,36 @@ def compact(table: Table, max_pieces: int = 1) -> None:
     scattered = [partition for partition, folders in table.folders().items() if len(folders) > max_pieces]
     if scattered:
         table.replace_partitions(clustered(table.read(scattered), table), scattered)
+
+
+def _partition(table: Table) -> Column:
+    return F.col(table.partition_by) if table.partition_by else F.lit(WHOLE_TABLE)
+
+
+def _union(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.unionByName(incoming, allowMissingColumns=True)
+
+
+def _incoming(table: Table, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
+    """Snapshot the rows, noting on the way where in the table their keys can lie."""
+    reach = {}
+    if table.partition_by in keys:
+        reach["partitions"] = F.collect_set(table.partition_by)
+    if isinstance(rows.schema[keys[0]].dataType, IntegralType):
+        reach |= {"lowest_id": F.min(keys[0]), "highest_id": F.max(keys[0])}
+    return snapshot(rows, **reach)
+
+
+def _within_reach(table: Table, incoming: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that may share a key with incoming ones. Where ids grow with time, old files are skipped."""
+    stored = table.read(incoming.figures.get("partitions"))
+    if incoming.figures.get("lowest_id") is None:
+        return stored
+    key = F.col(keys[0])
+    return stored.where(key.isNull() | key.between(incoming.figures["lowest_id"], incoming.figures["highest_id"]))
+
+
+def _known_keys(table: Table, incoming: Snapshot, keys: Sequence[str]) -> Snapshot:
+    """The incoming keys that the table holds, and as the figure ``partitions`` where it holds them."""
+    stored = _within_reach(table, incoming, keys).select(*keys, _partition(table).alias("_partition"))
+    return snapshot(join_lookup(stored, incoming.select(*keys), keys, "semi"), partitions=F.collect_set("_partition"))

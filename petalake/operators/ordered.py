@@ -7,21 +7,19 @@ A group that holds a third of the rows simply spans a third of the blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from petalake.functions.binding import evaluated_once, let
 from petalake.operators.lookup import join_null_safe
+from petalake.operators.ranges import sample_bounds, with_range_number
+from petalake.session import shuffle_partitions
 from petalake.sources.scratch import Snapshot
 
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 32_768
-_SAMPLES_PER_RANGE = 16
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -29,7 +27,10 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate over a frame of the group, and how the other blocks' part joins a block's own."""
+    """An ``aggregate`` of ``value`` over a ``frame`` of the group.
+
+    ``combine`` takes the part carried over from other blocks and the part of the row's own block.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -37,10 +38,6 @@ class Scan:
     frame: tuple[int, int]
 
 
-def _add(carried: Column, local: Column) -> Column:
-    return F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0))
-
-
 def position() -> Scan:
     """The row's place in its group, from 1."""
     return Scan(F.lit(1), F.sum, lambda carried, local: _add(carried, local) + 1, _EARLIER_ROWS)
@@ -67,69 +64,41 @@ def group_sum(value: Column) -> Scan:
 def scan_in_order(source: DataFrame | Snapshot, by: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed within the groups ``by`` in ascending ``order``.
 
-    ``order`` must tell the rows of a group apart. The source is read several times and shuffled
-    once, so give a snapshot where it is expensive to compute.
+    ``order`` must tell the rows of a group apart. The source is shuffled once but read several
+    times, so give a snapshot where it is expensive to compute.
     """
-    rows, row_count = (source.rows, source.row_count) if isinstance(source, Snapshot) else (source, source.count())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_count = min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
-    group = F.struct(*by) if by else F.lit(0)
-    sort_key = F.struct(group.alias("_group"), *order)
-    bounds = bounds_array(rows, sort_key, sample_bounds(rows, sort_key, block_count, row_count))
-    blocked = rows.withColumn("_block", evaluated_once(_block_of(sort_key, bounds, block_count)))
-
-    # Only a group that a bound falls into can span blocks: at most two carry rows for each bound.
-    lower = F.get(bounds, F.col("_block") - 1)
-    upper = F.get(bounds, F.col("_block"))
-    at_a_bound = blocked.where(group.eqNullSafe(lower["_group"]) | group.eqNullSafe(upper["_group"]))
-    totals = at_a_bound.groupBy(*by, "_block").agg(*(s.aggregate(s.value).alias(name) for name, s in scans.items()))
-    across = Window.partitionBy(*by).orderBy("_block")
-    carry = totals.select(
-        *by,
-        "_block",
-        *(s.aggregate(name).over(across.rowsBetween(*s.frame)).alias(f"_carried_{name}") for name, s in scans.items()),
-    )
-
-    within = Window.partitionBy(*by, "_block").orderBy(*order)
-    local = blocked.withColumns(
-        {f"_local_{name}": s.aggregate(s.value).over(within.rowsBetween(*s.frame)) for name, s in scans.items()}
-    )
-    return join_null_safe(local, F.broadcast(carry), [*by, "_block"], "left").select(
+    rows = source.rows if isinstance(source, Snapshot) else source
+    row_count = source.row_count if isinstance(source, Snapshot) else source.count()
+    block_count = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS, max(row_count, 1))
+    sort_key = F.struct(*by, *order)
+    blocked = with_range_number(rows, "_block", sort_key, sample_bounds(rows, sort_key, block_count, row_count))
+
+    block = Window.partitionBy(*by, "_block").orderBy(*order)
+    local = {name: scan.aggregate(scan.value).over(block.rowsBetween(*scan.frame)) for name, scan in scans.items()}
+    carried = F.broadcast(_carried_into_blocks(blocked, by, scans))
+    return join_null_safe(blocked.withColumns(local), carried, [*by, "_block"], "left").select(
         *rows.columns,
-        *(s.combine(F.col(f"_carried_{name}"), F.col(f"_local_{name}")).alias(name) for name, s in scans.items()),
+        *(scan.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, scan in scans.items()),
     )
 
 
-def sample_bounds(rows: DataFrame, sort_key: Column, ranges: int, row_count: int) -> str:
-    """``ranges - 1`` keys that cut the rows into about equal ranges, as JSON.
+def _carried_into_blocks(blocked: DataFrame, by: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """For the groups that span blocks: what the other blocks contribute to each.
 
-    The keys come from a sample of fixed expected size. They affect only the balance of the work:
-    whatever they are, every row falls into exactly one range, the same one after a task retry.
+    Only a block's first and last group can reach beyond it, so there are at most two rows per
+    block, however large the table is.
     """
-    share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(row_count, 1))
-    sample = rows.select(sort_key.alias("key")).sample(fraction=share, seed=0)
-    evenly_spaced = F.transform(
-        F.slice(F.sequence(F.lit(1), F.lit(ranges)), 1, ranges - 1),
-        lambda step: F.get("keys", (step / ranges * F.size("keys")).cast("int")),
+    totals = blocked.groupBy(*by, "_block").agg(
+        *(scan.aggregate(scan.value).alias(name) for name, scan in scans.items())
     )
-    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    return in_order.select(F.to_json(evenly_spaced, _EXACT_JSON)).first()[0]
-
-
-def bounds_array(rows: DataFrame, sort_key: Column, bounds: str) -> Column:
-    """The output of ``sample_bounds`` as a sorted constant array."""
-    key_type = rows.select(sort_key).schema[0].dataType
-    return F.sort_array(F.from_json(F.lit(bounds), ArrayType(key_type), _EXACT_JSON))
-
+    group = Window.partitionBy(*by).orderBy("_block")
+    carried = {
+        f"_carried_{name}": scan.aggregate(F.col(name)).over(group.rowsBetween(*scan.frame))
+        for name, scan in scans.items()
+    }
+    spans_blocks = F.count("*").over(group.rowsBetween(*_ALL_ROWS)) > 1
+    return totals.withColumns({**carried, "_spans": spans_blocks}).where("_spans").select(*by, "_block", *carried)
 
-def _block_of(sort_key: Column, bounds: Column, block_count: int) -> Column:
-    """The number of bounds at or below the key, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range((block_count - 1).bit_length()))])
 
-    def search(key: Column) -> Column:
-        def advance(block: Column, step: Column) -> Column:
-            return F.when(F.get(bounds, block + step - 1) <= key, block + step).otherwise(block)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return let(sort_key, search)
+def _add(carried: Column, local: Column) -> Column:
+    return F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0))

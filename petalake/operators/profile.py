@@ -4,47 +4,61 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType
 
 from petalake.functions.numbers import all_of, finite_or_null, is_finite, nan_to_null, percent_to_one_decimal
 from petalake.operators.lookup import join_lookup
 from petalake.operators.ordered import group_sum
 from petalake.operators.quantiles import QUARTILES, count_values, exact_quantiles, finite_values, rank_values
+from petalake.sources.inputs import listed_values
 from petalake.sources.scratch import snapshot
 
 WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
 
 
-def _feature_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("feature"))
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, NaN, exact distinct values and, for floating-point columns, the range."""
+    columns_by_type: dict[str, list[str]] = {}
+    for name, type_name in rows.dtypes:
+        columns_by_type.setdefault(type_name, []).append(name)
+    values = reduce(DataFrame.unionByName, (_distinct_values(rows, names) for names in columns_by_type.values()))
+
+    def rows_where(condition: str) -> Column:
+        return F.sum(F.when(F.col(condition), F.col("copies")).otherwise(0))
 
-    def profile(place: int, field: StructField) -> Column:
-        cell = F.col(field.name)
-        floating = isinstance(field.dataType, (DoubleType, FloatType))
-        # Adding zero turns -0.0 into 0.0.
-        value = nan_to_null(cell) + 0.0 if floating else cell
-        number = value if floating else F.lit(None).cast("double")
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(place).alias("position"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(cell)).alias("null_count"),
-            (F.count(cell) - F.count(value)).alias("nan_count"),
-            F.count_distinct(value).alias("distinct_count"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
+    return (
+        values.unionByName(listed_values(rows.sparkSession, "column_name", rows.columns), allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int").alias("position"),
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
+            rows_where("is_null").alias("null_count"),
+            rows_where("is_nan").alias("nan_count"),
+            F.count_if(~F.col("is_null") & ~F.col("is_nan")).alias("distinct_count"),
+            F.min("number").alias("min_value"),
+            F.max("number").alias("max_value"),
         )
+    )
 
-    profiles = F.array(*(profile(place, field) for place, field in enumerate(rows.schema, start=1)))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+def _distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each distinct value of columns that share a type. No other column is read."""
+    value = F.col("value")
+    is_floating = isinstance(rows.schema[columns[0]].dataType, (DoubleType, FloatType))
+    number = (value if is_floating else F.lit(None)).cast("double")
+    counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    return counts.select(
+        "column_name",
+        F.col("count").alias("copies"),
+        value.isNull().alias("is_null"),
+        F.isnan(number).alias("is_nan"),
+        nan_to_null(number).alias("number"),
+    )
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,7 +71,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     count = F.sum(copies)
     squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sum((value - mean) ** 2 * copies))
     return (
-        ranked.unionByName(_feature_names(rows, columns), allowMissingColumns=True)
+        ranked.unionByName(listed_values(rows.sparkSession, "feature", columns), allowMissingColumns=True)
         .groupBy("feature")
         .agg(
             F.coalesce(count, F.lit(0)).alias("value_count"),
@@ -79,7 +93,7 @@ def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 15) -> DataFr
     bins_below = F.floor(F.try_divide(bins * (F.col("value") - start), span))
     bin_of_value = F.least(F.coalesce(bins_below, F.lit(0)), F.lit(bins - 1)).cast("int") + 1
     values = finite_values(rows, columns).select("feature", bin_of_value.alias("bin"), F.lit(1).alias("found"))
-    every_bin = _feature_names(rows, columns).select(
+    every_bin = listed_values(rows.sparkSession, "feature", columns).select(
         "feature", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), F.lit(0).alias("found")
     )
     return (
@@ -117,30 +131,32 @@ def box_plot(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every two columns, over the rows where both are finite, in one pass.
 
-    The coefficient is null where a column is constant; Spark's ``corr`` raises an error there.
+    Each pair of columns is a group of one small aggregation, which stays in generated code where
+    one wide aggregation would not. The coefficient is null where a column is constant; Spark's
+    ``corr`` raises an error there.
     """
+    pairs = list(itertools.combinations_with_replacement(columns, 2))
+    cells = [cell for number, pair in enumerate(pairs) for cell in (F.lit(number), *map(F.col, pair))]
+    x = F.col("x")
+    y = F.col("y")
+    points = (
+        rows.select(*(F.col(column).cast("double") for column in columns))
+        .select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
+        .where(is_finite(x) & is_finite(y))
+        .unionByName(listed_values(rows.sparkSession, "pair", range(len(pairs))), allowMissingColumns=True)
+    )
 
-    def cell(first: str, second: str) -> Column:
-        both = is_finite(F.col(first)) & is_finite(F.col(second))
-        x = F.when(both, F.col(first))
-        y = F.when(both, F.col(second))
-        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        coefficient = F.when(is_finite(ratio), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
-        return F.struct(
-            F.count(x).alias("pair_count"),
-            F.when(varies, F.lit(1.0) if first == second else coefficient).alias("correlation"),
-        )
-
-    upper = list(itertools.combinations_with_replacement(columns, 2))
-    places = {names: place for place, pair in enumerate(upper) for names in (pair, pair[::-1])}
-    cells = rows.agg(F.array(*(cell(*pair) for pair in upper)).alias("cells"))
-    matrix = (
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col("cells")[places[a, b]].alias("cell"))
-        for a in columns
-        for b in columns
+    first = F.lit([pair[0] for pair in pairs])[F.col("pair")]
+    second = F.lit([pair[1] for pair in pairs])[F.col("pair")]
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    within_bounds = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
+    coefficient = F.when(first == second, 1.0).when(is_finite(ratio), within_bounds)
+    upper_half = points.groupBy("pair").agg(
+        F.count(x).alias("pair_count"), F.when(varies, coefficient).alias("correlation")
     )
-    return cells.select(F.inline(F.array(*matrix))).select("feature_a", "feature_b", "cell.*")
+    both_orders = (F.struct(a.alias("feature_a"), b.alias("feature_b")) for a, b in ((first, second), (second, first)))
+    return upper_half.select(F.inline(F.array_distinct(F.array(*both_orders))), "pair_count", "correlation")
 
 
 def group_means(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

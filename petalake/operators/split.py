@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from petalake.functions.numbers import whole_quotient
 from petalake.operators.lookup import join_lookup, join_null_safe
 from petalake.operators.ordered import group_sum, position, scan_in_order
+from petalake.session import shuffle_partitions
 from petalake.sources.scratch import Snapshot, snapshot
 
 TRAIN = "train"
@@ -44,10 +45,14 @@ def stratified_split(rows: DataFrame, label: str, test_share: float = 0.2, seed:
         quotas = _class_quotas(buckets, label, total, math.ceil(total * Fraction(str(test_share))))
         plan = snapshot(_bucket_quotas(buckets.rows, quotas, label))
 
-    divided = F.col("_test_rows") < F.col("_rows")
-    whole = join_lookup(bucketed, plan, keys, "left").where(~divided.eqNullSafe(True))
-    whole = whole.select(*columns, F.when(F.col("_test_rows").isNull(), TRAIN).otherwise(TEST).alias("split"))
-    return whole.unionByName(_divide_buckets(join_lookup(bucketed, plan.where(divided), keys), keys, columns))
+    is_divided = F.col("_test_rows") < F.col("_rows")
+    divided = snapshot(_divide_buckets(join_lookup(bucketed, plan.where(is_divided), keys), keys, columns))
+    return (
+        join_lookup(bucketed, plan, keys, "left")
+        .where(~is_divided.eqNullSafe(True))
+        .select(*columns, F.when(F.col("_test_rows").isNull(), TRAIN).otherwise(TEST).alias("split"))
+        .unionByName(_write_out_copies(divided.rows))
+    )
 
 
 def _exact(count: Column) -> Column:
@@ -101,10 +106,14 @@ def _divide_buckets(rows: DataFrame, keys: list[str], columns: list[str]) -> Dat
     before = F.sum(copies).over(Window.partitionBy(*keys).orderBy("_ticket", *columns)) - copies
     counted = distinct.withColumn("_test_copies", _even_share(before, copies, F.col("_test_rows"), F.col("_rows")))
     per_side = F.create_map(F.lit(TEST), F.col("_test_copies"), F.lit(TRAIN), copies - F.col("_test_copies"))
-    sides = counted.select(*columns, F.explode(per_side).alias("split", "_copies")).where(copies > 0)
+    return counted.select(*columns, F.explode(per_side).alias("split", "_copies")).where(copies > 0)
+
 
-    chunks = sides.withColumn("_offset", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))))
+def _write_out_copies(counted: DataFrame) -> DataFrame:
+    """Repeat every row ``_copies`` times, in chunks, so that many tasks share a row with very many copies."""
+    copies = F.col("_copies")
+    chunks = counted.withColumn("_offset", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))))
     # An explicit count, because adaptive execution would merge these few rows into one task.
-    spread = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *chunks.columns)
-    repeats = F.array_repeat("split", F.least(copies - F.col("_offset"), F.lit(_COPIES_PER_CHUNK)).cast("int"))
-    return spread.select(*columns, F.explode(repeats).alias("split"))
+    spread = chunks.repartition(shuffle_partitions(counted.sparkSession), *chunks.columns)
+    in_chunk = F.least(copies - F.col("_offset"), F.lit(_COPIES_PER_CHUNK)).cast("int")
+    return spread.withColumn("split", F.explode(F.array_repeat("split", in_chunk))).drop("_copies", "_offset")

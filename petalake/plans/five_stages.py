@@ -16,7 +16,7 @@ from petalake.models.store import ModelStore
 from petalake.models.training import train_model
 from petalake.monitoring.monitor import Monitor
 from petalake.quality import rules
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 TARGETS = ("dev", "prod")
 

@@ -11,7 +11,7 @@ from petalake.monitoring import events
 from petalake.monitoring.cards import alert_cards
 from petalake.monitoring.monitor import Monitor
 from petalake.operators.merge import clustered
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 
 def monitor_logs(warehouse: Warehouse, source: str = "log_lines") -> DataFrame:

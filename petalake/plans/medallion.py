@@ -14,7 +14,8 @@ from petalake.layers.silver import build_silver
 from petalake.monitoring.monitor import Monitor
 from petalake.quality.reporting import checks_table
 from petalake.schemas import LABEL
-from petalake.sources.tables import Load, Warehouse
+from petalake.sources.tables import Load
+from petalake.sources.warehouse import Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
 

@@ -13,7 +13,7 @@ from petalake.plans.log_monitoring import monitor_logs
 from petalake.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from petalake.settings import DEFAULT_RUN_TIME
 from petalake.sources.inputs import literal_rows, read_inputs
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 _STAGE_RESULTS = schema_of(stage=STRING, position=INT, status=STRING, row_count=LONG, accuracy=DOUBLE)
 

@@ -12,6 +12,7 @@ from petalake.layers.silver import is_clean
 from petalake.operators.checks import missing_cell, observe, verdict
 from petalake.quality import rules
 from petalake.schemas import FLOWER_COLUMNS, LABEL, SPECIES
+from petalake.sources.inputs import listed_values
 
 
 def check_bronze_batches(bronze: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def missing_shares(
 
 def audit_labels(bronze: DataFrame, expected: Sequence[str] = SPECIES) -> DataFrame:
     """Rows, share and batches of every species as written, and of expected ones that never occur."""
-    placeholders = bronze.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(expected))).alias(LABEL))
+    placeholders = listed_values(bronze.sparkSession, LABEL, expected)
     per_batch = bronze.groupBy(LABEL, "batch_id").count().unionByName(placeholders, allowMissingColumns=True)
     counts = per_batch.groupBy(LABEL).agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"), F.count("batch_id").alias("batch_count")

@@ -16,7 +16,7 @@ from petalake.quality.reporting import check_tables, summarise_layers
 from petalake.quality.rules import LAYER_RULES, TRAINING_RULES
 from petalake.schemas import FLOWER_COLUMNS
 from petalake.sources.inputs import read_input, read_input_as_stored
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 
 def bronze_batch_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from petalake.monitoring.monitor import JobRun, Monitor
 from petalake.operators.checks import ERROR, QualityError, Rule, check_results, figures, run_checks
 from petalake.quality.rules import LAYER_RULES
-from petalake.sources.tables import Load, Warehouse
+from petalake.sources.tables import Load
+from petalake.sources.warehouse import Warehouse
 
 
 def checks_table(table: str) -> str:

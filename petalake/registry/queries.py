@@ -13,7 +13,7 @@ from petalake.registry import runs, versions
 from petalake.registry.versions import PRODUCTION, UNSTAGED, ModelRegistry
 from petalake.settings import DEFAULT_RUN_TIME
 from petalake.sources.inputs import read_input
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 LOG_LOSS_SINCE = datetime(2025, 3, 26, tzinfo=timezone.utc)
 

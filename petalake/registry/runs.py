@@ -13,7 +13,7 @@ from petalake.operators.merge import insert_new
 from petalake.operators.ordered import max_before, scan_in_order
 from petalake.operators.ranking import top_rows
 from petalake.sources.scratch import snapshot
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 
 MODEL_ARTIFACT = "model"
 MODEL_URI = "runs:/%s/model"

@@ -15,7 +15,8 @@ from petalake.registry.runs import RUN_ORDER, model_uri, recent_runs, saved_a_mo
 from petalake.schemas import LONG, STAGE_CHANGES, STRING, TIMESTAMP, schema_of
 from petalake.sources.inputs import conform
 from petalake.sources.scratch import snapshot
-from petalake.sources.tables import Load, Warehouse
+from petalake.sources.tables import Load
+from petalake.sources.warehouse import Warehouse
 
 UNSTAGED = "None"
 PRODUCTION = "Production"

@@ -24,3 +24,8 @@ def build_session(app_name: str = "petalake", settings: Mapping[str, str] | None
     """A session with the recommended settings; ``settings`` add to them or override them."""
     conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,16 +14,31 @@ DEFAULT_RUN_TIME = datetime(2025, 4, 15, tzinfo=timezone.utc)
 
 @dataclass(frozen=True)
 class Settings:
-    """What differs between deployments. Without a webhook, no alert leaves the warehouse."""
+    """What differs between deployments.
+
+    Attributes:
+        environment: Recorded with every job event.
+        webhook_url: Where alert cards are posted. Without it, no alert leaves the warehouse.
+        alert_threshold: The dot product above which a vector pair raises an alarm.
+        catalog_schema: A schema of Spark's catalog in which every published table appears as a view.
+        broadcast_bytes: The largest lookup, by its measured size in memory, that a join broadcasts.
+    """
 
     environment: str = "dev"
     webhook_url: str | None = None
     alert_threshold: float = 10.0
+    catalog_schema: str | None = None
+    broadcast_bytes: int = 64 * 1024 * 1024
 
     @classmethod
     def of(cls, spark: SparkSession) -> Settings:
+        def setting(name: str) -> str | None:
+            return spark.conf.get(f"spark.petalake.{name}", None) or None
+
         return cls(
-            environment=spark.conf.get("spark.petalake.environment", cls.environment),
-            webhook_url=spark.conf.get("spark.petalake.webhook.url", None) or None,
-            alert_threshold=float(spark.conf.get("spark.petalake.alert.threshold", str(cls.alert_threshold))),
+            environment=setting("environment") or cls.environment,
+            webhook_url=setting("webhook.url"),
+            alert_threshold=float(setting("alert.threshold") or cls.alert_threshold),
+            catalog_schema=setting("catalog.schema"),
+            broadcast_bytes=int(setting("broadcast.bytes") or cls.broadcast_bytes),
         )

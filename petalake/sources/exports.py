@@ -1,4 +1,4 @@
-"""Exchange of tables with other tools: folders of files, catalog tables and databases."""
+"""Exchange of tables with other tools: folders of files, and databases."""
 
 from __future__ import annotations
 
@@ -37,15 +37,6 @@ def read_folder(spark: SparkSession, folder: str, file_format: str, schema: Stru
     return reader.options(**_READ_OPTIONS.get(file_format, {})).load(folder)
 
 
-def write_catalog_table(rows: DataFrame, name: str, folder: str) -> None:
-    """Create the catalog table ``name`` with its files in ``folder``. An existing table is refused."""
-    rows.write.format("parquet").option("path", folder).saveAsTable(name)
-
-
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": name})
-
-
 def read_database_table(
     spark: SparkSession,
     url: str,

@@ -14,18 +14,24 @@ from pyspark.sql.types import StructType
 from petalake.schemas import INPUT_SCHEMAS
 
 
+def input_location(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table under its declared schema."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_location(data_dir, name))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several input tables by name, as a warehouse takes them."""
     return {name: read_input(spark, data_dir, name) for name in names}
 
 
 def read_input_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns it really has, for jobs that check them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(input_location(data_dir, name))
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +50,15 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def listed_values(spark: SparkSession, column: str, values: Sequence[Any]) -> DataFrame:
+    """One row per value. United with a table before it is grouped, these keep groups that have no rows."""
+    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(column))
+
+
 def literal_rows(spark: SparkSession, records: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
     """A few records that a job knows itself, such as its parameters. Arrow spares starting Python workers."""
     named = [dict(zip(schema.names, record, strict=True)) for record in records]

@@ -63,9 +63,13 @@ class OwnFolder:
         self._storage = storage
         self.location = location
 
-    def subfolders(self, prefix: str) -> list[OwnFolder]:
-        names = [name for name in self._storage.names_in(self.location) if name.startswith(prefix)]
-        return [OwnFolder(self._storage, f"{self.location}/{name}") for name in names]
+    def partitions(self, column: str) -> dict[str, OwnFolder]:
+        """The subfolders that a write partitioned by ``column`` has left, by value."""
+        return {
+            name.removeprefix(f"{column}="): OwnFolder(self._storage, f"{self.location}/{name}")
+            for name in self._storage.names_in(self.location)
+            if name.startswith(f"{column}=")
+        }
 
     def hand_over(self, location: str) -> None:
         """Give the finished folder its final name, which must be free."""

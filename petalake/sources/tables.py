@@ -1,23 +1,27 @@
-"""Write, then publish: named Parquet tables that readers never see half written.
+"""Write, then publish: Parquet tables that readers never see half written.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and cannot read the
 folder it writes. So every write goes to a fresh folder, and a small numbered file then says which
-folders make up the table. Spark does all the reading and writing; a table has one writer at a time.
+folders make up the table::
+
+    <table>/data/write_id=<random>/[<column>=<value>/]part-*.parquet
+    <table>/versions/0000000001.json
+
+Spark does all the reading and writing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from petalake.sources.catalog import define_view
 from petalake.sources.inputs import no_rows
-from petalake.sources.scratch import new_folder
 from petalake.sources.storage import OwnFolder, Storage
 
 # The one partition of a table that is not partitioned.
@@ -33,6 +37,8 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    """The content of a version file. Number 0 stands for a table that was never published."""
+
     number: int = 0
     schema: dict[str, Any] | None = None
     partition_by: str | None = None
@@ -42,7 +48,7 @@ class _Version:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not published."""
+    """Rows that are written but not published: the folder of each partition, and the version they follow."""
 
     schema: StructType
     folders: Mapping[str, str]
@@ -50,32 +56,36 @@ class Draft:
 
 
 class Table:
-    """A published table, optionally partitioned by one column of days or other few, plain values."""
+    """A published table, optionally partitioned by one column of days or other few, plain, non-null values.
+
+    With ``view``, every publication also points that view of Spark's catalog at the new rows.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None, view: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._data = f"{self.location}/data"
+        self._view = view
         self._storage = Storage(spark, location)
         self._own_folders: dict[str, OwnFolder] = {}
         self._known = _Version()
         self.partition_by = partition_by or self._latest().partition_by
 
     def exists(self) -> bool:
+        """Whether anything was ever published, even an empty table."""
         return self._latest().number > 0
 
-    def has_load(self, load: Load | None) -> bool:
-        return load is not None and self._latest().loads.get(load.name, -1) >= load.sequence
-
     def loads(self) -> dict[str, int]:
         """The last published sequence number of every load name."""
         return dict(self._latest().loads)
 
+    def has_load(self, load: Load | None) -> bool:
+        """Whether this load, or a later one of its name, is published."""
+        return load is not None and self.loads().get(load.name, -1) >= load.sequence
+
     def folders(self) -> dict[str, list[str]]:
         """The locations that hold each partition now."""
-        return {
-            partition: [self._data(folder) for folder in folders]
-            for partition, folders in self._latest().folders.items()
-        }
+        return {partition: self._locations(folders) for partition, folders in self._latest().folders.items()}
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The published rows. With ``partitions``, the files of the others are not even listed."""
@@ -103,18 +113,20 @@ class Table:
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows where no reader looks, so that they can be checked before ``publish``."""
         follows = self._latest()
-        target = self._storage.new_folder(self._data(), "write_id=w")
+        target = self._storage.new_folder(self._data, "write_id=w")
         if self.partition_by is None:
             rows.write.parquet(target.location)
             written = {WHOLE_TABLE: target}
         else:
             rows.write.partitionBy(self.partition_by).parquet(target.location)
-            written = {part.location.rpartition("=")[2]: part for part in target.subfolders(f"{self.partition_by}=")}
+            written = target.partitions(self.partition_by)
         self._own_folders.update({folder.location: folder for folder in written.values()})
-        relative = {key: folder.location.removeprefix(f"{self._data()}/") for key, folder in written.items()}
-        return Draft(StructType([StructField(f.name, f.dataType) for f in rows.schema]), relative, follows)
+        relative = {key: folder.location.removeprefix(f"{self._data}/") for key, folder in written.items()}
+        nullable = StructType([StructField(column.name, column.dataType) for column in rows.schema])
+        return Draft(nullable, relative, follows)
 
     def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, as they were written."""
         return self._read(list(draft.folders.values()), draft.schema)
 
     def publish(self, draft: Draft, *, replacing: Iterable[Any] | None = None, load: Load | None = None) -> None:
@@ -124,7 +136,7 @@ class Table:
         """
         previous = draft.follows
         schema = draft.schema
-        folders = {}
+        folders: dict[str, list[str]] = {}
         if replacing is not None and previous.schema is not None:
             if previous.partition_by != self.partition_by:
                 raise ValueError(f"{self.location} is partitioned by {previous.partition_by}")
@@ -137,29 +149,36 @@ class Table:
         version = _Version(previous.number + 1, schema.jsonValue(), self.partition_by, folders, loads)
         self._storage.create(self._version_file(version.number), json.dumps(asdict(version)))
         self._known = version
+        if self._view:
+            current = [folder for pieces in folders.values() for folder in pieces]
+            define_view(self.spark, self._view, self._data, current, schema)
 
     def reclaim(self) -> None:
         """Remove the folders that this object wrote and that are no longer, or never were, published."""
-        published = {folder for folders in self.folders().values() for folder in folders}
-        for location in self._own_folders.keys() - published:
+        for location in self._own_folders.keys() - self._published_locations():
             self._own_folders.pop(location).remove()
 
     def unpublished_folders(self) -> list[str]:
-        """Folders that hold no published rows, for the storage's own clean-up to take."""
-        folders = [self._data(name) for name in self._storage.names_in(self._data())]
-        published = {folder for folders in self.folders().values() for folder in folders}
-        in_use = {folder.rpartition("/")[0] for folder in published} if self.partition_by else set()
-        parts = [f"{folder}/{name}" for folder in in_use for name in self._storage.names_in(folder) if "=" in name]
-        return sorted({*folders, *parts} - published - in_use)
-
-    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        """Folders, of any run, that hold no published rows, for the storage's own clean-up to take."""
+        published = self._published_locations()
+        writes = self._locations(self._storage.names_in(self._data))
+        partly_used = {folder.rpartition("/")[0] for folder in published} if self.partition_by else set()
+        partitions = [
+            f"{write}/{name}" for write in partly_used for name in self._storage.names_in(write) if "=" in name
+        ]
+        return sorted({*writes, *partitions} - published - partly_used)
+
+    def _published_locations(self) -> set[str]:
+        return {folder for folders in self.folders().values() for folder in folders}
+
+    def _locations(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self._data}/{folder}" for folder in folders]
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._data())
-        return reader.parquet(*map(self._data, folders)).select(*schema.names)
-
-    def _data(self, *folder: str) -> str:
-        return "/".join((self.location, "data", *folder))
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*self._locations(folders)).select(*schema.names)
 
     def _version_file(self, number: int) -> str:
         return f"{self.location}/versions/{number:010d}.json"
@@ -170,7 +189,8 @@ class Table:
         step = 1
         while step:
             if self._storage.exists(self._version_file(number + step)):
-                number, step = number + step, step * 2
+                number += step
+                step *= 2
             else:
                 step //= 2
         if number != self._known.number:
@@ -179,49 +199,8 @@ class Table:
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:
+    """The stored columns followed by the new ones. A column may not change its type."""
     for column in incoming:
         if column.name in stored.names and stored[column.name].simpleString() != column.simpleString():
             raise ValueError(f"Cannot add {column.simpleString()} to {stored[column.name].simpleString()}")
     return StructType([*stored, *(column for column in incoming if column.name not in stored.names)])
-
-
-class Warehouse:
-    """The tables of one deployment, by name, under one root folder.
-
-    Without ``root`` the tables go to a new folder in the cluster's shared scratch space. ``inputs``
-    gives names to rows that are stored elsewhere.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | None = None, inputs: Mapping[str, DataFrame] | None = None):
-        self.spark = spark
-        self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse").location
-        self.inputs = dict(inputs or {})
-        self._tables: dict[str, Table] = {}
-
-    def location(self, name: str) -> str:
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
-            raise ValueError(f"Not a valid name in a warehouse: {name!r}")
-        return f"{self.root}/{name}"
-
-    def new_location(self, name: str) -> str:
-        """An unused folder below ``name``, for output that is no table."""
-        return Storage(self.spark, self.root).new_folder(self.location(name), "run-").location
-
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        table = self._tables.get(name)
-        if table is None or partition_by not in (None, table.partition_by):
-            table = self._tables[name] = Table(self.spark, self.location(name), partition_by)
-        return table
-
-    def read(self, name: str) -> DataFrame:
-        """The rows called ``name``: an input, else a table of this warehouse, else one of Spark's catalog."""
-        if name in self.inputs:
-            return self.inputs[name]
-        table = self.table(name)
-        return self.spark.table(name) if not table.exists() and self.spark.catalog.tableExists(name) else table.read()
-
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table ``name`` and return it as stored."""
-        table = self.table(name)
-        table.replace(rows)
-        return table.read()

@@ -28,7 +28,8 @@ from petalake.schemas import FEATURE_OF_MEASURE
 from petalake.settings import Settings
 from petalake.sources.scratch import snapshot
 from petalake.sources.storage import Storage
-from petalake.sources.tables import Load, Table, Warehouse
+from petalake.sources.tables import Load, Table
+from petalake.sources.warehouse import Warehouse
 from petalake.streaming.runner import start_job
 
 

@@ -15,7 +15,7 @@ from petalake.quality.rules import AVERAGES
 from petalake.schemas import LABEL
 from petalake.settings import DEFAULT_RUN_TIME
 from petalake.sources.inputs import read_input
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 from petalake.streaming import jobs
 from petalake.streaming.runner import replay
 

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from petalake.operators.backlog import loads_of
 from petalake.operators.merge import compact
 from petalake.sources.storage import Storage
-from petalake.sources.tables import Load, Table, Warehouse
+from petalake.sources.tables import Load, Table
+from petalake.sources.warehouse import Warehouse
 
 # A partition is rewritten once this many micro-batches have each added a folder to it.
 MAX_PIECES = 256

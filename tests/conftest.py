@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from petalake.session import build_session
-from petalake.sources.tables import Warehouse
+from petalake.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import write_inputs
 
