@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from petalake.operators.checks import Rule, failed_checks, figures, verdict
 from petalake.operators.lookup import join_lookup
-from petalake.operators.merge import insert_new, upsert
+from petalake.operators.merge import insert_new, replace_groups
 from petalake.quality.rules import DELIVERY_RULES
 from petalake.sources.scratch import snapshot
 from petalake.sources.warehouse import Warehouse
@@ -34,5 +34,5 @@ def publish_passing_deliveries(
 
         last_passing = checked.rows.where(verdict(rules)).groupBy("source").agg(F.max(recency).alias("last"))
         with snapshot(last_passing.select("source", "last.*")) as chosen:
-            upsert(table, join_lookup(bronze, chosen, _DELIVERY), ["source"], precedence=recency)
+            replace_groups(table, join_lookup(bronze, chosen, _DELIVERY), ["source"], precedence=recency)
     return table.read()

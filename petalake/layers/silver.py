@@ -93,8 +93,10 @@ def merge_specimens(
 
     The table is partitioned by the day of ingestion, so only days with a corrected specimen are rewritten.
     """
-    recency = F.struct(*_RECENCY)
-    newest = clean_rows(bronze).groupBy("specimen_id").agg(F.max(recency).alias("row")).select("specimen_id", "row.*")
-    with snapshot(newest.withColumn("ingestion_date", utc_date(F.col("ingestion_timestamp")))) as changes:
-        table = warehouse.table(target, partition_by="ingestion_date")
-        upsert(table, changes.rows, ["specimen_id"], precedence=recency, load=load)
+    table = warehouse.table(target, partition_by="ingestion_date")
+    upsert(table, _current_rows(clean_rows(bronze)), ["specimen_id"], combine=_current_rows, load=load)
+
+
+def _current_rows(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("specimen_id").agg(F.max(F.struct(*_RECENCY)).alias("row")).select("specimen_id", "row.*")
+    return newest.withColumn("ingestion_date", utc_date(F.col("ingestion_timestamp")))

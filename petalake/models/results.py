@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from petalake.functions.times import as_utc, utc_date, utc_text
 from petalake.operators.lookup import join_lookup
-from petalake.operators.merge import upsert
+from petalake.operators.merge import replace_groups
 from petalake.sources.scratch import snapshot
 from petalake.sources.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ class ResultsStore:
             stamped = join_lookup(results, surviving, run, "semi").withColumns(
                 {"run_stamp": utc_text(run_time, _STAMP_PATTERN), "run_date": utc_date(run_time)}
             )
-            upsert(self.table, stamped, ["model_name", "run_stamp", "run_date"], precedence=run_time)
+            replace_groups(self.table, stamped, ["model_name", "run_stamp", "run_date"], precedence=run_time)
 
     def read_run(self, model_name: str, stamp: str) -> DataFrame:
         day = self.table.read([datetime.strptime(stamp, _STAMP_FORMAT).date()])

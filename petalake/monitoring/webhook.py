@@ -10,7 +10,6 @@ from petalake.monitoring import posting
 from petalake.operators.merge import upsert
 from petalake.schemas import INT, LONG, STRING, schema_of
 from petalake.sources.inputs import conform
-from petalake.sources.scratch import snapshot
 from petalake.sources.tables import Table
 
 # Sent along with the tasks, so that the library need not be installed on the executors.
@@ -43,7 +42,6 @@ def deliver_cards(
         )
     else:
         outcomes = conform(due.withColumn("outcome", F.lit(posting.NOT_CONFIGURED)), DELIVERIES)
-    # Written before anything else reads them, because computing the outcomes again would post again.
-    with snapshot(outcomes) as attempted:
-        upsert(ledger, attempted.rows, ["call_id"])
+    # Computing the outcomes is what posts the cards, and an upsert computes its rows once.
+    upsert(ledger, outcomes, ["call_id"])
     return ledger.read()

@@ -6,7 +6,6 @@ the day they belong to, so they need no streaming state however far apart they c
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -22,12 +21,9 @@ from petalake.logs.levels import standard_level
 from petalake.models.inference import with_model_details
 from petalake.models.store import MODEL_NAME, ModelStore, StoredModel
 from petalake.monitoring import events, runs, vector_alarm
-from petalake.operators.lookup import join_lookup
 from petalake.operators.merge import clustered, insert_new, upsert
 from petalake.schemas import FEATURE_OF_MEASURE
 from petalake.settings import Settings
-from petalake.sources.scratch import snapshot
-from petalake.sources.storage import Storage
 from petalake.sources.tables import Load, Table
 from petalake.sources.warehouse import Warehouse
 from petalake.streaming.runner import start_job
@@ -69,9 +65,7 @@ def _store_windows(changed: DataFrame, table: Table, keys: Sequence[str], interv
     flat = _dated(changed.select(*bounds, "*").drop("window"), table, "window_start")
 
     def handle(batch: DataFrame, load: Load) -> None:
-        # Read exactly once, since reading it is what updates the aggregation's state.
-        with snapshot(batch) as totals:
-            upsert(table, totals.rows, [table.partition_by, *keys], load=load)
+        upsert(table, batch, [table.partition_by, *keys])
 
     return start_job(flat, [table], handle, interval, output_mode="update")
 
@@ -136,14 +130,14 @@ def track_runs(calls: DataFrame, warehouse: Warehouse, interval: str | None = No
     """Keep ``live_run_states``, one row per job run. A run may stay open for ever, so it waits there, not in state."""
     states = warehouse.table("live_run_states", "run_date")
 
+    def dated(rows: DataFrame) -> DataFrame:
+        return _dated(rows, states, "first_call.called_at")
+
+    def combine(both: DataFrame) -> DataFrame:
+        return dated(runs.combine_run_states(both))
+
     def handle(batch: DataFrame, load: Load) -> None:
-        with snapshot(runs.run_states(batch)) as news:
-            merged = news.rows
-            if states.exists():
-                known = join_lookup(states.read(), news.select("job_run_id"), ["job_run_id"], "semi")
-                merged = runs.combine_run_states(known.drop("run_date").unionByName(merged))
-            with snapshot(_dated(merged, states, "first_call.called_at")) as updated:
-                upsert(states, updated.rows, ["job_run_id"], load=load)
+        upsert(states, dated(runs.run_states(batch)), ["job_run_id"], combine=combine, load=load)
 
     return start_job(calls, [states], handle, interval)
 
@@ -154,11 +148,7 @@ def score_samples(
     """Append predictions to ``live_predictions``. The model found at the first start also serves every restart."""
     results = warehouse.table("live_predictions", "request_date")
     store = ModelStore(warehouse)
-    storage = Storage(warehouse.spark, results.location)
-    choice = f"{results.location}/model.json"
-    if not storage.exists(choice):
-        storage.create(choice, json.dumps(asdict(store.find(model_name))))
-    model = StoredModel(**json.loads(storage.read_bytes(choice)))
+    model = StoredModel(**warehouse.decide_once("live_predictions_model", lambda: asdict(store.find(model_name))))
     classifier = store.load(model.uri)
 
     def handle(batch: DataFrame, load: Load) -> None:
