@@ -17,7 +17,7 @@ from petalake.operators.merge import upsert
 from petalake.quality.reporting import publish_checked
 from petalake.quality.rules import SILVER_RULES
 from petalake.schemas import FLOWER_COLUMNS, LABEL, MEASURES
-from petalake.sources.scratch import snapshot
+from petalake.sources.scratch import scratch_scope, snapshot
 from petalake.sources.tables import Load
 from petalake.sources.warehouse import Warehouse
 
@@ -55,6 +55,7 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(~is_clean()).withColumn("reasons", reasons)
 
 
+@scratch_scope()
 def build_silver(
     warehouse: Warehouse,
     source: str = "bronze",

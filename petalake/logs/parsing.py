@@ -1,4 +1,4 @@
-"""Raw log lines as entries, job events, metrics and whole errors.
+"""Raw log lines as entries, job events and metrics.
 
 A line shipped twice is the same line, so every function filters first and removes repeats last,
 which keeps the shuffle small.
@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from petalake.functions.binding import evaluated_once
 from petalake.functions.numbers import parse_decimal_number
 from petalake.functions.times import parse_utc, utc_date
-from petalake.logs.levels import is_error, standard_level
+from petalake.logs.levels import standard_level
 from petalake.monitoring import events
-from petalake.operators.ordered import max_before, scan_in_order
-from petalake.sources.scratch import snapshot
 
 LINE_KEY = ("log_file_id", "line_no")
 ENTRY_COLUMNS = ("is_metric", "logged_at", "thread", "level", "logger", "context", "message")
@@ -24,7 +22,6 @@ ENTRY_COLUMNS = ("is_metric", "logged_at", "thread", "level", "logger", "context
 ENTRY_LAYOUT = r"(METRIC )?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) (?:\[([^\]]*)\] )?(\S+) +(\S+) (?:(\S*) )?- (.*)"
 
 _SCOPED_PATH = r"(?s)\A(data_quality|model)\.(.*)\.([^.]*)\z"
-_LINES_PER_CHUNK = 1024
 
 
 def once_per_line(rows: DataFrame) -> DataFrame:
@@ -130,35 +127,3 @@ def entry_documents(lines: DataFrame) -> DataFrame:
         "application",
         utc_date(F.col("logged_at")).alias("log_date"),
     )
-
-
-def errors_with_details(lines: DataFrame) -> DataFrame:
-    """Every ERROR or FATAL entry, with the lines that follow it in its file up to the next entry."""
-    is_entry = F.col("logged_at").isNotNull()
-    detail = F.col("detail")
-    # Other entries matter only as the end of a stack trace, so their text is left behind.
-    slim = parse_lines(lines.where(F.col("line").isNotNull())).select(
-        *LINE_KEY,
-        "logged_at",
-        F.when(is_entry & is_error(F.col("level")), F.col("message")).alias("message"),
-        F.when(~is_entry, F.col("line")).alias("detail"),
-    )
-    as_owner = F.when(is_entry, F.struct("line_no", F.col("message").isNotNull().alias("is_error")))
-    placed = scan_in_order(snapshot(once_per_line(slim)), ["log_file_id"], ["line_no"], owner=max_before(as_owner))
-    owned = placed.withColumn("owner", F.coalesce(as_owner, "owner")).where("owner.is_error")
-
-    # Joined in chunks first, so that a huge trace is sorted by many tasks and only concatenated by one.
-    entry = (F.max("logged_at").alias("logged_at"), F.max("message").alias("message"))
-    chunk = F.floor(F.col("line_no") / _LINES_PER_CHUNK).alias("chunk")
-    chunks = owned.groupBy("log_file_id", F.col("owner.line_no").alias("entry_no"), chunk).agg(
-        *entry, F.count(detail).alias("detail_lines"), _joined_in_order("line_no", detail).alias("detail")
-    )
-    return chunks.groupBy("log_file_id", F.col("entry_no").alias("line_no")).agg(
-        *entry, F.sum("detail_lines").alias("detail_lines"), _joined_in_order("chunk", detail).alias("error_details")
-    )
-
-
-def _joined_in_order(order: str, text: Column) -> Column:
-    """Aggregate: the non-null texts joined by line feeds, or null if there are none."""
-    pieces = F.sort_array(F.collect_list(F.when(text.isNotNull(), F.struct(order, text.alias("text")))))
-    return F.when(F.count(text) > 0, F.array_join(pieces["text"], "\n"))

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from petalake.functions.times import DAY
-from petalake.logs import levels, parsing, rollover, search
+from petalake.logs import levels, parsing, rollover, search, traces
 from petalake.logs.store import GIGABYTE, LogStore
 from petalake.operators.backlog import loads_of
 from petalake.settings import DEFAULT_RUN_TIME
@@ -24,7 +24,7 @@ def log_parse(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def log_error_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged error together with its stack trace."""
-    return parsing.errors_with_details(read_input(spark, data_dir, "log_lines"))
+    return traces.errors_with_details(read_input(spark, data_dir, "log_lines"))
 
 
 def log_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,7 @@ def log_index_rollover(
     spark: SparkSession, data_dir: str, max_age: timedelta = DAY, max_bytes: int = GIGABYTE
 ) -> DataFrame:
     """The numbered indices that the arriving documents fill, each closed by age or by size."""
-    documents = read_input(spark, data_dir, "log_documents")
-    return rollover.index_summary(rollover.assign_indices(documents, max_age, max_bytes))
+    return rollover.rolled_indices(read_input(spark, data_dir, "log_documents"), max_age, max_bytes)
 
 
 def log_text_search(spark: SparkSession, data_dir: str, search_text: str = "Data quality check") -> DataFrame:
@@ -91,4 +90,5 @@ def log_recent(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame
 def logs_of_one_job(spark: SparkSession, data_dir: str, job_name: str = "bronze_ingestion") -> DataFrame:
     """The whole log of one job, numbered in time order."""
     hits = search.of_job(read_input(spark, data_dir, "log_documents"), job_name)
-    return hits.select("log_id", "position", "logged_at", "level", "logger", "message", "pipeline_status", "environment")
+    shown = ("logged_at", "level", "logger", "message", "pipeline_status", "environment")
+    return hits.select("log_id", "position", *shown)

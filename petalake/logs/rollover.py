@@ -9,34 +9,37 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalake.functions.times import DAY, MICROSECOND
 from petalake.logs.store import GIGABYTE, text_bytes
 from petalake.operators.chains import follow_path
-from petalake.operators.lookup import join_lookup
-from petalake.operators.ordered import max_before, position, scan_in_order, sum_before
+from petalake.operators.ordered import position, scan_in_order, sum_before
 from petalake.sources.scratch import Snapshot, snapshot
 
 
-def assign_indices(documents: DataFrame, max_age: timedelta = DAY, max_bytes: int = GIGABYTE) -> DataFrame:
-    """Give every document its ``index_number``, and say whether that ``is_write_index``, the last one.
+def rolled_indices(documents: DataFrame, max_age: timedelta = DAY, max_bytes: int = GIGABYTE) -> DataFrame:
+    """One row per index: its number, time span, documents and size, and whether it is the one still written.
 
     In order of arrival, a document opens a new index if the current one was opened ``max_age`` or
     more before it, or already holds ``max_bytes``.
     """
     if max_age <= timedelta(0) or max_bytes <= 0:
         raise ValueError("The age and size limits of an index must be above 0")
-    sized = documents.select("log_id", "received_at", text_bytes().alias("text_bytes"))
-    arrivals = snapshot(
-        scan_in_order(sized, [], ["received_at", "log_id"], node=position(), bytes_before=sum_before(F.col("text_bytes")))
-    )
+    size = F.col("size")
+    sized = documents.select("log_id", "received_at", text_bytes().alias("size"))
+    numbered = scan_in_order(sized, [], ["received_at", "log_id"], node=position(), bytes_before=sum_before(size))
+    arrivals = snapshot(numbered.drop("log_id"))
     openers = follow_path(_next_openers(arrivals, max_age, max_bytes), start=1)
-    marked = join_lookup(arrivals.rows, openers, ["node"], "left")
-    index_number = (F.coalesce("step", "opened_before") + 1).cast("int")
-    return scan_in_order(marked, [], ["node"], opened_before=max_before(F.col("step"))).select(
-        *sized.columns, index_number.alias("index_number"), (index_number == openers.row_count).alias("is_write_index")
+    # The running figures of an index's first and last document say everything about it.
+    ends = arrivals.rows.join(_index_ends(openers, arrivals.row_count), "node")
+    return ends.groupBy("index_number").agg(
+        F.min("received_at").alias("opened_at"),
+        F.max("received_at").alias("last_received"),
+        (F.max("node") - F.min("node") + 1).alias("doc_count"),
+        (F.max(F.col("bytes_before") + size) - F.min("bytes_before")).alias("text_bytes"),
+        (F.col("index_number") == openers.row_count).alias("is_write_index"),
     )
 
 
@@ -58,11 +61,14 @@ def _next_openers(arrivals: Snapshot, max_age: timedelta, max_bytes: int) -> Dat
     return counted.where(F.col("documents") == 0).groupBy("node").agg(successor.alias("successor"))
 
 
-def index_summary(assigned: DataFrame) -> DataFrame:
-    return assigned.groupBy("index_number").agg(
-        F.min("received_at").alias("opened_at"),
-        F.max("received_at").alias("last_received"),
-        F.count("*").alias("doc_count"),
-        F.sum("text_bytes").alias("text_bytes"),
-        F.bool_or("is_write_index").alias("is_write_index"),
-    )
+def _index_ends(openers: Snapshot, document_count: int) -> DataFrame:
+    """The first and last document of every index: the one before an opener closes the index before."""
+    node = F.col("node")
+    step = F.col("step")
+
+    def end(document: Column, index_number: Column) -> Column:
+        return F.struct(document.cast("long").alias("node"), index_number.cast("int").alias("index_number"))
+
+    very_last = end(F.lit(document_count), F.lit(openers.row_count))
+    closer = F.when(step > 0, end(node - 1, step)).otherwise(very_last)
+    return openers.rows.select(F.inline(F.array(end(node, step + 1), closer)))

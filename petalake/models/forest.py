@@ -43,6 +43,8 @@ _MIN_TASKS = 8
 
 @dataclass(frozen=True)
 class ForestParams:
+    """The size of a forest, and the seed of its bootstrap samples and feature choices."""
+
     trees: int = 100
     max_depth: int = 10
     min_leaf_rows: int = 1
@@ -77,7 +79,8 @@ class Classifier:
 
     def score_cells(self, cells: DataFrame) -> DataFrame:
         """Run the forest on cells. They are few but costly, and neighbours take the same paths through the trees."""
-        spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, _CELL).sortWithinPartitions(_CELL)
+        # Dealt out in turn: a shuffle by cell would be merged with the one before, and then into a single task.
+        spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions(_CELL)
         chances = self.pipeline.transform(spread).withColumn("_chances", vector_to_array(F.col("_probability")))
         best = F.array_position("_chances", F.array_max("_chances")).cast("int")
         return chances.select(
@@ -98,6 +101,7 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Classifier:
+        """Read what ``save`` wrote, from storage alone."""
         storage = Storage(spark, location)
         signature = f"{location}/signature.json"
         if not storage.exists(signature):
@@ -142,6 +146,7 @@ def count_cells(rows: DataFrame, binning: Bucketizer, by: Sequence[str]) -> Snap
 
 
 def fit_to_cells(cells: DataFrame, binning: Bucketizer, label: str, params: ForestParams) -> Classifier:
+    """Fit a forest to the output of ``count_cells``. The labels are numbered in sorted order."""
     features = binning.getInputCols()
     classes = cells.groupBy(label).agg(F.count("*").alias("cells"), F.sum(WEIGHT).alias("rows")).take(MAX_CLASSES + 1)
     if not 0 < len(classes) <= MAX_CLASSES:

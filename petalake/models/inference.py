@@ -7,18 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalake.functions.times import instant
-from petalake.models.results import ResultsStore, run_stamp
+from petalake.models.results import ResultsStore
 from petalake.models.store import MODEL_NAME, ModelStore, StoredModel
 from petalake.models.synthetic import synthetic_flowers
 from petalake.monitoring.monitor import Monitor
 from petalake.operators.profile import describe, group_means, with_share_of_all
 from petalake.registry.versions import PRODUCTION
 from petalake.schemas import FEATURE_OF_MEASURE, FEATURES
+from petalake.sources.scratch import scratch_scope
 from petalake.sources.warehouse import Warehouse
 
 
 def with_model_details(scored: DataFrame, model: StoredModel) -> DataFrame:
+    """Add the columns that say which model made the predictions and how it was found."""
     return scored.withColumns(
         {
             "model_name": F.lit(model.name),
@@ -33,10 +34,10 @@ def _score_and_save(
     samples: DataFrame, store: ModelStore, model: StoredModel, results: ResultsStore, run_time: datetime
 ) -> DataFrame:
     scored = store.load(model.uri).score(samples, FEATURE_OF_MEASURE)
-    results.save(with_model_details(scored.withColumn("inference_timestamp", instant(run_time)), model))
-    return results.read_run(model.name, run_stamp(run_time))
+    return results.save_run(with_model_details(scored, model), model.name, run_time)
 
 
+@scratch_scope()
 def run_inference(
     warehouse: Warehouse,
     source: str = "scoring_samples",
@@ -58,6 +59,7 @@ def run_inference(
         return saved
 
 
+@scratch_scope()
 def try_on_synthetic_flowers(
     warehouse: Warehouse,
     target: str = "synthetic_results",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalake.functions.times import as_utc, utc_date, utc_text
@@ -19,6 +19,7 @@ _STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
 def run_stamp(run_time: datetime) -> str:
+    """The name under which the results of a run at this time are saved."""
     return as_utc(run_time).strftime(_STAMP_FORMAT)
 
 
@@ -34,14 +35,27 @@ class ResultsStore:
         run_time = F.col("inference_timestamp")
         last_of_second = results.groupBy("model_name", F.unix_seconds(run_time)).agg(F.max(run_time).alias(run[1]))
         with snapshot(last_of_second.select(*run)) as surviving:
-            stamped = join_lookup(results, surviving, run, "semi").withColumns(
-                {"run_stamp": utc_text(run_time, _STAMP_PATTERN), "run_date": utc_date(run_time)}
-            )
+            stamped = _stamped(join_lookup(results, surviving, run, "semi"))
             replace_groups(self.table, stamped, ["model_name", "run_stamp", "run_date"], precedence=run_time)
 
+    def save_run(self, results: DataFrame, model_name: str, run_time: datetime) -> DataFrame:
+        """Save one run like ``save``, but in a single pass without a shuffle. Returns what its stamp then holds."""
+        stamp = run_stamp(run_time)
+        day = as_utc(run_time).date()
+        about = {"model_name": F.lit(model_name), "inference_timestamp": instant(run_time)}
+        rows = _stamped(results.withColumns(about))
+        held = self.read_run(model_name, stamp) if self.table.exists() else None
+        if held is None or held.isEmpty():
+            self.table.append(rows)
+        elif held.where(F.col("inference_timestamp") > instant(run_time)).isEmpty():
+            other_runs = self.table.read([day]).where(~_is_run(model_name, stamp))
+            self.table.replace_partitions(other_runs.unionByName(rows, allowMissingColumns=True), [day])
+        return self.read_run(model_name, stamp)
+
     def read_run(self, model_name: str, stamp: str) -> DataFrame:
+        """The rows saved under a model and stamp. Only the files of that day are read."""
         day = self.table.read([datetime.strptime(stamp, _STAMP_FORMAT).date()])
-        return day.where((F.col("model_name") == model_name) & (F.col("run_stamp") == stamp))
+        return day.where(_is_run(model_name, stamp))
 
     def run_summaries(self, prediction: str = "predicted_class") -> DataFrame:
         """Per stored run: its time, its rows, and how many of them have no ``prediction``."""
@@ -54,3 +68,12 @@ class ResultsStore:
                 F.count_if(F.col(prediction).isNull()).alias("unscored_count"),
             )
         )
+
+
+def _stamped(results: DataFrame) -> DataFrame:
+    run_time = F.col("inference_timestamp")
+    return results.withColumns({"run_stamp": utc_text(run_time, _STAMP_PATTERN), "run_date": utc_date(run_time)})
+
+
+def _is_run(model_name: str, stamp: str) -> Column:
+    return (F.col("model_name") == model_name) & (F.col("run_stamp") == stamp)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,11 @@ from petalake.registry.runs import append_statistics, statistics_rows
 from petalake.registry.versions import PRODUCTION
 from petalake.schemas import BOOLEAN, DOUBLE, FLOWER_COLUMNS, INT, LABEL, LONG, MEASURES, schema_of
 from petalake.sources.inputs import literal_rows
-from petalake.sources.scratch import snapshot
+from petalake.sources.scratch import scratch_scope, snapshot
 from petalake.sources.warehouse import Warehouse
 
+_PARALLEL_FITS = 4
+
 _COMPARISON = schema_of(
     max_depth=INT,
     train_rows=LONG,
@@ -79,10 +83,20 @@ class HoldOut:
         self._cells = forest.count_cells(self.rows, self._binning, ["split", label]).rows
 
     def fit(self, params: ForestParams) -> Classifier:
+        """Fit a forest to the training side."""
         return forest.fit_to_cells(self._cells.where(F.col("split") == TRAIN), self._binning, self._label, params)
 
     def trial(self, params: ForestParams) -> Trial:
-        classifier = self.fit(params)
+        """Fit a forest and measure it on both sides."""
+        return self._evaluate(params, self.fit(params))
+
+    def trials(self, candidates: Sequence[ForestParams]) -> list[Trial]:
+        """One trial per candidate. The fits run side by side, since each keeps only a few cores busy."""
+        with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
+            classifiers = list(pool.map(inheritable_thread_target(self.rows.sparkSession)(self.fit), candidates))
+        return list(map(self._evaluate, candidates, classifiers))
+
+    def _evaluate(self, params: ForestParams, classifier: Classifier) -> Trial:
         predicted = classifier.score_cells(self._cells)
         confusion = snapshot(confusion_counts(predicted, self._label, "predicted_class", ["split"], forest.WEIGHT)).rows
         sides = {side.split: side for side in weighted_metrics(confusion, ["split"]).collect()}
@@ -93,6 +107,7 @@ class HoldOut:
         return Trial(params, classifier, train.sample_count, test.sample_count, metrics, test_confusion)
 
 
+@scratch_scope()
 def train_model(
     warehouse: Warehouse,
     source: str = "silver",
@@ -129,6 +144,7 @@ def train_model(
         return append_statistics(warehouse, row, statistics).where(F.col("run_id") == run_id)
 
 
+@scratch_scope()
 def train_on_all_rows(
     store: ModelStore,
     rows: DataFrame,
@@ -152,6 +168,7 @@ def ensure_released(
         store.release(train_on_all_rows(store, rows, input_table, run_time, params=params), run_time)
 
 
+@scratch_scope()
 def compare_depths(
     store: ModelStore,
     rows: DataFrame,
@@ -162,8 +179,8 @@ def compare_depths(
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """Try each depth on one split, track every trial, and release only the most accurate, the shallower on a tie."""
-    hold_out = HoldOut(rows, seed=params.seed)
-    trials = [hold_out.trial(replace(params, max_depth=depth)) for depth in sorted(set(depths))]
+    candidates = [replace(params, max_depth=depth) for depth in sorted(set(depths))]
+    trials = HoldOut(rows, seed=params.seed).trials(candidates)
     best = max(trials, key=lambda trial: trial.metrics["test_accuracy"])
     comparison = []
     for trial in trials:

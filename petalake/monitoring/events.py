@@ -122,7 +122,7 @@ def event_rows(calls: DataFrame) -> DataFrame:
 def append_events(warehouse: Warehouse, calls: DataFrame, target: str = "monitor_events") -> DataFrame:
     """Add the calls that the event table does not hold yet, and return the table."""
     table = warehouse.table(target, partition_by="log_date")
-    insert_new(table, event_rows(calls).withColumn("log_date", utc_date(F.col("logged_at"))), ["call_id"])
+    insert_new(table, event_rows(calls).withColumn("log_date", utc_date(F.col("logged_at"))), ["call_id", "log_date"])
     return table.read()
 
 

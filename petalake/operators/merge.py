@@ -32,8 +32,10 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], load: Load |
     if table.has_load(load) or not table.exists():
         table.append(clustered(rows, table), load)
         return
-    with _incoming(table, rows, keys) as incoming, _known_keys(table, incoming, keys) as known:
-        new_rows = join_lookup(incoming.rows, known.select(*keys), keys, "anti") if known.row_count else incoming.rows
+    with _incoming(table, rows, keys) as incoming:
+        offered = incoming.select(*keys)
+        held = join_lookup(_within_reach(table, incoming, keys).select(*keys), offered, keys, "semi").distinct()
+        new_rows = join_lookup(incoming.rows, offered.narrowed_to(held), keys, "anti")
         table.append(clustered(new_rows, table), load)
 
 

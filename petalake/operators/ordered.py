@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from petalake.operators.lookup import join_null_safe
 from petalake.operators.ranges import sample_bounds, with_range_number
 from petalake.session import shuffle_partitions
+from petalake.settings import Settings
 from petalake.sources.scratch import Snapshot
 
 _BLOCKS_PER_PARTITION = 4
@@ -73,8 +74,7 @@ def scan_in_order(source: DataFrame | Snapshot, by: Sequence[str], order: Sequen
     sort_key = F.struct(*by, *order)
     blocked = with_range_number(rows, "_block", sort_key, sample_bounds(rows, sort_key, block_count, row_count))
 
-    block = Window.partitionBy(*by, "_block").orderBy(*order)
-    local = {name: scan.aggregate(scan.value).over(block.rowsBetween(*scan.frame)) for name, scan in scans.items()}
+    local = _over_windows([*by, "_block"], order, scans)
     carried = F.broadcast(_carried_into_blocks(blocked, by, scans))
     return join_null_safe(blocked.withColumns(local), carried, [*by, "_block"], "left").select(
         *rows.columns,
@@ -82,6 +82,19 @@ def scan_in_order(source: DataFrame | Snapshot, by: Sequence[str], order: Sequen
     )
 
 
+def scan_summary(summary: Snapshot, by: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """``scan_in_order`` for an aggregate, which is cut into blocks only if it turned out large."""
+    if summary.row_count > Settings.of(summary.rows.sparkSession).window_rows:
+        return scan_in_order(summary, by, order, **scans)
+    whole = _over_windows(by, order, scans)
+    return summary.rows.withColumns({name: scan.combine(F.lit(None), whole[name]) for name, scan in scans.items()})
+
+
+def _over_windows(by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> dict[str, Column]:
+    window = Window.partitionBy(*by).orderBy(*order)
+    return {name: scan.aggregate(scan.value).over(window.rowsBetween(*scan.frame)) for name, scan in scans.items()}
+
+
 def _carried_into_blocks(blocked: DataFrame, by: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
     """For the groups that span blocks: what the other blocks contribute to each.
 

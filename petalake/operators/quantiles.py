@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalake.functions.numbers import is_finite
-from petalake.operators.ordered import Scan, group_sum, scan_in_order, sum_before
+from petalake.operators.ordered import Scan, group_sum, scan_summary, sum_before
 from petalake.sources.scratch import Snapshot, snapshot
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -32,7 +32,7 @@ def count_values(values: DataFrame, by: Sequence[str]) -> Snapshot:
 def rank_values(counts: Snapshot, by: Sequence[str], **more: Scan) -> DataFrame:
     """Add ``below``, the number of smaller values in the group, and ``total``, the group's size."""
     copies = F.col("copies")
-    return scan_in_order(counts, by, ["value"], below=sum_before(copies), total=group_sum(copies), **more)
+    return scan_summary(counts, by, ["value"], below=sum_before(copies), total=group_sum(copies), **more)
 
 
 def exact_quantiles(shares: Mapping[str, float]) -> list[Column]:

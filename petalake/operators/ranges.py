@@ -21,6 +21,8 @@ def sample_bounds(rows: DataFrame, key: Column, ranges: int, row_count: int) ->
     balance of the work: whatever they are, every row falls into exactly one range. Unlike the
     bounds of ``repartitionByRange``, they stay the same when a plan is run twice.
     """
+    if ranges == 1:
+        return []
     share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(row_count, 1))
     sample = rows.select(key.alias("key")).sample(fraction=share, seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from petalake.functions.numbers import whole_quotient
 from petalake.operators.lookup import join_lookup, join_null_safe
-from petalake.operators.ordered import group_sum, position, scan_in_order
+from petalake.operators.ordered import group_sum, position, scan_summary
 from petalake.session import shuffle_partitions
 from petalake.sources.scratch import Snapshot, snapshot
 
@@ -73,7 +73,7 @@ def _class_quotas(buckets: Snapshot, label: str, total: int, test_total: int) ->
     classes = classes.withColumns(
         {"_floor": whole_quotient(entitled, F.lit(total)), "_shortfall": (total - entitled % total).cast("long")}
     )
-    ranked = scan_in_order(
+    ranked = scan_summary(
         snapshot(classes), [], ["_shortfall", label], _place=position(), _allotted=group_sum(F.col("_floor"))
     )
     gets_leftover = F.col("_place") <= test_total - F.col("_allotted")

@@ -14,7 +14,7 @@ from petalake.operators.ordered import position, scan_in_order
 from petalake.registry.runs import RUN_ORDER, model_uri, recent_runs, saved_a_model
 from petalake.schemas import LONG, STAGE_CHANGES, STRING, TIMESTAMP, schema_of
 from petalake.sources.inputs import conform
-from petalake.sources.scratch import snapshot
+from petalake.sources.scratch import scratch_scope, snapshot
 from petalake.sources.tables import Load
 from petalake.sources.warehouse import Warehouse
 
@@ -98,6 +98,7 @@ class ModelRegistry:
         self.versions = warehouse.table(name)
         self.history = warehouse.table(f"{name}_history")
 
+    @scratch_scope()
     def register(self, runs: DataFrame) -> None:
         """Give every run that saved a model the next version of its name, unless it has one."""
         self.versions.append(number_versions(runs, self.versions.read() if self.versions.exists() else None))

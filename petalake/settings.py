@@ -22,16 +22,20 @@ class Settings:
         alert_threshold: The dot product above which a vector pair raises an alarm.
         catalog_schema: A schema of Spark's catalog in which every published table appears as a view.
         broadcast_bytes: The largest lookup, by its measured size in memory, that a join broadcasts.
+        window_rows: The largest summary, by its measured number of rows, that a plain window sorts.
     """
 
     environment: str = "dev"
     webhook_url: str | None = None
     alert_threshold: float = 10.0
     catalog_schema: str | None = None
-    broadcast_bytes: int = 64 * 1024 * 1024
+    broadcast_bytes: int = 128 * 1024 * 1024
+    window_rows: int = 100_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Settings:
+        """The settings of a session, with defaults for those it leaves out."""
+
         def setting(name: str) -> str | None:
             return spark.conf.get(f"spark.petalake.{name}", None) or None
 
@@ -41,4 +45,5 @@ class Settings:
             alert_threshold=float(setting("alert.threshold") or cls.alert_threshold),
             catalog_schema=setting("catalog.schema"),
             broadcast_bytes=int(setting("broadcast.bytes") or cls.broadcast_bytes),
+            window_rows=int(setting("window.rows") or cls.window_rows),
         )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from petalake.functions.sizes import value_bytes
 from petalake.sources.storage import OwnFolder, Storage
 
+_scope_folders: ContextVar[list[OwnFolder]] = ContextVar("scope_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -27,16 +31,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """An unused folder in the shared scratch space, with ``purpose`` in its name."""
     parent = f"{shared_folder(spark)}/petalake"
     return Storage(spark, parent).new_folder(parent, f"{purpose}-")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove every snapshot taken inside the block when it ends. Also works as a decorator.
+
+    Meant for jobs whose results are published tables, so that no lazy result outlives its files.
+    """
+    folders: list[OwnFolder] = []
+    outer = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Rows that were computed once and written, with their size as measured during the write.
 
-    Used in a ``with`` block, the files are removed at its end. Otherwise they stay, because a lazy
-    result may still read them.
+    Used in a ``with`` block, the files are removed at its end. Otherwise they stay until the end of
+    the enclosing ``scratch_scope``, if there is one, because a lazy result may still read them.
     """
 
     rows: DataFrame
@@ -47,7 +68,7 @@ class Snapshot:
 
     @property
     def size_bytes(self) -> int:
-        """The uncompressed size; an upper bound after ``where``."""
+        """The uncompressed size; an upper bound after ``where`` and ``narrowed_to``."""
         return sum(self.column_bytes.values())
 
     def select(self, *names: str, **renamed: str) -> Snapshot:
@@ -60,7 +81,12 @@ class Snapshot:
         )
 
     def where(self, condition: Column) -> Snapshot:
-        return replace(self, rows=self.rows.where(condition))
+        """Keep the rows that meet ``condition``."""
+        return self.narrowed_to(self.rows.where(condition))
+
+    def narrowed_to(self, subset: DataFrame) -> Snapshot:
+        """Stand for a subset of the rows, which the measured size then bounds."""
+        return replace(self, rows=subset)
 
     def __enter__(self) -> Snapshot:
         return self
@@ -76,6 +102,7 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "snapshot")
+    _scope_folders.get([]).append(folder)
     sizes = {f"bytes of {field.name}": F.sum(value_bytes(F.col(field.name), field.dataType)) for field in rows.schema}
     aggregates = {"row count": F.count("*"), **sizes, **figures}
     observation = Observation()

@@ -16,14 +16,17 @@ class Storage:
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, location: str) -> bool:
+        """Whether there is a file or folder."""
         return self._files.exists(self._path(location))
 
     def names_in(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it is absent."""
         if not self.exists(folder):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
     def read_bytes(self, location: str) -> bytes:
+        """The whole content of a small file."""
         stream = self._files.open(self._path(location))
         try:
             return bytes(stream.readAllBytes())
@@ -31,8 +34,13 @@ class Storage:
             stream.close()
 
     def size_of(self, location: str) -> int:
+        """The length of a file in bytes."""
         return self._files.getFileStatus(self._path(location)).getLen()
 
+    def file_count(self, location: str) -> int:
+        """The number of files at or below ``location``."""
+        return self._files.getContentSummary(self._path(location)).getFileCount()
+
     def create(self, location: str, text: str) -> None:
         """Write a new file that appears complete or not at all. An existing file is never replaced."""
         pending = f"{location.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
@@ -76,4 +84,5 @@ class OwnFolder:
         self._storage._rename(self.location, location)
 
     def remove(self) -> None:
+        """Remove the folder with all it holds, if it is still there."""
         self._storage._remove(self.location)

@@ -1,7 +1,8 @@
 """The streaming jobs. Each takes a stream and a warehouse and returns the started query.
 
 No row is too late unless ``lateness`` says so. Repeats are recognised against the stored table, in
-the day they belong to, so they need no streaming state however far apart they come.
+the day they belong to, so they need no streaming state however far apart they come. Rows that are
+only appended are not shuffled: they arrive roughly in time order, so a task holds few days.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from petalake.logs.levels import standard_level
 from petalake.models.inference import with_model_details
 from petalake.models.store import MODEL_NAME, ModelStore, StoredModel
 from petalake.monitoring import events, runs, vector_alarm
-from petalake.operators.merge import clustered, insert_new, upsert
+from petalake.operators.merge import insert_new, upsert
 from petalake.schemas import FEATURE_OF_MEASURE
 from petalake.settings import Settings
 from petalake.sources.tables import Load, Table
 from petalake.sources.warehouse import Warehouse
 from petalake.streaming.runner import start_job
 
+# Rejected lines have no day, so they are partitioned by this many micro-batches instead.
+_BATCHES_PER_PARTITION = 1000
+
 
 def _dated(rows: DataFrame, table: Table, time: str) -> DataFrame:
     return rows.withColumn(table.partition_by, utc_date(F.col(time)))
@@ -40,8 +44,8 @@ def keep_layers_current(bronze: DataFrame, warehouse: Warehouse, interval: str |
 
     def handle(batch: DataFrame, load: Load) -> None:
         rows = _dated(batch, kept, "ingestion_timestamp")
-        kept.append(clustered(silver.clean_rows(rows), kept), load)
-        rejects.append(clustered(silver.rejected_rows(rows), rejects), load)
+        kept.append(silver.clean_rows(rows), load)
+        rejects.append(silver.rejected_rows(rows), load)
         gold.add_to_totals(totals, silver.clean_rows(batch), load)
 
     return start_job(bronze, [kept, rejects, totals], handle, interval)
@@ -50,11 +54,12 @@ def keep_layers_current(bronze: DataFrame, warehouse: Warehouse, interval: str |
 def ingest_log_lines(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Store each line once: entries, parsed, in ``live_log_entries`` and all others in ``live_log_rejects``."""
     entries = warehouse.table("live_log_entries", "log_date")
-    rejects = warehouse.table("live_log_rejects")
+    rejects = warehouse.table("live_log_rejects", "period")
 
     def handle(batch: DataFrame, load: Load) -> None:
-        insert_new(entries, parsing.entry_documents(batch), parsing.LINE_KEY, load)
-        insert_new(rejects, parsing.rejected_lines(batch), parsing.LINE_KEY, load)
+        period = F.lit(load.sequence // _BATCHES_PER_PARTITION)
+        insert_new(entries, parsing.entry_documents(batch), [*parsing.LINE_KEY, "log_date"], load)
+        insert_new(rejects, parsing.rejected_lines(batch).withColumn("period", period), parsing.LINE_KEY, load)
 
     return start_job(lines, [entries, rejects], handle, interval)
 
@@ -64,7 +69,8 @@ def _store_windows(changed: DataFrame, table: Table, keys: Sequence[str], interv
     bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
     flat = _dated(changed.select(*bounds, "*").drop("window"), table, "window_start")
 
-    def handle(batch: DataFrame, load: Load) -> None:
+    def handle(batch: DataFrame, _: Load) -> None:
+        # Never skipped as a repeat: reading the batch is what saves the state, and equal totals do no harm.
         upsert(table, batch, [table.partition_by, *keys])
 
     return start_job(flat, [table], handle, interval, output_mode="update")
@@ -111,7 +117,8 @@ def raise_vector_alerts(
     exceeding = vector_alarm.with_alarm(pairs, limit).where("alert").drop("v1", "v2", "alert")
 
     def handle(batch: DataFrame, load: Load) -> None:
-        insert_new(alerts, _dated(batch.dropDuplicates(["pair_id"]), alerts, "created_at"), ["pair_id"], load)
+        raised = _dated(batch.dropDuplicates(["pair_id"]), alerts, "created_at")
+        insert_new(alerts, raised, ["pair_id", "alert_date"], load)
 
     return start_job(exceeding, [alerts], handle, interval)
 
@@ -121,7 +128,7 @@ def raise_failure_alerts(calls: DataFrame, warehouse: Warehouse, interval: str |
     alerts = warehouse.table("live_failure_alerts", "alert_date")
 
     def handle(batch: DataFrame, load: Load) -> None:
-        insert_new(alerts, _dated(events.failure_alerts(batch), alerts, "called_at"), ["call_id"], load)
+        insert_new(alerts, _dated(events.failure_alerts(batch), alerts, "called_at"), ["call_id", "alert_date"], load)
 
     return start_job(calls, [alerts], handle, interval)
 
@@ -153,6 +160,6 @@ def score_samples(
 
     def handle(batch: DataFrame, load: Load) -> None:
         scored = with_model_details(classifier.score(batch, FEATURE_OF_MEASURE), model)
-        results.append(clustered(_dated(scored, results, "requested_at"), results), load)
+        results.append(_dated(scored, results, "requested_at"), load)
 
     return start_job(samples, [results], handle, interval)

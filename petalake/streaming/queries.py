@@ -23,33 +23,30 @@ from petalake.streaming.runner import replay
 def stream_medallion(spark: SparkSession, data_dir: str, output: str | None = None, portions: int = 3) -> DataFrame:
     """Stream the measurements into silver, and keep gold up to date after every portion."""
     warehouse = Warehouse(spark, output)
-    rows = read_input(spark, data_dir, "measurements")
-    replay(warehouse, "layers_inbox", rows, "ingestion_timestamp", jobs.keep_layers_current, portions)
+    replay(warehouse, data_dir, "measurements", jobs.keep_layers_current, portions)
     return warehouse.read("live_gold").select(LABEL, *AVERAGES, "count_records", "last_ingested")
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None, portions: int = 3) -> DataFrame:
     """Stream raw log lines into the log table and the rejects, and count what is stored by day and level."""
     warehouse = Warehouse(spark, output)
-    rows = read_input(spark, data_dir, "log_lines")
-    replay(warehouse, "log_lines_inbox", rows, "log_file_id", jobs.ingest_log_lines, portions)
-    stored = warehouse.read("live_log_entries").unionByName(warehouse.read("live_log_rejects"), allowMissingColumns=True)
+    replay(warehouse, data_dir, "log_lines", jobs.ingest_log_lines, portions)
+    rejects = warehouse.read("live_log_rejects")
+    stored = warehouse.read("live_log_entries").unionByName(rejects, allowMissingColumns=True)
     return stored.groupBy("log_date", "level").agg(F.count("*").alias("line_count"))
 
 
 def stream_log_histogram(spark: SparkSession, data_dir: str, output: str | None = None, portions: int = 3) -> DataFrame:
     """Stream the log documents into live daily counts per job and level."""
     warehouse = Warehouse(spark, output)
-    rows = read_input(spark, data_dir, "log_documents")
-    replay(warehouse, "log_counts_inbox", rows, "received_at", jobs.count_documents, portions)
+    replay(warehouse, data_dir, "log_documents", jobs.count_documents, portions)
     return warehouse.read("live_log_counts").drop("log_date")
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, output: str | None = None, portions: int = 3) -> DataFrame:
     """Stream the log documents into live daily averages and latest values of the model metrics."""
     warehouse = Warehouse(spark, output)
-    rows = read_input(spark, data_dir, "log_documents")
-    replay(warehouse, "model_metrics_inbox", rows, "received_at", jobs.average_model_metrics, portions)
+    replay(warehouse, data_dir, "log_documents", jobs.average_model_metrics, portions)
     return warehouse.read("live_model_metrics").drop("window_end", "log_date")
 
 
@@ -58,9 +55,7 @@ def stream_vector_alerts(
 ) -> DataFrame:
     """Stream the vector pairs and keep one alert for each whose dot product exceeds the threshold."""
     warehouse = Warehouse(spark, output)
-    rows = read_input(spark, data_dir, "vector_pairs")
-    job = partial(jobs.raise_vector_alerts, threshold=threshold)
-    replay(warehouse, "vector_pairs_inbox", rows, "created_at", job, portions)
+    replay(warehouse, data_dir, "vector_pairs", partial(jobs.raise_vector_alerts, threshold=threshold), portions)
     return warehouse.read("live_vector_alerts").drop("alert_date")
 
 
@@ -69,16 +64,14 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Stream the monitor calls and keep one alert for each failed job and failed check."""
     warehouse = Warehouse(spark, output)
-    rows = read_input(spark, data_dir, "monitor_calls")
-    replay(warehouse, "failures_inbox", rows, "called_at", jobs.raise_failure_alerts, portions)
+    replay(warehouse, data_dir, "monitor_calls", jobs.raise_failure_alerts, portions)
     return warehouse.read("live_failure_alerts").drop("alert_date")
 
 
 def stream_run_tracking(spark: SparkSession, data_dir: str, output: str | None = None, portions: int = 3) -> DataFrame:
     """Stream the monitor calls into run states, and show each job's open, successful and failed runs."""
     warehouse = Warehouse(spark, output)
-    rows = read_input(spark, data_dir, "monitor_calls")
-    replay(warehouse, "run_states_inbox", rows, "called_at", jobs.track_runs, portions)
+    replay(warehouse, data_dir, "monitor_calls", jobs.track_runs, portions)
     return run_board(run_outcomes(warehouse.read("live_run_states")))
 
 
@@ -91,9 +84,8 @@ def stream_inference(
 ) -> DataFrame:
     """Stream the samples through the model in Production, training one first if the warehouse has none."""
     warehouse = Warehouse(spark, output)
-    rows = read_input(spark, data_dir, "scoring_samples")
     measurements = training_input(read_input(spark, data_dir, "measurements"))
     ensure_released(ModelStore(warehouse), measurements, "measurements", DEFAULT_RUN_TIME, params)
-    replay(warehouse, "samples_inbox", rows, "requested_at", jobs.score_samples, portions)
+    replay(warehouse, data_dir, "scoring_samples", jobs.score_samples, portions)
     columns = ("sample_id", "requested_at", "predicted_class", "confidence", "model_name")
     return warehouse.read("live_predictions").select(*columns)

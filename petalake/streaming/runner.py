@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from petalake.operators.backlog import loads_of
 from petalake.operators.merge import compact
+from petalake.schemas import INPUT_SCHEMAS
+from petalake.sources.inputs import input_location, read_input
+from petalake.sources.scratch import scratch_scope
 from petalake.sources.storage import Storage
 from petalake.sources.tables import Load, Table
 from petalake.sources.warehouse import Warehouse
 
+StreamingJob = Callable[[DataFrame, Warehouse], StreamingQuery]
+
 # A partition is rewritten once this many micro-batches have each added a folder to it.
 MAX_PIECES = 256
 
+MAX_FILES_PER_BATCH = 10_000
+
 
 def read_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType,
     file_format: str = "parquet",
-    files_per_batch: int = 10_000,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """The files that appear anywhere below ``folder``, under a declared schema."""
+    """The files that appear in ``folder``, under a declared schema."""
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
 
 
 def start_job(
@@ -49,31 +56,40 @@ def start_job(
             # What the previous micro-batch replaced has stayed until now, for readers still at it.
             table.reclaim()
             compact(table, MAX_PIECES)
-        handle(batch, Load("stream", batch_id))
+        with scratch_scope():
+            handle(batch, Load("stream", batch_id))
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{tables[0].location}/checkpoint")
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return timed.foreachBatch(process).start()
 
 
-def replay(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    arrival: str,
-    job: Callable[[DataFrame, Warehouse], StreamingQuery],
-    portions: int = 3,
-) -> None:
-    """Backfill a streaming job from stored rows, in portions by the column ``arrival``.
+def replay(warehouse: Warehouse, data_dir: str, name: str, job: StreamingJob, portions: int = 3) -> None:
+    """Backfill a streaming job from the input table ``name``, in about ``portions`` micro-batches or more.
 
-    Each portion appears whole in the inbox ``name``. The job then resumes from its checkpoint, works
-    the portion off and stops, as it would on a schedule. A stopped replay can be run again.
+    The table's files are streamed where they lie. Only a table with too few files for that is
+    first cut into more. A stopped replay resumes from the job's checkpoint when it is run again.
     """
+    if portions < 1:
+        raise ValueError(f"A replay needs at least one portion, not {portions}")
+    spark = warehouse.spark
+    folder = input_location(data_dir, name)
+    file_count = Storage(spark, folder).file_count(folder)
+    if file_count <= portions:
+        folder = _cut_into_files(warehouse, f"{name}_inbox", read_input(spark, data_dir, name), portions)
+        file_count = warehouse.storage.file_count(folder)
+    files_per_batch = min(max(file_count // portions, 1), MAX_FILES_PER_BATCH)
+    job(read_stream(spark, folder, INPUT_SCHEMAS[name], files_per_batch=files_per_batch), warehouse).awaitTermination()
+
+
+def _cut_into_files(warehouse: Warehouse, name: str, rows: DataFrame, count: int) -> str:
+    """The folder ``name`` with the rows, in their stored order, in ``count`` files. It is written only once."""
     inbox = warehouse.location(name)
-    storage = Storage(warehouse.spark, warehouse.root)
-    for load, portion in loads_of(warehouse, name, rows, arrival, portions):
-        if not storage.exists(f"{inbox}/{load.name}"):
-            pending = storage.new_folder(warehouse.location("pending"), "portion-")
-            portion.write.parquet(pending.location)
-            pending.hand_over(f"{inbox}/{load.name}")
-        job(read_stream(warehouse.spark, inbox, rows.schema), warehouse).awaitTermination()
+    row_count = rows.count()
+    if warehouse.decide_once(name, lambda: row_count) != row_count:
+        raise ValueError(f"{inbox} was filled from other rows. Add new rows to it as files of their own.")
+    if not warehouse.storage.exists(inbox):
+        pending = warehouse.storage.new_folder(warehouse.location("pending"), f"{name}-")
+        rows.write.option("maxRecordsPerFile", math.ceil(row_count / count)).parquet(pending.location)
+        pending.hand_over(inbox)
+    return inbox
