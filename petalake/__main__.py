@@ -1,5 +1,8 @@
+"""Makes ``python -m petalake`` the command line."""
+
 import sys
 
 from petalake.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

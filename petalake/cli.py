@@ -1,37 +1,34 @@
-"""The command line: run the five stages, a named query or a streaming job, or send pending alerts."""
+"""Run the five stages, a named query, log monitoring or a streaming job, and look after a warehouse."""
 
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
-import json
 import logging
 import sys
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import is_dataclass, replace
-from datetime import date, datetime, timedelta, timezone
-from typing import Any
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from petalake import schemas
+from petalake.logs.files import read_log_files
 from petalake.models.forest import ForestParams
-from petalake.monitoring.cards import alert_cards
-from petalake.monitoring.monitor import Monitor
-from petalake.monitoring.webhook import deliver_cards
+from petalake.monitoring.webhook import deliver_job_events
+from petalake.named_queries import QUERIES, query_arguments
 from petalake.plans.five_stages import FAILED, RETRIES, TARGETS, FiveStages
+from petalake.plans.log_monitoring import monitor_logs
 from petalake.session import build_session
 from petalake.settings import Settings
 from petalake.sources.exports import write_folder
-from petalake.sources.inputs import read_delivery_folder, read_input
+from petalake.sources.inputs import read_delivery_folder, read_input, read_inputs
+from petalake.sources.scratch import scratch_scope
 from petalake.sources.warehouse import Warehouse
 from petalake.streaming import jobs
 from petalake.streaming.runner import read_stream
 
-_AREAS = ("layers", "quality", "models", "registry", "reports", "logs", "dashboards", "monitoring", "plans", "streaming")
-
+# Each streaming job, and the schema of the files it reads.
 _STREAMS = {
     "layers": (jobs.keep_layers_current, schemas.MEASUREMENTS),
     "log-lines": (jobs.ingest_log_lines, schemas.LOG_LINES),
@@ -43,56 +40,38 @@ _STREAMS = {
     "predictions": (jobs.score_samples, schemas.SCORING_SAMPLES),
 }
 
-
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every area's ``queries`` module."""
-    modules = (importlib.import_module(f"petalake.{area}.queries") for area in _AREAS)
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def query_arguments(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
-    """``name=value`` texts as keyword arguments, each read according to the parameter's default."""
-    optional = {name: p for name, p in inspect.signature(query).parameters.items() if p.default is not p.empty}
-    arguments = {}
-    for name, _, text in (assignment.partition("=") for assignment in assignments):
-        if name not in optional:
-            raise ValueError(f"{query.__name__} has no parameter {name!r}; it has {list(optional)}")
-        arguments[name] = _read_value(text, optional[name])
-    return arguments
+_FOLDERS = {
+    "data": "folder of the input tables",
+    "output": "root folder of the warehouse",
+    "inbox": "folder in which input files appear",
+    "files": "folder of log files, as <application>/<host>/<file>",
+}
 
 
-def _read_value(text: str, parameter: inspect.Parameter) -> Any:
-    default = parameter.default
-    if parameter.annotation in ("str", "str | None"):
-        return text
-    if isinstance(default, date):
-        return type(default).fromisoformat(text)
-    if isinstance(default, timedelta):
-        return timedelta(seconds=float(text))
-    return replace(default, **json.loads(text)) if is_dataclass(default) else json.loads(text)
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(arguments)
+    _log_in_job_layout()
+    with scratch_scope():
+        return options.action(options)
 
 
 def _list(_: argparse.Namespace) -> int:
     """List the named queries."""
-    for name, query in named_queries().items():
+    for name, query in QUERIES.items():
         print(f"{name:34} {inspect.getdoc(query).splitlines()[0]}")
     return 0
 
 
 def _query(options: argparse.Namespace) -> int:
     """Run a named query, and show or save its result."""
-    query = named_queries()[options.name]
+    query = QUERIES[options.name]
     try:
-        arguments = query_arguments(query, options.set)
+        arguments = query_arguments(query, dict(options.set))
     except ValueError as error:
         print(error, file=sys.stderr)
         return 2
-    result = query(build_session(), options.data, **arguments)
+    result = query(_session(options), options.data, **arguments)
     if options.save:
         write_folder(result, options.save, options.format)
     else:
@@ -102,62 +81,90 @@ def _query(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     """Run bronze, silver, gold, training and inference. Exits with 1 if a stage fails."""
-    spark = build_session()
-    landing = read_delivery_folder(spark, options.files) if options.files else None
-    inputs = {
-        "landing_files": landing or read_input(spark, options.data, "landing_files"),
-        "scoring_samples": read_input(spark, options.data, "scoring_samples"),
-    }
+    spark = _session(options)
+    inputs = read_inputs(spark, options.data, "scoring_samples")
+    if options.files:
+        inputs["landing_files"] = read_delivery_folder(spark, options.files)
+    else:
+        inputs["landing_files"] = read_input(spark, options.data, "landing_files")
+    warehouse = Warehouse(spark, options.output, inputs)
     params = ForestParams(options.trees, options.max_depth)
-    stages = FiveStages(Warehouse(spark, options.output, inputs), options.run_time, options.target, params)
-    results = stages.run(options.stage)
+    results = FiveStages(warehouse, options.run_time, options.target, params).run(options.stage)
     for result in results:
         details = {"rows": result.row_count, "accuracy": result.accuracy, "error": result.error}
-        print(f"{result.stage:10} {result.status:8}", *(f"{k}={v}" for k, v in details.items() if v is not None))
+        known = (f"{name}={value}" for name, value in details.items() if value is not None)
+        print(f"{result.stage:10} {result.status:8}", *known)
+    if Settings.of(spark).webhook_url:
+        deliver_job_events(warehouse)
     return int(any(result.status == FAILED for result in results))
 
 
+def _logs(options: argparse.Namespace) -> int:
+    """Turn a folder of log files into the log table, the dashboard tables and alert cards."""
+    spark = _session(options)
+    activity = monitor_logs(Warehouse(spark, options.output, {"log_lines": read_log_files(spark, options.files)}))
+    activity.orderBy("log_date", "alerts", ascending=False).show(truncate=60)
+    return 0
+
+
 def _stream(options: argparse.Namespace) -> int:
     """Run a streaming job on the files that appear in a folder."""
-    spark = build_session()
-    (job, schema) = _STREAMS[options.job]
+    spark = _session(options)
+    job, schema = _STREAMS[options.job]
     stream = read_stream(spark, options.inbox, schema, options.format)
     job(stream, Warehouse(spark, options.output), options.interval).awaitTermination()
     return 0
 
 
 def _notify(options: argparse.Namespace) -> int:
-    """Post the cards for a warehouse's own job events to the configured webhook, each once."""
-    warehouse = Warehouse(build_session(), options.output)
-    cards = alert_cards(Monitor(warehouse).calls())
-    url = Settings.of(warehouse.spark).webhook_url
-    deliver_cards(cards, warehouse.table("card_deliveries"), url).groupBy("outcome").count().show()
+    """Post the cards for a warehouse's own job events that the configured webhook has not had yet."""
+    deliver_job_events(Warehouse(_session(options), options.output)).groupBy("outcome").count().show()
     return 0
 
 
+def _tables(options: argparse.Namespace) -> int:
+    """List the tables of a warehouse, or the folders that none of them uses any more."""
+    warehouse = Warehouse(_session(options), options.output)
+    for name in warehouse.table_names():
+        for line in warehouse.table(name).unpublished_folders() if options.unused else [name]:
+            print(line)
+    return 0
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(settings=dict(options.conf))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="petalake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    folders = {"data": "folder of the input tables", "output": "root folder of the warehouse"}
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
 
-    def command(action: Callable[[argparse.Namespace], int], *required_folders: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Callable[[argparse.Namespace], int], *folders: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
-        for name in required_folders:
-            subparser.add_argument(f"--{name}", required=True, help=folders[name])
+        subparser.add_argument("--conf", help="a Spark setting", **assignments)
+        for folder in folders:
+            subparser.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return subparser
 
-    command(_list)
-    command(_notify, "output")
+    command("list", _list)
 
-    query = command(_query, "data")
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="durations in seconds")
+    query = command("query", _query, "data")
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--set", help="a parameter of the query; durations are in seconds", **assignments)
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     query.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
     query.add_argument("--format", default="parquet", help="file format for --save")
 
-    run = command(_run, "data", "output")
+    run = command("run", _run, "data", "output")
     run.add_argument("--target", choices=TARGETS, default="dev")
     run.add_argument("--stage", choices=RETRIES, help="run only this stage")
     run.add_argument("--files", metavar="FOLDER", help="read deliveries from here, not from the landing table")
@@ -165,11 +172,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trees", type=int, default=ForestParams.trees)
     run.add_argument("--max-depth", type=int, default=ForestParams.max_depth)
 
-    stream = command(_stream, "output")
+    command("logs", _logs, "files", "output")
+
+    stream = command("stream", _stream, "inbox", "output")
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder in which input files appear")
     stream.add_argument("--format", default="parquet")
     stream.add_argument("--interval", help="such as '1 minute'; without it, the job stops when the inbox is used up")
+
+    command("notify", _notify, "output")
+
+    tables = command("tables", _tables, "output")
+    tables.add_argument("--unused", action="store_true", help="list the folders of replaced or expired rows")
     return parser
 
 
@@ -181,9 +194,3 @@ def _log_in_job_layout() -> None:
     console.setFormatter(layout)
     logging.basicConfig(handlers=[console])
     logging.getLogger("app").setLevel(logging.INFO)
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
-    _log_in_job_layout()
-    return options.action(options)

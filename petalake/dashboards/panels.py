@@ -34,6 +34,7 @@ def fitting_width(documents: DataFrame, max_buckets: int = 50) -> timedelta:
 
 
 def volume_histogram(documents: DataFrame, width: timedelta) -> DataFrame:
+    """The number of documents in each non-empty time bucket."""
     return documents.groupBy(bucket_start(F.col("logged_at"), width).alias("bucket_start")).agg(
         F.lit(int(width.total_seconds())).cast("long").alias("interval_seconds"), F.count("*").alias("doc_count")
     )
@@ -55,10 +56,12 @@ def term_timeline(documents: DataFrame, term: str, search_text: str, size: int,
 
 
 def quality_timeline(documents: DataFrame, width: timedelta = DAY) -> DataFrame:
+    """Per time bucket, the five tables with the most messages about data quality."""
     return term_timeline(documents, "table_name", "Data quality check", 5, width)
 
 
 def execution_timeline(documents: DataFrame, width: timedelta = DAY) -> DataFrame:
+    """Per time bucket, the ten jobs with the most messages about a start or a completion."""
     return term_timeline(documents, "pipeline_name", "started completed", 10, width)
 
 

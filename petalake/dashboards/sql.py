@@ -25,7 +25,8 @@ MOST_CHECKED_TABLES = _daily_top("table_name", ["data", "quality", "check"], 5)
 BUSIEST_JOBS = _daily_top("pipeline_name", ["started", "completed"], 10)
 
 HIGHEST_METRICS = """
-SELECT *, (row_number() OVER (PARTITION BY bucket_start ORDER BY round(avg_value, 9) DESC, metric_name))::INT AS position
+SELECT *,
+       (row_number() OVER (PARTITION BY bucket_start ORDER BY round(avg_value, 9) DESC, metric_name))::INT AS position
 FROM (SELECT date_trunc('day', logged_at) AS bucket_start, metric_name, avg(metric_value) AS avg_value,
              count(*) AS value_count
       FROM log_documents WHERE logger = 'app.metrics' AND metric_name IS NOT NULL AND isfinite(metric_value)

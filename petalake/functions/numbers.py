@@ -21,10 +21,12 @@ _ORDINARY_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,2})?\z"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether some condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
@@ -34,6 +36,7 @@ def how_many(conditions: Iterable[Column]) -> Column:
 
 
 def is_missing(value: Column) -> Column:
+    """Null or NaN."""
     return value.isNull() | F.isnan(value)
 
 
@@ -48,14 +51,17 @@ def is_positive(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
+    """The value if it is finite, so that aggregates skip all others."""
     return F.when(is_finite(value), value)
 
 
 def nan_to_null(value: Column) -> Column:
+    """The value unless it is NaN. Infinity stays."""
     return F.when(~F.isnan(value), value)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
+    """The ratio, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
@@ -65,6 +71,7 @@ def percent_to_one_decimal(part: Column, whole: Column) -> Column:
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Integer division, exact also where a double would round."""
     return F.call_function("div", dividend, divisor)
 
 
@@ -75,6 +82,7 @@ def sample_deviation(value: Column) -> Column:
 
 
 def is_decimal_number(text: Column) -> Column:
+    """Whether the whole text matches ``DECIMAL_NUMBER``."""
     return text.isNotNull() & text.rlike(rf"\A{DECIMAL_NUMBER}\z")
 
 

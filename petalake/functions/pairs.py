@@ -15,14 +15,17 @@ from petalake.functions.binding import let
 
 
 def pair(name: Column, value: Column) -> Column:
+    """One entry."""
     return F.struct(name.alias("name"), value.alias("value"))
 
 
 def pairs_of(values: Mapping[str, Column]) -> Column:
+    """A list of entries with fixed names."""
     return F.array(*(pair(F.lit(name), value) for name, value in values.items()))
 
 
 def named_entries(pairs: Column) -> Column:
+    """The entries that have a name, repeats included; never null."""
     return F.filter(F.coalesce(pairs, F.array()), lambda entry: entry["name"].isNotNull())
 
 

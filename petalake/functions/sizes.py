@@ -29,4 +29,5 @@ def value_bytes(value: Column, data_type: DataType) -> Column:
 
 
 def row_bytes(schema: StructType) -> Column:
+    """The size of all the columns of ``schema`` together."""
     return reduce(operator.add, (value_bytes(F.col(field.name), field.dataType) for field in schema))

@@ -17,6 +17,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """``moment`` as a constant, whatever the zone of the machine."""
     return F.lit(as_utc(moment))
 
 
@@ -32,6 +33,7 @@ def shifted(moment: Column, by: timedelta) -> Column:
 
 
 def utc_date(moment: Column) -> Column:
+    """The UTC day that holds ``moment``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / DAY.total_seconds()).cast("int"))
 
 
@@ -41,10 +43,11 @@ def utc_text(moment: Column, pattern: str) -> Column:
     return F.when(moment.isNotNull(), F.to_csv(F.struct(moment), options))
 
 
-def parse_utc(text: Column, pattern: str) -> Column:
-    """The UTC time that ``text`` spells, or null if it names none, like February 30 or year 0."""
-    return F.when(~text.startswith("0000"), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X")))
+def parse_utc(text: Column) -> Column:
+    """The UTC time that ISO text without a zone spells, or null if it names none, like February 30 or year 0."""
+    return F.when(~text.startswith("0000"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
+    """The elapsed time, to the microsecond; negative if ``end`` comes first."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

@@ -27,6 +27,7 @@ _EXACT_COLUMNS = Rule(
 
 
 def quarantine_table(bronze_table: str) -> str:
+    """The name under which the files and lines refused for a bronze table are kept."""
     return f"{bronze_table}_quarantine"
 
 

@@ -28,6 +28,7 @@ _JSON_KEYS = schema_of(**dict.fromkeys((*FLOWER_COLUMNS, *FEATURES), ANY_JSON))
 
 
 def files_of_format(files: DataFrame, file_format: str) -> DataFrame:
+    """The deliveries in one format."""
     return files.where(F.col("file_format") == file_format)
 
 

@@ -20,6 +20,7 @@ SUMS = tuple(f"sum_{measure}" for measure in MEASURES)
 
 
 def species_summary(silver: DataFrame) -> DataFrame:
+    """The mean of each measure and the number of rows, per species as written."""
     means = (F.avg(measure).alias(name) for measure, name in zip(MEASURES, AVERAGES))
     return silver.groupBy(LABEL).agg(*means, F.count("*").alias("count_records"))
 

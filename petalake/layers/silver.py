@@ -37,6 +37,7 @@ def is_clean() -> Column:
 
 
 def clean_rows(bronze: DataFrame) -> DataFrame:
+    """The rows with a species and four measures above 0."""
     return bronze.where(is_clean())
 
 

@@ -31,6 +31,7 @@ def standard_level(level: Column) -> Column:
 
 
 def is_error(level: Column) -> Column:
+    """Whether the level is ERROR or FATAL, in any case."""
     return F.upper(level).isin("ERROR", "FATAL")
 
 

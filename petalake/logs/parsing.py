@@ -1,7 +1,7 @@
 """Raw log lines as entries, job events and metrics.
 
-A line shipped twice is the same line, so every function filters first and removes repeats last,
-which keeps the shuffle small.
+A line shipped twice is the same line, so repeats are removed where the rows are fewest or
+narrowest, which keeps the shuffle small.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petalake.functions.binding import evaluated_once
-from petalake.functions.numbers import parse_decimal_number
+from petalake.functions.numbers import any_of, parse_decimal_number
 from petalake.functions.times import parse_utc, utc_date
 from petalake.logs.levels import standard_level
 from petalake.monitoring import events
@@ -18,13 +18,14 @@ from petalake.monitoring import events
 LINE_KEY = ("log_file_id", "line_no")
 ENTRY_COLUMNS = ("is_metric", "logged_at", "thread", "level", "logger", "context", "message")
 
-# Both log layouts. The groups are prefix, time, thread, level, logger, context and message.
-ENTRY_LAYOUT = r"(METRIC )?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) (?:\[([^\]]*)\] )?(\S+) +(\S+) (?:(\S*) )?- (.*)"
+# What precedes the message in both log layouts. The groups are prefix, time, thread, level, logger and context.
+ENTRY_HEAD = r"(METRIC )?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) (?:\[([^\]]*)\] )?(\S+) +(\S+) (?:(\S*) )?- "
 
 _SCOPED_PATH = r"(?s)\A(data_quality|model)\.(.*)\.([^.]*)\z"
 
 
 def once_per_line(rows: DataFrame) -> DataFrame:
+    """One row for each line of each file, however often it was shipped."""
     return rows.dropDuplicates(list(LINE_KEY))
 
 
@@ -37,14 +38,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the entry columns. ``logged_at`` is null exactly for the lines that are no entry.
 
     Extracting groups one by one would match the layout once per group. Instead one replacement
-    rewrites the line with separators that the fields before them cannot contain.
+    rewrites the head with separators that the fields before them cannot contain.
     """
-    separated = F.regexp_replace("line", rf"(?s)\A(?:{ENTRY_LAYOUT}|.*)\z", "$2\t$4\t$5\t$6\t$3]$7")
+    separated = F.regexp_replace("line", rf"(?s)\A(?:{ENTRY_HEAD}|.*)", "$2\t$4\t$5\t$6\t$3]")
     time, level, logger, context, rest = (F.get("_fields", place) for place in range(5))
     thread = F.substring_index(rest, "]", 1)
     entry = {
         "is_metric": F.col("line").startswith("METRIC "),
-        "logged_at": parse_utc(F.nullif(time, F.lit("")), events.LOG_TIME_FORMAT),
+        "logged_at": parse_utc(F.replace(time, F.lit(","), F.lit("."))),
         "thread": F.nullif(thread, F.lit("")),
         "level": standard_level(level),
         "logger": logger,
@@ -66,9 +67,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def message_fields(lines: DataFrame) -> DataFrame:
     """The job, status, error, table and model named by entries that have the form of a monitor message."""
-    calls = events.with_call_of_message(entries(lines)).where(F.col("kind").isNotNull())
+    candidates = lines.where(any_of(F.col("line").contains(opening) for opening in events.MESSAGE_OPENINGS))
+    calls = events.with_call_of_message(entries(candidates)).where(F.col("kind").isNotNull())
     model_name = events.by_kind({events.MODEL_METRICS: F.col("subject")}).alias("model_name")
-    fields = calls.select(*LINE_KEY, "logged_at", *events.log_fields(), F.col("passed").alias("check_passed"), model_name)
+    check_passed = F.col("passed").alias("check_passed")
+    fields = calls.select(*LINE_KEY, "logged_at", *events.log_fields(), check_passed, model_name)
     ordered = ("pipeline_name", "pipeline_status", "error_details", "table_name", "check_passed", "model_name")
     return once_per_line(fields.select(*LINE_KEY, "logged_at", *ordered))
 
@@ -105,7 +108,8 @@ def metric_values(lines: DataFrame) -> DataFrame:
 def entry_documents(lines: DataFrame) -> DataFrame:
     """Every entry once, with the columns of the log schema that its message fills."""
     from_monitor = is_logger(events.MONITOR_LOGGER)
-    full_logger = F.when(from_monitor, events.MONITOR_LOGGER).when(is_logger(events.METRICS_LOGGER), events.METRICS_LOGGER)
+    from_metrics = is_logger(events.METRICS_LOGGER)
+    full_logger = F.when(from_monitor, events.MONITOR_LOGGER).when(from_metrics, events.METRICS_LOGGER)
     metric_name = F.when(_reports_metric(), _metric_path())
     metric_value = F.when(_reports_metric(), parse_decimal_number(_raw_value()))
     calls = events.with_call_of_message(entries(once_per_line(lines)))

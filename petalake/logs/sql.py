@@ -73,7 +73,8 @@ FROM (SELECT *, split_part(message, '=', 1) AS path, string_split(path, '.') AS
 
 DOCUMENT_ROUTES = rf"""
 SELECT log_id,
-       if(regexp_matches(logger, '^org\.apache\.(spark\.storage|spark\.scheduler\.TaskSetManager|hadoop|parquet)(\.|$)'),
+       if(regexp_matches(logger,
+                         '^org\.apache\.(spark\.storage|spark\.scheduler\.TaskSetManager|hadoop|parquet)(\.|$)'),
           'WARN', 'INFO') AS min_level,
        CASE WHEN NOT coalesce({STANDARD_LEVEL} IN (min_level, 'WARN', 'ERROR', 'FATAL'), false) THEN 'dropped'
             WHEN regexp_matches(logger, '^app\.metrics(\.|$)') THEN 'metrics' ELSE 'main' END AS route

@@ -36,10 +36,13 @@ def text_bytes() -> Column:
 
 @dataclass(frozen=True)
 class RetentionPolicy:
+    """The ages at which a day is compacted and at which it is dropped."""
+
     warm_after_days: int = 2
     delete_after_days: int = 30
 
     def tier(self, age_days: int) -> str:
+        """The tier of a day of this age."""
         if age_days >= self.delete_after_days:
             return DELETE
         return WARM if age_days >= self.warm_after_days else HOT
@@ -59,9 +62,11 @@ class LogStore:
             self.table.append(self._one_task_per_file(rows), load)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The stored documents, of all days or only of ``days``."""
         return self.table.read(days)
 
     def daily_stats(self) -> DataFrame:
+        """Per stored day: documents, their time span and size, and how many arrived on a later day."""
         is_late = utc_date(F.col("received_at")) > F.col("log_date")
         return (
             self.read()

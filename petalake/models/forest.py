@@ -36,6 +36,9 @@ WEIGHT = "row_count"
 # Every tree node keeps a count per class, so a label column with more values is taken for a mistake.
 MAX_CLASSES = 10_000
 
+# A forest of two classes holds on to the session and then cannot be sent to tasks. A class without rows is harmless.
+_MIN_DECLARED_CLASSES = 3
+
 _CELL = "_cell"
 _CELLS_PER_TASK = 16_000
 _MIN_TASKS = 8
@@ -158,10 +161,11 @@ def fit_to_cells(cells: DataFrame, binning: Bucketizer, label: str, params: Fore
     placed = cells.repartition(tasks, _CELL).sortWithinPartitions(_CELL, label)
     assembler = VectorAssembler(inputCols=binning.getOutputCols(), outputCol="_features")
     class_index = F.array_position(F.lit(labels), F.col(label)).cast("double") - 1
+    class_count = max(len(labels), _MIN_DECLARED_CLASSES)
     training = assembler.transform(binning.transform(placed)).select(
         # Bucketizer marks its bins as categories, for which the trees would ignore their order.
         F.col("_features").alias("_features", metadata={"ml_attr": {"num_attrs": len(features)}}),
-        class_index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}),
+        class_index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": class_count}}),
         WEIGHT,
     )
     forest = RandomForestClassifier(

@@ -51,4 +51,5 @@ def classify(model: Model, samples: pd.DataFrame) -> pd.DataFrame:
         behind = scores - scores.max(axis=1, keepdims=True)
         winners[usable] = (behind >= -_TIE_TOLERANCE).argmax(axis=1)
         confidence[usable] = 1 / np.exp(behind).sum(axis=1)
-    return pd.DataFrame({"predictions": pd.arrays.IntegerArray(winners, np.isnan(confidence)), "confidence": confidence})
+    predictions = pd.arrays.IntegerArray(winners, np.isnan(confidence))
+    return pd.DataFrame({"predictions": predictions, "confidence": confidence})

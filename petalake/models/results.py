@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petalake.functions.times import as_utc, utc_date, utc_text
+from petalake.functions.times import as_utc, instant, utc_date, utc_text
 from petalake.operators.lookup import join_lookup
 from petalake.operators.merge import replace_groups
 from petalake.sources.scratch import snapshot

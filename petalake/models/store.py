@@ -38,6 +38,7 @@ class StoredModel:
 
     @property
     def uri(self) -> str:
+        """The model's address, which ``ModelStore.load`` takes."""
         return MODEL_URI % self.run_id
 
 
@@ -51,9 +52,11 @@ class ModelStore:
         self._artifacts = warehouse.location(f"{prefix}model_artifacts")
 
     def runs(self) -> DataFrame:
+        """All tracked runs."""
         return self._runs.read() if self._runs.exists() else no_rows(self.spark, MODEL_RUNS)
 
     def run(self, run_id: str) -> DataFrame:
+        """The row of one run."""
         return self.runs().where(F.col("run_id") == run_id)
 
     def log_run(
@@ -121,6 +124,7 @@ class ModelStore:
         return self._artifacts + uri.removeprefix("runs:") if uri.startswith("runs:/") else uri
 
     def load(self, uri: str) -> Classifier:
+        """The model saved at an address or location."""
         return Classifier.load(self.spark, self.location(uri))
 
     def _version_of(self, run_id: str) -> int | None:

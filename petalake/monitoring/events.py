@@ -35,6 +35,9 @@ MESSAGES = {
     MODEL_METRICS: "Model metrics logged for {subject}",
 }
 
+# The text with which those messages begin, for ruling out other lines cheaply.
+MESSAGE_OPENINGS = sorted({message.partition("{")[0] for message in MESSAGES.values()})
+
 # The name under which a call's facts are logged as metrics.
 METRIC_NAMES = {
     SUCCESS: "{name}",
@@ -54,6 +57,7 @@ def by_kind(values: Mapping[str, Column | str]) -> Column:
 
 
 def text_or_none(value: Column) -> Column:
+    """The text, with null spelt as Python prints it."""
     return F.coalesce(value, F.lit("None"))
 
 
@@ -68,6 +72,7 @@ def _fill(template: str, **values: Column) -> Column:
 
 
 def call_message() -> Column:
+    """The log message of a call; null for an unknown kind."""
     values = {
         "subject": F.col("subject"),
         "error": text_or_none(F.col("error_text")),

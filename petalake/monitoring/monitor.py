@@ -57,11 +57,13 @@ class Monitor:
         self.record(run, events.SUCCESS, name, {**run.metrics, "execution_time_seconds": time.monotonic() - started})
 
     def calls(self) -> DataFrame:
+        """Every call that any monitor of this warehouse has kept."""
         if not self._storage.exists(self.folder):
             return no_rows(self.spark, MONITOR_CALLS)
         return self.spark.read.schema(MONITOR_CALLS).json(self.folder)
 
     def record(self, run: JobRun, kind: str, subject: str, facts: Mapping[str, Any], **fields: Any) -> None:
+        """Log and keep one call. ``fields`` fill further columns of the calls table."""
         call = {
             "call_id": secrets.randbits(63),
             "job_run_id": run.run_id,
@@ -89,9 +91,11 @@ class JobRun:
         self.metrics: dict[str, Any] = {}
 
     def report_quality(self, table: str, passed: bool, checks: Mapping[str, Any]) -> None:
+        """Report a table's verdict together with the results of its checks."""
         self._monitor.record(self, events.QUALITY, table, checks, passed=passed)
 
     def report_model_metrics(self, model_name: str, metrics: Mapping[str, float]) -> None:
+        """Report how well a model did."""
         self._monitor.record(self, events.MODEL_METRICS, model_name, metrics)
 
 

@@ -17,6 +17,7 @@ NOT_CONFIGURED = "not_configured"
 
 
 def post_json(url: str, body: str, key: str, timeout: float) -> int:
+    """Send one card and return the HTTP status, also that of a refusal."""
     headers = {"Content-Type": "application/json", "Idempotency-Key": key}
     try:
         with urllib.request.urlopen(urllib.request.Request(url, body.encode(), headers), timeout=timeout) as response:

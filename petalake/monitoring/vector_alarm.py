@@ -26,8 +26,9 @@ def score_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
 def alarm_log(scored: DataFrame, threshold: float) -> DataFrame:
     """An INFO record for every valid pair, and a warning for every alert."""
 
-    def record(level: str, message: str) -> Column:
-        return F.struct(F.lit(level).alias("level"), F.format_string(message, "pair_id", "dot_product").alias("message"))
+    def record(level: str, template: str) -> Column:
+        message = F.format_string(template, "pair_id", "dot_product")
+        return F.struct(F.lit(level).alias("level"), message.alias("message"))
 
     computed = record("INFO", "Pair %d: dot product = %.4f")
     exceeded = record("WARN", f"Pair %d: dot product %.4f exceeds the threshold {threshold}")

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalake.monitoring import posting
+from petalake.monitoring.cards import alert_cards
+from petalake.monitoring.monitor import Monitor
 from petalake.operators.merge import upsert
 from petalake.schemas import INT, LONG, STRING, schema_of
+from petalake.settings import Settings
 from petalake.sources.inputs import conform
 from petalake.sources.tables import Table
+from petalake.sources.warehouse import Warehouse
 
 # Sent along with the tasks, so that the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(posting)
@@ -45,3 +49,9 @@ def deliver_cards(
     # Computing the outcomes is what posts the cards, and an upsert computes its rows once.
     upsert(ledger, outcomes, ["call_id"])
     return ledger.read()
+
+
+def deliver_job_events(warehouse: Warehouse) -> DataFrame:
+    """Deliver the cards for what a warehouse's own jobs have reported to the configured webhook."""
+    cards = alert_cards(Monitor(warehouse).calls())
+    return deliver_cards(cards, warehouse.table("job_event_deliveries"), Settings.of(warehouse.spark).webhook_url)

@@ -40,9 +40,11 @@ class Rule:
             raise ValueError(f"Severity must be {ERROR!r} or {WARN!r}, not {self.severity!r}")
 
     def named(self, name: str) -> Rule:
+        """The same rule under another name."""
         return replace(self, name=name)
 
     def as_warning(self) -> Rule:
+        """The same rule, but without a say in the verdict."""
         return replace(self, severity=WARN)
 
     def passes(self) -> Column:
@@ -69,6 +71,7 @@ def _least(schema: StructType, column: str) -> Column:
 
 
 def row_count(at_least: int | None = None, at_most: int | None = None) -> Rule:
+    """Observes the number of rows."""
     return Rule("row_count", lambda _: F.count("*"), at_least, at_most)
 
 
@@ -160,6 +163,7 @@ def numeric_columns(columns: Sequence[str]) -> Rule:
 
 
 def figures(schema: StructType, rules: Sequence[Rule]) -> list[Column]:
+    """The aggregates that the rules observe, each under its rule's name."""
     names = [rule.name for rule in rules]
     if not names or len(set(names)) < len(names):
         raise ValueError(f"Give at least one rule, and each a name of its own: {names}")

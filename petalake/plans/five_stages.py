@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -34,6 +35,8 @@ _GOLD_RULES = tuple(rule.as_warning() for rule in rules.GOLD_RULES)
 
 
 class StageResult(NamedTuple):
+    """How a stage ended. ``row_count`` is the rows it published; for training, those it held out."""
+
     stage: str
     position: int
     status: str
@@ -42,6 +45,11 @@ class StageResult(NamedTuple):
     error: Exception | None = None
 
 
+class _Figures(NamedTuple):
+    row_count: int
+    accuracy: float | None = None
+
+
 class FiveStages:
     """The stages of one target, whose name begins the name of every table they write.
 
@@ -63,48 +71,57 @@ class FiveStages:
 
     def run(self, only: str | None = None) -> list[StageResult]:
         """Run all stages, or ``only`` one. A stage that keeps failing returns its error, and later ones are skipped."""
-        if only not in (None, *RETRIES):
-            raise ValueError(f"The stage must be one of {tuple(RETRIES)}, not {only!r}")
+        stages = {
+            "bronze": self._bronze,
+            "silver": self._silver,
+            "gold": self._gold,
+            "training": self._training,
+            "inference": self._inference,
+        }
+        if only not in (None, *stages):
+            raise ValueError(f"The stage must be one of {tuple(stages)}, not {only!r}")
         results: list[StageResult] = []
-        for position, stage in enumerate(RETRIES, start=1):
+        for position, (stage, work) in enumerate(stages.items(), start=1):
             if only in (None, stage):
                 blocked = any(result.status == FAILED for result in results)
-                results.append(StageResult(stage, position, SKIPPED) if blocked else self._attempt(stage, position))
+                results.append(StageResult(stage, position, SKIPPED) if blocked else _attempt(stage, position, work))
         return results
 
-    def bronze(self) -> dict[str, int]:
-        (bronze,) = self._names("bronze")
-        rows = ingest(self.warehouse, target=bronze, rules=_FILE_RULES, min_rows=1, monitor=self.monitor)
-        return {"row_count": rows.count()}
-
-    def silver(self) -> dict[str, int]:
-        names = self._names("bronze", "silver")
-        rows = build_silver(self.warehouse, *names, rules=_SILVER_RULES, strict=True, monitor=self.monitor)
-        return {"row_count": rows.count()}
-
-    def gold(self) -> dict[str, int]:
-        rows = build_gold(self.warehouse, *self._names("silver", "gold"), rules=_GOLD_RULES, monitor=self.monitor)
-        return {"row_count": rows.count()}
-
-    def training(self) -> dict[str, float]:
-        names = self._names("silver", "model_stats")
-        shared = {"store": self.store, "monitor": self.monitor}
-        statistics = train_model(self.warehouse, *names, run_time=self.run_time, params=self.params, **shared).first()
-        return {"row_count": statistics.test_rows, "accuracy": statistics.accuracy}
-
-    def inference(self) -> dict[str, int]:
-        (results,) = self._names("inference_results")
-        shared = {"store": self.store, "monitor": self.monitor}
-        scored = run_inference(self.warehouse, target=results, run_time=self.run_time, **shared)
-        return {"row_count": scored.where(F.col("predicted_class").isNotNull()).count()}
-
-    def _names(self, *tables: str) -> list[str]:
-        return [f"{self.target}_{table}" for table in tables]
-
-    def _attempt(self, stage: str, position: int) -> StageResult:
-        for _ in range(1 + RETRIES[stage]):
-            try:
-                return StageResult(stage, position, SUCCESS, **getattr(self, stage)())
-            except Exception as error:
-                failure = StageResult(stage, position, FAILED, error=error)
-        return failure
+    def _bronze(self) -> _Figures:
+        rows = ingest(self.warehouse, target=self._table("bronze"), rules=_FILE_RULES, min_rows=1, monitor=self.monitor)
+        return _Figures(rows.count())
+
+    def _silver(self) -> _Figures:
+        tables = (self._table("bronze"), self._table("silver"))
+        rows = build_silver(self.warehouse, *tables, rules=_SILVER_RULES, strict=True, monitor=self.monitor)
+        return _Figures(rows.count())
+
+    def _gold(self) -> _Figures:
+        tables = (self._table("silver"), self._table("gold"))
+        return _Figures(build_gold(self.warehouse, *tables, rules=_GOLD_RULES, monitor=self.monitor).count())
+
+    def _training(self) -> _Figures:
+        tables = (self._table("silver"), self._table("model_stats"))
+        statistics = train_model(
+            self.warehouse, *tables, run_time=self.run_time, params=self.params, store=self.store, monitor=self.monitor
+        ).first()
+        return _Figures(statistics.test_rows, statistics.accuracy)
+
+    def _inference(self) -> _Figures:
+        results = self._table("inference_results")
+        scored = run_inference(
+            self.warehouse, target=results, run_time=self.run_time, store=self.store, monitor=self.monitor
+        )
+        return _Figures(scored.where(F.col("predicted_class").isNotNull()).count())
+
+    def _table(self, name: str) -> str:
+        return f"{self.target}_{name}"
+
+
+def _attempt(stage: str, position: int, work: Callable[[], _Figures]) -> StageResult:
+    for _ in range(1 + RETRIES[stage]):
+        try:
+            return StageResult(stage, position, SUCCESS, *work())
+        except Exception as error:
+            failure = StageResult(stage, position, FAILED, error=error)
+    return failure

@@ -26,7 +26,7 @@ def run_from_files(warehouse: Warehouse, source: str = "landing_files", tables:
     Bronze keeps the rows of every readable file. Files that fail a check go no further, and are
     listed with their failed checks in ``<bronze>_held_back``.
     """
-    (bronze, silver, gold) = tables
+    bronze, silver, gold = tables
     monitor = Monitor(warehouse)
     held_back = f"{bronze}_held_back"
     ingest(warehouse, source, bronze, monitor=monitor)
@@ -41,7 +41,7 @@ def resume_run(warehouse: Warehouse, source: str, run_key: str, attempt: int, ta
     A table records the run and attempt in the same step that publishes it. The record of finished
     stages thus cannot disagree with the tables, wherever an attempt is stopped.
     """
-    (bronze, silver, gold) = tables
+    bronze, silver, gold = tables
     monitor = Monitor(warehouse)
     this_attempt = Load(run_key, attempt)
 

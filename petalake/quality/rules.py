@@ -37,6 +37,7 @@ TRAINING_RULES = (
 
 
 def gold_rules(rows_per_species: tuple[int, int] = ROWS_PER_SPECIES) -> tuple[Rule, ...]:
+    """Gold must have one row for each expected species, with a plausible count and positive averages."""
     plausible_counts = checks.values_between("count_records", *rows_per_species)
     return ONE_ROW_PER_SPECIES, EXPECTED_SPECIES, plausible_counts, checks.positive_minimums(AVERAGES)
 

@@ -29,10 +29,12 @@ STATISTICS = {"accuracy": "test_accuracy", "precision": "precision", "recall": "
 
 
 def saved_a_model() -> Column:
+    """Whether a run has the model artifact; never null."""
     return F.array_contains("artifacts", MODEL_ARTIFACT).eqNullSafe(True)
 
 
 def model_uri() -> Column:
+    """The address of a run's model."""
     return F.format_string(MODEL_URI, "run_id").alias("model_uri")
 
 

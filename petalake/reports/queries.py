@@ -86,7 +86,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: how often, and for what share of its flowers, each species was taken for each class."""
     counts = predictions.confirmed_confusion(_history(spark, data_dir), ["model_name"])
     share = F.col("sample_count") / F.sum("sample_count").over(Window.partitionBy("model_name", "label"))
-    return counts.withColumn("species_share", share).withColumnsRenamed({"label": LABEL, "prediction": "predicted_class"})
+    names = {"label": LABEL, "prediction": "predicted_class"}
+    return counts.withColumn("species_share", share).withColumnsRenamed(names)
 
 
 def daily_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run unattended, and the web page would show the webhook's address among the settings.
+    "spark.ui.enabled": "false",
 }
 
 

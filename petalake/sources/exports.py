@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Spark's default format cuts times to milliseconds. Its default parser reads this one too, and faster.
 _EXACT_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# Spark's CSV defaults trim text, cut times to milliseconds and escape quotes with a backslash.
+# Spark's CSV defaults trim text and escape quotes with a backslash.
 _EXACT_CSV = {
-    **_EXACT_TIME,
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
@@ -19,11 +19,11 @@ _EXACT_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_WRITE_OPTIONS = {"csv": _EXACT_CSV, "json": _EXACT_TIME}
+_WRITE_OPTIONS = {"csv": {**_EXACT_CSV, **_EXACT_TIME}, "json": _EXACT_TIME}
 
 # Null is written as a bare empty field and the empty string as "". The reader keeps them apart
 # only if its null text is something else, so it is given one that is not valid in any text.
-_READ_OPTIONS = {"csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": "\ufdd0null\ufdd0"}, "json": _EXACT_TIME}
+_READ_OPTIONS = {"csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": "\ufdd0null\ufdd0"}}
 
 
 def write_folder(rows: DataFrame, folder: str, file_format: str) -> None:

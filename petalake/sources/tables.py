@@ -120,6 +120,8 @@ class Table:
         else:
             rows.write.partitionBy(self.partition_by).parquet(target.location)
             written = target.partitions(self.partition_by)
+            if not written:
+                target.remove()
         self._own_folders.update({folder.location: folder for folder in written.values()})
         relative = {key: folder.location.removeprefix(f"{self._data}/") for key, folder in written.items()}
         nullable = StructType([StructField(column.name, column.dataType) for column in rows.schema])
