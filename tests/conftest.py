@@ -1,7 +1,6 @@
 """The shared Spark session and the data folders that the tests read."""
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,16 +8,15 @@ import pytest
 from petalake.session import build_session
 from petalake.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import write_inputs
-
-# "awkward" and "empty" are built by the tests; any other name is a folder in TEST_DATA_DIR.
-DATASETS = os.environ.get("TEST_DATASETS", "sf0.01,awkward").split(",")
+from tests.support import AS_IF_LARGE, configured, write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -26,8 +24,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with a clock change in March, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Thousands of small queries would otherwise fill the default heap with their plans.
+        # Thousands of small queries would otherwise fill the heap with their plans.
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("petalake-tests", settings)
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -40,30 +39,16 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def configured(spark):
-    """A context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def with_settings(settings):
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return with_settings
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def either_size(request, spark):
+    """Runs a test once as usual and once on the code paths that large tables take."""
+    with configured(spark, request.param):
+        yield
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -74,10 +59,3 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=DATASETS)
-def dataset(request):
-    if request.param in ("awkward", "empty"):
-        return request.getfixturevalue(f"{request.param}_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))

@@ -13,10 +13,12 @@ HEADER = "sepal_length,sepal_width,petal_length,petal_width,species"
 TYPICAL = {"setosa": (5.0, 3.4, 1.5, 0.5), "versicolor": (5.9, 2.8, 4.3, 1.3), "virginica": (6.6, 3.0, 5.6, 2.0)}
 
 ODD_NUMBERS = (None, NAN, INF, -INF, 0.0, -0.0, -999.0, 1e-9, 1e12)
-ODD_NAMES = (None, "", " setosa", "setosa ", "SETOSA", "virgínica", 'a,"b"\\', "two\r\nlines\n", "null", "\U0001f33c", "ｚ")
+MISSPELT_NAMES = (" setosa", "setosa ", "SETOSA", "virgínica")
+ODD_NAMES = (None, "", *MISSPELT_NAMES, 'a,"b"\\', "two\r\nlines\n", "null", "\U0001f33c", "ｚ")
 ODD_FIELDS = ("", " 1.5", "1.5 ", "+2", "-0.0", "1e2", "1E-2", ".5", "5.", "NaN", "1.5cm", '"1.5"', "n/a", "1d", "٣")
 LEVELS = (None, "", "TRACE", "DEBUG", "INFO", "info", "WARN", "Warning", "ERROR", "error", "FATAL", "NOTICE")
-JOBS = ("bronze_ingestion", "BRONZE_INGESTION", " bronze_ingestion", "silver_transform", "", *map("job{}".format, range(9)))
+NUMBERED_JOBS = tuple(f"job{number}" for number in range(9))
+JOBS = ("bronze_ingestion", "BRONZE_INGESTION", " bronze_ingestion", "silver_transform", "", *NUMBERED_JOBS)
 
 
 def flower(random: Random, species: str) -> dict:
@@ -70,7 +72,8 @@ def _odd_pairs(random: Random, names: tuple, values: tuple) -> list | None:
 def landing_files(random: Random) -> list[Record]:
     sound = csv_text(sound_flowers(random))
     odd_lines = [",".join(_sometimes(random, "1.5", ODD_FIELDS, 0.3) for _ in range(5)) for _ in range(80)]
-    odd_lines += ["", "", " ", HEADER, "# note", "1,2,3", "1,2,3", "1,5,2,3,4,setosa", ",,,,", "1,2,3,4, a\rb", "1,2,3,4,x\r"]
+    odd_lines += ["", "", " ", HEADER, "# note", "1,2,3", "1,2,3", "1,5,2,3,4,setosa"]
+    odd_lines += [",,,,", "1,2,3,4, a\rb", "1,2,3,4,x\r"]
     csv_files = [
         sound,
         sound,
@@ -81,7 +84,8 @@ def landing_files(random: Random) -> list[Record]:
         sound + "0,1,1,1,setosa",
         sound + "1,1,1,1,Setosa",
         "\n".join([HEADER, *odd_lines]),
-        *(None, "", "\n", "\r\n1,2", HEADER, HEADER + "\r", HEADER.upper(), "\N{BYTE ORDER MARK}" + sound, "\n" + sound),
+        *(None, "", "\n", "\r\n1,2", HEADER, HEADER + "\r", HEADER.upper()),
+        *("\N{BYTE ORDER MARK}" + sound, "\n" + sound),
         "species,petal_width,petal_length,sepal_width,sepal_length\nsetosa,x,1,,y\n1,1,z",
         "sepal_length,note,sepal_length,note,\n1,a,text,b,\n",
         "petal_width\n\nwide",
@@ -93,7 +97,8 @@ def landing_files(random: Random) -> list[Record]:
         '{"Sepal_Length":1,"petal_width":{"petal_width":2},"tray":{"species":"x"},"species":" a\\u00e9\\n"}',
         '{"petal_length":123456789012345678901234567890123456789012,"petal_width":0.12345678901234567890}',
         *(" {} ", "{}", "", " ", "null", "5", '"text"', "[{}]", "{}{}", "{},{}", "{} x", "{}]", "upload paused"),
-        *('{"sepal_length":5.1', '{"sepal_length":NaN}', "{'species':'a'}", '{"sepal_length":1,}', '{"sepal_length":01}'),
+        *('{"sepal_length":5.1', '{"sepal_length":NaN}', "{'species':'a'}"),
+        *('{"sepal_length":1,}', '{"sepal_length":01}'),
     ]
     json_files = ["\n".join(json_lines), "\r\n".join(json_lines) + "\r\n", None, ""]
     others = delivered_files(json_files, "json", 100) + delivered_files([sound], "CSV", 200)
@@ -138,7 +143,8 @@ def _features(random: Random) -> dict:
 def scoring_samples(random: Random) -> list[Record]:
     tie = {"sample_id": -1, **dict.fromkeys(FEATURES, 0.0), "requested_at": at(1)}
     no_values = {"sample_id": -2, "requested_at": at(2)}
-    return [tie, no_values, *({"sample_id": i, **_features(random), "requested_at": _moment(random)} for i in range(200))]
+    others = ({"sample_id": i, **_features(random), "requested_at": _moment(random)} for i in range(200))
+    return [tie, no_values, *others]
 
 
 def scored_history(random: Random) -> list[Record]:
@@ -206,7 +212,8 @@ def _message(random: Random) -> str:
 
 
 def log_lines(random: Random) -> list[Record]:
-    impossible = ("2025-02-30 10:00:00,000", "2025-03-01 24:00:00,000", "2025-03-01 10:00:60,000", "2025-03-01 10:00:00")
+    cut_short = "2025-03-01 10:00:00"
+    impossible = ("2025-02-30 10:00:00,000", "2025-03-01 24:00:00,000", "2025-03-01 10:00:60,000", cut_short)
 
     def line() -> str | None:
         time = random.choice(("2025-03-09 02:30:00,007", "2025-03-09 23:59:59,999", "2024-02-29 00:00:00,000"))
@@ -231,18 +238,18 @@ def log_lines(random: Random) -> list[Record]:
 
 def log_documents(random: Random) -> list[Record]:
     quiet = ("org.apache.hadoop", "org.apache.hadoop.fs", "org.apache.hadoopx", "org.apache.spark.scheduler")
+    odd_loggers = (None, "app.metrics.x", "app.metricsync", *quiet)
+    statuses = ("Started", "Success", "Failed", "Failed")
     return [
         {
             "log_id": log_id,
             "logged_at": _sometimes(random, _moment(random), (at(43, hours=3),), 0.4),
             "received_at": _sometimes(random, _moment(random), (at(1), at(2), at(3, microseconds=-1)), 0.3),
             "level": random.choice(LEVELS),
-            "logger": _sometimes(
-                random, random.choice(("app.monitoring", "app.metrics")), (None, "app.metrics.x", "app.metricsync", *quiet), 0.3
-            ),
+            "logger": _sometimes(random, random.choice(("app.monitoring", "app.metrics")), odd_loggers, 0.3),
             "message": _sometimes(random, _message(random), (None,)),
             "pipeline_name": _sometimes(random, random.choice(JOBS), (None, JOBS[0]), 0.3),
-            "pipeline_status": _sometimes(random, random.choice(("Started", "Success", "Failed", "Failed")), ODD_NAMES, 0.3),
+            "pipeline_status": _sometimes(random, random.choice(statuses), ODD_NAMES, 0.3),
             "table_name": random.choice(ODD_NAMES),
             "metric_name": random.choice((None, "", "Model.x", "modelx", *map("model.m{}".format, range(12)))),
             "metric_value": _sometimes(random, random.choice((0.1, 0.2, 0.3)), ODD_NUMBERS),
@@ -257,7 +264,8 @@ def log_documents(random: Random) -> list[Record]:
 
 def monitor_calls(random: Random) -> list[Record]:
     fact_names = ("rows", "Rows", "Status", "Error", "Model", "Timestamp", "Table", "", "a.b")
-    fact_values = (None, "nan", "100", "3e-06", "-3e-06", "0.00005", "-0.99995", "2.00004999", "two\nlines", *ODD_FIELDS)
+    numbers = ("100", "3e-06", "-3e-06", "0.00005", "-0.99995", "2.00004999")
+    fact_values = (None, "nan", *numbers, "two\nlines", *ODD_FIELDS)
     kinds = ("start", "start", "success", "error", "quality", "model_metrics", "START")
 
     def call(job_run_id: int, kind: str, parent_run_id: int | None) -> dict:
@@ -276,7 +284,8 @@ def monitor_calls(random: Random) -> list[Record]:
     calls = [call(random.randrange(120), random.choice(kinds), random.choice((None, *range(130)))) for _ in range(420)]
     calls += [call(1000 + depth, "start", 999 + depth) for depth in range(20)] + [call(1003, "error", None)]
     calls += [call(run, "start", parent) for run, parent in ((2000, 2001), (2001, 2000), (2002, 2001), (2003, 2003))]
-    return _with_copies(random, [{**one, "call_id": i} for one, i in zip(calls, random.sample(range(9000), len(calls)))])
+    call_ids = random.sample(range(9000), len(calls))
+    return _with_copies(random, [{**one, "call_id": call_id} for one, call_id in zip(calls, call_ids)])
 
 
 def telemetry_records(random: Random) -> list[Record]:
@@ -297,7 +306,8 @@ def telemetry_records(random: Random) -> list[Record]:
 
 
 def vector_pairs(random: Random) -> list[Record]:
-    vectors = (None, [], [1.0] * 10, [1.5] * 10, [0.0, 0.0], [4.0, -3.0], [5.0, None], [NAN, 1.0], [INF, 1.0], [1e200, 1e200])
+    short = ([0.0, 0.0], [4.0, -3.0], [5.0, None], [NAN, 1.0], [INF, 1.0], [1e200, 1e200])
+    vectors = (None, [], [1.0] * 10, [1.5] * 10, *short)
     records = [
         {"pair_id": pair_id, "feed": random.choice((None, "probe")), "created_at": _moment(random), "v1": v1, "v2": v2}
         for pair_id, (v1, v2) in enumerate((v1, v2) for v1 in vectors for v2 in (*vectors, [1e200, -1e200]))
@@ -312,10 +322,12 @@ def job_listings(random: Random) -> list[Record]:
             "tags": random.choice(({"layer": "bronze", "cost_center": "lab"}, {"layer": "ml"}, {}, None, "none")),
             "tasks": random.choice(([{"timeout_seconds": 9000}, {}], [{}, {"timeout_seconds": 1}], [], None, 5)),
         }
-        return _sometimes(random, {"job_id": random.getrandbits(63), "settings": settings}, ({}, {"settings": 1}, None, 7))
+        sound = {"job_id": random.getrandbits(63), "settings": settings}
+        return _sometimes(random, sound, ({}, {"settings": 1}, None, 7))
 
     whole = [json.dumps({"jobs": [job() for _ in range(6)], "has_more": False}, indent=i % 2 or None) for i in range(8)]
-    broken = [None, "", "service unavailable", whole[0][:-1], whole[1] + "x", f"[{whole[2]}]", "{}", '{"jobs": []}', '{"jobs": 3}']
+    broken = [None, "", "service unavailable", whole[0][:-1], whole[1] + "x", f"[{whole[2]}]"]
+    broken += ["{}", '{"jobs": []}', '{"jobs": 3}']
     return [
         {"listing_id": listing_id, "environment": ("dev", "prod")[listing_id % 2], "body": body}
         for listing_id, body in enumerate([*broken, '{"jobs": {"job_id": 1}}', *whole])

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
@@ -12,16 +13,43 @@ import duckdb
 import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from petalake.monitoring.monitor import Monitor
 from petalake.schemas import INPUT_SCHEMAS
+from petalake.sources.warehouse import Warehouse
 
-NAN, INF = math.nan, math.inf
+NAN = math.nan
+INF = math.inf
+
+# With these settings nothing counts as small enough for a broadcast or a plain window.
+AS_IF_LARGE = {
+    "spark.petalake.broadcast.bytes": "0",
+    "spark.petalake.window.rows": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 Record = Mapping[str, Any]
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def at(day: float = 0, **offset: float) -> datetime:
     """A time after the start of 1 March 2025, UTC."""
     return datetime(2025, 3, 1, tzinfo=timezone.utc) + timedelta(days=day, **offset)
@@ -38,6 +66,12 @@ def frame(spark: SparkSession, schema: StructType | str, records: Iterable[Recor
     return spark.createDataFrame(pyarrow.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def failing(rows: DataFrame, column: str, value: Any) -> DataFrame:
+    """The rows, except that the task which reaches ``value`` in ``column`` fails with "planned stop"."""
+    stop = F.when(F.col(column) == value, F.raise_error("planned stop"))
+    return rows.repartition(2).withColumn(column, stop.otherwise(F.col(column)))
+
+
 def write_records(path: Path, table: str, records: Iterable[Record]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pyarrow.parquet.write_table(pyarrow.Table.from_pylist(list(records), to_arrow_schema(INPUT_SCHEMAS[table])), path)
@@ -71,6 +105,11 @@ def values_of(rows: DataFrame, column: str) -> list[Any]:
     return [value for (value,) in rows_of(rows, column)]
 
 
+def events_of(warehouse: Warehouse) -> list[tuple[str, str]]:
+    """The kind and subject of the calls that jobs have made to the monitor, in order."""
+    return [call[1:] for call in rows_of(Monitor(warehouse).calls(), "called_at", "kind", "subject")]
+
+
 def sql_table(sql: str, data_dir: str) -> pyarrow.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

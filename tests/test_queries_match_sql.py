@@ -1,5 +1,7 @@
 """Every named query whose result SQL can state must return what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from petalake.dashboards import queries as dashboards
@@ -22,7 +24,7 @@ from petalake.reports import queries as reports
 from petalake.reports import sql as reports_sql
 from petalake.streaming import queries as streaming
 from petalake.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured
 
 SQL_OF_QUERY = {
     layers.bronze_ingest: layers_sql.BRONZE_FROM_CSV,
@@ -110,7 +112,28 @@ SQL_OF_QUERY = {
     streaming.stream_run_tracking: streaming_sql.RUN_BOARD,
 }
 
+# The data folders, and the settings under which each is read.
+DATASETS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
+
+
+@pytest.fixture(scope="module", params=DATASETS)
+def comparisons(request, spark):
+    """The comparisons of the selected queries on one dataset. They run side by side, as each leaves cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames and item.callspec.params["comparisons"] == request.param
+    ]
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+
+    with configured(spark, DATASETS[request.param]), ThreadPoolExecutor(5) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, dataset, query):
-    assert_matches_sql(query(spark, dataset), SQL_OF_QUERY[query], dataset)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
