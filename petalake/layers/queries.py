@@ -11,6 +11,7 @@ from petalake.layers import bronze, deliveries, export, gold, silver
 from petalake.layers.gate import publish_passing_deliveries
 from petalake.monitoring.monitor import Monitor
 from petalake.operators.backlog import loads_of
+from petalake.quality.reporting import checks_table
 from petalake.quality.rules import AVERAGES
 from petalake.schemas import FLOWER_COLUMNS, LABEL
 from petalake.settings import DEFAULT_RUN_TIME
@@ -29,6 +30,13 @@ def bronze_ingest(
     return bronze.ingest(_with_landing_files(spark, data_dir, output), target=table, strict=strict)
 
 
+def bronze_file_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the delivered CSV files into bronze, and show what each of the five checks found in each file."""
+    warehouse = _with_landing_files(spark, data_dir, output)
+    bronze.ingest(warehouse, target="bronze")
+    return warehouse.read(checks_table("bronze"))
+
+
 def json_lines_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str = "bronze_json"
 ) -> DataFrame:

@@ -50,6 +50,25 @@ SELECT file_id, path, if(five_fields, 'not_a_number', 'field_count'), line, coun
 FROM ({_CSV_LINES}) WHERE line <> '' AND NOT (five_fields AND numeric) GROUP BY ALL
 """
 
+CHECKS_BY_FILE = f"""
+WITH loaded AS (
+    SELECT file_id, count(*) AS row_count, count(DISTINCT species) AS species_count,
+           5 * count(*) - count(species) - {per_measure('count({m})', ' - ')} AS missing_cells,
+           {per_measure('if(min({m}) > 0, 1, 0)', ' + ')} AS positive_minimums
+    FROM ({BRONZE_FROM_CSV}) GROUP BY file_id
+), figures AS (
+    SELECT file_id, loaded.* EXCLUDE (file_id), if(lines[1] = {_HEADER}, 0, 1) AS exact_columns
+    FROM ({_FILES}) LEFT JOIN loaded USING (file_id) WHERE file_format = 'csv'
+), rules(check_name, severity, low, high) AS (
+    VALUES ('row_count', 'error', 100, 200), ('species_count', 'error', 3, 3), ('missing_cells', 'warn', 0, 0),
+           ('positive_minimums', 'error', 4, 4), ('exact_columns', 'error', 0, 0)
+)
+SELECT file_id, check_name, severity, coalesce(figure, 0)::DOUBLE AS observed, observed BETWEEN low AND high AS passed,
+       bool_and(passed OR severity = 'warn') OVER (PARTITION BY file_id) AS verdict
+FROM figures UNPIVOT INCLUDE NULLS (figure FOR check_name IN (COLUMNS(* EXCLUDE (file_id))))
+JOIN rules USING (check_name)
+"""
+
 FILE_COLUMN_DIFFERENCES = f"""
 WITH files AS (
     SELECT file_id, lines, if(coalesce(lines[1], '') = '', [], string_split(lines[1], ',')) AS header,

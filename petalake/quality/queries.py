@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from petalake.layers.gold import species_summary
 from petalake.layers.silver import clean_rows
-from petalake.operators.checks import Rule
+from petalake.operators.checks import Rule, run_checks
 from petalake.operators.profile import profile_columns
 from petalake.quality import audits
 from petalake.quality.reporting import check_tables, summarise_layers
-from petalake.quality.rules import LAYER_RULES, TRAINING_RULES
+from petalake.quality.rules import ACCEPTANCE_RULES, LAYER_RULES, TRAINING_RULES
 from petalake.schemas import FLOWER_COLUMNS
 from petalake.sources.inputs import read_input, read_input_as_stored
 from petalake.sources.warehouse import Warehouse
@@ -49,6 +49,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_input(spark, data_dir, "measurements"))
 
 
+def bronze_acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether bronze as a whole has its columns and types, enough rows, few gaps and only known species."""
+    return run_checks(read_input_as_stored(spark, data_dir, "measurements"), ACCEPTANCE_RULES)
+
+
 def training_readiness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the training job would accept bronze and silver, without running it."""
     bronze = read_input_as_stored(spark, data_dir, "measurements")

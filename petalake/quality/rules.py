@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from petalake.operators import checks
 from petalake.operators.checks import Rule
-from petalake.schemas import FLOWER_COLUMNS, LABEL, MEASURES, SPECIES
+from petalake.schemas import FLOWER_COLUMNS, LABEL, MEASUREMENTS, MEASURES, SPECIES
 
 # What a sound delivery looks like.
 DELIVERY_ROWS = (100, 200)
@@ -28,6 +28,16 @@ DELIVERY_RULES = (DELIVERY_SIZE, NO_MISSING_CELLS.as_warning(), THREE_SPECIES, P
 
 SILVER_RULES = (NO_MISSING_CELLS, POSITIVE_MEASURES, ENOUGH_ROWS)
 
+# What the users of the whole bronze table may expect of it.
+ACCEPTANCE_RULES = (
+    ENOUGH_ROWS,
+    checks.required_columns(FLOWER_COLUMNS),
+    checks.numeric_columns(MEASURES),
+    *(checks.missing_share(column, MAX_MISSING_SHARE) for column in FLOWER_COLUMNS),
+    checks.exact_columns(MEASUREMENTS.names).as_warning(),
+    checks.allowed_values(LABEL, SPECIES).as_warning(),
+)
+
 TRAINING_RULES = (
     checks.row_count(at_least=1).named("not_empty"),
     checks.required_columns(FLOWER_COLUMNS),

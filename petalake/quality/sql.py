@@ -1,6 +1,7 @@
 """What the quality reports return, stated in DuckDB SQL over the input tables. The tests compare the two."""
 
 from petalake.layers.sql import CLEAN_ROWS, IS_CLEAN, SOUND_DELIVERY, per_measure
+from petalake.schemas import MEASUREMENTS
 
 _EXPECTED = "['setosa', 'versicolor', 'virginica']"
 _MISSING_CELLS = per_measure("count(*) FILTER ({m} IS NULL OR isnan({m})) + ", "") + "count(*) - count(species)"
@@ -110,3 +111,25 @@ SELECT layer, check_name,
        bool_and(passed OR severity = 'warn') OVER (PARTITION BY layer) AS layer_passed
 FROM observed
 """
+
+_GAP_SHARE = "SELECT '{m}_missing_share', avg(if({m} IS NULL OR isnan({m}), 1, 0)) FROM measurements"
+
+BRONZE_ACCEPTANCE = f"""
+WITH stored AS (SELECT column_name, column_type FROM (DESCRIBE measurements)), gaps(check_name, share) AS (
+    {per_measure(_GAP_SHARE, ' UNION ALL ')}
+    UNION ALL SELECT 'species_missing_share', avg(if(species IS NULL, 1, 0)) FROM measurements
+), figures(check_name, severity, figure, low, high) AS (
+    SELECT check_name, 'error', coalesce(share, 0), 0, 0.05::DOUBLE FROM gaps
+    UNION ALL SELECT 'row_count', 'error', count(*), 100, 'infinity'::DOUBLE FROM measurements
+    UNION ALL SELECT 'required_columns', 'error', 5 - count(*), 0, 0
+              FROM stored WHERE column_name IN ({per_measure("'{m}'")}, 'species')
+    UNION ALL SELECT 'numeric_columns', 'error', 4 - count(*), 0, 0
+              FROM stored WHERE column_name IN ({per_measure("'{m}'")}) AND column_type = 'DOUBLE'
+    UNION ALL SELECT 'exact_columns', 'warn', if(list(column_name) = {MEASUREMENTS.names}, 1, 0), 1, 1 FROM stored
+    UNION ALL SELECT 'unexpected_species', 'warn', count(*), 0, 0
+              FROM measurements WHERE species NOT IN ('setosa', 'versicolor', 'virginica')
+)
+SELECT check_name, severity, figure::DOUBLE AS observed, figure BETWEEN low AND high AS passed,
+       bool_and(passed OR severity = 'warn') OVER () AS verdict
+FROM figures
+"""

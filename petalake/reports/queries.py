@@ -66,6 +66,12 @@ def scatter_density(spark: SparkSession, data_dir: str, cell_size: float = 0.25)
     return profile.density_grid(classified(_history(spark, data_dir)), ["predicted_class"], cell_size, **axes)
 
 
+def predicted_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How all predictions together divide over the classes; those that name no class count under null."""
+    counts = with_class_name(_history(spark, data_dir)).groupBy("predicted_class").count()
+    return profile.with_share_of_all(counts.withColumnRenamed("count", "sample_count"))
+
+
 def predicted_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average flower that each model puts into each class."""
     return profile.group_means(classified(_history(spark, data_dir)), FEATURES, ["model_name", "predicted_class"])

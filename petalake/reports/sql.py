@@ -145,3 +145,9 @@ SELECT model_name, 'weighted_avg', NULL, {_WEIGHTED}, sum(support)::BIGINT FROM
 UNION ALL
 SELECT model_name, 'accuracy', NULL, NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT FROM classes GROUP BY 1
 """
+
+CLASS_DISTRIBUTION = """
+SELECT CASE predictions WHEN 0 THEN 'setosa' WHEN 1 THEN 'versicolor' WHEN 2 THEN 'virginica' END AS predicted_class,
+       count(*) AS sample_count, floor(1000 * count(*) / sum(count(*)) OVER () + 0.5) / 10 AS share_pct
+FROM scored_history GROUP BY 1
+"""

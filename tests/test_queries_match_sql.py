@@ -28,6 +28,7 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, configured
 
 SQL_OF_QUERY = {
     layers.bronze_ingest: layers_sql.BRONZE_FROM_CSV,
+    layers.bronze_file_checks: layers_sql.CHECKS_BY_FILE,
     layers.json_lines_ingest: layers_sql.BRONZE_FROM_JSON,
     layers.landing_quarantine: layers_sql.REFUSED_FILES_AND_LINES,
     layers.landing_schema_check: layers_sql.FILE_COLUMN_DIFFERENCES,
@@ -45,6 +46,7 @@ SQL_OF_QUERY = {
     quality.null_share_check: quality_sql.MISSING_SHARES_BY_SOURCE,
     quality.species_value_audit: quality_sql.SPECIES_DISTRIBUTION,
     quality.column_profile: quality_sql.COLUMN_PROFILES,
+    quality.bronze_acceptance_checks: quality_sql.BRONZE_ACCEPTANCE,
     quality.training_readiness_checks: quality_sql.TRAINING_READINESS,
     quality.layer_quality_summary: quality_sql.LAYER_CHECKS,
     reports.feature_describe: reports_sql.TRAINING_FEATURE_SUMMARY,
@@ -54,6 +56,7 @@ SQL_OF_QUERY = {
     reports.feature_correlation: reports_sql.CORRELATION_MATRIX,
     reports.boxplot_by_class: reports_sql.BOX_PLOTS,
     reports.scatter_density: reports_sql.SEPAL_GRID_COUNTS,
+    reports.predicted_class_distribution: reports_sql.CLASS_DISTRIBUTION,
     reports.predicted_class_means: reports_sql.CLASS_MEANS,
     reports.inference_run_report: reports_sql.CLASS_SHARES_BY_RUN,
     reports.inference_run_preview: reports_sql.FIRST_RESULTS_BY_RUN,
