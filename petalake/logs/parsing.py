@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     thread = F.substring_index(rest, "]", 1)
     entry = {
         "is_metric": F.col("line").startswith("METRIC "),
-        "logged_at": parse_utc(F.replace(time, F.lit(","), F.lit("."))),
+        "logged_at": _entry_time(time),
         "thread": F.nullif(thread, F.lit("")),
         "level": standard_level(level),
         "logger": logger,
@@ -55,6 +55,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", evaluated_once(F.split(separated, "\t", 5))).withColumns(entry).drop("_fields")
 
 
+def _entry_time(text: Column) -> Column:
+    return parse_utc(F.replace(text, F.lit(","), F.lit(".")))
+
+
 def entries(lines: DataFrame) -> DataFrame:
     """The lines that are entries, parsed; repeats are still among them."""
     return parse_lines(lines).where(F.col("logged_at").isNotNull()).drop("line")
@@ -62,7 +66,7 @@ def entries(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Stack traces, banners, cut and null lines, and lines with an impossible time."""
-    return once_per_line(parse_lines(lines).where(F.col("logged_at").isNull()).select(*lines.columns))
+    return once_per_line(lines.where(_entry_time(F.regexp_extract("line", rf"\A{ENTRY_HEAD}", 2)).isNull()))
 
 
 def message_fields(lines: DataFrame) -> DataFrame:

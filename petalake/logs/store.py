@@ -19,6 +19,7 @@ from petalake.sources.tables import Load
 from petalake.sources.warehouse import Warehouse
 
 GIGABYTE = 1024**3
+_LEAST_TASK_BYTES = 16 * 1024**2
 
 HOT = "hot"
 WARM = "warm"
@@ -104,14 +105,18 @@ class LogStore:
     def _one_task_per_file(self, rows: DataFrame) -> DataFrame:
         """Spread each day over as many tasks as it needs files.
 
-        Files are planned half full before compression, which leaves room for the unevenness of hashing.
+        Files are planned half full before compression, which leaves room for the unevenness of hashing,
+        and smaller still if cores would otherwise stand idle.
         """
+        day_bytes = dict(rows.groupBy("log_date").agg(F.sum(row_bytes(LOG_DOCUMENTS))).collect())
+        if None in day_bytes:
+            raise ValueError("Every log document needs a logged_at")
+        bytes_per_core = sum(day_bytes.values()) / self.table.spark.sparkContext.defaultParallelism
+        file_bytes = min(self.max_file_bytes / 2, max(bytes_per_core, _LEAST_TASK_BYTES))
         plan = []
         file_total = 0
-        for day, size in rows.groupBy("log_date").agg(F.sum(row_bytes(LOG_DOCUMENTS))).collect():
-            if day is None:
-                raise ValueError("Every log document needs a logged_at")
-            file_count = math.ceil(2 * size / self.max_file_bytes)
+        for day, size in day_bytes.items():
+            file_count = math.ceil(size / file_bytes)
             plan.append((day, file_total, file_count))
             file_total += file_count
         one_row_per_day = F.broadcast(literal_rows(self.table.spark, plan, _FILE_PLAN))

@@ -13,6 +13,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import Any
 
@@ -20,13 +21,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalake.functions.numbers import all_of, is_finite
 from petalake.operators.checks import QualityError, require_columns
 from petalake.operators.lookup import join_lookup
-from petalake.operators.quantiles import count_values, finite_values, rank_values
+from petalake.operators.quantiles import finite_values, rank_values
 from petalake.sources.scratch import Snapshot, snapshot
 from petalake.sources.storage import Storage
 
@@ -42,6 +43,7 @@ _MIN_DECLARED_CLASSES = 3
 _CELL = "_cell"
 _CELLS_PER_TASK = 16_000
 _MIN_TASKS = 8
+_STEPS_PER_DOUBLING = 1024
 
 
 @dataclass(frozen=True)
@@ -113,13 +115,19 @@ class Classifier:
 
 
 def quantile_bins(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> Bucketizer:
-    """Bins of about equal row counts, with edges midway between values. Exact, so the same on any cluster."""
-    with count_values(finite_values(rows, features), ["feature"]) as counts:
+    """Bins of about equal row counts, with edges midway between values.
+
+    Values are counted on a fixed logarithmic grid. That bounds the shuffle like a sketch does, but
+    gives the same bins in any row order and on any cluster.
+    """
+    grid = finite_values(rows, features).groupBy("feature", _grid_step(F.col("value")).alias("step"))
+    steps = grid.agg(F.count("*").alias("copies"), F.min("value").alias("low"), F.max("value").alias("high"))
+    with snapshot(steps.withColumnRenamed("step", "value")) as counts:
         middle_rank = (F.col("below") + F.col("copies") / 2) / F.col("total")
         extents = (
             rank_values(counts, ["feature"])
             .groupBy("feature", F.floor(bins * middle_rank))
-            .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"))
             .collect()
         )
 
@@ -136,10 +144,25 @@ def quantile_bins(rows: DataFrame, features: Sequence[str], bins: int = BINS) ->
     )
 
 
+def _grid_step(value: Column) -> Column:
+    """A number that rises with the value, by one for every 0.07% of it."""
+    doublings = F.log2(F.abs(value)) - math.log2(math.ulp(0.0))
+    return F.coalesce(F.signum(value) * F.floor(doublings * _STEPS_PER_DOUBLING), F.lit(0.0))
+
+
 def _with_cell(rows: DataFrame, binning: Bucketizer) -> DataFrame:
-    bins = binning.getOutputCols()
-    cell = F.concat_ws(",", *(F.col(name).cast("int") for name in bins))
-    return binning.transform(rows).withColumn(_CELL, cell).drop(*bins)
+    """Name each row's cell: by one number with the bins as its digits or, if that would overflow, by text."""
+    bins = [F.col(name).cast("long") for name in binning.getOutputCols()]
+    base = _most_bins(binning)
+    if base ** len(bins) < 2**63:
+        cell = reduce(lambda number, digit: number * base + digit, bins)
+    else:
+        cell = F.concat_ws(",", *bins)
+    return binning.transform(rows).withColumn(_CELL, cell).drop(*binning.getOutputCols())
+
+
+def _most_bins(binning: Bucketizer) -> int:
+    return max(len(splits) for splits in binning.getSplitsArray()) - 1
 
 
 def count_cells(rows: DataFrame, binning: Bucketizer, by: Sequence[str]) -> Snapshot:
@@ -177,7 +200,7 @@ def fit_to_cells(cells: DataFrame, binning: Bucketizer, label: str, params: Fore
         predictionCol="_prediction",
         numTrees=params.trees,
         maxDepth=params.max_depth,
-        maxBins=max(len(splits) for splits in binning.getSplitsArray()) - 1,
+        maxBins=_most_bins(binning),
         minWeightFractionPerNode=min((params.min_leaf_rows - 0.5) / sum(found.rows for found in classes), 0.499),
         cacheNodeIds=True,
         seed=params.seed,

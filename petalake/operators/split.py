@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from petalake.functions.numbers import whole_quotient
 from petalake.operators.lookup import join_lookup, join_null_safe
-from petalake.operators.ordered import group_sum, position, scan_summary
+from petalake.operators.ordered import group_sum, position, scan_summary, sum_before
 from petalake.session import shuffle_partitions
 from petalake.sources.scratch import Snapshot, snapshot
 
@@ -46,12 +46,12 @@ def stratified_split(rows: DataFrame, label: str, test_share: float = 0.2, seed:
         plan = snapshot(_bucket_quotas(buckets.rows, quotas, label))
 
     is_divided = F.col("_test_rows") < F.col("_rows")
-    divided = snapshot(_divide_buckets(join_lookup(bucketed, plan.where(is_divided), keys), keys, columns))
+    divided = _divide_buckets(join_lookup(bucketed, plan.where(is_divided), keys), keys, columns)
     return (
         join_lookup(bucketed, plan, keys, "left")
         .where(~is_divided.eqNullSafe(True))
         .select(*columns, F.when(F.col("_test_rows").isNull(), TRAIN).otherwise(TEST).alias("split"))
-        .unionByName(_write_out_copies(divided.rows))
+        .unionByName(_write_out_copies(divided))
     )
 
 
@@ -102,9 +102,11 @@ def _bucket_quotas(buckets: DataFrame, quotas: DataFrame, label: str) -> DataFra
 def _divide_buckets(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Spread each bucket's test rows evenly over its rows. Copies travel as one row with a count."""
     copies = F.col("_copies")
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    before = F.sum(copies).over(Window.partitionBy(*keys).orderBy("_ticket", *columns)) - copies
-    counted = distinct.withColumn("_test_copies", _even_share(before, copies, F.col("_test_rows"), F.col("_rows")))
+    distinct = snapshot(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    order = ["_ticket", *(column for column in columns if column not in keys)]
+    counted = scan_summary(distinct, keys, order, _before=sum_before(copies)).withColumn(
+        "_test_copies", _even_share(F.col("_before"), copies, F.col("_test_rows"), F.col("_rows"))
+    )
     per_side = F.create_map(F.lit(TEST), F.col("_test_copies"), F.lit(TRAIN), copies - F.col("_test_copies"))
     return counted.select(*columns, F.explode(per_side).alias("split", "_copies")).where(copies > 0)
 

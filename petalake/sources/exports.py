@@ -10,10 +10,14 @@ from pyspark.sql.types import StructType
 # Spark's default format cuts times to milliseconds. Its default parser reads this one too, and faster.
 _EXACT_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# Spark's CSV defaults trim text and escape quotes with a backslash.
+# A code point that Unicode keeps out of exchanged text.
+_NO_CHARACTER = "\ufdd0"
+
+# Spark's CSV defaults trim text, escape quotes with a backslash and give the NUL character a meaning.
 _EXACT_CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": _NO_CHARACTER,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -22,8 +26,8 @@ _EXACT_CSV = {
 _WRITE_OPTIONS = {"csv": {**_EXACT_CSV, **_EXACT_TIME}, "json": _EXACT_TIME}
 
 # Null is written as a bare empty field and the empty string as "". The reader keeps them apart
-# only if its null text is something else, so it is given one that is not valid in any text.
-_READ_OPTIONS = {"csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": "\ufdd0null\ufdd0"}}
+# only if its null text is something else.
+_READ_OPTIONS = {"csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": _NO_CHARACTER}}
 
 
 def write_folder(rows: DataFrame, folder: str, file_format: str) -> None:

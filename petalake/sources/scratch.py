@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from petalake.functions.sizes import value_bytes
-from petalake.sources.storage import OwnFolder, Storage
+from petalake.sources.storage import OwnPath, Storage
 
-_scope_folders: ContextVar[list[OwnFolder]] = ContextVar("scope_folders")
+_scope_folders: ContextVar[list[OwnPath]] = ContextVar("scope_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+def new_folder(spark: SparkSession, purpose: str) -> OwnPath:
     """An unused folder in the shared scratch space, with ``purpose`` in its name."""
     parent = f"{shared_folder(spark)}/petalake"
     return Storage(spark, parent).new_folder(parent, f"{purpose}-")
@@ -42,7 +42,7 @@ def scratch_scope() -> Iterator[None]:
 
     Meant for jobs whose results are published tables, so that no lazy result outlives its files.
     """
-    folders: list[OwnFolder] = []
+    folders: list[OwnPath] = []
     outer = _scope_folders.set(folders)
     try:
         yield
@@ -64,7 +64,7 @@ class Snapshot:
     row_count: int
     column_bytes: Mapping[str, int]
     figures: Mapping[str, Any]
-    folder: OwnFolder
+    folder: OwnPath
 
     @property
     def size_bytes(self) -> int:

@@ -23,7 +23,10 @@ class Storage:
         """The sorted names in a folder; none if it is absent."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path(folder)))
+        # Fetched as one text, because every call into the JVM is a round trip.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_bytes(self, location: str) -> bytes:
         """The whole content of a small file."""
@@ -41,7 +44,7 @@ class Storage:
         """The number of files at or below ``location``."""
         return self._files.getContentSummary(self._path(location)).getFileCount()
 
-    def create(self, location: str, text: str) -> None:
+    def create(self, location: str, text: str) -> OwnPath:
         """Write a new file that appears complete or not at all. An existing file is never replaced."""
         pending = f"{location.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
         stream = self._files.create(self._path(pending), False)
@@ -50,10 +53,11 @@ class Storage:
         finally:
             stream.close()
         self._rename(pending, location)
+        return OwnPath(self, location)
 
-    def new_folder(self, parent: str, prefix: str) -> OwnFolder:
+    def new_folder(self, parent: str, prefix: str) -> OwnPath:
         """Reserve a name under ``parent`` that nothing else has used."""
-        return OwnFolder(self, f"{parent}/{prefix}{uuid.uuid4().hex}")
+        return OwnPath(self, f"{parent}/{prefix}{uuid.uuid4().hex}")
 
     def _rename(self, location: str, unused: str) -> None:
         self._files.mkdirs(self._path(unused).getParent())
@@ -64,17 +68,17 @@ class Storage:
         self._files.delete(self._path(location), True)
 
 
-class OwnFolder:
-    """A folder whose random name this run made up. These are the only folders the library removes."""
+class OwnPath:
+    """A file or folder that this run has made under a new name. These are all that the library removes."""
 
     def __init__(self, storage: Storage, location: str):
         self._storage = storage
         self.location = location
 
-    def partitions(self, column: str) -> dict[str, OwnFolder]:
+    def partitions(self, column: str) -> dict[str, OwnPath]:
         """The subfolders that a write partitioned by ``column`` has left, by value."""
         return {
-            name.removeprefix(f"{column}="): OwnFolder(self._storage, f"{self.location}/{name}")
+            name.removeprefix(f"{column}="): OwnPath(self._storage, f"{self.location}/{name}")
             for name in self._storage.names_in(self.location)
             if name.startswith(f"{column}=")
         }
@@ -84,5 +88,5 @@ class OwnFolder:
         self._storage._rename(self.location, location)
 
     def remove(self) -> None:
-        """Remove the folder with all it holds, if it is still there."""
+        """Remove it with all it holds, if it is still there."""
         self._storage._remove(self.location)

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from petalake.sources.catalog import define_view
 from petalake.sources.inputs import no_rows
-from petalake.sources.storage import OwnFolder, Storage
+from petalake.sources.storage import OwnPath, Storage
 
 # The one partition of a table that is not partitioned.
 WHOLE_TABLE = ""
@@ -52,7 +52,7 @@ class Draft:
 
     schema: StructType
     folders: Mapping[str, str]
-    follows: _Version
+    follows: int
 
 
 class Table:
@@ -65,9 +65,10 @@ class Table:
         self.spark = spark
         self.location = location.rstrip("/")
         self._data = f"{self.location}/data"
+        self._versions = f"{self.location}/versions"
         self._view = view
         self._storage = Storage(spark, location)
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._written: dict[str, OwnPath] = {}
         self._known = _Version()
         self.partition_by = partition_by or self._latest().partition_by
 
@@ -112,7 +113,7 @@ class Table:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows where no reader looks, so that they can be checked before ``publish``."""
-        follows = self._latest()
+        follows = self._latest().number
         target = self._storage.new_folder(self._data, "write_id=w")
         if self.partition_by is None:
             rows.write.parquet(target.location)
@@ -122,7 +123,7 @@ class Table:
             written = target.partitions(self.partition_by)
             if not written:
                 target.remove()
-        self._own_folders.update({folder.location: folder for folder in written.values()})
+        self._written.update({folder.location: folder for folder in written.values()})
         relative = {key: folder.location.removeprefix(f"{self._data}/") for key, folder in written.items()}
         nullable = StructType([StructField(column.name, column.dataType) for column in rows.schema])
         return Draft(nullable, relative, follows)
@@ -136,7 +137,9 @@ class Table:
 
         Raises ``FileExistsError`` if another writer has published since the draft was begun.
         """
-        previous = draft.follows
+        previous = self._latest()
+        if previous.number != draft.follows:
+            raise FileExistsError(f"Another writer has published to {self.location}")
         schema = draft.schema
         folders: dict[str, list[str]] = {}
         if replacing is not None and previous.schema is not None:
@@ -149,16 +152,18 @@ class Table:
             folders.setdefault(partition, []).append(folder)
         loads = {**previous.loads, load.name: load.sequence} if load else previous.loads
         version = _Version(previous.number + 1, schema.jsonValue(), self.partition_by, folders, loads)
-        self._storage.create(self._version_file(version.number), json.dumps(asdict(version)))
+        version_file = self._storage.create(self._version_file(version.number), json.dumps(asdict(version)))
+        self._written[version_file.location] = version_file
         self._known = version
         if self._view:
             current = [folder for pieces in folders.values() for folder in pieces]
             define_view(self.spark, self._view, self._data, current, schema)
 
     def reclaim(self) -> None:
-        """Remove the folders that this object wrote and that are no longer, or never were, published."""
-        for location in self._own_folders.keys() - self._published_locations():
-            self._own_folders.pop(location).remove()
+        """Remove the folders and version files that this object wrote and that are not, or no longer, current."""
+        current = self._published_locations() | {self._version_file(self._known.number)}
+        for location in self._written.keys() - current:
+            self._written.pop(location).remove()
 
     def unpublished_folders(self) -> list[str]:
         """Folders, of any run, that hold no published rows, for the storage's own clean-up to take."""
@@ -183,19 +188,12 @@ class Table:
         return reader.parquet(*self._locations(folders)).select(*schema.names)
 
     def _version_file(self, number: int) -> str:
-        return f"{self.location}/versions/{number:010d}.json"
+        return f"{self._versions}/{number:010d}.json"
 
     def _latest(self) -> _Version:
-        """The newest version, found by probing in growing steps instead of listing them all."""
-        number = self._known.number
-        step = 1
-        while step:
-            if self._storage.exists(self._version_file(number + step)):
-                number += step
-                step *= 2
-            else:
-                step //= 2
-        if number != self._known.number:
+        stems = (name.removesuffix(".json") for name in self._storage.names_in(self._versions))
+        number = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        if number > self._known.number:
             self._known = _Version(**json.loads(self._storage.read_bytes(self._version_file(number))))
         return self._known
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from petalake.layers.sql import TRAINING_ROWS
 from petalake.models import queries
-from petalake.models.forest import ForestParams, fit_forest
+from petalake.models.forest import ForestParams, fit_forest, quantile_bins
 from petalake.models.inference import run_inference
 from petalake.models.results import ResultsStore
 from petalake.models.store import MODEL_NAME, ModelNotFoundError, ModelStore
@@ -60,6 +60,12 @@ def classifier(odd_rows):
     return fit_forest(odd_rows, MEASURES, LABEL, SMALL_FOREST)
 
 
+def test_bins_of_unrounded_values_hold_about_equally_many_rows(spark):
+    values = [*np.random.default_rng(8).normal(1, 2, 8000).tolist(), 0.0, 5e-324, -1e308, 1e308]
+    (edges,) = quantile_bins(frame(spark, "x double", zip([*values, NAN, None])), ["x"], bins=8).getSplitsArray()
+    assert np.histogram(values, edges)[0] == pytest.approx([1000] * 8, rel=0.02)
+
+
 def test_scoring_by_cell_equals_scoring_every_row(classifier, odd_rows):
     both = classifier.pipeline.transform(classifier.score(odd_rows))
     found = rows_of(both.select("predicted_class", "confidence", vector_to_array(F.col("_probability"))))
@@ -80,6 +86,16 @@ def test_the_fit_depends_neither_on_row_order_nor_on_the_cluster(spark, classifi
     assert refitted.importances() == pytest.approx(classifier.importances(), rel=1e-12)
 
 
+def test_a_forest_learns_from_more_features_than_one_number_can_name(spark):
+    features = [f"x{place}" for place in range(14)]
+    table = np.random.default_rng(9).uniform(-1, 1, (400, len(features)))
+    schema = ", ".join(f"{name} double" for name in features) + ", side string"
+    records = [(*values, "left" if values[-1] < 0 else "right") for values in table.tolist()]
+    fitted = fit_forest(frame(spark, schema, records[:300]), features, "side", SMALL_FOREST)
+    held_out = rows_of(fitted.score(frame(spark, schema, records[300:])), "side", "predicted_class")
+    assert np.mean([side == predicted for side, predicted in held_out]) > 0.9
+
+
 def test_input_without_a_feature_is_refused(spark, classifier, awkward_dir):
     samples = read_input(spark, awkward_dir, "scoring_samples").drop("petal_width_cm")
     with pytest.raises(QualityError, match="petal_width_cm"):

@@ -1,5 +1,6 @@
 """Published tables, the warehouse, scratch space and exports."""
 
+from itertools import cycle, product
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -78,6 +79,7 @@ def test_only_folders_of_the_same_run_are_removed(spark, warehouse):
     table.reclaim()
     assert not on_disk(this_run)
     assert table.unpublished_folders() == [earlier_run]
+    assert sorted(int(file.stem) for file in Path(location, "versions").glob("*.json")) == [1, 3]
     assert values_of(table.read(), "id") == [1, 1]
 
 
@@ -122,7 +124,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_exports_come_back_unchanged_and_are_never_overwritten(spark, tmp_path, file_format):
-    records = [(name, number, at(8, hours=10, microseconds=7)) for name in ODD_NAMES for number in ODD_NUMBERS]
+    names = [*ODD_NAMES, *map("".join, product('"\r\n\0\ufeff#\\ ,', repeat=3))]
+    records = [(name, number, at(8, hours=10, microseconds=7)) for name, number in zip(names, cycle(ODD_NUMBERS))]
     rows = frame(spark, "name string, number double, moment timestamp", records)
     folder = str(tmp_path / "export")
     write_folder(rows, folder, file_format)
