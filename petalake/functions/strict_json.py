@@ -4,40 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructType
 
-from petalake.functions.binding import let
-
-# Declare a leaf with this type to keep its JSON type, then read it with json_number or json_string.
-ANY_JSON = VariantType()
+# Declare every leaf with this type, then read it with json_number, json_integer or json_string.
+ANY_JSON = StringType()
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_text"
+_STRING_AND_DELIMITER = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"(?=\s*+([,}\]])?)'
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """``text`` parsed under ``schema``, or null unless it is exactly one complete JSON object.
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one complete JSON object; never null.
 
     ``from_json`` alone ignores whatever follows the first value and can return part of a cut one.
     So the text is parsed as the first element of a list whose second element is a mark derived
-    from the text: the parser reaches that mark only if everything before it was one value.
+    from the text: the parser reaches that mark only if everything before it was one value. No
+    other field is asked for, because the parser forgives syntax errors in the fields it converts.
     """
     mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
-    element = StructType([*schema.fields, StructField(_END_MARK, LongType())])
-    return let(
-        F.from_json(wrapped, ArrayType(element), _STANDARD_JSON),
-        lambda parsed: F.when(F.get(parsed, 1)[_END_MARK] == mark, F.get(parsed, 0).dropFields(_END_MARK)),
-    )
+    elements = F.from_json(wrapped, f"array<struct<{_END_MARK}: bigint>>", _STANDARD_JSON)
+    return text.rlike(r"\A\s*\{") & F.get(elements, 1)[_END_MARK].eqNullSafe(mark)
 
 
-def json_number(value: Column, data_type: str = "double") -> Column:
+def parse_object(text: Column, schema: StructType) -> Column:
+    """``text`` parsed under ``schema``, or null unless it is exactly one complete JSON object.
+
+    Spark reads any JSON value as text without fail, but then cannot tell ``"4.25"`` from ``4.25``.
+    So each string value is first prefixed with the delimiter that follows it, a character with
+    which no other value can begin. Keys are followed by a colon and stay as they are.
+    """
+    strings_marked = F.regexp_replace(text, _STRING_AND_DELIMITER, '"$2$1"')
+    return F.when(is_object(text), F.from_json(strings_marked, schema))
+
+
+def json_number(value: Column) -> Column:
     """The value if it is a JSON number; null for strings, even ``"4.25"``, booleans, lists and objects."""
-    json_type = F.schema_of_variant(value)
-    is_number = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return F.when(is_number, value.try_cast(data_type))
+    # A number too large for a double arrives as Infinity in quotes.
+    return F.btrim(value, F.lit('"')).try_cast("double")
+
+
+def json_integer(value: Column) -> Column:
+    """Like ``json_number``, but as a whole number that keeps all 64 bits."""
+    return value.try_cast("decimal(19,0)").try_cast("long")
 
 
 def json_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(F.substring(value, 1, 1).isin(",", "}", "]"), F.substr(value, F.lit(2)))

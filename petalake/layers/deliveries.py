@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from petalake.functions.binding import evaluated_once, let
 from petalake.functions.numbers import DECIMAL_NUMBER, is_decimal_number
-from petalake.functions.strict_json import ANY_JSON, json_number, json_string, parse_object
+from petalake.functions.strict_json import ANY_JSON, is_object, json_number, json_string, parse_object
 from petalake.schemas import FEATURE_OF_MEASURE, FEATURES, FLOWER, FLOWER_COLUMNS, LABEL, MEASURES, schema_of
 
 HEADER = ",".join(FLOWER.names)
@@ -109,8 +109,7 @@ def csv_schema_report(files: DataFrame) -> DataFrame:
 
 
 def _json_lines(files: DataFrame) -> DataFrame:
-    lines = files_of_format(files, "json").withColumn("line", F.explode(_lines())).where(F.col("line") != "")
-    return lines.withColumn("object", evaluated_once(parse_object(F.col("line"), _JSON_KEYS)))
+    return files_of_format(files, "json").withColumn("line", F.explode(_lines())).where(F.col("line") != "")
 
 
 def json_rows(files: DataFrame) -> DataFrame:
@@ -120,10 +119,10 @@ def json_rows(files: DataFrame) -> DataFrame:
         F.coalesce(json_number(found[measure]), json_number(found[feature])).alias(measure)
         for measure, feature in FEATURE_OF_MEASURE.items()
     ]
-    objects = _json_lines(files).where(found.isNotNull())
-    return _with_origin(objects, [*measures, json_string(found[LABEL]).alias(LABEL)])
+    parsed = _json_lines(files).withColumn("object", evaluated_once(parse_object(F.col("line"), _JSON_KEYS)))
+    return _with_origin(parsed.where(found.isNotNull()), [*measures, json_string(found[LABEL]).alias(LABEL)])
 
 
 def json_refusals(files: DataFrame) -> DataFrame:
     """The non-empty lines of JSON files that are no JSON object."""
-    return _count_refusals(_json_lines(files), F.when(F.col("object").isNull(), NOT_AN_OBJECT))
+    return _count_refusals(_json_lines(files), F.when(~is_object(F.col("line")), NOT_AN_OBJECT))

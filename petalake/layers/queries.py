@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petalake.layers import bronze, deliveries, export, gold, silver
 from petalake.layers.gate import publish_passing_deliveries
 from petalake.monitoring.monitor import Monitor
-from petalake.operators.backlog import loads_of
+from petalake.operators.backlog import FIRST_INPUT, loads_of
 from petalake.quality.reporting import checks_table
 from petalake.quality.rules import AVERAGES
 from petalake.schemas import FLOWER_COLUMNS, LABEL
@@ -79,11 +79,14 @@ def silver_quality_score(
     return silver.score_in_place(warehouse, "scored_measurements", run_time)
 
 
-def silver_upsert(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2) -> DataFrame:
+def silver_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2, input_name: str = FIRST_INPUT
+) -> DataFrame:
     """Merge the measurements, load by load, into a table of one current row per specimen."""
     warehouse = Warehouse(spark, output)
     name = "silver_current"
-    for load, rows in loads_of(warehouse, name, read_input(spark, data_dir, "measurements"), "batch_id", loads):
+    measurements = read_input(spark, data_dir, "measurements")
+    for load, rows in loads_of(warehouse, f"{name}_{input_name}", measurements, "batch_id", loads):
         silver.merge_specimens(warehouse, rows, name, load)
     return warehouse.read(name).select("specimen_id", *FLOWER_COLUMNS, "ingestion_timestamp", "batch_id")
 
@@ -97,13 +100,13 @@ def gold_aggregate(
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3, input_name: str = FIRST_INPUT
 ) -> DataFrame:
     """Build the daily history of gold load by load, newest batches first, so that older ones come late."""
     warehouse = Warehouse(spark, output)
     name = "gold_history"
-    backlog = loads_of(warehouse, name, read_input(spark, data_dir, "measurements"), "batch_id", loads)
-    for load, rows in reversed(backlog):
+    measurements = read_input(spark, data_dir, "measurements")
+    for load, rows in reversed(loads_of(warehouse, f"{name}_{input_name}", measurements, "batch_id", loads)):
         gold.add_to_history(warehouse.table(name), silver.clean_rows(rows), load)
     return warehouse.read(name).select("ingestion_date", LABEL, "new_records", *AVERAGES, "count_records")
 

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from petalake.functions.strict_json import ANY_JSON, json_number, json_string, parse_object
-from petalake.schemas import schema_of
+from petalake.functions.binding import let
+from petalake.functions.strict_json import ANY_JSON, json_integer, json_string, parse_object
+from petalake.schemas import STRING, schema_of
 
-_SETTINGS = schema_of(
-    name=ANY_JSON,
-    tags=schema_of(layer=ANY_JSON, cost_center=ANY_JSON),
-    tasks=ArrayType(schema_of(timeout_seconds=ANY_JSON)),
-)
-_JOB_LIST = schema_of(jobs=ArrayType(schema_of(job_id=ANY_JSON, settings=_SETTINGS)))
+# Lists are read as texts and parsed one by one, since a single entry of the wrong type would spoil a typed list.
+_JOB_LIST = schema_of(jobs=ArrayType(STRING))
+_SETTINGS = schema_of(name=ANY_JSON, tags=schema_of(layer=ANY_JSON, cost_center=ANY_JSON), tasks=ArrayType(STRING))
+_JOB = schema_of(job_id=ANY_JSON, settings=_SETTINGS)
+_TASK = schema_of(timeout_seconds=ANY_JSON)
 
 
 def _jobs(body: Column) -> Column:
@@ -22,15 +22,17 @@ def _jobs(body: Column) -> Column:
 
     def job(entry: Column) -> Column:
         settings = entry["settings"]
+        first_task = F.from_json(F.get(settings["tasks"], 0), _TASK)
         return F.struct(
-            json_number(entry["job_id"], "bigint").alias("job_id"),
+            json_integer(entry["job_id"]).alias("job_id"),
             json_string(settings["name"]).alias("job_name"),
             json_string(settings["tags"]["layer"]).alias("layer"),
             json_string(settings["tags"]["cost_center"]).alias("cost_center"),
-            json_number(F.get(settings["tasks"], 0)["timeout_seconds"], "bigint").alias("timeout_seconds"),
+            json_integer(first_task["timeout_seconds"]).alias("timeout_seconds"),
         )
 
-    return F.transform(F.coalesce(parse_object(body, _JOB_LIST)["jobs"], F.array()), job)
+    texts = F.coalesce(parse_object(body, _JOB_LIST)["jobs"], F.array())
+    return F.transform(texts, lambda text: let(F.from_json(text, _JOB), job))
 
 
 def job_definitions(listings: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from petalake.operators.ranges import bounds_array, sample_bounds
 from petalake.sources.tables import Load
 from petalake.sources.warehouse import Warehouse
 
+# What the named queries call their input unless told otherwise. Each further input needs a name of its own.
+FIRST_INPUT = "first"
+
 
 def loads_of(warehouse: Warehouse, name: str, rows: DataFrame, column: str, count: int) -> list[tuple[Load, DataFrame]]:
     """Divide all rows into ``count`` named loads of about equal size, by ascending ranges of ``column``.
@@ -26,7 +29,7 @@ def loads_of(warehouse: Warehouse, name: str, rows: DataFrame, column: str, coun
 
     cut = warehouse.decide_once(f"{name}_backlog", new_cut)
     if cut["shape"] != shape:
-        raise ValueError(f"The backlog {name} was begun with {cut['shape']}. Give new rows a load of their own.")
+        raise ValueError(f"The backlog {name} was begun with {cut['shape']}. Give new rows a name of their own.")
 
     bounds = bounds_array(cut["bounds"], rows.schema[column].dataType)
     reached = [value.isNotNull() & bounds[i].isNotNull() & (value >= bounds[i]) for i in range(count - 1)]

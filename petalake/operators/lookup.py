@@ -24,7 +24,7 @@ def join_lookup(rows: DataFrame, lookup: Snapshot, keys: Sequence[str], how: str
     """
     if lookup.size_bytes + _ENTRY_BYTES * lookup.row_count <= Settings.of(rows.sparkSession).broadcast_bytes:
         return join_null_safe(rows, F.broadcast(lookup.rows), keys, how)
-    # Left to itself, Spark would judge by the compressed size of the files.
+    # Left to itself, Spark would go by the compressed size of the files.
     return join_null_safe(rows, lookup.rows.hint("merge"), keys, how)
 
 

@@ -123,7 +123,7 @@ class Table:
             written = target.partitions(self.partition_by)
             if not written:
                 target.remove()
-        self._written.update({folder.location: folder for folder in written.values()})
+        self._written.update({folder.location: folder for folder in (target, *written.values())})
         relative = {key: folder.location.removeprefix(f"{self._data}/") for key, folder in written.items()}
         nullable = StructType([StructField(column.name, column.dataType) for column in rows.schema])
         return Draft(nullable, relative, follows)
@@ -161,22 +161,22 @@ class Table:
 
     def reclaim(self) -> None:
         """Remove the folders and version files that this object wrote and that are not, or no longer, current."""
-        current = self._published_locations() | {self._version_file(self._known.number)}
+        current = self._locations_in_use() | {self._version_file(self._known.number)}
         for location in self._written.keys() - current:
             self._written.pop(location).remove()
 
     def unpublished_folders(self) -> list[str]:
         """Folders, of any run, that hold no published rows, for the storage's own clean-up to take."""
-        published = self._published_locations()
-        writes = self._locations(self._storage.names_in(self._data))
-        partly_used = {folder.rpartition("/")[0] for folder in published} if self.partition_by else set()
-        partitions = [
-            f"{write}/{name}" for write in partly_used for name in self._storage.names_in(write) if "=" in name
-        ]
-        return sorted({*writes, *partitions} - published - partly_used)
-
-    def _published_locations(self) -> set[str]:
-        return {folder for folders in self.folders().values() for folder in folders}
+        in_use = self._locations_in_use()
+        folders = set(self._locations(self._storage.names_in(self._data)))
+        for write in folders & in_use:
+            folders |= {f"{write}/{name}" for name in self._storage.names_in(write) if "=" in name}
+        return sorted(folders - in_use)
+
+    def _locations_in_use(self) -> set[str]:
+        """The published folders, and the folders of the writes they belong to."""
+        published = [folder for folders in self._latest().folders.values() for folder in folders]
+        return set(self._locations([*published, *(folder.partition("/")[0] for folder in published)]))
 
     def _locations(self, folders: Iterable[str]) -> list[str]:
         return [f"{self._data}/{folder}" for folder in folders]

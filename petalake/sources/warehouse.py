@@ -32,9 +32,7 @@ class Warehouse:
 
     def location(self, name: str) -> str:
         """The folder of ``name``, which cannot lead out of the warehouse."""
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
-            raise ValueError(f"Not a valid name in a warehouse: {name!r}")
-        return f"{self.root}/{name}"
+        return f"{self.root}/{_checked(name)}"
 
     def new_location(self, name: str) -> str:
         """An unused folder below ``name``, for output that is no table."""
@@ -69,7 +67,13 @@ class Warehouse:
 
     def decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
         """The JSON value that ``decide`` gave the first time it was asked, so that a restart chooses alike."""
-        record = f"{self.location('decisions')}/{name}.json"
+        record = f"{self.location('decisions')}/{_checked(name)}.json"
         if not self.storage.exists(record):
             self.storage.create(record, json.dumps(decide()))
         return json.loads(self.storage.read_bytes(record))
+
+
+def _checked(name: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+        raise ValueError(f"Not a valid name in a warehouse: {name!r}")
+    return name

@@ -74,14 +74,17 @@ def replay(warehouse: Warehouse, data_dir: str, name: str, job: StreamingJob, po
         raise ValueError(f"A replay needs at least one portion, not {portions}")
     spark = warehouse.spark
     folder = input_location(data_dir, name)
-    file_count = Storage(spark, folder).file_count(folder)
-    if file_count <= portions:
+    # A checkpoint knows files by their path, so a later run must read the same folder or it would count rows twice.
+    if warehouse.decide_once(f"{name}_needs_cutting", lambda: _file_count(spark, folder) <= portions):
         folder = _cut_into_files(warehouse, f"{name}_inbox", read_input(spark, data_dir, name), portions)
-        file_count = warehouse.storage.file_count(folder)
-    files_per_batch = min(max(file_count // portions, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(_file_count(spark, folder) // portions, 1), MAX_FILES_PER_BATCH)
     job(read_stream(spark, folder, INPUT_SCHEMAS[name], files_per_batch=files_per_batch), warehouse).awaitTermination()
 
 
+def _file_count(spark: SparkSession, location: str) -> int:
+    return Storage(spark, location).file_count(location)
+
+
 def _cut_into_files(warehouse: Warehouse, name: str, rows: DataFrame, count: int) -> str:
     """The folder ``name`` with the rows, in their stored order, in ``count`` files. It is written only once."""
     inbox = warehouse.location(name)

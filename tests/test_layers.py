@@ -12,7 +12,7 @@ from petalake.schemas import FLOWER, FLOWER_COLUMNS, LANDING_FILES
 from petalake.sources.inputs import read_input
 from petalake.sources.tables import Load
 from tests.odd_tables import csv_text, delivered_files, sound_flowers
-from tests.support import assert_matches_sql, events_of, frame, rows_of, values_of
+from tests.support import assert_matches_sql, at, events_of, frame, rows_of, values_of, write_inputs
 
 FLOWERS = sound_flowers(Random(0))
 
@@ -87,6 +87,15 @@ def test_replayed_loads_are_not_counted_twice_in_the_gold_history(spark, warehou
     assert_matches_sql(again, sql.SPECIES_AVERAGES_BY_DAY, awkward_dir)
 
 
+def test_a_further_input_corrects_its_own_day_and_all_later_ones(spark, warehouse, tmp_path):
+    for day, length in ((5, 1.0), (2, 3.0)):
+        row = {**FLOWERS[0], "sepal_length": length, "ingestion_timestamp": at(day), "batch_id": f"b{day}"}
+        data_dir = write_inputs(tmp_path / str(day), measurements=[row])
+        history = queries.gold_incremental_refresh(spark, data_dir, warehouse.root, loads=1, input_name=f"day{day}")
+    found = rows_of(history, "ingestion_date", "avg_sepal_length", "count_records")
+    assert found == [(at(2).date(), 3.0, 1), (at(5).date(), 2.0, 2)]
+
+
 def test_the_gate_ignores_arrival_order_and_lists_what_it_refused(spark, warehouse, awkward_dir):
     measurements = read_input(spark, awkward_dir, "measurements")
     comes_first = F.col("batch_id").isin("b2", "b4")

@@ -1,13 +1,14 @@
 """Log files, stack traces, routing, the log store and index rollover."""
 
-from datetime import timedelta
+import re
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from petalake.logs import queries, sql
+from petalake.logs import parsing, queries, sql
 from petalake.logs.files import read_log_files
 from petalake.logs.levels import RoutingRules
 from petalake.logs.rollover import rolled_indices
@@ -18,6 +19,40 @@ from petalake.sources.inputs import read_input
 from petalake.sources.tables import Load
 from tests.support import assert_matches_sql, at, configured, frame, rows_of, sql_rows, values_of, write_inputs
 
+LAYOUT = r"(METRIC )?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) (?:\[([^\]]*)\] )?(\S+) +(\S+) (?:(\S*) )?- (.*)"
+
+
+def entry_of(line):
+    """The fields of an entry, or None for any other line."""
+    match = re.fullmatch(LAYOUT, line, re.ASCII | re.DOTALL)
+    if not match:
+        return None
+    prefix, time, thread, level, logger, context, message = match.groups()
+    try:
+        logged_at = datetime.strptime(time, "%Y-%m-%d %H:%M:%S,%f").replace(tzinfo=timezone.utc)
+    except ValueError:
+        return None
+    level = "WARN" if level.upper() == "WARNING" else level.upper()
+    return bool(prefix), logged_at, thread or None, level, logger, context or None, message
+
+
+def test_jumbled_lines_are_parsed_like_a_regular_expression_parses_them(spark):
+    # The lines are made up for the test, from pieces that the layout gives a meaning.
+    random = Random(12)
+    pieces = ("", "-", "-", "- ", "[", "]", "[main]", "[a]]", "warning", "app", "\t", "\n", "\xa0", "$1", "\U0001f33c")
+
+    def line():
+        digits = list("2024-02-29 23:59:59,999")
+        digits[random.randrange(len(digits))] = random.choice("0123469")
+        return random.choice(("", "METRIC ")) + " ".join(["".join(digits), *random.choices(pieces, k=7)])
+
+    lines = list(enumerate(line() for _ in range(6000)))
+    expected = [(number, *entry_of(text)) for number, text in lines if entry_of(text)]
+    rows = frame(spark, "line_no int, line string", lines).withColumn("log_file_id", F.lit(1))
+    assert len(expected) > 500
+    assert rows_of(parsing.entries(rows), "line_no", *parsing.ENTRY_COLUMNS) == expected
+    assert parsing.rejected_lines(rows).count() == len(lines) - len(expected)
+
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 600)]

@@ -80,6 +80,18 @@ def test_many_files_are_streamed_in_place_and_a_distant_repeat_alerts_once(spark
     assert not Path(warehouse.location("monitor_calls_inbox")).exists()
 
 
+def test_a_table_that_was_cut_is_not_counted_again_when_it_gains_files(spark, warehouse, tmp_path):
+    def deliver(number):
+        write_records(tmp_path / "measurements.parquet" / f"{number}.parquet", "measurements", [{"specimen_id": 1}])
+
+    deliver(0)
+    queries.stream_medallion(spark, str(tmp_path), warehouse.root, portions=1)
+    deliver(1)
+    with pytest.raises(ValueError, match="filled from other rows"):
+        queries.stream_medallion(spark, str(tmp_path), warehouse.root, portions=1)
+    assert warehouse.read("live_rejects").count() == 1
+
+
 def test_a_lateness_closes_old_days_but_keeps_their_counts(spark, warehouse, tmp_path):
     for number, days in enumerate([(0, 9), (9,), (0, 8)]):
         write_records(tmp_path / "inbox" / f"{number}.parquet", "log_documents", [{"logged_at": at(d)} for d in days])
