@@ -33,7 +33,8 @@ def files_of_format(files: DataFrame, file_format: str) -> DataFrame:
 
 
 def _lines() -> Column:
-    return F.split("content", r"\r?\n")
+    # Splitting at a single character is much faster than at a pattern.
+    return F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def _later_lines() -> Column:

@@ -106,7 +106,8 @@ class LogStore:
         """Spread each day over as many tasks as it needs files.
 
         Files are planned half full before compression, which leaves room for the unevenness of hashing,
-        and smaller still if cores would otherwise stand idle.
+        and smaller still if cores would otherwise stand idle. The plan has one row per day, so the
+        calendar bounds what is collected and broadcast.
         """
         day_bytes = dict(rows.groupBy("log_date").agg(F.sum(row_bytes(LOG_DOCUMENTS))).collect())
         if None in day_bytes:

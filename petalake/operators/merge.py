@@ -29,7 +29,9 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], load: Load |
     seen as streaming state. If the partition column is among ``keys``, only the partitions that
     ``rows`` reach are searched.
     """
-    if table.has_load(load) or not table.exists():
+    if table.has_load(load):
+        return
+    if not table.exists():
         table.append(clustered(rows, table), load)
         return
     with _incoming(table, rows, keys) as incoming:
@@ -52,7 +54,9 @@ def upsert(
     An incoming row replaces the stored row of its key. With ``combine``, the two are instead given
     to that aggregation, which returns the one row to keep for each key.
     """
-    if table.has_load(load) or not table.exists():
+    if table.has_load(load):
+        return
+    if not table.exists():
         table.append(clustered(rows, table), load)
         return
     with _incoming(table, rows, keys) as incoming, _known_keys(table, incoming, keys) as known:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from petalake.operators.merge import compact, insert_new, replace_groups, upsert
 from petalake.sources.tables import Load
-from tests.support import assert_rows, failing, frame
+from tests.support import assert_rows, configured, failing, frame
 
 SCHEMA = "key long, value int, day int"
 STORED = [(None, 5, 1), (1, 5, 1), (2, 5, 2)]
@@ -55,6 +55,16 @@ def test_a_group_is_replaced_whole_unless_the_stored_one_is_newer(spark, table):
     assert_rows(table.read(), [*newer, *equal, (2, 5, 2)])
 
 
+def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, warehouse):
+    day = (F.col("id") % 1000 == 0).cast("int")
+    rows = spark.range(0, 80_000, 1, 8).select(F.xxhash64("id").alias("key"), day.alias("day"))
+    days = warehouse.table("days", partition_by="day")
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        insert_new(days, rows, ["key"])
+    assert len(days.read([0]).inputFiles()) >= 4
+    assert len(days.read([1]).inputFiles()) == 1
+
+
 def test_compaction_joins_pieces_and_keeps_repeated_rows(spark, table):
     table.append(frame(spark, SCHEMA, STORED[:2]))
     untouched = table.folders()["2"]

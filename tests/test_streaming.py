@@ -17,6 +17,17 @@ from petalake.streaming import jobs, queries, sql
 from petalake.streaming.runner import read_stream
 from tests.support import assert_matches_sql, at, rows_of, values_of, write_records
 
+# By the table that a stream writes: its query, and the SQL for what that returns.
+STREAMS = {
+    "live_gold": (queries.stream_medallion, sql.LIVE_GOLD),
+    "live_log_entries": (queries.stream_log_ingest, sql.LINES_BY_DAY_AND_LEVEL),
+    "live_log_counts": (queries.stream_log_histogram, sql.DOCUMENTS_BY_DAY_JOB_AND_LEVEL),
+    "live_model_metrics": (queries.stream_model_metrics, sql.DAILY_MODEL_METRIC_FIGURES),
+    "live_vector_alerts": (queries.stream_vector_alerts, sql.PAIRS_ABOVE_THRESHOLD),
+    "live_failure_alerts": (queries.stream_failure_alerts, sql.FAILURE_ALERTS),
+    "live_run_states": (queries.stream_run_tracking, sql.RUN_BOARD),
+}
+
 
 @contextmanager
 def stopped_after_second_write_to(name):
@@ -33,23 +44,20 @@ def stopped_after_second_write_to(name):
         yield
 
 
-@pytest.mark.parametrize(
-    ("query", "table", "expected"),
-    [
-        pytest.param(queries.stream_medallion, "live_silver", sql.LIVE_GOLD, id="between two tables"),
-        pytest.param(queries.stream_medallion, "live_gold", sql.LIVE_GOLD, id="running totals"),
-        pytest.param(queries.stream_log_ingest, "live_log_entries", sql.LINES_BY_DAY_AND_LEVEL, id="unique lines"),
-        pytest.param(queries.stream_log_histogram, "live_log_counts", sql.DOCUMENTS_BY_DAY_JOB_AND_LEVEL, id="state"),
-        pytest.param(queries.stream_run_tracking, "live_run_states", sql.RUN_BOARD, id="merged states"),
-    ],
-)
-def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, warehouse, awkward_dir, query, table, expected):
+@pytest.mark.parametrize("table", STREAMS)
+def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, warehouse, awkward_dir, table):
+    query, expected = STREAMS[table]
     with stopped_after_second_write_to(table):
         query(spark, awkward_dir, warehouse.root)
     assert_matches_sql(query(spark, awkward_dir, warehouse.root), expected, awkward_dir)
-    if query is queries.stream_medallion:
-        stored = warehouse.read("live_silver").count() + warehouse.read("live_rejects").count()
-        assert stored == read_input(spark, awkward_dir, "measurements").count()
+
+
+def test_a_stop_between_two_tables_leaves_them_in_step(spark, warehouse, awkward_dir):
+    with stopped_after_second_write_to("live_silver"):
+        queries.stream_medallion(spark, awkward_dir, warehouse.root)
+    assert_matches_sql(queries.stream_medallion(spark, awkward_dir, warehouse.root), sql.LIVE_GOLD, awkward_dir)
+    stored = warehouse.read("live_silver").count() + warehouse.read("live_rejects").count()
+    assert stored == read_input(spark, awkward_dir, "measurements").count()
 
 
 def test_a_restart_scores_like_a_batch_with_the_model_it_began_with(spark, warehouse, awkward_dir):
