@@ -17,8 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs run unattended, and the web page would show the webhook's address among the settings.
+    # Jobs run unattended and need no web page.
     "spark.ui.enabled": "false",
+    # Spark's own pattern for settings to hide from logs, plus the webhook, whose address is a credential.
+    "spark.redaction.regex": "(?i)secret|password|token|access[.]?key|webhook",
 }
 
 
