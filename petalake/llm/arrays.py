@@ -24,6 +24,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` values from each position on; the last positions take as many as are left."""
     grams = hashes.copy()

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from petalake.llm import bpe
 from petalake.llm.decontamination import find_contamination
-from petalake.llm.documents import read_documents
+from petalake.llm.documents import in_fold, read_documents
+from petalake.llm.language import fit_language_model, identify_languages
+from petalake.llm.licenses import scan_licenses
+from petalake.llm.pii import find_personal_data
+from petalake.llm.pii_patterns import PATTERN_KINDS
+from petalake.llm.quality_classifier import fit_quality_model, score_quality
 from petalake.llm.quality_rules import assess_quality
 from petalake.sources.inputs import read_input_as_stored
 
@@ -26,6 +31,39 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of its spans, by a model that has not seen a quarter of them."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
+    return identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        _listed("lang_spans", "lang").alias("spans"),
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document quotes or names, with the coverage and place of every match."""
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("license_matches").cast("long").alias("n_matches"),
+        F.array_join("licenses", ",").alias("licenses"),
+        F.coalesce(F.array_max(F.col("license_matches")["coverage"]), F.lit(0.0)).alias("coverage"),
+        _listed("license_matches", "license").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, by a model that has not seen a third of the labels."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(3, 1)
+    labels = read_input_as_stored(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    score = F.col("quality_score")
+    return score_quality(docs, fit_quality_model(docs, labels.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and fingerprint both the ids and the text they give back."""
     tokenizer = bpe.load_tokenizer(spark, tokenizer_file)
@@ -37,6 +75,20 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: how much the patterns find, and all spans with those of the model."""
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long")
+
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        _sha256(_listed("pattern_spans", "kind")).alias("base_sha256"),
+        _listed("spans", "kind").alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each document, what line cleaning takes from it, and whether it is kept."""
     return assess_quality(read_documents(spark, data_dir)).select(
@@ -53,5 +105,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _listed(spans: Column | str, name: str) -> Column:
+    """Spans as ``name:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"])), ",")
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
