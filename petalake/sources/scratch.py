@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -52,6 +52,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def keeping_only(compute: Callable[[], Snapshot]) -> Snapshot:
+    """The snapshot that ``compute`` returns. All others that it takes on the way are removed."""
+    with scratch_scope():
+        result = compute()
+        _scope_folders.get().remove(result.folder)
+    _scope_folders.get([]).append(result.folder)
+    return result
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Rows that were computed once and written, with their size as measured during the write.

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from petalake.session import build_session
+from petalake.session import build_session, configured
 from petalake.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_LARGE, configured, write_inputs
+from tests.support import AS_IF_LARGE, write_inputs
 
 
 @pytest.fixture(scope="session")

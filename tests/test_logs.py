@@ -15,9 +15,10 @@ from petalake.logs.rollover import rolled_indices
 from petalake.logs.store import LogStore
 from petalake.logs.traces import errors_with_details
 from petalake.schemas import LOG_DOCUMENTS
+from petalake.session import configured
 from petalake.sources.inputs import read_input
 from petalake.sources.tables import Load
-from tests.support import assert_matches_sql, at, configured, frame, rows_of, sql_rows, values_of, write_inputs
+from tests.support import assert_matches_sql, at, frame, rows_of, sql_rows, values_of, write_inputs
 
 LAYOUT = r"(METRIC )?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) (?:\[([^\]]*)\] )?(\S+) +(\S+) (?:(\S*) )?- (.*)"
 

@@ -5,8 +5,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from petalake.operators.merge import compact, insert_new, replace_groups, upsert
+from petalake.session import configured
 from petalake.sources.tables import Load
-from tests.support import assert_rows, configured, failing, frame
+from tests.support import assert_rows, failing, frame
 
 SCHEMA = "key long, value int, day int"
 STORED = [(None, 5, 1), (1, 5, 1), (2, 5, 2)]

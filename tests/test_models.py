@@ -18,9 +18,10 @@ from petalake.models.training import HoldOut, train_model, training_input
 from petalake.operators.checks import QualityError
 from petalake.registry.runs import run_log_rows
 from petalake.schemas import FEATURE_OF_MEASURE, FEATURES, FLOWER, LABEL, MEASURES
+from petalake.session import configured
 from petalake.sources.inputs import read_input
 from tests.odd_tables import TYPICAL
-from tests.support import NAN, at, configured, events_of, frame, rows_of, sql_rows, values_of
+from tests.support import NAN, at, events_of, frame, rows_of, sql_rows, values_of
 
 # Enough to show how the jobs fit together. The forest of full size is tested on the sample tables.
 SMALL_FOREST = ForestParams(trees=10, max_depth=6)

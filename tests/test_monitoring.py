@@ -13,8 +13,9 @@ from petalake.monitoring.monitor import Monitor
 from petalake.monitoring.runs import run_outcomes, run_states
 from petalake.monitoring.webhook import deliver_cards
 from petalake.schemas import MONITOR_CALLS
+from petalake.session import configured
 from petalake.sources.storage import Storage
-from tests.support import assert_matches_sql, at, configured, frame, pairs, rows_of, sql_rows, values_of, write_inputs
+from tests.support import assert_matches_sql, at, frame, pairs, rows_of, sql_rows, values_of, write_inputs
 
 # Made up for the test; the address leads nowhere.
 WEBHOOK = "https://chat.invalid/hooks/made-up-token"

@@ -11,8 +11,9 @@ from petalake.operators.backlog import loads_of
 from petalake.operators.lookup import join_lookup
 from petalake.operators.ordered import group_sum, max_before, position, scan_summary, sum_before
 from petalake.operators.ranges import sample_bounds, with_range_number
+from petalake.session import configured
 from petalake.sources.scratch import snapshot
-from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, at, configured, frame, plan_of, rows_of, values_of
+from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, at, frame, plan_of, rows_of, values_of
 
 
 @pytest.mark.usefixtures("either_size")

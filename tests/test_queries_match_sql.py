@@ -22,9 +22,10 @@ from petalake.registry import queries as registry
 from petalake.registry import sql as registry_sql
 from petalake.reports import queries as reports
 from petalake.reports import sql as reports_sql
+from petalake.session import configured
 from petalake.streaming import queries as streaming
 from petalake.streaming import sql as streaming_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, configured
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 SQL_OF_QUERY = {
     layers.bronze_ingest: layers_sql.BRONZE_FROM_CSV,

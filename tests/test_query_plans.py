@@ -9,8 +9,9 @@ from petalake.layers.gold import species_summary
 from petalake.layers.silver import clean_rows
 from petalake.monitoring.vector_alarm import score_pairs
 from petalake.named_queries import QUERIES
+from petalake.session import configured
 from petalake.sources.inputs import read_input
-from tests.support import configured, plan_of
+from tests.support import plan_of
 
 # The most shuffles that each one-scan report may take.
 SHUFFLES = {

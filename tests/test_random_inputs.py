@@ -10,7 +10,8 @@ from petalake.models.queries import synthetic_samples
 from petalake.models.synthetic import synthetic_flowers
 from petalake.monitoring.queries import random_vector_dots
 from petalake.monitoring.vector_alarm import random_pairs
-from tests.support import configured, rows_of, sql_rows
+from petalake.session import configured
+from tests.support import rows_of, sql_rows
 
 FLOWER_DISTRIBUTIONS = [NormalDist(5.84, 0.83), NormalDist(3.06, 0.44), NormalDist(3.76, 1.77), NormalDist(1.20, 0.76)]
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from petalake.layers.sql import TRAINING_ROWS
 from petalake.models import queries
 from petalake.operators.split import stratified_split
-from tests.support import AS_IF_LARGE, assert_rows, configured, frame, rows_of, sql_rows
+from petalake.session import configured
+from tests.support import AS_IF_LARGE, assert_rows, frame, rows_of, sql_rows
 
 
 def largest_remainder_quotas(sizes):

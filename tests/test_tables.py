@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from petalake.session import configured
 from petalake.sources.exports import read_database_table, read_folder, write_folder
 from petalake.sources.scratch import scratch_scope, shared_folder, snapshot
 from petalake.sources.tables import Load, Table
 from petalake.sources.warehouse import Warehouse
 from tests.odd_tables import ODD_NAMES, ODD_NUMBERS
-from tests.support import assert_rows, at, configured, failing, frame, rows_of, values_of
+from tests.support import assert_rows, at, failing, frame, rows_of, values_of
 
 
 def on_disk(location):
