@@ -10,10 +10,13 @@ from petalake.llm.decontamination import find_contamination
 from petalake.llm.documents import in_fold, read_documents
 from petalake.llm.language import fit_language_model, identify_languages
 from petalake.llm.licenses import scan_licenses
+from petalake.llm.lm_scoring import fit_mixing_model, score_texts
+from petalake.llm.near_duplicates import find_near_duplicates
 from petalake.llm.pii import find_personal_data
 from petalake.llm.pii_patterns import PATTERN_KINDS
 from petalake.llm.quality_classifier import fit_quality_model, score_quality
 from petalake.llm.quality_rules import assess_quality
+from petalake.llm.unigrams import fit_unigrams, score_unigrams
 from petalake.sources.inputs import read_input_as_stored
 
 
@@ -64,6 +67,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document by word frequencies and by context mixing, with a seventh held out."""
+    docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), in_fold(7, 2)
+    training = docs.where(~held_out)
+    unigrams = fit_unigrams(training)
+    return score_unigrams(score_texts(docs, fit_mixing_model(training)), unigrams).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "n_bytes",
+        "bits_per_byte",
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and fingerprint both the ids and the text they give back."""
     tokenizer = bpe.load_tokenizer(spark, tokenizer_file)
@@ -75,6 +96,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the least id, and the number, of the documents that are its exact or near copies."""
+    return find_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "class_id", "class_size")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: how much the patterns find, and all spans with those of the model."""
 

@@ -7,6 +7,7 @@ from tests.llm.support import assert_begins_like_sql
 
 SQL_OF_QUERY = {
     queries.benchmark_contamination: sql.BENCHMARK_HITS,
+    queries.language_model_scores: sql.UNIGRAM_SCORES,
     queries.quality_verdicts: sql.WORD_AND_LINE_MEASURES,
 }
 
