@@ -15,8 +15,8 @@ from petalake.functions.binding import let
 # Text that counts as a number: no padding, grouping, units, NaN or infinity.
 DECIMAL_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
-# Whole digits, fraction digits and exponent. An exponent of five digits or more is not spelt out.
-_NUMBER_PARTS = r"\A[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE](-[0-9]+|\+?0*[0-9]{1,4}))?\z"
+# Whole digits, fraction digits and exponent.
+_NUMBER_PARTS = r"\A[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 _ORDINARY_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,2})?\z"
 
 
@@ -95,10 +95,12 @@ def four_decimals(text: Column) -> Column:
     """A decimal number rewritten with exactly four decimals, halves away from zero; other text stays.
 
     The digits are rounded as written. Going through a double would move halves such as 0.00005.
+    A number too large for a double reads ``inf``.
     """
     sign = F.when(text.startswith("-"), "-").otherwise("")
     ordinary = F.when(text.rlike(_ORDINARY_NUMBER), F.abs(text.try_cast("decimal(38,4)")).cast("string"))
-    outsized = F.when(text.rlike(_NUMBER_PARTS), _four_decimals_by_digits(text))
+    size = F.abs(parse_decimal_number(text))
+    outsized = F.when(size == 0, "0.0000").when(size == math.inf, "inf").when(size > 0, _four_decimals_by_digits(text))
     return F.coalesce(F.concat(sign, F.coalesce(ordinary, outsized)), text)
 
 

@@ -21,7 +21,6 @@ cloudpickle.register_pickle_by_value(model_files)
 # A linear species model that comes with the library.
 BUNDLED_MODEL = f"file:{Path(__file__).resolve().with_name('linear_species_model.json')}"
 
-# Every Python worker holds the whole model.
 MAX_MODEL_BYTES = 512 * 1024 * 1024
 
 
@@ -31,19 +30,21 @@ def score_with_model_file(
     features: Sequence[str] = FEATURES,
     classes: Sequence[str] = SPECIES,
     opener: model_files.Opener | None = None,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> DataFrame:
     """Add ``predictions``, ``confidence`` and ``predicted_class`` from the model stored at ``location``.
 
     The file's suffix says how to open it, unless ``opener`` does. Each task opens the model once
-    and feeds it Arrow batches of the features alone.
+    and feeds it Arrow batches of the features alone. Every Python worker holds the whole model, so a file
+    above ``max_model_bytes`` is refused; raise it to what the workers' memory allows.
     """
     require_columns(samples, features)
     opener = opener or model_files.OPENERS.get(location.rpartition(".")[2])
     if opener is None:
         raise ValueError(f"Give an opener for {location}; the known suffixes are {sorted(model_files.OPENERS)}")
     storage = Storage(samples.sparkSession, location)
-    if storage.size_of(location) > MAX_MODEL_BYTES:
-        raise ValueError(f"{location} is larger than the {MAX_MODEL_BYTES} bytes that a worker may hold")
+    if storage.size_of(location) > max_model_bytes:
+        raise ValueError(f"{location} is larger than max_model_bytes={max_model_bytes}")
     content = samples.sparkSession.sparkContext.broadcast(storage.read_bytes(location))
 
     @F.pandas_udf(schema_of(predictions=INT, confidence=DOUBLE))

@@ -28,6 +28,8 @@ def computed(spark, data_type, values, expression):
 
 
 def to_four_decimals(number):
+    if abs(float(number)) == INF:
+        return str(float(number))
     return f"{Decimal(number).quantize(Decimal('0.0001'), ROUND_HALF_UP, Context(prec=2000)):f}"
 
 
@@ -45,6 +47,18 @@ def test_four_decimals_rounds_the_digits_as_written(spark, spelt):
     assert computed(spark, "string", spelt, numbers.four_decimals) == list(map(to_four_decimals, spelt))
 
 
+def test_four_decimals_takes_any_exponent(spark):
+    shown = {
+        "0e10000": "0.0000",
+        "-0.0e99999999999": "-0.0000",
+        "1e-999999999": "0.0000",
+        "1e999999999": "inf",
+        "-2e308": "-inf",
+        f"0.{'0' * 10_000}25e10001": "2.5000",
+    }
+    assert computed(spark, "string", list(shown), numbers.four_decimals) == list(shown.values())
+
+
 def test_four_decimals_leaves_other_text(spark):
     others = [None, "", "nan", " 1", "1\n", "1,5", ".5", "٣"]
     assert computed(spark, "string", others, numbers.four_decimals) == others
