@@ -15,12 +15,12 @@ from pyspark.sql import SparkSession
 from petalake import schemas
 from petalake.logs.files import read_log_files
 from petalake.models.forest import ForestParams
+from petalake.models.store import MODEL_NAME
 from petalake.monitoring.webhook import deliver_job_events
 from petalake.named_queries import QUERIES, query_arguments
 from petalake.plans.five_stages import FAILED, RETRIES, TARGETS, FiveStages
 from petalake.plans.log_monitoring import monitor_logs
 from petalake.session import build_session
-from petalake.settings import Settings
 from petalake.sources.exports import write_folder
 from petalake.sources.inputs import read_delivery_folder, read_input, read_inputs
 from petalake.sources.scratch import scratch_scope
@@ -88,14 +88,12 @@ def _run(options: argparse.Namespace) -> int:
     else:
         inputs["landing_files"] = read_input(spark, options.data, "landing_files")
     warehouse = Warehouse(spark, options.output, inputs)
-    params = ForestParams(options.trees, options.max_depth)
-    results = FiveStages(warehouse, options.run_time, options.target, params).run(options.stage)
+    params = ForestParams(options.trees, options.max_depth, max_fit_rows=options.max_fit_rows)
+    results = FiveStages(warehouse, options.run_time, options.target, params, options.model_name).run(options.stage)
     for result in results:
         details = {"rows": result.row_count, "accuracy": result.accuracy, "error": result.error}
         known = (f"{name}={value}" for name, value in details.items() if value is not None)
         print(f"{result.stage:10} {result.status:8}", *known)
-    if Settings.of(spark).webhook_url:
-        deliver_job_events(warehouse)
     return int(any(result.status == FAILED for result in results))
 
 
@@ -171,6 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
     run.add_argument("--trees", type=int, default=ForestParams.trees)
     run.add_argument("--max-depth", type=int, default=ForestParams.max_depth)
+    run.add_argument("--max-fit-rows", type=int, default=ForestParams.max_fit_rows)
+    run.add_argument("--model-name", default=MODEL_NAME)
 
     command("logs", _logs, "files", "output")
 

@@ -57,7 +57,7 @@ def ingest(
         written = Observation()
         draft = table.draft(rows.observe(written, F.count("*").alias("record_count")))
         quarantine = warehouse.publish(quarantine_table(target), refusals)
-        results = _check_files(files, table.read_draft(draft), quarantine, rules)
+        results = check_files(files, table.read_draft(draft), quarantine, rules)
         failing_files = warehouse.publish(checks_table(target), results).groupBy("check_name", "severity").agg(
             F.count_if(~F.col("passed")).alias("observed"), F.bool_and("passed").alias("passed")
         )
@@ -69,7 +69,9 @@ def ingest(
         return table.read()
 
 
-def _check_files(files: DataFrame, bronze: DataFrame, quarantine: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def check_files(
+    files: DataFrame, bronze: DataFrame, quarantine: DataFrame, rules: Sequence[Rule] = DELIVERY_RULES
+) -> DataFrame:
     """One result per file and rule. Every figure of a file that gave no rows is 0."""
     observed = (
         files.select("file_id")

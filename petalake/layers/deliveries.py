@@ -47,6 +47,16 @@ def _first_line() -> Column:
     return F.when(ends_with_crlf, F.left(head, F.length(head) - 1)).otherwise(head)
 
 
+def has_exact_header() -> Column:
+    """Whether a CSV file is accepted; never null."""
+    return _first_line().eqNullSafe(HEADER)
+
+
+def refused(files: DataFrame) -> DataFrame:
+    """The CSV files that are refused as a whole."""
+    return files.where(~has_exact_header())
+
+
 def _with_origin(lines: DataFrame, flower: list[Column]) -> DataFrame:
     return lines.select("file_id", *flower, F.col("arrived_at").alias("ingestion_timestamp"), "source", "batch_id")
 
@@ -58,7 +68,7 @@ def _count_refusals(lines: DataFrame, reason: Column) -> DataFrame:
 
 def csv_rows(files: DataFrame) -> DataFrame:
     """A bronze row for every well-formed line of the CSV files with the exact header. Empty fields are null."""
-    accepted = files_of_format(files, "csv").where(_first_line() == HEADER)
+    accepted = files_of_format(files, "csv").where(has_exact_header())
     lines = accepted.withColumn("line", F.explode(_later_lines())).where(F.col("line").rlike(_WELL_FORMED))
     flower = [
         F.nullif(F.get("fields", place), F.lit("")).try_cast(field.dataType).alias(field.name)

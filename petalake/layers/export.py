@@ -12,7 +12,7 @@ from petalake.functions.numbers import finite_or_null, how_many
 from petalake.monitoring.monitor import JobRun
 from petalake.schemas import FLOWER_COLUMNS, LABEL, MEASURES
 from petalake.sources.catalog import read_catalog_table, write_catalog_table
-from petalake.sources.exports import read_folder, write_folder
+from petalake.sources.exports import read_folder, stored_columns, write_folder
 
 CATALOG_ROUTE = "sql"
 
@@ -30,10 +30,13 @@ def export_copies(
     return {**copies, CATALOG_ROUTE: read_catalog_table(spark, catalog_table)}
 
 
-def check_copies(copies: Mapping[str, DataFrame], run: JobRun) -> None:
-    """Emit a quality event per copy: it must have rows and the required columns."""
+def check_copies(copies: Mapping[str, DataFrame], folder: str, run: JobRun) -> None:
+    """Emit a quality event per copy: it must have rows, and its files must name the required columns."""
     for route, copy in copies.items():
-        checks = {"not_empty": not copy.isEmpty(), "required_columns": set(FLOWER_COLUMNS) <= set(copy.columns)}
+        columns = copy.columns if route == CATALOG_ROUTE else stored_columns(copy.sparkSession, f"{folder}/{route}", route)
+        complete = set(FLOWER_COLUMNS) <= set(columns)
+        # A copy that lacks a column may not be readable at all.
+        checks = {"required_columns": complete} | ({"not_empty": not copy.isEmpty()} if complete else {})
         run.report_quality(f"export_{route}", all(checks.values()), checks)
 
 

@@ -7,11 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petalake.layers import bronze, deliveries, export, gold, silver
+from petalake.layers import bronze, deliveries, export, gold, incremental, silver
 from petalake.layers.gate import publish_passing_deliveries
 from petalake.monitoring.monitor import Monitor
-from petalake.operators.backlog import FIRST_INPUT, loads_of
-from petalake.quality.reporting import checks_table
+from petalake.operators.backlog import loads_of
 from petalake.quality.rules import AVERAGES
 from petalake.schemas import FLOWER_COLUMNS, LABEL
 from petalake.settings import DEFAULT_RUN_TIME
@@ -30,11 +29,20 @@ def bronze_ingest(
     return bronze.ingest(_with_landing_files(spark, data_dir, output), target=table, strict=strict)
 
 
-def bronze_file_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the delivered CSV files into bronze, and show what each of the five checks found in each file."""
-    warehouse = _with_landing_files(spark, data_dir, output)
-    bronze.ingest(warehouse, target="bronze")
-    return warehouse.read(checks_table("bronze"))
+def bronze_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five bronze checks finds in each delivered CSV file, without loading anything."""
+    files = deliveries.files_of_format(read_input(spark, data_dir, "landing_files"), "csv")
+    return bronze.check_files(files, deliveries.csv_rows(files), deliveries.csv_refusals(deliveries.refused(files)))
+
+
+def landing_incremental_load(spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 3) -> DataFrame:
+    """Add the delivered CSV files to bronze run by run, skip those sent again, and list what became of each."""
+    root = Warehouse(spark, output).root
+    arrivals = loads_of(Warehouse(spark, root), "bronze_history", data_dir, "landing_files", "arrived_at", runs)
+    # A run that is offered once more adds nothing, so it is always safe to finish by repeating the last.
+    for _, files in arrivals + arrivals[-1:]:
+        incremental.load_new_files(Warehouse(spark, root), files)
+    return incremental.ledger_report(Warehouse(spark, root))
 
 
 def json_lines_ingest(
@@ -79,16 +87,14 @@ def silver_quality_score(
     return silver.score_in_place(warehouse, "scored_measurements", run_time)
 
 
-def silver_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2, input_name: str = FIRST_INPUT
-) -> DataFrame:
+def silver_upsert(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2) -> DataFrame:
     """Merge the measurements, load by load, into a table of one current row per specimen."""
     warehouse = Warehouse(spark, output)
-    name = "silver_current"
-    measurements = read_input(spark, data_dir, "measurements")
-    for load, rows in loads_of(warehouse, f"{name}_{input_name}", measurements, "batch_id", loads):
+    name = "silver_changes"
+    for load, rows in loads_of(warehouse, name, data_dir, "measurements", "batch_id", loads):
         silver.merge_specimens(warehouse, rows, name, load)
-    return warehouse.read(name).select("specimen_id", *FLOWER_COLUMNS, "ingestion_timestamp", "batch_id")
+    current = silver.current_specimens(warehouse, name)
+    return current.select("specimen_id", *FLOWER_COLUMNS, "ingestion_timestamp", "batch_id")
 
 
 def gold_aggregate(
@@ -100,13 +106,12 @@ def gold_aggregate(
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3, input_name: str = FIRST_INPUT
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Build the daily history of gold load by load, newest batches first, so that older ones come late."""
     warehouse = Warehouse(spark, output)
     name = "gold_history"
-    measurements = read_input(spark, data_dir, "measurements")
-    for load, rows in reversed(loads_of(warehouse, f"{name}_{input_name}", measurements, "batch_id", loads)):
+    for load, rows in reversed(loads_of(warehouse, name, data_dir, "measurements", "batch_id", loads)):
         gold.add_to_history(warehouse.table(name), silver.clean_rows(rows), load)
     return warehouse.read(name).select("ingestion_date", LABEL, "new_records", *AVERAGES, "count_records")
 
@@ -125,6 +130,7 @@ def table_export_reload(
     catalog_table = catalog_table or f"bronze_export_{uuid.uuid4().hex}"
     with Monitor(warehouse).job("bronze_export", catalog_table=catalog_table) as run:
         rows = read_input_as_stored(spark, data_dir, "measurements")
-        copies = export.export_copies(rows, warehouse.new_location("exports"), catalog_table)
-        export.check_copies(copies, run)
+        folder = warehouse.new_location("exports")
+        copies = export.export_copies(rows, folder, catalog_table)
+        export.check_copies(copies, folder, run)
     return export.fingerprints(copies)

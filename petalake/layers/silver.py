@@ -13,7 +13,7 @@ from petalake.functions.times import instant, utc_date
 from petalake.monitoring.monitor import Monitor
 from petalake.operators.checks import Rule, require_columns
 from petalake.operators.lookup import join_lookup
-from petalake.operators.merge import upsert
+from petalake.operators.merge import clustered, compact
 from petalake.quality.reporting import publish_checked
 from petalake.quality.rules import SILVER_RULES
 from petalake.schemas import FLOWER_COLUMNS, LABEL, MEASURES
@@ -89,14 +89,25 @@ def score_in_place(warehouse: Warehouse, name: str, run_time: datetime) -> DataF
 
 
 def merge_specimens(
-    warehouse: Warehouse, bronze: DataFrame, target: str = "silver_current", load: Load | None = None
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    target: str = "silver_changes",
+    load: Load | None = None,
+    max_pieces: int = 32,
 ) -> None:
-    """Merge clean rows into the table of one current row per specimen. Order and repeats of loads do not matter.
+    """Merge clean rows into the table behind ``current_specimens``. Order and repeats of loads do not matter.
 
-    The table is partitioned by the day of ingestion, so only days with a corrected specimen are rewritten.
+    A load only appends its newest row of each specimen, so it costs what it brings, however scattered its
+    corrections are. A day is folded once ``max_pieces`` loads have added to it; with 0, the whole table is.
     """
     table = warehouse.table(target, partition_by="ingestion_date")
-    upsert(table, _current_rows(clean_rows(bronze)), ["specimen_id"], combine=_current_rows, load=load)
+    table.append(clustered(_current_rows(clean_rows(bronze)), table), load)
+    compact(table, max_pieces, fold=_current_rows)
+
+
+def current_specimens(warehouse: Warehouse, name: str = "silver_changes") -> DataFrame:
+    """The one current row of every specimen."""
+    return _current_rows(warehouse.read(name))
 
 
 def _current_rows(rows: DataFrame) -> DataFrame:

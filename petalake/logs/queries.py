@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petalake.functions.times import DAY
 from petalake.logs import levels, parsing, rollover, search, traces
 from petalake.logs.store import GIGABYTE, LogStore
-from petalake.operators.backlog import FIRST_INPUT, loads_of
+from petalake.operators.backlog import loads_of
 from petalake.settings import DEFAULT_RUN_TIME
 from petalake.sources.inputs import read_input
 from petalake.sources.warehouse import Warehouse
@@ -46,38 +46,25 @@ def log_route(
     return routed.select("log_id", "min_level", "route")
 
 
-def _filled_store(
-    warehouse: Warehouse, data_dir: str, loads: int, input_name: str, max_file_bytes: int = GIGABYTE
-) -> LogStore:
+def _filled_store(warehouse: Warehouse, data_dir: str, loads: int, max_file_bytes: int = GIGABYTE) -> LogStore:
     store = LogStore(warehouse, "logs", max_file_bytes)
-    documents = read_input(warehouse.spark, data_dir, "log_documents")
-    for load, rows in loads_of(warehouse, f"logs_{input_name}", documents, "received_at", loads):
+    for load, rows in loads_of(warehouse, "logs", data_dir, "log_documents", "received_at", loads):
         store.append(rows, load)
     return store
 
 
 def log_store_stats(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    loads: int = 2,
-    input_name: str = FIRST_INPUT,
-    max_file_bytes: int = GIGABYTE,
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2, max_file_bytes: int = GIGABYTE
 ) -> DataFrame:
     """Append the documents to the log store in order of arrival, and describe each stored day."""
-    return _filled_store(Warehouse(spark, output), data_dir, loads, input_name, max_file_bytes).daily_stats()
+    return _filled_store(Warehouse(spark, output), data_dir, loads, max_file_bytes).daily_stats()
 
 
 def log_retention(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    loads: int = 2,
-    input_name: str = FIRST_INPUT,
-    as_of: date = DEFAULT_RUN_TIME.date(),
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2, as_of: date = DEFAULT_RUN_TIME.date()
 ) -> DataFrame:
     """Fill the log store, age it as of a date, and report what happened to each day."""
-    return _filled_store(Warehouse(spark, output), data_dir, loads, input_name).apply_retention(as_of)
+    return _filled_store(Warehouse(spark, output), data_dir, loads).apply_retention(as_of)
 
 
 def log_index_rollover(

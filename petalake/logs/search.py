@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from petalake.functions.text import count_matched_words, has_any_word
 from petalake.operators.ordered import position, scan_in_order
 from petalake.operators.ranking import top_rows
+from petalake.sources.scratch import snapshot
 
 
 def matching_text(documents: DataFrame, search_text: str) -> DataFrame:
@@ -25,4 +26,4 @@ def newest(documents: DataFrame, count: int = 10) -> DataFrame:
 def of_job(documents: DataFrame, job_name: str) -> DataFrame:
     """All documents of one job, with their ``position`` in time order."""
     hits = documents.where(F.col("pipeline_name") == job_name)
-    return scan_in_order(hits, [], ["logged_at", "log_id"], position=position())
+    return scan_in_order(snapshot(hits), [], ["logged_at", "log_id"], position=position())

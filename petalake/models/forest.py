@@ -1,10 +1,9 @@
-"""A random forest whose cost stops growing with the table.
+"""Spark ML's random forest, fitted to rows up to a stated number, and scored once per distinct input.
 
 Spark's trees only ever see which bin a value falls into, so rows in the same cell, the same
-combination of bins, are alike to them. Training counts the rows per cell and label and fits the
-forest to the cells, weighted by those counts; bootstrap samples therefore draw cells, not rows.
-Scoring asks the forest once per occupied cell and joins the answers to the rows. Every row takes
-part, but the trees see at most ``bins ** features`` cells however many rows there are.
+combination of bins, are alike to them. Rows therefore travel as counts per cell and label, and are
+written out one by one just before the fit, so that bootstrap samples draw rows. Scoring asks the
+forest once per occupied cell and joins the answers to the rows, which is exact.
 """
 
 from __future__ import annotations
@@ -27,33 +26,40 @@ from pyspark.sql import functions as F
 from petalake.functions.numbers import all_of, is_finite
 from petalake.operators.checks import QualityError, require_columns
 from petalake.operators.lookup import join_lookup
+from petalake.operators.ordered import scan_summary, sum_before
 from petalake.operators.quantiles import finite_values, rank_values
 from petalake.sources.scratch import Snapshot, snapshot
 from petalake.sources.storage import Storage
 
-BINS = 32
 WEIGHT = "row_count"
 
-# Every tree node keeps a count per class, so a label column with more values is taken for a mistake.
-MAX_CLASSES = 10_000
-
 # A forest of two classes holds on to the session and then cannot be sent to tasks. A class without rows is harmless.
 _MIN_DECLARED_CLASSES = 3
 
 _CELL = "_cell"
-_CELLS_PER_TASK = 16_000
+_ROWS_PER_TASK = 16_000
 _MIN_TASKS = 8
 _STEPS_PER_DOUBLING = 1024
 
 
 @dataclass(frozen=True)
 class ForestParams:
-    """The size of a forest, and the seed of its bootstrap samples and feature choices."""
+    """The size of a forest, and the seed of its bootstrap samples and feature choices.
+
+    Attributes:
+        bins: How many ranges of each feature the trees can tell apart; Spark ML's ``maxBins``.
+        max_fit_rows: A larger training set is thinned to this many rows, by hash and by the same share in every
+            class, rounded up. Bins, evaluation and scoring always use all rows.
+        max_classes: Every tree node keeps a count per class, so a label with more values is refused.
+    """
 
     trees: int = 100
     max_depth: int = 10
     min_leaf_rows: int = 1
     seed: int = 42
+    bins: int = 32
+    max_fit_rows: int = 100_000
+    max_classes: int = 10_000
 
 
 @dataclass(frozen=True)
@@ -114,7 +120,7 @@ class Classifier:
         return cls(PipelineModel.load(f"{location}/pipeline"), **json.loads(storage.read_bytes(signature)))
 
 
-def quantile_bins(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> Bucketizer:
+def quantile_bins(rows: DataFrame, features: Sequence[str], bins: int = ForestParams.bins) -> Bucketizer:
     """Bins of about equal row counts, with edges midway between values.
 
     Values are counted on a fixed logarithmic grid. That bounds the shuffle like a sketch does, but
@@ -171,17 +177,30 @@ def count_cells(rows: DataFrame, binning: Bucketizer, by: Sequence[str]) -> Snap
     return snapshot(_with_cell(rows, binning).groupBy(*by, _CELL).agg(*members, F.count("*").alias(WEIGHT)))
 
 
-def fit_to_cells(cells: DataFrame, binning: Bucketizer, label: str, params: ForestParams) -> Classifier:
-    """Fit a forest to the output of ``count_cells``. The labels are numbered in sorted order."""
+def rows_to_fit(cells: Snapshot, label: str, share: float, seed: int) -> DataFrame:
+    """The counted rows one by one; with a ``share`` below 1, that share of each class, evenly along a hash order."""
+    count = F.col(WEIGHT)
+    counted = cells.rows
+    if share < 1:
+        drawn = cells.narrowed_to(counted.withColumn("_draw", F.xxhash64(F.lit(seed), _CELL)))
+        counted = scan_summary(drawn, [label], ["_draw", _CELL], _before=sum_before(count))
+        count = F.ceil((F.col("_before") + count) * share) - F.ceil(F.col("_before") * share)
+    return counted.where(count > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), count)))
+
+
+def fit_to_counts(cells: Snapshot, binning: Bucketizer, label: str, params: ForestParams) -> Classifier:
+    """Fit a forest to the rows that ``count_cells`` has counted. The labels are numbered in sorted order."""
     features = binning.getInputCols()
-    classes = cells.groupBy(label).agg(F.count("*").alias("cells"), F.sum(WEIGHT).alias("rows")).take(MAX_CLASSES + 1)
-    if not 0 < len(classes) <= MAX_CLASSES:
-        raise QualityError(f"Training needs between 1 and {MAX_CLASSES} values of {label}")
-    labels = sorted(found[label] for found in classes)
+    classes = dict(cells.rows.groupBy(label).agg(F.sum(WEIGHT)).take(params.max_classes + 1))
+    if not 0 < len(classes) <= params.max_classes:
+        raise QualityError(f"Training needs between 1 and max_classes={params.max_classes} values of {label}")
+    labels = sorted(classes)
+    total = sum(classes.values())
 
     # Bootstrap weights follow a row's place, so fixed places make the fit repeatable, also after a lost task.
-    tasks = max(_MIN_TASKS, sum(found.cells for found in classes) // _CELLS_PER_TASK)
-    placed = cells.repartition(tasks, _CELL).sortWithinPartitions(_CELL, label)
+    tasks = max(_MIN_TASKS, min(total, params.max_fit_rows) // _ROWS_PER_TASK)
+    rows = rows_to_fit(cells, label, params.max_fit_rows / total, params.seed)
+    placed = rows.repartition(tasks, _CELL, "_copy").sortWithinPartitions(_CELL, label)
     assembler = VectorAssembler(inputCols=binning.getOutputCols(), outputCol="_features")
     class_index = F.array_position(F.lit(labels), F.col(label)).cast("double") - 1
     class_count = max(len(labels), _MIN_DECLARED_CLASSES)
@@ -189,30 +208,28 @@ def fit_to_cells(cells: DataFrame, binning: Bucketizer, label: str, params: Fore
         # Bucketizer marks its bins as categories, for which the trees would ignore their order.
         F.col("_features").alias("_features", metadata={"ml_attr": {"num_attrs": len(features)}}),
         class_index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": class_count}}),
-        WEIGHT,
     )
     forest = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",
-        weightCol=WEIGHT,
         probabilityCol="_probability",
         rawPredictionCol="",
         predictionCol="_prediction",
         numTrees=params.trees,
         maxDepth=params.max_depth,
         maxBins=_most_bins(binning),
-        minWeightFractionPerNode=min((params.min_leaf_rows - 0.5) / sum(found.rows for found in classes), 0.499),
+        minInstancesPerNode=params.min_leaf_rows,
         cacheNodeIds=True,
         seed=params.seed,
     ).fit(training)
-    examples = [example.asDict() for example in cells.select(*features).orderBy(F.xxhash64(*features)).take(3)]
+    examples = [example.asDict() for example in cells.rows.select(*features).orderBy(F.xxhash64(*features)).take(3)]
     return Classifier(PipelineModel([binning, assembler, forest]), features, labels, examples)
 
 
 def fit_forest(
     rows: DataFrame, features: Sequence[str], label: str, params: ForestParams = ForestParams()
 ) -> Classifier:
-    """Fit a forest to all of ``rows``, which must have no missing feature or label."""
-    binning = quantile_bins(rows, features)
+    """Fit a forest to ``rows``, which must have no missing feature or label."""
+    binning = quantile_bins(rows, features, params.bins)
     with count_cells(rows, binning, [label]) as cells:
-        return fit_to_cells(cells.rows, binning, label, params)
+        return fit_to_counts(cells, binning, label, params)

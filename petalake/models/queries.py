@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from petalake.functions.numbers import all_of, is_finite
 from petalake.functions.times import utc_date
-from petalake.models import inference, training
-from petalake.models.foreign import BUNDLED_MODEL, score_with_model_file
+from petalake.models import backtest, inference, training
+from petalake.models.foreign import BUNDLED_MODEL, MAX_MODEL_BYTES, score_with_model_file
 from petalake.models.forest import Classifier, ForestParams, fit_forest
-from petalake.models.results import ResultsStore
+from petalake.models.results import ResultsStore, run_stamp
+from petalake.models.run_profile import profile_run
 from petalake.models.store import MODEL_NAME, ModelStore
 from petalake.models.synthetic import synthetic_flowers
 from petalake.operators import split
@@ -42,17 +43,24 @@ def train_and_register(
     stage: str = PRODUCTION,
     run_time: datetime = DEFAULT_RUN_TIME,
     params: ForestParams = ForestParams(),
+    model_name: str = MODEL_NAME,
+    input_table: str = "measurements",
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Train and evaluate the classifier, track the run, release the model, and append its statistics."""
-    warehouse = Warehouse(spark, output, {"measurements": _training_rows(spark, data_dir)})
-    statistics = training.train_model(warehouse, "measurements", run_time=run_time, stage=stage, params=params)
+    """Train and evaluate the classifier, track the run, release the model, and append its statistics.
+
+    Any other ``input_table`` is a table of the warehouse or of Spark's catalog. Give a ``run_id`` to make retries safe.
+    """
+    inputs = {input_table: _training_rows(spark, data_dir)} if input_table == "measurements" else {}
+    choices = {"model_name": model_name, "stage": stage, "params": params, "run_id": run_id}
+    statistics = training.train_model(Warehouse(spark, output, inputs), input_table, run_time=run_time, **choices)
     about = ("model_name", "model_version", "stage", "training_date", "input_table", "train_rows", "test_rows")
     return statistics.select(*about, "train_accuracy", "accuracy", "precision", "recall", "f1_score")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()) -> DataFrame:
     """The classifier's prediction for every training and test row, for a study of its errors."""
-    hold_out = training.HoldOut(_training_rows(spark, data_dir), seed=params.seed)
+    hold_out = training.HoldOut(_training_rows(spark, data_dir), params)
     return hold_out.fit(params).score(hold_out.rows.drop("batch_id"))
 
 
@@ -64,7 +72,7 @@ def feature_importance(
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """Rank the measures by how much the classifier relies on them, and log the shares with its run."""
-    trial = training.HoldOut(_training_rows(spark, data_dir), seed=params.seed).trial(params)
+    trial = training.HoldOut(_training_rows(spark, data_dir), params).trial(params)
     trial.log(ModelStore(Warehouse(spark, output)), MODEL_NAME, "measurements", run_time, save=False)
     ranked = sorted(trial.classifier.importances().items(), key=lambda item: (-item[1], item[0]))
     return literal_rows(spark, ((*item, rank) for rank, item in enumerate(ranked, start=1)), _IMPORTANCES)
@@ -112,15 +120,53 @@ def batch_inference(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     params: ForestParams = ForestParams(),
+    model_name: str = MODEL_NAME,
+    input_table: str = "scoring_samples",
 ) -> DataFrame:
-    """Score all samples with the model in Production, training one first if the warehouse has none."""
-    warehouse = Warehouse(spark, output, {"scoring_samples": read_input_as_stored(spark, data_dir, "scoring_samples")})
-    training.ensure_released(ModelStore(warehouse), _training_rows(spark, data_dir), "measurements", run_time, params)
+    """Score all samples with the model in Production, training one first if the warehouse has none.
+
+    Any other ``input_table`` is a table of the warehouse or of Spark's catalog.
+    """
+    inputs = {input_table: read_input_as_stored(spark, data_dir, input_table)} if input_table == "scoring_samples" else {}
+    warehouse = Warehouse(spark, output, inputs)
+    rows = _training_rows(spark, data_dir)
+    training.ensure_released(ModelStore(warehouse), rows, "measurements", run_time, params, model_name)
     about = ("inference_timestamp", "model_name", "model_version", "model_uri")
-    results = inference.run_inference(warehouse, run_time=run_time)
+    results = inference.run_inference(warehouse, input_table, run_time=run_time, model_name=model_name)
     return results.select("sample_id", *FEATURES, "predicted_class", "confidence", *about)
 
 
+def inference_run_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    params: ForestParams = ForestParams(),
+    model_name: str = MODEL_NAME,
+) -> DataFrame:
+    """The full profile of the inference run at ``run_time``, which is made first if the warehouse does not hold it."""
+    warehouse = Warehouse(spark, output)
+    results, stamp = ResultsStore(warehouse), run_stamp(run_time)
+    if not results.table.exists() or results.read_run(model_name, stamp).isEmpty():
+        batch_inference(spark, data_dir, warehouse.root, run_time, params, model_name)
+    return profile_run(warehouse, model_name, stamp)
+
+
+def model_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    params: ForestParams = ForestParams(),
+) -> DataFrame:
+    """Rescore all earlier predictions with a new model, and compare it with each earlier version."""
+    warehouse = Warehouse(spark, output)
+    store = ModelStore(warehouse)
+    run_id = training.train_final_model(store, _training_rows(spark, data_dir), "measurements", run_time, params=params)
+    rescored = backtest.rescore(read_input(spark, data_dir, "scored_history"), store.load(store.find_by_run(run_id).uri))
+    return backtest.compare_with_earlier(warehouse.publish("backtest_predictions", rescored))
+
+
 def synthetic_inference_report(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +178,7 @@ def synthetic_inference_report(
     """Train and store a model, try it on synthetic flowers, and report them by predicted class."""
     warehouse = Warehouse(spark, output)
     rows = _training_rows(spark, data_dir)
-    run_id = training.train_on_all_rows(ModelStore(warehouse), rows, "measurements", run_time, params=params)
+    run_id = training.train_final_model(ModelStore(warehouse), rows, "measurements", run_time, params=params)
     return inference.try_on_synthetic_flowers(warehouse, run_time=run_time, run_id=run_id, sample_count=sample_count)
 
 
@@ -141,9 +187,12 @@ def synthetic_samples(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     return synthetic_flowers(spark, read_input(spark, data_dir, "scoring_samples").count(), seed)
 
 
-def foreign_model_scoring(spark: SparkSession, data_dir: str, model_file: str = BUNDLED_MODEL) -> DataFrame:
+def foreign_model_scoring(
+    spark: SparkSession, data_dir: str, model_file: str = BUNDLED_MODEL, max_model_bytes: int = MAX_MODEL_BYTES
+) -> DataFrame:
     """Score all samples with a model file that was trained elsewhere."""
-    scored = score_with_model_file(read_input(spark, data_dir, "scoring_samples"), model_file)
+    samples = read_input(spark, data_dir, "scoring_samples")
+    scored = score_with_model_file(samples, model_file, max_model_bytes=max_model_bytes)
     return scored.select("sample_id", "predictions", "predicted_class", "confidence")
 
 

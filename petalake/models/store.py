@@ -22,6 +22,14 @@ from petalake.sources.warehouse import Warehouse
 
 MODEL_NAME = "species_classifier"
 
+# The run parameter that names the session's user.
+TRAINED_BY = "trained_by"
+
+
+def new_run_id() -> str:
+    """An id that no other training run has."""
+    return uuid.uuid4().hex
+
 
 class ModelNotFoundError(LookupError):
     """No saved model answers to the request."""
@@ -50,6 +58,7 @@ class ModelStore:
         self.registry = ModelRegistry(warehouse, f"{prefix}model_registry")
         self._runs = warehouse.table(f"{prefix}model_runs")
         self._artifacts = warehouse.location(f"{prefix}model_artifacts")
+        self._storage = warehouse.storage
 
     def runs(self) -> DataFrame:
         """All tracked runs."""
@@ -67,12 +76,20 @@ class ModelStore:
         params: Mapping[str, Any],
         metrics: Mapping[str, float],
         classifier: Classifier | None = None,
+        run_id: str | None = None,
     ) -> str:
-        """Record a finished run in the model's experiment and return its id. A classifier is saved first."""
-        run_id = uuid.uuid4().hex
+        """Record a finished run in the model's experiment, with the session's user, and return its id.
+
+        A classifier is saved first, unless a stopped attempt at the same ``run_id`` has saved one.
+        """
+        run_id = run_id or new_run_id()
         when = as_utc(run_time)
-        if classifier:
-            classifier.save(self.spark, self.location(MODEL_URI % run_id))
+        params = {**params, TRAINED_BY: self.spark.sql("VALUES (current_user())").first()[0]}
+        location = self.location(MODEL_URI % run_id)
+        if classifier and not self._storage.exists(location):
+            pending = self._storage.new_folder(self._artifacts, "_pending-")
+            classifier.save(self.spark, pending.location)
+            pending.hand_over(location)
         record = (
             run_id,
             zlib.crc32(model_name.encode()),
@@ -90,10 +107,10 @@ class ModelStore:
         return run_id
 
     def release(self, run_id: str, run_time: datetime, stage: str = PRODUCTION) -> int:
-        """Register the run's model as the next version, promote it to ``stage``, and return the version."""
-        self.registry.register(self.run(run_id))
+        """Register the run's model, promote it to ``stage``, and return its version. A repeat changes nothing."""
+        version = self.registry.register_one(self.run(run_id))
         self.registry.promote(run_id, run_time, stage, run_id)
-        return self._version_of(run_id)
+        return version
 
     def find(self, name: str, *, version: int | None = None, stage: str = PRODUCTION) -> StoredModel:
         """The given version of a model or its highest in ``stage``; failing that, one of its newest runs."""

@@ -11,10 +11,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petalake.functions.pairs import value_of
 from petalake.layers.silver import trainable_rows
 from petalake.models import forest
 from petalake.models.forest import Classifier, ForestParams
-from petalake.models.store import MODEL_NAME, ModelNotFoundError, ModelStore
+from petalake.models.store import MODEL_NAME, TRAINED_BY, ModelNotFoundError, ModelStore, new_run_id
 from petalake.monitoring.monitor import Monitor
 from petalake.operators.checks import run_checks
 from petalake.operators.evaluation import SCORES, class_report, confusion_counts, weighted_metrics
@@ -26,7 +27,7 @@ from petalake.registry.runs import append_statistics, statistics_rows
 from petalake.registry.versions import PRODUCTION
 from petalake.schemas import BOOLEAN, DOUBLE, FLOWER_COLUMNS, INT, LABEL, LONG, MEASURES, schema_of
 from petalake.sources.inputs import literal_rows
-from petalake.sources.scratch import scratch_scope, snapshot
+from petalake.sources.scratch import keeping_only, scratch_scope, snapshot
 from petalake.sources.warehouse import Warehouse
 
 _PARALLEL_FITS = 4
@@ -58,33 +59,44 @@ class Trial:
     metrics: Mapping[str, float]
     test_confusion: DataFrame
 
-    def log(self, store: ModelStore, model_name: str, input_table: str, run_time: datetime, save: bool = True) -> str:
-        """Track the trial as a run, with the feature importances among its metrics, and return the run's id."""
+    def log(
+        self,
+        store: ModelStore,
+        model_name: str,
+        input_table: str,
+        run_time: datetime,
+        save: bool = True,
+        run_id: str | None = None,
+    ) -> str:
+        """Track the trial as a run, with its sizes and feature importances among the metrics, and return its id."""
         importances = {f"importance_{name}": share for name, share in self.classifier.importances().items()}
-        metrics = {**self.metrics, **importances}
+        metrics = {**self.metrics, "train_rows": self.train_rows, "test_rows": self.test_rows, **importances}
         saved = self.classifier if save else None
-        return store.log_run(model_name, input_table, run_time, asdict(self.params), metrics, saved)
+        return store.log_run(model_name, input_table, run_time, asdict(self.params), metrics, saved, run_id)
 
 
 class HoldOut:
-    """A stratified split, prepared once for any number of fits. Not even the bins see the test rows."""
+    """A stratified split, written once for any number of fits. Not even the bins see the test rows.
+
+    ``params`` gives the seed of the split and the number of bins.
+    """
 
     def __init__(
         self,
         rows: DataFrame,
+        params: ForestParams = ForestParams(),
         features: Sequence[str] = MEASURES,
         label: str = LABEL,
         test_share: float = 0.2,
-        seed: int = 42,
     ):
-        self.rows = stratified_split(rows, label, test_share, seed)
+        self.rows = keeping_only(lambda: snapshot(stratified_split(rows, label, test_share, params.seed))).rows
         self._label = label
-        self._binning = forest.quantile_bins(self.rows.where(F.col("split") == TRAIN), features)
-        self._cells = forest.count_cells(self.rows, self._binning, ["split", label]).rows
+        self._binning = forest.quantile_bins(self.rows.where(F.col("split") == TRAIN), features, params.bins)
+        self._cells = forest.count_cells(self.rows, self._binning, ["split", label])
 
     def fit(self, params: ForestParams) -> Classifier:
         """Fit a forest to the training side."""
-        return forest.fit_to_cells(self._cells.where(F.col("split") == TRAIN), self._binning, self._label, params)
+        return forest.fit_to_counts(self._cells.where(F.col("split") == TRAIN), self._binning, self._label, params)
 
     def trial(self, params: ForestParams) -> Trial:
         """Fit a forest and measure it on both sides."""
@@ -97,7 +109,7 @@ class HoldOut:
         return list(map(self._evaluate, candidates, classifiers))
 
     def _evaluate(self, params: ForestParams, classifier: Classifier) -> Trial:
-        predicted = classifier.score_cells(self._cells)
+        predicted = classifier.score_cells(self._cells.rows)
         confusion = snapshot(confusion_counts(predicted, self._label, "predicted_class", ["split"], forest.WEIGHT)).rows
         sides = {side.split: side for side in weighted_metrics(confusion, ["split"]).collect()}
         train = sides[TRAIN]
@@ -117,35 +129,53 @@ def train_model(
     model_name: str = MODEL_NAME,
     stage: str = PRODUCTION,
     params: ForestParams = ForestParams(),
+    run_id: str | None = None,
     store: ModelStore | None = None,
     monitor: Monitor | None = None,
 ) -> DataFrame:
     """Train on four fifths of ``source``, release the model to ``stage``, and return its row of statistics.
 
     An input that is empty, lacks a column, has missing values or has a single class is refused.
-    The held-out scores per class are added to ``<statistics>_by_class``.
+    The held-out scores per class are added to ``<statistics>_by_class``. A retry with the same
+    ``run_id`` does only the steps that are left, so it logs, registers and appends nothing twice.
     """
     store = store or ModelStore(warehouse)
+    run_id = run_id or new_run_id()
     with (monitor or Monitor(warehouse)).job("model_training", input_table=source, model_name=model_name) as run:
-        rows = warehouse.read(source)
-        report_checks(run, source, run_checks(rows, TRAINING_RULES).collect(), strict=True)
-        trial = HoldOut(rows, seed=params.seed).trial(params)
-        run_id = trial.log(store, model_name, source, run_time)
-        run.report_model_metrics(model_name, trial.metrics)
+        if store.run(run_id).isEmpty():
+            rows = warehouse.read(source)
+            report_checks(run, source, run_checks(rows, TRAINING_RULES).collect(), strict=True)
+            trial = HoldOut(rows, params).trial(params)
+            report = class_report(trial.test_confusion).select(F.lit(run_id).alias("run_id"), "*")
+            insert_new(warehouse.table(f"{statistics}_by_class"), report, ["run_id"])
+            trial.log(store, model_name, source, run_time, run_id=run_id)
+            run.report_model_metrics(model_name, trial.metrics)
+            run.metrics |= {"train_rows": trial.train_rows, "test_rows": trial.test_rows}
         version = store.release(run_id, run_time, stage)
 
-        report = class_report(trial.test_confusion).select(F.lit(run_id).alias("run_id"), "*")
-        insert_new(warehouse.table(f"{statistics}_by_class"), report, ["run_id"])
-        run.metrics |= {"train_rows": trial.train_rows, "test_rows": trial.test_rows}
-        sizes = {name: F.lit(count).cast("long") for name, count in run.metrics.items()}
-        row = statistics_rows(store.run(run_id), {"train_accuracy": "train_accuracy"}).withColumns(
-            {"model_version": F.lit(str(version)), "stage": F.lit(stage), **sizes}
+        logged = store.run(run_id)
+        user = logged.select(value_of(F.col("params"), TRAINED_BY)).first()[0]
+        sizes = {name: F.col(name).cast("long") for name in ("train_rows", "test_rows")}
+        row = statistics_rows(logged, {name: name for name in ("train_accuracy", *sizes)}).withColumns(
+            {"model_version": F.lit(str(version)), "stage": F.lit(stage), TRAINED_BY: F.lit(user), **sizes}
         )
         return append_statistics(warehouse, row, statistics).where(F.col("run_id") == run_id)
 
 
+def version_report(warehouse: Warehouse, store: ModelStore, statistics: str = "model_stats") -> DataFrame:
+    """Every registered version with its stage, figures and author, and how often its model was trained on its input."""
+    figures = warehouse.read(statistics).drop("stage")
+    source = ["model_name", "input_table"]
+    runs = store.runs().groupBy(*source).agg(F.count("*").alias("run_count"))
+    recorded = figures.groupBy(*source).agg(F.count("*").alias("stats_rows"))
+    versions = store.registry.versions.read().join(figures, ["model_name", "run_id"], "left")
+    counted = versions.join(runs, source, "left").join(recorded, source, "left")
+    shown = ("stage", "input_table", "train_rows", "test_rows", "accuracy", "run_count", "stats_rows", TRAINED_BY)
+    return counted.select("model_name", F.col("version").cast("string").alias("model_version"), *shown)
+
+
 @scratch_scope()
-def train_on_all_rows(
+def train_final_model(
     store: ModelStore,
     rows: DataFrame,
     input_table: str,
@@ -159,13 +189,18 @@ def train_on_all_rows(
 
 
 def ensure_released(
-    store: ModelStore, rows: DataFrame, input_table: str, run_time: datetime, params: ForestParams = ForestParams()
+    store: ModelStore,
+    rows: DataFrame,
+    input_table: str,
+    run_time: datetime,
+    params: ForestParams = ForestParams(),
+    model_name: str = MODEL_NAME,
 ) -> None:
-    """Train on all of ``rows`` and release the model to Production, unless scoring can find one already."""
+    """Train on ``rows`` with nothing held out and release the model to Production, unless scoring can find one."""
     try:
-        store.find(MODEL_NAME)
+        store.find(model_name)
     except ModelNotFoundError:
-        store.release(train_on_all_rows(store, rows, input_table, run_time, params=params), run_time)
+        store.release(train_final_model(store, rows, input_table, run_time, model_name, params), run_time)
 
 
 @scratch_scope()
@@ -180,7 +215,7 @@ def compare_depths(
 ) -> DataFrame:
     """Try each depth on one split, track every trial, and release only the most accurate, the shallower on a tie."""
     candidates = [replace(params, max_depth=depth) for depth in sorted(set(depths))]
-    trials = HoldOut(rows, seed=params.seed).trials(candidates)
+    trials = HoldOut(rows, params).trials(candidates)
     best = max(trials, key=lambda trial: trial.metrics["test_accuracy"])
     comparison = []
     for trial in trials:

@@ -12,8 +12,10 @@ from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from petalake.monitoring import events
+from petalake.monitoring import events, posting
+from petalake.monitoring.cards import alert_cards
 from petalake.schemas import MONITOR_CALLS
 from petalake.settings import Settings
 from petalake.sources.inputs import no_rows
@@ -32,12 +34,25 @@ class Monitor:
     while the job runs and a failure is kept even if no executor is left. The folder is valid input
     for the batch and streaming analyses of calls. Runs made through one monitor form a chain: each
     names as its parent the run before it, which triggered it or which it retries.
+
+    If there is a webhook, each call's card is posted before the job goes on. ``webhook_url`` and ``post``
+    take the place of the session's setting and of HTTP.
     """
 
-    def __init__(self, warehouse: Warehouse, environment: str | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        environment: str | None = None,
+        webhook_url: str | None = None,
+        post: posting.Post | None = None,
+    ):
+        settings = Settings.of(warehouse.spark)
         self.spark = warehouse.spark
         self.folder = warehouse.location("monitor_calls")
-        self.environment = environment or Settings.of(self.spark).environment
+        self.environment = environment or settings.environment
+        self._webhook_url = webhook_url or settings.webhook_url
+        self._post = post or posting.WebhookClient()
+        self._receipts = warehouse.location("monitor_receipts")
         self._storage = Storage(self.spark, self.folder)
         self._last_run_id: int | None = None
 
@@ -62,8 +77,14 @@ class Monitor:
             return no_rows(self.spark, MONITOR_CALLS)
         return self.spark.read.schema(MONITOR_CALLS).json(self.folder)
 
+    def unposted_calls(self) -> DataFrame:
+        """The calls whose card did not reach a webhook when they were made."""
+        if not self._storage.exists(self._receipts):
+            return self.calls()
+        return self.calls().join(self.spark.read.schema("call_id long").json(self._receipts), "call_id", "anti")
+
     def record(self, run: JobRun, kind: str, subject: str, facts: Mapping[str, Any], **fields: Any) -> None:
-        """Log and keep one call. ``fields`` fill further columns of the calls table."""
+        """Log, keep and post one call. ``fields`` fill further columns of the calls table."""
         call = {
             "call_id": secrets.randbits(63),
             "job_run_id": run.run_id,
@@ -75,11 +96,26 @@ class Monitor:
             **fields,
         }
         _log(call, facts)
-        try:
-            self._storage.create(f"{self.folder}/call-{call['call_id']}.json", json.dumps(call))
-        except Exception:
-            # Monitoring must neither fail a healthy job nor hide the error of a failing one.
-            _event_log.exception("Could not store a monitor call in %s", self.folder)
+        for step in (self._keep, self._announce):
+            try:
+                step(call)
+            except Exception:
+                # Monitoring must neither fail a healthy job nor hide the error of a failing one.
+                _event_log.exception("Could not store or post a monitor call of %s", self.folder)
+
+    def _keep(self, call: Mapping[str, Any]) -> None:
+        self._storage.create(f"{self.folder}/call-{call['call_id']}.json", json.dumps(call))
+
+    def _announce(self, call: Mapping[str, Any]) -> None:
+        if not self._webhook_url:
+            return
+        row = self.spark.range(0, 1, 1, 1).select(F.inline(F.array(F.from_json(F.lit(json.dumps(call)), MONITOR_CALLS))))
+        for call_id, payload in alert_cards(row).select("call_id", "payload").collect():
+            _, outcome, status, error = posting.attempt(self._post, self._webhook_url, call_id, payload)
+            if outcome == posting.DELIVERED:
+                self._storage.create(f"{self._receipts}/call-{call_id}.json", json.dumps({"call_id": call_id}))
+            else:
+                _event_log.warning("Could not post the card of call %s: %s (status %s)", call_id, error, status)
 
 
 class JobRun:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import urllib.error
+import http.client
 import urllib.request
 from collections.abc import Callable, Iterator
+from urllib.parse import urlsplit, urlunsplit
 
 import pandas as pd
 
@@ -15,28 +16,69 @@ DELIVERED = "delivered"
 FAILED = "failed"
 NOT_CONFIGURED = "not_configured"
 
+TIMEOUT_SECONDS = 10.0
 
-def post_json(url: str, body: str, key: str, timeout: float) -> int:
-    """Send one card and return the HTTP status, also that of a refusal."""
-    headers = {"Content-Type": "application/json", "Idempotency-Key": key}
-    try:
-        with urllib.request.urlopen(urllib.request.Request(url, body.encode(), headers), timeout=timeout) as response:
-            return response.status
-    except urllib.error.HTTPError as refusal:
-        return refusal.code
+# After this many posts in a row without an answer, a task leaves its other cards to the next run.
+_MAX_SILENCES = 3
 
 
-def post_batches(batches: Iterator[pd.DataFrame], url: str, timeout: float, post: Post) -> Iterator[pd.DataFrame]:
-    """Post every card and report the outcome. No failure escapes, and none repeats the secret URL."""
+class WebhookClient:
+    """A ``Post`` for one webhook that keeps its connection open from card to card."""
+
+    def __init__(self) -> None:
+        self._connection: http.client.HTTPConnection | None = None
 
-    def attempt(call_id: int, payload: str) -> tuple[int, str, int | None, str | None]:
+    def __call__(self, url: str, body: str, key: str, timeout: float) -> int:
+        was_open = self._connection is not None
+        connection = self._connection or _connection_to(url, timeout)
+        self._connection = None
+        path = urlunsplit(urlsplit(url)._replace(scheme="", netloc=""))
         try:
-            status = post(url, payload, str(call_id), timeout)
+            connection.request("POST", path, body.encode(), {"Content-Type": "application/json", "Idempotency-Key": key})
+            response = connection.getresponse()
+            response.read()
         except Exception as error:
-            return call_id, FAILED, None, f"{type(error).__name__}: {error}".replace(url, "<webhook>")
-        return (call_id, DELIVERED, status, None) if 200 <= status < 300 else (call_id, FAILED, status, "refused")
+            connection.close()
+            # A receiver may close an idle connection at any time.
+            if was_open and isinstance(error, OSError) and not isinstance(error, TimeoutError):
+                return self(url, body, key, timeout)
+            raise
+        self._connection = connection
+        return response.status
+
+
+def attempt(
+    post: Post, url: str, call_id: int, payload: str, timeout: float = TIMEOUT_SECONDS
+) -> tuple[int, str, int | None, str | None]:
+    """Post a card and give its id, outcome, status and error. No failure escapes, and none repeats the secret URL."""
+    try:
+        status = post(url, payload, str(call_id), timeout)
+    except Exception as error:
+        return call_id, FAILED, None, f"{type(error).__name__}: {error}".replace(url, "<webhook>")
+    return (call_id, DELIVERED, status, None) if 200 <= status < 300 else (call_id, FAILED, status, "refused")
+
 
+def post_batches(batches: Iterator[pd.DataFrame], url: str, timeout: float, post: Post) -> Iterator[pd.DataFrame]:
+    """The outcome of every card."""
+    silences = 0
     for cards in batches:
-        outcomes = map(attempt, cards["call_id"], cards["payload"])
-        report = pd.DataFrame(list(outcomes), columns=["call_id", "outcome", "status_code", "error"])
+        outcomes = []
+        for call_id, payload in zip(cards["call_id"], cards["payload"]):
+            if silences < _MAX_SILENCES:
+                outcomes.append(attempt(post, url, call_id, payload, timeout))
+                silences = silences + 1 if outcomes[-1][2] is None else 0
+            else:
+                outcomes.append((call_id, FAILED, None, "not tried, because the webhook does not answer"))
+        report = pd.DataFrame(outcomes, columns=["call_id", "outcome", "status_code", "error"])
         yield report.astype({"status_code": "Int32"})
+
+
+def _connection_to(url: str, timeout: float) -> http.client.HTTPConnection:
+    target = urlsplit(url)
+    kind = http.client.HTTPConnection if target.scheme == "http" else http.client.HTTPSConnection
+    proxy = None if urllib.request.proxy_bypass(target.netloc) else urllib.request.getproxies().get(target.scheme)
+    first_hop = urlsplit(proxy) if proxy else target
+    connection = kind(first_hop.hostname, first_hop.port, timeout=timeout)
+    if proxy:
+        connection.set_tunnel(target.hostname, target.port)
+    return connection

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalake.monitoring import events, runs, telemetry, vector_alarm
+from petalake.monitoring import events, runs, telemetry, triggers, vector_alarm
 from petalake.monitoring.cards import alert_cards
 from petalake.monitoring.job_lists import find_job
-from petalake.monitoring.webhook import deliver_cards
+from petalake.monitoring.webhook import CARDS_PER_CHUNK, CONNECTIONS, deliver_cards
 from petalake.settings import Settings
 from petalake.sources.inputs import read_input
 from petalake.sources.warehouse import Warehouse
@@ -53,10 +55,17 @@ def model_metric_cards(spark: SparkSession, data_dir: str, output: str | None =
     return stored.select("call_id", *_CARD_COLUMNS)
 
 
-def alert_webhook_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def alert_webhook_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    connections: int = CONNECTIONS,
+    cards_per_chunk: int = CARDS_PER_CHUNK,
+) -> DataFrame:
     """Post all cards to the configured webhook, if there is one, and list what became of each."""
     ledger = Warehouse(spark, output).table("card_deliveries")
-    return deliver_cards(_cards(spark, data_dir, *events.MESSAGES), ledger, Settings.of(spark).webhook_url)
+    cards, url = _cards(spark, data_dir, *events.MESSAGES), Settings.of(spark).webhook_url
+    return deliver_cards(cards, ledger, url, connections=connections, cards_per_chunk=cards_per_chunk)
 
 
 def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +78,13 @@ def run_trigger_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.trigger_chains(read_input(spark, data_dir, "monitor_calls"))
 
 
+def missed_triggers(
+    spark: SparkSession, data_dir: str, next_jobs: Mapping[str, Sequence[str]] = triggers.NEXT_JOBS
+) -> DataFrame:
+    """The successful runs that never triggered their next job, and when that job has started since, if at all."""
+    return triggers.untriggered_jobs(read_input(spark, data_dir, "monitor_calls"), next_jobs)
+
+
 def job_timeout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each job failed, was retried, or outlasted the timeout in its definition."""
     return runs.timeout_audit(read_input(spark, data_dir, "monitor_calls"), read_input(spark, data_dir, "job_listings"))

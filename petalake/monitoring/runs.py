@@ -9,8 +9,8 @@ from petalake.functions.times import seconds_between
 from petalake.monitoring.events import ERROR, START, STATUS_OF_KIND, SUCCESS, by_kind
 from petalake.monitoring.job_lists import job_definitions
 from petalake.operators.chains import trace_to_roots
-from petalake.operators.lookup import join_lookup
-from petalake.sources.scratch import snapshot
+from petalake.operators.lookup import join_lookup, join_where_linked
+from petalake.sources.scratch import keeping_only, snapshot
 
 
 def run_states(calls: DataFrame) -> DataFrame:
@@ -90,7 +90,8 @@ def trigger_chains(calls: DataFrame) -> DataFrame:
             "job_name",
         )
     )
-    return runs.rows.join(trace_to_roots(runs), "node", "left").select(
+    roots = keeping_only(lambda: snapshot(trace_to_roots(runs)))
+    return runs.rows.join(roots.rows, "node", "left").select(
         F.col("node").alias("job_run_id"),
         "job_name",
         F.col("root").alias("root_run_id"),
@@ -104,7 +105,7 @@ def timeout_audit(calls: DataFrame, listings: DataFrame) -> DataFrame:
     runs = snapshot(started_runs(calls))
     failures = runs.where(F.col("failed")).select("job_name", parent_run_id="job_run_id", is_retry="failed")
     timeouts = snapshot(job_definitions(listings).select("environment", "job_name", "timeout_seconds"))
-    with_retries = join_lookup(runs.rows, failures, ["parent_run_id", "job_name"], "left")
+    with_retries = join_where_linked(runs.rows, failures, ["parent_run_id", "job_name"])
     took = seconds_between(F.col("started_at"), F.col("last_ended_at"))
     return (
         join_lookup(with_retries, timeouts, ["environment", "job_name"], "left")

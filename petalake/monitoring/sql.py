@@ -69,7 +69,9 @@ FROM ({_with_facts('failed_check', "[['Table', subject], ['Status', 'FAILED']]",
 
 _FOUR_DECIMALS = f"""
 if(regexp_full_match(f.value, {DECIMAL_NUMBER}),
-   if(f.value LIKE '-%', '-', '') || round(abs(try_cast(f.value AS DECIMAL(38, 18))), 4), f.value)
+   if(f.value LIKE '-%', '-', '') || if(coalesce(isinf(try_cast(f.value AS DOUBLE)), true), 'inf',
+                                        round(abs(try_cast(f.value AS DECIMAL(38, 18))), 4)::VARCHAR),
+   f.value)
 """
 
 MODEL_CARDS = f"""
@@ -160,3 +162,22 @@ PAIR_ALARMS = f"""
 SELECT pair_id, feed, dot_product, coalesce(dot_product > 10 AND NOT isnan(dot_product), false) AS alert
 FROM ({PAIR_PRODUCTS})
 """
+
+UNTRIGGERED_JOBS = """
+WITH succeeded AS (
+    SELECT DISTINCT ON (job_run_id) job_run_id, subject AS job_name, environment, called_at AS succeeded_at
+    FROM monitor_calls WHERE kind = 'success' ORDER BY job_run_id, call_id
+),
+due AS (
+    SELECT succeeded.*, left(job_name, length(job_name) - length(ending)) || successor AS missing_job
+    FROM succeeded JOIN (
+        VALUES ('bronze_ingestion', 'silver_transform'), ('silver_transform', 'gold_aggregate'),
+               ('silver_transform', 'model_training'), ('model_training', 'model_inference')
+    ) AS chain(ending, successor) ON ends_with(job_name, ending)
+),
+starts AS (SELECT * FROM monitor_calls WHERE kind = 'start')
+SELECT *, (SELECT min(called_at) FROM starts
+           WHERE subject = missing_job AND starts.environment IS NOT DISTINCT FROM due.environment
+             AND called_at >= succeeded_at) AS next_start_at
+FROM due WHERE NOT EXISTS (FROM starts WHERE subject = missing_job AND parent_run_id = due.job_run_id)
+"""

@@ -1,4 +1,4 @@
-"""Delivery of alert cards to a chat webhook."""
+"""Delivery of stored alert cards to a chat webhook."""
 
 from __future__ import annotations
 
@@ -10,9 +10,11 @@ from petalake.monitoring import posting
 from petalake.monitoring.cards import alert_cards
 from petalake.monitoring.monitor import Monitor
 from petalake.operators.merge import upsert
+from petalake.operators.ordered import position, scan_summary
 from petalake.schemas import INT, LONG, STRING, schema_of
 from petalake.settings import Settings
 from petalake.sources.inputs import conform
+from petalake.sources.scratch import scratch_scope, snapshot
 from petalake.sources.tables import Table
 from petalake.sources.warehouse import Warehouse
 
@@ -21,37 +23,48 @@ cloudpickle.register_pickle_by_value(posting)
 
 DELIVERIES = schema_of(call_id=LONG, outcome=STRING, status_code=INT, error=STRING)
 
+CONNECTIONS = 8
+CARDS_PER_CHUNK = 10_000
 
+
+@scratch_scope()
 def deliver_cards(
     cards: DataFrame,
     ledger: Table,
     url: str | None,
     *,
-    timeout_seconds: float = 10.0,
-    connections: int = 8,
-    post: posting.Post = posting.post_json,
+    timeout_seconds: float = posting.TIMEOUT_SECONDS,
+    connections: int = CONNECTIONS,
+    cards_per_chunk: int = CARDS_PER_CHUNK,
+    post: posting.Post | None = None,
 ) -> DataFrame:
     """Post the cards that ``ledger`` does not list as delivered, record each outcome, and return the ledger.
 
     A failed post is recorded and tried again by the next run; it never fails the job. Without a
-    URL nothing is sent. ``connections`` bounds the load on the receiver. A lost executor can make a
-    card go out twice, so each carries its call id as an idempotency key.
+    URL nothing is sent. ``connections`` bounds the load on the receiver. The ledger is published
+    after every chunk, so a stop or a lost executor resends at most one; for that case each card
+    carries its call id as an idempotency key.
     """
     due = cards.select("call_id", "payload")
     if ledger.exists():
         due = due.join(ledger.read().where(F.col("outcome") == posting.DELIVERED), "call_id", "anti")
-    if url:
-        outcomes = due.repartition(connections, "call_id").mapInPandas(
-            lambda batches: posting.post_batches(batches, url, timeout_seconds, post), DELIVERIES
+    if not url:
+        upsert(ledger, conform(due.withColumn("outcome", F.lit(posting.NOT_CONFIGURED)), DELIVERIES), ["call_id"])
+        return ledger.read()
+
+    send = post or posting.WebhookClient()
+    queue = snapshot(scan_summary(snapshot(due), [], ["call_id"], place=position()))
+    for done in range(0, max(queue.row_count, 1), cards_per_chunk):
+        chunk = queue.rows.where(F.col("place").between(done + 1, done + cards_per_chunk))
+        outcomes = chunk.repartition(connections, "call_id").mapInPandas(
+            lambda batches: posting.post_batches(batches, url, timeout_seconds, send), DELIVERIES
         )
-    else:
-        outcomes = conform(due.withColumn("outcome", F.lit(posting.NOT_CONFIGURED)), DELIVERIES)
-    # Computing the outcomes is what posts the cards, and an upsert computes its rows once.
-    upsert(ledger, outcomes, ["call_id"])
+        # Computing the outcomes is what posts the cards, and an upsert computes its rows once.
+        upsert(ledger, outcomes, ["call_id"])
     return ledger.read()
 
 
 def deliver_job_events(warehouse: Warehouse) -> DataFrame:
-    """Deliver the cards for what a warehouse's own jobs have reported to the configured webhook."""
-    cards = alert_cards(Monitor(warehouse).calls())
+    """Deliver the cards of a warehouse's own jobs that did not reach the webhook when their event happened."""
+    cards = alert_cards(Monitor(warehouse).unposted_calls())
     return deliver_cards(cards, warehouse.table("job_event_deliveries"), Settings.of(warehouse.spark).webhook_url)

@@ -6,32 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalake.operators.ranges import bounds_array, sample_bounds
+from petalake.schemas import INPUT_SCHEMAS
+from petalake.sources.inputs import input_location
+from petalake.sources.intake import read_files, take_up
 from petalake.sources.tables import Load
 from petalake.sources.warehouse import Warehouse
 
-# What the named queries call their input unless told otherwise. Each further input needs a name of its own.
-FIRST_INPUT = "first"
 
+def loads_of(
+    warehouse: Warehouse, job: str, data_dir: str, table: str, column: str, count: int
+) -> list[tuple[Load, DataFrame]]:
+    """The input ``table`` as named loads: ``count`` of about equal size for the files that each run of ``job`` found new.
 
-def loads_of(warehouse: Warehouse, name: str, rows: DataFrame, column: str, count: int) -> list[tuple[Load, DataFrame]]:
-    """Divide all rows into ``count`` named loads of about equal size, by ascending ranges of ``column``.
-
-    Rows with equal values stay together, and rows without one go with the first load. The cut is
-    kept in the warehouse under ``name``, so a stopped backlog resumes with the very same loads.
+    Loads are ascending ranges of ``column``. Rows with equal values stay together, and rows without one go with
+    the first load. Names and cuts are kept in the warehouse, so a file that is offered again, after a stop or
+    beside new ones, gives the very same loads, which the tables that have them ignore.
     """
     if count < 1:
         raise ValueError(f"A backlog needs at least one load, not {count}")
+    location = input_location(data_dir, table)
+    intakes, present = take_up(warehouse, job, location)
+    loads = []
+    for number, files in enumerate(intakes):
+        offered = [file for file in files if file in present]
+        if offered or not files:
+            rows = read_files(warehouse.spark, location, offered, INPUT_SCHEMAS[table])
+            loads += _cut(warehouse, f"{job}_backlog_{number}", rows, column, count)
+    return loads
+
+
+def _cut(warehouse: Warehouse, name: str, rows: DataFrame, column: str, count: int) -> list[tuple[Load, DataFrame]]:
     value = F.col(column)
-    shape = {"column": column, "loads": count, "rows": rows.count()}
-
-    def new_cut() -> dict:
-        return {"shape": shape, "bounds": sample_bounds(rows, value, count, shape["rows"])}
-
-    cut = warehouse.decide_once(f"{name}_backlog", new_cut)
-    if cut["shape"] != shape:
-        raise ValueError(f"The backlog {name} was begun with {cut['shape']}. Give new rows a name of their own.")
-
-    bounds = bounds_array(cut["bounds"], rows.schema[column].dataType)
-    reached = [value.isNotNull() & bounds[i].isNotNull() & (value >= bounds[i]) for i in range(count - 1)]
+    cuts = warehouse.decide_once(name, lambda: sample_bounds(rows, value, count, rows.count()))
+    bounds = bounds_array(cuts, rows.schema[column].dataType)
+    reached = [value.isNotNull() & bounds[i].isNotNull() & (value >= bounds[i]) for i in range(len(cuts))]
     ranges = zip([F.lit(True), *reached], [*reached, F.lit(False)])
-    return [(Load(f"{name}-backlog-{i}"), rows.where(begun & ~ended)) for i, (begun, ended) in enumerate(ranges)]
+    return [(Load(f"{name}-{i}"), rows.where(begun & ~ended)) for i, (begun, ended) in enumerate(ranges)]

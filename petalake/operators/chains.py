@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petalake.operators.lookup import join_lookup
+from petalake.operators.lookup import join_lookup, join_where_linked
 from petalake.sources.scratch import Snapshot, snapshot
 
 
@@ -34,7 +34,7 @@ def _first_steps(links: Snapshot) -> DataFrame:
     """Every node with its parent as ``ancestor``; a root is its own."""
     parents = links.select(parent="node", parent_weight="weight")
     has_parent = F.col("parent_weight").isNotNull()
-    return join_lookup(links.rows, parents, ["parent"], "left").select(
+    return join_where_linked(links.rows, parents, ["parent"]).select(
         "node",
         F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
         has_parent.cast("long").alias("depth"),

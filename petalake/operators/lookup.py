@@ -28,6 +28,13 @@ def join_lookup(rows: DataFrame, lookup: Snapshot, keys: Sequence[str], how: str
     return join_null_safe(rows, lookup.rows.hint("merge"), keys, how)
 
 
+def join_where_linked(rows: DataFrame, lookup: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """A left ``join_lookup`` whose first key is a link that many rows lack. Those go around the join."""
+    is_linked = F.col(keys[0]).isNotNull()
+    joined = join_lookup(rows.where(is_linked), lookup, keys, "left")
+    return joined.unionByName(rows.where(~is_linked), allowMissingColumns=True)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null is a key like any other. The key columns are those of ``left``."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from petalake.operators.lookup import join_lookup
-from petalake.sources.scratch import Snapshot, snapshot
+from petalake.sources.scratch import Snapshot, scratch_scope, snapshot
 from petalake.sources.tables import WHOLE_TABLE, Load, Table
 
 
@@ -29,30 +29,25 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], load: Load |
     seen as streaming state. If the partition column is among ``keys``, only the partitions that
     ``rows`` reach are searched.
     """
-    if table.has_load(load):
-        return
+    if not table.has_load(load):
+        with scratch_scope():
+            table.append(clustered(absent_from(table, rows, keys), table), load)
+
+
+def absent_from(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the table does not hold. Only the part of it where their keys can lie is read."""
     if not table.exists():
-        table.append(clustered(rows, table), load)
-        return
-    with _incoming(table, rows, keys) as incoming:
-        offered = incoming.select(*keys)
-        held = join_lookup(_within_reach(table, incoming, keys).select(*keys), offered, keys, "semi").distinct()
-        new_rows = join_lookup(incoming.rows, offered.narrowed_to(held), keys, "anti")
-        table.append(clustered(new_rows, table), load)
-
-
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-    load: Load | None = None,
-) -> None:
+        return rows
+    incoming = _incoming(table, rows, keys)
+    offered = incoming.select(*keys)
+    held = join_lookup(_within_reach(table, incoming, keys).select(*keys), offered, keys, "semi").distinct()
+    return join_lookup(incoming.rows, offered.narrowed_to(held), keys, "anti")
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
     """Insert or update a table of one row per key. ``rows`` hold each key once, and are computed once.
 
-    An incoming row replaces the stored row of its key. With ``combine``, the two are instead given
-    to that aggregation, which returns the one row to keep for each key.
+    This suits keys that lie in few partitions. Where changes are scattered, append them and fold on read.
     """
     if table.has_load(load):
         return
@@ -61,16 +56,8 @@ def upsert(
         return
     with _incoming(table, rows, keys) as incoming, _known_keys(table, incoming, keys) as known:
         stale = known.figures["partitions"]
-        matched = known.select(*keys)
-        if not stale:
-            merged = incoming.rows
-        elif combine is None:
-            merged = _union(join_lookup(table.read(stale), matched, keys, "anti"), incoming.rows)
-        else:
-            both = _union(table.read(stale), incoming.rows)
-            combined = combine(join_lookup(both, matched, keys, "semi"))
-            merged = _union(join_lookup(both, matched, keys, "anti"), combined)
-        table.replace_partitions(clustered(merged, table), stale, load)
+        kept = join_lookup(table.read(stale), known.select(*keys), keys, "anti")
+        table.replace_partitions(clustered(_union(kept, incoming.rows), table), stale, load)
 
 
 def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str], precedence: Column) -> None:
@@ -98,11 +85,15 @@ def replace_groups(table: Table, rows: DataFrame, keys: Sequence[str], precedenc
             table.replace_partitions(clustered(_union(kept, admitted), table), stale)
 
 
-def compact(table: Table, max_pieces: int = 1) -> None:
-    """Rewrite the partitions that more than ``max_pieces`` writes have left scattered. No row changes."""
+def compact(table: Table, max_pieces: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Rewrite the partitions that more than ``max_pieces`` writes have left scattered; with 0, all of them.
+
+    No row changes, unless the table holds appended changes and ``fold`` is what its readers merge them with.
+    """
     scattered = [partition for partition, folders in table.folders().items() if len(folders) > max_pieces]
     if scattered:
-        table.replace_partitions(clustered(table.read(scattered), table), scattered)
+        rows = table.read(scattered)
+        table.replace_partitions(clustered(fold(rows) if fold else rows, table), scattered)
 
 
 def _partition(table: Table) -> Column:

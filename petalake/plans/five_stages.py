@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from petalake.layers.gold import build_gold
 from petalake.layers.silver import build_silver
 from petalake.models.forest import ForestParams
 from petalake.models.inference import run_inference
-from petalake.models.store import ModelStore
+from petalake.models.store import MODEL_NAME, ModelStore, new_run_id
 from petalake.models.training import train_model
 from petalake.monitoring.monitor import Monitor
 from petalake.quality import rules
@@ -58,16 +59,21 @@ class FiveStages:
     """
 
     def __init__(
-        self, warehouse: Warehouse, run_time: datetime, target: str = "dev", params: ForestParams = ForestParams()
+        self,
+        warehouse: Warehouse,
+        run_time: datetime,
+        target: str = "dev",
+        params: ForestParams = ForestParams(),
+        model_name: str = MODEL_NAME,
     ):
         if target not in TARGETS:
             raise ValueError(f"The target must be one of {TARGETS}, not {target!r}")
         self.warehouse = warehouse
-        self.run_time = run_time
         self.target = target
         self.params = params
         self.monitor = Monitor(warehouse, environment=target)
         self.store = ModelStore(warehouse, prefix=f"{target}_")
+        self._of_model = {"run_time": run_time, "model_name": model_name, "store": self.store, "monitor": self.monitor}
 
     def run(self, only: str | None = None) -> list[StageResult]:
         """Run all stages, or ``only`` one. A stage that keeps failing returns its error, and later ones are skipped."""
@@ -75,7 +81,8 @@ class FiveStages:
             "bronze": self._bronze,
             "silver": self._silver,
             "gold": self._gold,
-            "training": self._training,
+            # All attempts share one run id, so a retry completes the run instead of adding another.
+            "training": partial(self._training, new_run_id()),
             "inference": self._inference,
         }
         if only not in (None, *stages):
@@ -100,18 +107,13 @@ class FiveStages:
         tables = (self._table("silver"), self._table("gold"))
         return _Figures(build_gold(self.warehouse, *tables, rules=_GOLD_RULES, monitor=self.monitor).count())
 
-    def _training(self) -> _Figures:
+    def _training(self, run_id: str) -> _Figures:
         tables = (self._table("silver"), self._table("model_stats"))
-        statistics = train_model(
-            self.warehouse, *tables, run_time=self.run_time, params=self.params, store=self.store, monitor=self.monitor
-        ).first()
+        statistics = train_model(self.warehouse, *tables, params=self.params, run_id=run_id, **self._of_model).first()
         return _Figures(statistics.test_rows, statistics.accuracy)
 
     def _inference(self) -> _Figures:
-        results = self._table("inference_results")
-        scored = run_inference(
-            self.warehouse, target=results, run_time=self.run_time, store=self.store, monitor=self.monitor
-        )
+        scored = run_inference(self.warehouse, target=self._table("inference_results"), **self._of_model)
         return _Figures(scored.where(F.col("predicted_class").isNotNull()).count())
 
     def _table(self, name: str) -> str:

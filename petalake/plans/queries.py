@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from petalake.functions.times import instant
 from petalake.models.forest import ForestParams
-from petalake.plans import medallion
+from petalake.plans import announced, catalog_layers, medallion
 from petalake.plans.five_stages import FiveStages
 from petalake.plans.log_monitoring import monitor_logs
 from petalake.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from petalake.settings import DEFAULT_RUN_TIME
-from petalake.sources.inputs import literal_rows, read_inputs
+from petalake.sources.inputs import literal_rows, read_input, read_inputs
 from petalake.sources.warehouse import Warehouse
 
 _STAGE_RESULTS = schema_of(stage=STRING, position=INT, status=STRING, row_count=LONG, accuracy=DOUBLE)
@@ -32,6 +34,31 @@ def medallion_resume(
     return medallion.layer_counts(warehouse, run_key)
 
 
+def catalog_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    dev_schema: str = "flowers_dev",
+    prod_schema: str = "flowers_prod",
+    frozen_at: datetime = datetime(2025, 4, 1, tzinfo=timezone.utc),
+    grace: timedelta = timedelta(0),
+) -> DataFrame:
+    """Publish the layers as of ``frozen_at`` in a dev and a prod catalog schema, then bring prod up to date."""
+    warehouse = Warehouse(spark, output)
+    dev, prod = catalog_layers.Target("dev", dev_schema), catalog_layers.Target("prod", prod_schema)
+    measurements = read_input(spark, data_dir, "measurements")
+    frozen = measurements.where(F.col("ingestion_timestamp") < instant(frozen_at))
+    for target, rows in ((dev, frozen), (prod, frozen), (prod, measurements)):
+        catalog_layers.publish_layers(warehouse, target, rows)
+    catalog_layers.free_replaced(warehouse, [dev, prod], grace)
+    return catalog_layers.describe_layers(spark, [dev, prod])
+
+
+def live_run_notifications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the layers under the monitor, and show which cards the chat would get at which point, sending none."""
+    return announced.preview_cards(Warehouse(spark, output, read_inputs(spark, data_dir, "measurements")))
+
+
 def five_stage_run(
     spark: SparkSession,
     data_dir: str,

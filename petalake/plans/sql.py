@@ -1,7 +1,9 @@
 """What the end-to-end runs return, stated in DuckDB SQL over the input tables. The tests compare the two."""
 
-from petalake.layers.sql import AVERAGES_AND_COUNT, BRONZE_FROM_CSV, CLEAN_ROWS, IS_CLEAN, SOUND_DELIVERY
+from petalake.layers.sql import AVERAGES_AND_COUNT, BRONZE_FROM_CSV, CLEAN_ROWS, IS_CLEAN, SOUND_DELIVERY, per_measure
 from petalake.logs.sql import MONITOR_MESSAGES
+from petalake.quality.rules import AVERAGES
+from petalake.schemas import FLOWER_COLUMNS, MEASUREMENTS
 
 GOLD_FROM_PASSING_FILES = f"""
 WITH bronze AS ({BRONZE_FROM_CSV})
@@ -24,3 +26,39 @@ SELECT logged_at::DATE AS log_date, subject, count(*) FILTER (form = 'Started')
        count(*) FILTER (form <> 'PASSED') AS alerts
 FROM ({MONITOR_MESSAGES}) WHERE logger IN ('app.monitoring', 'monitoring') AND form <> 'metrics' GROUP BY ALL
 """
+
+
+def _described(layer: str, columns: list[str], prefix: str = "") -> str:
+    sizes = per_measure(f"if(isfinite({prefix}{{m}}), abs({prefix}{{m}}), 0)", " + ")
+    return f"""
+SELECT targets.target, '{layer}' AS layer, 'flowers_' || targets.target || '.{layer}' AS table_name,
+       {columns} AS column_names, count({layer}.target) AS row_count, sum({sizes}) AS abs_total
+FROM targets LEFT JOIN {layer} ON {layer}.target = targets.target GROUP BY targets.target
+"""
+
+
+CATALOG_LAYERS = f"""
+WITH targets(target) AS (VALUES ('dev'), ('prod')),
+bronze AS (FROM targets JOIN measurements ON target = 'prod' OR ingestion_timestamp < '2025-04-01'),
+silver AS (FROM bronze WHERE {IS_CLEAN}),
+gold AS (SELECT target, {AVERAGES_AND_COUNT} FROM silver GROUP BY target, species)
+{_described("bronze", MEASUREMENTS.names)}
+UNION ALL {_described("silver", ["specimen_id", *FLOWER_COLUMNS])}
+UNION ALL {_described("gold", ["species", *AVERAGES, "count_records"], "avg_")}
+"""
+
+CARDS_OF_LAYER_RUN = f"""
+WITH stages(place, stage, records, passed) AS (
+    SELECT 0, 'bronze', count(*), count(*) >= 1 FROM measurements
+    UNION ALL SELECT 1, 'silver', count(*), count(*) >= 100 FROM ({CLEAN_ROWS})
+    UNION ALL SELECT 2, 'gold', count(DISTINCT species), count(DISTINCT species) = 3 FROM ({CLEAN_ROWS})
+),
+kinds(step, kind, theme_color, if_passed) AS (
+    VALUES (0, 'start', '0078d4', NULL), (1, 'success', '36c5f0', true),
+           (1, 'quality', 'e74c3c', false), (2, 'error', 'e74c3c', false)
+)
+SELECT (row_number() OVER (ORDER BY place, step))::INTEGER AS position, stage, kind, theme_color,
+       if(step = 1, records, NULL) AS record_count, place + (kind = 'success')::INTEGER AS tables_published
+FROM stages JOIN kinds ON coalesce(if_passed = passed, true)
+WHERE place <= (SELECT coalesce(min(place), 2) FROM stages WHERE NOT passed)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalake.functions.times import as_utc, instant
-from petalake.operators.backlog import FIRST_INPUT, loads_of
+from petalake.operators.backlog import loads_of
 from petalake.registry import runs, versions
 from petalake.registry.versions import PRODUCTION, UNSTAGED, ModelRegistry
 from petalake.settings import DEFAULT_RUN_TIME
@@ -53,13 +53,11 @@ def model_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.accuracy_progress(_runs(spark, data_dir))
 
 
-def registry_versions(
-    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2, input_name: str = FIRST_INPUT
-) -> DataFrame:
+def registry_versions(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2) -> DataFrame:
     """Register the runs, earlier ones first, as numbered versions of their models."""
     warehouse = Warehouse(spark, output)
     registry = ModelRegistry(warehouse)
-    for _, rows in loads_of(warehouse, f"model_registry_{input_name}", _runs(spark, data_dir), "start_time", loads):
+    for _, rows in loads_of(warehouse, "model_registry", data_dir, "model_runs", "start_time", loads):
         registry.register(rows)
     return registry.versions.read().select("model_name", "version", "run_id", "created_at", "model_uri")
 

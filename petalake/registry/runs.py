@@ -75,7 +75,7 @@ def accuracy_progress(runs: DataFrame) -> DataFrame:
     scored = finished_runs(runs).withColumn("accuracy", value_of(F.col("metrics"), STATISTICS["accuracy"]))
     usable = scored.where(is_finite(accuracy)).select("run_id", "model_name", "start_time", accuracy)
     scans = {"previous": max_before(F.struct(*RUN_ORDER, accuracy)), "best_before": max_before(accuracy)}
-    return scan_in_order(usable, ["model_name"], RUN_ORDER, **scans).select(
+    return scan_in_order(snapshot(usable), ["model_name"], RUN_ORDER, **scans).select(
         *usable.columns,
         previous.alias("previous_accuracy"),
         (accuracy - previous).alias("accuracy_change"),

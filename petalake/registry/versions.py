@@ -37,7 +37,7 @@ def number_versions(runs: DataFrame, registered: DataFrame | None = None) -> Dat
     """
     saved = runs.where(F.col("model_name").isNotNull() & saved_a_model()).select("model_name", *RUN_ORDER)
     if registered is None:
-        numbered = scan_in_order(saved, ["model_name"], RUN_ORDER, version=position())
+        numbered = scan_in_order(snapshot(saved), ["model_name"], RUN_ORDER, version=position())
     else:
         unregistered = snapshot(saved.join(registered, "run_id", "anti"))
         highest = snapshot(registered.groupBy("model_name").agg(F.max("version").alias("highest")))
@@ -45,6 +45,10 @@ def number_versions(runs: DataFrame, registered: DataFrame | None = None) -> Dat
         numbered = join_lookup(places, highest, ["model_name"], "left").withColumn(
             "version", F.coalesce("highest", F.lit(0)) + F.col("place")
         )
+    return _unstaged(numbered)
+
+
+def _unstaged(numbered: DataFrame) -> DataFrame:
     return numbered.select(
         "model_name",
         F.col("version").cast("int"),
@@ -103,6 +107,21 @@ class ModelRegistry:
         """Give every run that saved a model the next version of its name, unless it has one."""
         self.versions.append(number_versions(runs, self.versions.read() if self.versions.exists() else None))
 
+    def register_one(self, run: DataFrame) -> int:
+        """``register`` for the row of a single run, which needs no sorting. Returns the run's version."""
+        named = run.where(saved_a_model()).select("model_name", "run_id").first()
+        if named is None:
+            raise ValueError("Only a run that saved a model can be registered")
+        own = highest = None
+        if self.versions.exists():
+            versions = self.versions.read().where(F.col("model_name") == named.model_name)
+            if_own = F.when(F.col("run_id") == named.run_id, F.col("version"))
+            own, highest = versions.agg(F.max(if_own), F.max("version")).first()
+        if own is None:
+            own = (highest or 0) + 1
+            self.versions.append(_unstaged(run.withColumn("version", F.lit(own))))
+        return own
+
     def record_changes(self, changes: DataFrame) -> None:
         """Add stage changes to the history, each once, and bring the versions up to date."""
         insert_new(self.history, conform(changes, _HISTORY), ["change_id"])

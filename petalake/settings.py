@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,7 @@ class Settings:
         catalog_schema: A schema of Spark's catalog in which every published table appears as a view.
         broadcast_bytes: The largest lookup, by its measured size in memory, that a join broadcasts.
         window_rows: The largest summary, by its measured number of rows, that a plain window sorts.
+        grace: How long the files of replaced rows stay, for readers that are still at them.
     """
 
     environment: str = "dev"
@@ -31,6 +32,7 @@ class Settings:
     catalog_schema: str | None = None
     broadcast_bytes: int = 128 * 1024 * 1024
     window_rows: int = 100_000
+    grace: timedelta = timedelta(hours=1)
 
     @classmethod
     def of(cls, spark: SparkSession) -> Settings:
@@ -46,4 +48,5 @@ class Settings:
             catalog_schema=setting("catalog.schema"),
             broadcast_bytes=int(setting("broadcast.bytes") or cls.broadcast_bytes),
             window_rows=int(setting("window.rows") or cls.window_rows),
+            grace=timedelta(seconds=float(setting("grace.seconds") or cls.grace.total_seconds())),
         )

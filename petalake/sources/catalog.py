@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,22 +18,27 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": name})
 
 
-def define_view(spark: SparkSession, name: str, base: str, folders: Sequence[str], schema: StructType) -> None:
-    """Point the view ``name`` at the Parquet ``folders`` below ``base``, in one step and without copying a row.
+def define_view(
+    spark: SparkSession, name: str, base: str, folders: Mapping[tuple[str, ...], Sequence[str]], schema: StructType
+) -> None:
+    """Point the view ``[catalog.]schema.name`` at Parquet folders below ``base``, in one step and without a copy.
 
-    Spark refuses to put a view in the place of a table, so no one else's data can be lost this way.
+    ``folders`` are grouped by the columns that their files lack. Each group thus has one layout, and a reader need
+    not open every file to learn it. Spark refuses to put a view in the place of a table, so no data can be lost.
     """
-    source = "range(0)"
-    stored: Sequence[str] = ()
-    if folders:
-        pattern = _quoted(f"{base}/{{{','.join(folders)}}}")
-        source = f"parquet.{pattern} WITH ('basePath' = {_text(base)}, 'mergeSchema' = 'true')"
-        stored = spark.sql(f"SELECT * FROM {source}").columns
-    columns = []
-    for column in schema:
-        value = _quoted(column.name) if column.name in stored else "NULL"
-        columns.append(f"CAST({value} AS {column.dataType.simpleString()}) AS {_quoted(column.name)}")
-    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({_text(name)}) AS SELECT {', '.join(columns)} FROM {source}")
+
+    def select(lacking: Sequence[str], source: str) -> str:
+        values = ("NULL" if column.name in lacking else _quoted(column.name) for column in schema)
+        casts = (f"CAST({value} AS {to.dataType.simpleString()}) AS {_quoted(to.name)}" for value, to in zip(values, schema))
+        return f"SELECT {', '.join(casts)} FROM {source}"
+
+    def files(group: Sequence[str]) -> str:
+        pattern = _quoted(f"{base}/{{{','.join(group)}}}")
+        return f"parquet.{pattern} WITH ('basePath' = {_text(base)})"
+
+    parts = [select(lacking, files(group)) for lacking, group in folders.items()] or [select(schema.names, "range(0)")]
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({_text(name.rpartition('.')[0])})")
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({_text(name)}) AS {' UNION ALL '.join(parts)}")
 
 
 def _quoted(identifier: str) -> str:

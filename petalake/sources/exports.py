@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark's default format cuts times to milliseconds. Its default parser reads this one too, and faster.
@@ -23,7 +24,7 @@ _EXACT_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_WRITE_OPTIONS = {"csv": {**_EXACT_CSV, **_EXACT_TIME}, "json": _EXACT_TIME}
+_WRITE_OPTIONS = {"csv": {**_EXACT_CSV, **_EXACT_TIME}, "json": {**_EXACT_TIME, "ignoreNullFields": "false"}}
 
 # Null is written as a bare empty field and the empty string as "". The reader keeps them apart
 # only if its null text is something else.
@@ -41,6 +42,14 @@ def read_folder(spark: SparkSession, folder: str, file_format: str, schema: Stru
     return reader.options(**_READ_OPTIONS.get(file_format, {})).load(folder)
 
 
+def stored_columns(spark: SparkSession, folder: str, file_format: str) -> list[str]:
+    """The columns that a folder of ``write_folder`` really has, by a footer, a header or the keys of an object."""
+    if file_format == "json":
+        first = spark.read.text(folder).select(F.json_object_keys("value")).first()
+        return first and first[0] or []
+    return spark.read.format(file_format).options(**_READ_OPTIONS.get(file_format, {})).load(folder).columns
+
+
 def read_database_table(
     spark: SparkSession,
     url: str,

@@ -40,10 +40,6 @@ class Storage:
         """The length of a file in bytes."""
         return self._files.getFileStatus(self._path(location)).getLen()
 
-    def file_count(self, location: str) -> int:
-        """The number of files at or below ``location``."""
-        return self._files.getContentSummary(self._path(location)).getFileCount()
-
     def create(self, location: str, text: str) -> OwnPath:
         """Write a new file that appears complete or not at all. An existing file is never replaced."""
         pending = f"{location.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"

@@ -13,13 +13,16 @@ Spark does all the reading and writing. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from petalake.settings import Settings
 from petalake.sources.catalog import define_view
 from petalake.sources.inputs import no_rows
 from petalake.sources.storage import OwnPath, Storage
@@ -37,13 +40,29 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    """The content of a version file. Number 0 stands for a table that was never published."""
+    """The content of a version file. Number 0 stands for a table that was never published.
+
+    ``lacking`` names, for the writes that have fewer columns than the table, those they lack.
+    """
 
     number: int = 0
     schema: dict[str, Any] | None = None
     partition_by: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    lacking: dict[str, list[str]] = field(default_factory=dict)
+
+
+@dataclass
+class _Written:
+    """A folder or version file that this run has made, and since when no new reader can come upon it."""
+
+    path: OwnPath
+    unused_since: float | None = None
+
+
+# By table and then by location. Only what is listed here is ever removed, so never anything of another run.
+_written_by_this_run: dict[str, dict[str, _Written]] = {}
 
 
 @dataclass(frozen=True)
@@ -68,7 +87,7 @@ class Table:
         self._versions = f"{self.location}/versions"
         self._view = view
         self._storage = Storage(spark, location)
-        self._written: dict[str, OwnPath] = {}
+        self._written = _written_by_this_run.setdefault(self.location, {})
         self._known = _Version()
         self.partition_by = partition_by or self._latest().partition_by
 
@@ -123,7 +142,7 @@ class Table:
             written = target.partitions(self.partition_by)
             if not written:
                 target.remove()
-        self._written.update({folder.location: folder for folder in (target, *written.values())})
+        self._written.update({folder.location: _Written(folder) for folder in (target, *written.values())})
         relative = {key: folder.location.removeprefix(f"{self._data}/") for key, folder in written.items()}
         nullable = StructType([StructField(column.name, column.dataType) for column in rows.schema])
         return Draft(nullable, relative, follows)
@@ -135,7 +154,8 @@ class Table:
     def publish(self, draft: Draft, *, replacing: Iterable[Any] | None = None, load: Load | None = None) -> None:
         """Make a draft visible in place of the partitions ``replacing``, by default of the whole table.
 
-        Raises ``FileExistsError`` if another writer has published since the draft was begun.
+        Raises ``FileExistsError`` if another writer has published since the draft was begun. What this
+        run replaced more than the session's grace period ago is removed on the way.
         """
         previous = self._latest()
         if previous.number != draft.follows:
@@ -151,19 +171,27 @@ class Table:
         for partition, folder in draft.folders.items():
             folders.setdefault(partition, []).append(folder)
         loads = {**previous.loads, load.name: load.sequence} if load else previous.loads
-        version = _Version(previous.number + 1, schema.jsonValue(), self.partition_by, folders, loads)
+        lacking = _lacking_columns(schema, folders, previous, draft)
+        version = _Version(previous.number + 1, schema.jsonValue(), self.partition_by, folders, loads, lacking)
         version_file = self._storage.create(self._version_file(version.number), json.dumps(asdict(version)))
-        self._written[version_file.location] = version_file
+        self._written[version_file.location] = _Written(version_file)
         self._known = version
         if self._view:
-            current = [folder for pieces in folders.values() for folder in pieces]
-            define_view(self.spark, self._view, self._data, current, schema)
-
-    def reclaim(self) -> None:
-        """Remove the folders and version files that this object wrote and that are not, or no longer, current."""
+            layouts: dict[tuple[str, ...], list[str]] = {}
+            for folder in (folder for pieces in folders.values() for folder in pieces):
+                layouts.setdefault(tuple(lacking.get(_write_of(folder), ())), []).append(folder)
+            define_view(self.spark, self._view, self._data, layouts, schema)
+        self.reclaim(Settings.of(self.spark).grace)
+
+    def reclaim(self, grace: timedelta = timedelta(0)) -> None:
+        """Remove the folders and version files that this run wrote and that have not been current for ``grace``."""
         current = self._locations_in_use() | {self._version_file(self._known.number)}
+        now = time.monotonic()
         for location in self._written.keys() - current:
-            self._written.pop(location).remove()
+            written = self._written[location]
+            written.unused_since = written.unused_since or now
+            if now - written.unused_since >= grace.total_seconds():
+                self._written.pop(location).path.remove()
 
     def unpublished_folders(self) -> list[str]:
         """Folders, of any run, that hold no published rows, for the storage's own clean-up to take."""
@@ -176,7 +204,7 @@ class Table:
     def _locations_in_use(self) -> set[str]:
         """The published folders, and the folders of the writes they belong to."""
         published = [folder for folders in self._latest().folders.values() for folder in folders]
-        return set(self._locations([*published, *(folder.partition("/")[0] for folder in published)]))
+        return set(self._locations([*published, *map(_write_of, published)]))
 
     def _locations(self, folders: Iterable[str]) -> list[str]:
         return [f"{self._data}/{folder}" for folder in folders]
@@ -198,6 +226,24 @@ class Table:
         return self._known
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _lacking_columns(
+    schema: StructType, folders: Mapping[str, list[str]], previous: _Version, draft: Draft
+) -> dict[str, list[str]]:
+    """For each write among ``folders`` that does not have all columns of ``schema``, those it lacks."""
+    earlier = set(StructType.fromJson(previous.schema).names) if previous.schema else set()
+    drafted = set(map(_write_of, draft.folders.values()))
+    lacking = {}
+    for write in {_write_of(folder) for pieces in folders.values() for folder in pieces}:
+        held = set(draft.schema.names) if write in drafted else earlier.difference(previous.lacking.get(write, ()))
+        if absent := [name for name in schema.names if name not in held]:
+            lacking[write] = absent
+    return lacking
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column may not change its type."""
     for column in incoming:

@@ -19,7 +19,8 @@ class Warehouse:
     """Published tables under one root folder. Jobs take a warehouse and the names of their tables.
 
     Without ``root`` the tables go to a new folder in the cluster's shared scratch space. ``inputs``
-    gives names to rows that are stored elsewhere.
+    gives names to rows that are stored elsewhere. A table named ``[catalog.]schema.table`` can also be
+    read under that name from Spark's catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, inputs: Mapping[str, DataFrame] | None = None):
@@ -42,7 +43,7 @@ class Warehouse:
         """The table ``name``, published or not. By default it keeps the partitioning it was written with."""
         table = self._tables.get(name)
         if table is None or partition_by not in (None, table.partition_by):
-            view = f"{self._catalog_schema}.`{name}`" if self._catalog_schema else None
+            view = name if "." in name else self._catalog_schema and f"{self._catalog_schema}.`{name}`"
             table = self._tables[name] = Table(self.spark, self.location(name), partition_by, view)
         return table
 
@@ -67,10 +68,16 @@ class Warehouse:
 
     def decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
         """The JSON value that ``decide`` gave the first time it was asked, so that a restart chooses alike."""
-        record = f"{self.location('decisions')}/{_checked(name)}.json"
-        if not self.storage.exists(record):
-            self.storage.create(record, json.dumps(decide()))
-        return json.loads(self.storage.read_bytes(record))
+        if not self.has_decided(name):
+            self.storage.create(self._decision(name), json.dumps(decide()))
+        return json.loads(self.storage.read_bytes(self._decision(name)))
+
+    def has_decided(self, name: str) -> bool:
+        """Whether ``decide_once`` has a value for ``name``."""
+        return self.storage.exists(self._decision(name))
+
+    def _decision(self, name: str) -> str:
+        return f"{self.location('decisions')}/{_checked(name)}.json"
 
 
 def _checked(name: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petalake.dashboards.panels import metric_readings
+from petalake.functions.numbers import whole_quotient
 from petalake.functions.times import utc_date
 from petalake.layers import gold, silver
 from petalake.logs import parsing
@@ -22,15 +23,16 @@ from petalake.logs.levels import standard_level
 from petalake.models.inference import with_model_details
 from petalake.models.store import MODEL_NAME, ModelStore, StoredModel
 from petalake.monitoring import events, runs, vector_alarm
-from petalake.operators.merge import insert_new, upsert
+from petalake.operators.merge import clustered, insert_new, upsert
 from petalake.schemas import FEATURE_OF_MEASURE
 from petalake.settings import Settings
 from petalake.sources.tables import Load, Table
 from petalake.sources.warehouse import Warehouse
 from petalake.streaming.runner import start_job
 
-# Rejected lines have no day, so they are partitioned by this many micro-batches instead.
-_BATCHES_PER_PARTITION = 1000
+# Rejected lines have no day. They are spread over buckets instead, with files of adjacent ids in the same one.
+_REJECT_BUCKETS = 1024
+_ADJACENT_FILES = 16_384
 
 
 def _dated(rows: DataFrame, table: Table, time: str) -> DataFrame:
@@ -43,10 +45,13 @@ def keep_layers_current(bronze: DataFrame, warehouse: Warehouse, interval: str |
     totals = warehouse.table("live_gold")
 
     def handle(batch: DataFrame, load: Load) -> None:
-        rows = _dated(batch, kept, "ingestion_timestamp")
-        kept.append(silver.clean_rows(rows), load)
-        rejects.append(silver.rejected_rows(rows), load)
-        gold.add_to_totals(totals, silver.clean_rows(batch), load)
+        rows = _dated(batch, kept, "ingestion_timestamp").persist()
+        try:
+            kept.append(silver.clean_rows(rows), load)
+            rejects.append(silver.rejected_rows(rows), load)
+            gold.add_to_totals(totals, silver.clean_rows(rows), load)
+        finally:
+            rows.unpersist()
 
     return start_job(bronze, [kept, rejects, totals], handle, interval)
 
@@ -54,12 +59,13 @@ def keep_layers_current(bronze: DataFrame, warehouse: Warehouse, interval: str |
 def ingest_log_lines(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Store each line once: entries, parsed, in ``live_log_entries`` and all others in ``live_log_rejects``."""
     entries = warehouse.table("live_log_entries", "log_date")
-    rejects = warehouse.table("live_log_rejects", "period")
+    rejects = warehouse.table("live_log_rejects", "bucket")
+    bucket = F.pmod(whole_quotient(F.col("log_file_id"), F.lit(_ADJACENT_FILES)), F.lit(_REJECT_BUCKETS))
 
     def handle(batch: DataFrame, load: Load) -> None:
-        period = F.lit(load.sequence // _BATCHES_PER_PARTITION)
         insert_new(entries, parsing.entry_documents(batch), [*parsing.LINE_KEY, "log_date"], load)
-        insert_new(rejects, parsing.rejected_lines(batch).withColumn("period", period), parsing.LINE_KEY, load)
+        others = parsing.rejected_lines(batch).withColumn("bucket", bucket)
+        insert_new(rejects, others, [*parsing.LINE_KEY, "bucket"], load)
 
     return start_job(lines, [entries, rejects], handle, interval)
 
@@ -134,17 +140,14 @@ def raise_failure_alerts(calls: DataFrame, warehouse: Warehouse, interval: str |
 
 
 def track_runs(calls: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep ``live_run_states``, one row per job run. A run may stay open for ever, so it waits there, not in state."""
-    states = warehouse.table("live_run_states", "run_date")
-
-    def dated(rows: DataFrame) -> DataFrame:
-        return _dated(rows, states, "first_call.called_at")
+    """Append to ``live_run_states`` what each micro-batch tells of each run; ``combine_run_states`` folds that.
 
-    def combine(both: DataFrame) -> DataFrame:
-        return dated(runs.combine_run_states(both))
+    A run may stay open for ever, so it waits there, not in streaming state. No stored row is read or rewritten.
+    """
+    states = warehouse.table("live_run_states", "run_date")
 
     def handle(batch: DataFrame, load: Load) -> None:
-        upsert(states, dated(runs.run_states(batch)), ["job_run_id"], combine=combine, load=load)
+        states.append(clustered(_dated(runs.run_states(batch), states, "first_call.called_at"), states), load)
 
     return start_job(calls, [states], handle, interval)
 

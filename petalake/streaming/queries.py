@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from petalake.models.forest import ForestParams
 from petalake.models.store import ModelStore
 from petalake.models.training import ensure_released, training_input
-from petalake.monitoring.runs import run_board, run_outcomes
+from petalake.monitoring.runs import combine_run_states, run_board, run_outcomes
 from petalake.quality.rules import AVERAGES
 from petalake.schemas import LABEL
 from petalake.settings import DEFAULT_RUN_TIME
@@ -72,7 +72,7 @@ def stream_run_tracking(spark: SparkSession, data_dir: str, output: str | None =
     """Stream the monitor calls into run states, and show each job's open, successful and failed runs."""
     warehouse = Warehouse(spark, output)
     replay(warehouse, data_dir, "monitor_calls", jobs.track_runs, portions)
-    return run_board(run_outcomes(warehouse.read("live_run_states")))
+    return run_board(run_outcomes(combine_run_states(warehouse.read("live_run_states"))))
 
 
 def stream_inference(

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from petalake.operators.merge import compact
 from petalake.schemas import INPUT_SCHEMAS
-from petalake.sources.inputs import input_location, read_input
+from petalake.sources.inputs import input_location
+from petalake.sources.intake import SourceFile, partition_options, read_files, take_up, without_wildcards
 from petalake.sources.scratch import scratch_scope
-from petalake.sources.storage import Storage
 from petalake.sources.tables import Load, Table
 from petalake.sources.warehouse import Warehouse
 
@@ -31,10 +32,11 @@ def read_stream(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int = MAX_FILES_PER_BATCH,
+    **options: str,
 ) -> DataFrame:
-    """The files that appear in ``folder``, under a declared schema."""
+    """The files that appear in ``folder``, under a declared schema. None is too old, as by Spark's default it can be."""
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **options).load(folder)
 
 
 def start_job(
@@ -53,8 +55,6 @@ def start_job(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         for table in tables:
-            # What the previous micro-batch replaced has stayed until now, for readers still at it.
-            table.reclaim()
             compact(table, MAX_PIECES)
         with scratch_scope():
             handle(batch, Load("stream", batch_id))
@@ -67,32 +67,44 @@ def start_job(
 def replay(warehouse: Warehouse, data_dir: str, name: str, job: StreamingJob, portions: int = 3) -> None:
     """Backfill a streaming job from the input table ``name``, in about ``portions`` micro-batches or more.
 
-    The table's files are streamed where they lie. Only a table with too few files for that is
-    first cut into more. A stopped replay resumes from the job's checkpoint when it is run again.
+    Every file lands once, whatever the table's size: running again resumes a stopped replay, and adds the
+    files that are new or were rewritten, also those of another ``data_dir``.
+
+    Files are streamed where they lie. Two kinds are first copied to an inbox: those of a first input that has
+    too few files for the portions, and rewritten ones, since a checkpoint knows a file by its path alone.
     """
     if portions < 1:
         raise ValueError(f"A replay needs at least one portion, not {portions}")
-    spark = warehouse.spark
-    folder = input_location(data_dir, name)
-    # A checkpoint knows files by their path, so a later run must read the same folder or it would count rows twice.
-    if warehouse.decide_once(f"{name}_needs_cutting", lambda: _file_count(spark, folder) <= portions):
-        folder = _cut_into_files(warehouse, f"{name}_inbox", read_input(spark, data_dir, name), portions)
-    files_per_batch = min(max(_file_count(spark, folder) // portions, 1), MAX_FILES_PER_BATCH)
-    job(read_stream(spark, folder, INPUT_SCHEMAS[name], files_per_batch=files_per_batch), warehouse).awaitTermination()
-
-
-def _file_count(spark: SparkSession, location: str) -> int:
-    return Storage(spark, location).file_count(location)
-
-
-def _cut_into_files(warehouse: Warehouse, name: str, rows: DataFrame, count: int) -> str:
-    """The folder ``name`` with the rows, in their stored order, in ``count`` files. It is written only once."""
-    inbox = warehouse.location(name)
-    row_count = rows.count()
-    if warehouse.decide_once(name, lambda: row_count) != row_count:
-        raise ValueError(f"{inbox} was filled from other rows. Add new rows to it as files of their own.")
-    if not warehouse.storage.exists(inbox):
-        pending = warehouse.storage.new_folder(warehouse.location("pending"), f"{name}-")
-        rows.write.option("maxRecordsPerFile", math.ceil(row_count / count)).parquet(pending.location)
-        pending.hand_over(inbox)
-    return inbox
+    spark, schema, location = warehouse.spark, INPUT_SCHEMAS[name], input_location(data_dir, name)
+    inbox = warehouse.location(f"{name}_inbox")
+    intakes, present = take_up(warehouse, f"{name}_stream", location)
+    copied: set[str] = set()
+    for number, files in enumerate(_files_to_copy(intakes, portions)):
+        copied.update(file.url for file in files)
+        if (offered := sorted(present.intersection(files))) and not warehouse.storage.exists(f"{inbox}/{number}"):
+            _copy(warehouse, read_files(spark, location, offered, schema), f"{inbox}/{number}", portions)
+
+    def stream(pattern: str, files: int, **options: str) -> DataFrame:
+        files_per_batch = min(max(files // portions, 1), MAX_FILES_PER_BATCH)
+        return read_stream(spark, pattern, schema, files_per_batch=files_per_batch, **options)
+
+    # As a pattern, the table may be a single file, and may lie elsewhere than when the checkpoint was begun.
+    table = f"{without_wildcards(location[:-1])}[{location[-1]}]"
+    in_place = stream(table, len(present), **partition_options(location, list(present)))
+    rows = in_place.where(~F.col("_metadata.file_path").isin(*copied)).unionByName(stream(f"{inbox}/*", len(copied)))
+    job(rows, warehouse).awaitTermination()
+
+
+def _files_to_copy(intakes: list[list[SourceFile]], portions: int) -> Iterator[list[SourceFile]]:
+    seen: set[str] = set()
+    for files in intakes:
+        too_few = not seen and len(files) < portions
+        yield [file for file in files if too_few or file.url in seen]
+        seen.update(file.url for file in files)
+
+
+def _copy(warehouse: Warehouse, rows: DataFrame, folder: str, count: int) -> None:
+    """Write the rows, in their stored order, to at least ``count`` files that appear together."""
+    pending = warehouse.storage.new_folder(warehouse.location("pending"), "inbox-")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / count)).parquet(pending.location)
+    pending.hand_over(folder)

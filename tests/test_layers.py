@@ -1,18 +1,21 @@
 """What the layer jobs do besides returning rows: checks, events, side tables and reruns."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from petalake.layers import bronze, gold, queries, silver, sql
+from petalake.layers import bronze, export, gold, incremental, queries, silver, sql
 from petalake.layers.gate import publish_passing_deliveries
+from petalake.monitoring.monitor import Monitor
 from petalake.operators.checks import QualityError
-from petalake.schemas import FLOWER, FLOWER_COLUMNS, LANDING_FILES
+from petalake.schemas import FLOWER, FLOWER_COLUMNS, LANDING_FILES, MEASUREMENTS
+from petalake.sources.exports import read_folder, write_folder
 from petalake.sources.inputs import read_input
 from petalake.sources.tables import Load
 from tests.odd_tables import csv_text, delivered_files, sound_flowers
-from tests.support import assert_matches_sql, at, events_of, frame, rows_of, values_of, write_inputs
+from tests.support import assert_matches_sql, at, events_of, frame, rows_of, values_of, write_inputs, write_records
 
 FLOWERS = sound_flowers(Random(0))
 
@@ -77,8 +80,9 @@ def test_older_rows_in_a_later_load_replace_nothing(spark, warehouse, awkward_di
     measurements = read_input(spark, awkward_dir, "measurements")
     silver.merge_specimens(warehouse, measurements.where(F.col("batch_id") >= "b3"), load=Load("newer"))
     silver.merge_specimens(warehouse, measurements.where(F.col("batch_id") <= "b3"), load=Load("older"))
-    current = warehouse.read("silver_current").select("specimen_id", *FLOWER_COLUMNS, "ingestion_timestamp", "batch_id")
-    assert_matches_sql(current, sql.CURRENT_SPECIMENS, awkward_dir)
+    current = silver.current_specimens(warehouse)
+    shown = current.select("specimen_id", *FLOWER_COLUMNS, "ingestion_timestamp", "batch_id")
+    assert_matches_sql(shown, sql.CURRENT_SPECIMENS, awkward_dir)
 
 
 def test_replayed_loads_are_not_counted_twice_in_the_gold_history(spark, warehouse, awkward_dir):
@@ -91,11 +95,86 @@ def test_a_further_input_corrects_its_own_day_and_all_later_ones(spark, warehous
     for day, length in ((5, 1.0), (2, 3.0)):
         row = {**FLOWERS[0], "sepal_length": length, "ingestion_timestamp": at(day), "batch_id": f"b{day}"}
         data_dir = write_inputs(tmp_path / str(day), measurements=[row])
-        history = queries.gold_incremental_refresh(spark, data_dir, warehouse.root, loads=1, input_name=f"day{day}")
+        history = queries.gold_incremental_refresh(spark, data_dir, warehouse.root, loads=1)
     found = rows_of(history, "ingestion_date", "avg_sepal_length", "count_records")
     assert found == [(at(2).date(), 3.0, 1), (at(5).date(), 2.0, 2)]
 
 
+def test_added_and_rewritten_files_land_but_a_true_repeat_adds_nothing(spark, warehouse, tmp_path):
+    def deliver(name, day):
+        row = {**FLOWERS[0], "ingestion_timestamp": at(day), "batch_id": "b"}
+        write_records(tmp_path / "in put" / "measurements.parquet" / name, "measurements", [row])
+
+    def refreshed():
+        history = queries.gold_incremental_refresh(spark, str(tmp_path / "in put"), warehouse.root, loads=1)
+        return values_of(history, "new_records")
+
+    deliver("a[1]%.parquet", 0)
+    assert refreshed() == [1]
+    deliver("b.parquet", 1)
+    assert refreshed() == refreshed() == [1, 1]
+    deliver("b.parquet", 2)
+    assert refreshed() == [1, 1, 1]
+
+
+def test_a_small_load_rewrites_no_stored_day_until_the_table_is_folded(spark, warehouse):
+    def load(*specimen_days, **options):
+        records = [{**FLOWERS[0], "specimen_id": key, "ingestion_timestamp": at(day)} for key, day in specimen_days]
+        silver.merge_specimens(warehouse, frame(spark, MEASUREMENTS, records), **options)
+        return warehouse.table("silver_changes").folders()
+
+    before, after = load((1, 0), (2, 1), (3, 2)), load((1, 5), (2, 5))
+    assert all(after[day] == folders for day, folders in before.items())
+    current = rows_of(silver.current_specimens(warehouse), "specimen_id", "ingestion_timestamp")
+    assert current == [(1, at(5)), (2, at(5)), (3, at(2))]
+    load(max_pieces=0)
+    assert rows_of(warehouse.read("silver_changes"), "specimen_id", "ingestion_timestamp") == current
+
+
+def test_a_load_that_stops_between_ledger_and_bronze_is_completed_by_the_next(spark, warehouse):
+    def files(*listed):
+        records = (
+            {"file_id": key, "path": path, "file_format": "csv", "arrived_at": at(key), "content": csv_text(flowers)}
+            for key, path, flowers in listed
+        )
+        return frame(spark, LANDING_FILES, records)
+
+    incremental.load_new_files(warehouse, files((1, "a", FLOWERS[:2])))
+    (first_folder,) = warehouse.table("bronze_history").folders()[""]
+    later = files((2, "a", FLOWERS[:2]), (3, "b", FLOWERS[:2]), (4, "a", FLOWERS[2:4]))
+    with patch("petalake.layers.deliveries.csv_rows", side_effect=OSError), pytest.raises(OSError):
+        incremental.load_new_files(warehouse, later)
+    for _ in range(2):
+        incremental.load_new_files(warehouse, later)
+    assert rows_of(incremental.ledger_report(warehouse).drop("path")) == [
+        (1, "loaded", None, 2),
+        (2, "repeat", 1, 0),
+        (3, "loaded", None, 2),
+        (4, "loaded", None, 2),
+    ]
+    assert warehouse.table("bronze_history").folders()[""][:-1] == [first_folder]
+
+
+def test_silver_can_be_published_under_a_catalog_name(spark, warehouse, tmp_path):
+    for count in (3, 2):
+        data_dir = write_inputs(tmp_path / str(count), measurements=FLOWERS[:count])
+        queries.silver_transform(spark, data_dir, warehouse.root, table="spark_catalog.garden.silver")
+    assert spark.table("garden.silver").count() == 2
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_an_export_that_lost_a_column_fails_its_check(spark, warehouse, tmp_path, file_format):
+    rows = frame(spark, FLOWER, [{**FLOWERS[0], "species": None}])
+    with Monitor(warehouse).job("export") as run:
+        for dropped in ("nothing", "species"):
+            folder = f"{tmp_path}/{dropped}"
+            write_folder(rows.drop(dropped), f"{folder}/{file_format}", file_format)
+            copy = read_folder(spark, f"{folder}/{file_format}", file_format, FLOWER)
+            export.check_copies({file_format: copy}, folder, run)
+    verdicts = rows_of(Monitor(warehouse).calls().where("kind = 'quality'"), "called_at", "passed")
+    assert [passed for _, passed in verdicts] == [True, False]
+
+
 def test_the_gate_ignores_arrival_order_and_lists_what_it_refused(spark, warehouse, awkward_dir):
     measurements = read_input(spark, awkward_dir, "measurements")
     comes_first = F.col("batch_id").isin("b2", "b4")

@@ -18,6 +18,7 @@ from petalake.schemas import LOG_DOCUMENTS
 from petalake.session import configured
 from petalake.sources.inputs import read_input
 from petalake.sources.tables import Load
+from petalake.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, at, frame, rows_of, sql_rows, values_of, write_inputs
 
 LAYOUT = r"(METRIC )?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) (?:\[([^\]]*)\] )?(\S+) +(\S+) (?:(\S*) )?- (.*)"
@@ -104,6 +105,7 @@ def test_retention_deletes_compacts_or_leaves_each_day(spark, warehouse):
         store.append(documents, Load(name))
     before = store.table.folders()
 
+    store = LogStore(Warehouse(spark, warehouse.root))
     report = rows_of(store.apply_retention(at(30).date()), "age_days", "tier", "docs_before", "docs_after")
     after = store.table.folders()
     assert report == [(1, "hot", 2, 2), (2, "warm", 2, 2), (29, "warm", 2, 2), (30, "delete", 2, 0)]

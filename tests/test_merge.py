@@ -35,15 +35,12 @@ def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(spark, table):
 
 
 def test_a_stopped_upsert_can_be_repeated_and_counts_once(spark, table):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("value").cast("int").alias("value"), F.max("day").alias("day"))
-
-    news = frame(spark, SCHEMA, [(1, 2, 2), (7, 9, 2)])
+    news = frame(spark, SCHEMA, [(1, 7, 2), (7, 9, 2)])
     with pytest.raises(SparkRuntimeException, match="planned stop"):
-        upsert(table, news, ["key"], combine=lambda rows: failing(add_up(rows), "value", 7), load=Load("news"))
+        upsert(table, failing(news, "value", 7), ["key"], Load("news"))
     assert_rows(table.read(), STORED)
-    for _ in range(2):
-        upsert(table, news, ["key"], combine=add_up, load=Load("news"))
+    for rows in (news, news.withColumn("value", F.lit(0))):
+        upsert(table, rows, ["key"], Load("news"))
     assert_rows(table.read(), [(None, 5, 1), (1, 7, 2), (2, 5, 2), (7, 9, 2)])
 
 

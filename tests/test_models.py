@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,12 +11,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from petalake.layers.sql import TRAINING_ROWS
-from petalake.models import queries
-from petalake.models.forest import ForestParams, fit_forest, quantile_bins
+from petalake.models import backtest, queries
+from petalake.models.forest import ForestParams, count_cells, fit_forest, quantile_bins, rows_to_fit
 from petalake.models.inference import run_inference
 from petalake.models.results import ResultsStore
 from petalake.models.store import MODEL_NAME, ModelNotFoundError, ModelStore
-from petalake.models.training import HoldOut, train_model, training_input
+from petalake.models.training import HoldOut, train_model, training_input, version_report
 from petalake.operators.checks import QualityError
 from petalake.registry.runs import run_log_rows
 from petalake.schemas import FEATURE_OF_MEASURE, FEATURES, FLOWER, LABEL, MEASURES
@@ -97,6 +99,22 @@ def test_a_forest_learns_from_more_features_than_one_number_can_name(spark):
     assert np.mean([side == predicted for side, predicted in held_out]) > 0.9
 
 
+def test_copies_count_as_rows_so_separable_points_are_certain(spark):
+    points = frame(spark, FLOWER, [(*measures, name) for name, measures in TYPICAL.items()])
+    copies = points.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
+    fitted = fit_forest(copies, MEASURES, LABEL, replace(SMALL_FOREST, max_fit_rows=3000))
+    assert rows_of(fitted.score(points), "predicted_class", "confidence") == [(name, 1.0) for name in sorted(TYPICAL)]
+    with pytest.raises(QualityError, match="max_classes=2"):
+        fit_forest(points, MEASURES, LABEL, ForestParams(max_classes=2))
+
+
+@pytest.mark.parametrize(("share", "sizes"), [(2.0, [1, 99, 900]), (0.1, [1, 10, 90])])
+def test_a_large_training_set_is_thinned_alike_in_every_class(spark, share, sizes):
+    rows = spark.range(1000).selectExpr("double(id % 7) AS x", "if(id = 0, 'rare', if(id < 100, 'few', 'many')) AS label")
+    cells = count_cells(rows, quantile_bins(rows, ["x"]), ["label"])
+    assert values_of(rows_to_fit(cells, "label", share, seed=1).groupBy("label").count(), "count") == sizes
+
+
 def test_input_without_a_feature_is_refused(spark, classifier, awkward_dir):
     samples = read_input(spark, awkward_dir, "scoring_samples").drop("petal_width_cm")
     with pytest.raises(QualityError, match="petal_width_cm"):
@@ -147,6 +165,30 @@ def test_unfit_input_is_refused_before_training(spark, warehouse, records, dropp
     assert warehouse.table_names() == []
 
 
+def test_a_retry_after_the_release_leaves_one_run_one_version_and_one_row(spark, warehouse, odd_rows):
+    warehouse.inputs["field"] = odd_rows
+    options = {"run_time": at(0), "model_name": "own", "stage": "Staging", "params": SMALL_FOREST, "run_id": "r1"}
+    with patch("petalake.models.training.append_statistics", side_effect=OSError), pytest.raises(OSError):
+        train_model(warehouse, "field", **options)
+    for _ in range(2):
+        train_model(warehouse, "field", **options)
+    report = version_report(warehouse, ModelStore(warehouse)).drop("train_rows", "test_rows", "accuracy")
+    assert rows_of(report) == [("own", "1", "Staging", "field", 1, 1, spark.sparkContext.sparkUser())]
+
+
+def test_a_backtest_counts_what_is_gained_and_lost(spark, warehouse, awkward_dir):
+    classes = [("a", "a", "a"), ("a", "b", "a"), ("a", None, "a"), ("a", "a", "b"), ("c", "a", "b"), (None, None, "a")]
+    schema = "model_name string, model_version string, species string, old_class string, new_class string"
+    by_hand = backtest.compare_with_earlier(frame(spark, schema, [("m", None, *row) for row in classes]))
+    assert rows_of(by_hand) == [("m", None, 6, 5, 5, 2, 3, 2, 1)]
+
+    compared = queries.model_backtest(spark, awkward_dir, warehouse.root, params=SMALL_FOREST)
+    history = sql_rows(f"SELECT prediction_id, {', '.join(FEATURES)} FROM scored_history", awkward_dir)
+    usable = [row[0] for row in history if is_usable(row[1:])]
+    assert values_of(warehouse.read("backtest_predictions"), "prediction_id") == usable
+    assert sum(values_of(compared, "rescored_count")) == len(usable)
+
+
 def test_predictions_are_kept_for_both_sides_of_the_split(spark, sample_dir, baseline):
     predictions = queries.holdout_predictions(spark, sample_dir, SMALL_FOREST)
     rows = rows_of(predictions, "split", "species", "predicted_class", "confidence", *MEASURES)
@@ -197,6 +239,26 @@ def test_batch_inference_scores_every_usable_sample_once(spark, warehouse, sampl
     assert warehouse.read("inference_results").count() == len(rows)
 
 
+def test_the_profile_of_a_stored_run_equals_numpy(spark, warehouse, sample_dir):
+    results = queries.batch_inference(spark, sample_dir, warehouse.root, at(0), SMALL_FOREST)
+    scored = results.dropna(subset="predicted_class").toPandas()
+    with patch("petalake.models.forest.Classifier.score", side_effect=AssertionError):
+        profile = queries.inference_run_profile(spark, sample_dir, warehouse.root, at(0)).collect()
+    low, high = scored[list(FEATURES)].min(axis=None), scored[list(FEATURES)].max(axis=None)
+    assert sorted(row.feature for row in profile) == sorted(FEATURES)
+    for row in profile:
+        values = scored[row.feature]
+        spread = np.percentile(values, [0, 25, 50, 75, 100])
+        correlations = [np.corrcoef(values, scored[other])[0, 1] for other in FEATURES]
+        assert row[1:-2] == pytest.approx((len(values), values.mean(), values.std(), *spread, *correlations))
+        bins = np.minimum(np.floor(15 * (values - low) / (high - low)), 14).astype(int)
+        assert row.histogram == np.bincount(bins, minlength=15).tolist()
+        for found, (name, own) in zip(row.classes, values.groupby(scored["predicted_class"]), strict=True):
+            assert tuple(found) == pytest.approx((name, len(own), own.mean(), *np.percentile(own, [25, 50, 75])))
+    for table, column in (("classes", "sample_count"), ("box_plot", "value_count"), ("scatter", "sample_count")):
+        assert sum(values_of(warehouse.read(f"inference_results_{table}"), column)) == len(scored)
+
+
 def test_synthetic_flowers_are_scored_saved_and_described(spark, warehouse, sample_dir):
     report = queries.synthetic_inference_report(spark, sample_dir, warehouse.root, params=SMALL_FOREST)
     classes = sorted(rows_of(report), key=lambda row: sum(row[3:]))

@@ -2,8 +2,7 @@
 
 import json
 import logging
-import urllib.error
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 
@@ -95,14 +94,82 @@ def test_failed_posts_are_recorded_and_only_they_are_tried_again(spark, warehous
     assert rows_of(second_run, "call_id", "status_code") == [(1, 200), (2, 202), (3, 202)]
 
 
-def test_a_post_carries_the_card_its_key_and_the_timeout(monkeypatch):
-    urlopen = MagicMock(side_effect=urllib.error.HTTPError(WEBHOOK, 503, "busy", None, None))
-    monkeypatch.setattr("urllib.request.urlopen", urlopen)
-    assert posting.post_json(WEBHOOK, '{"a": "é"}', "17", 10.0) == 503
-    (request,) = urlopen.call_args.args
-    assert (request.full_url, request.get_method(), request.data.decode()) == (WEBHOOK, "POST", '{"a": "é"}')
-    assert request.get_header("Idempotency-key") == "17"
-    assert urlopen.call_args.kwargs == {"timeout": 10.0}
+def test_posts_carry_the_card_and_its_key_over_one_connection(monkeypatch):
+    connect = MagicMock()
+    connect.return_value.getresponse.side_effect = [MagicMock(status=503), MagicMock(status=200)] + [BrokenPipeError] * 2
+    monkeypatch.setattr("http.client.HTTPSConnection", connect)
+    monkeypatch.setattr("urllib.request.getproxies", dict)
+    post = posting.WebhookClient()
+    assert [post(WEBHOOK, '{"a": "é"}', "17", 10.0) for _ in range(2)] == [503, 200]
+    connect.assert_called_once_with("chat.invalid", None, timeout=10.0)
+    method, path, body, headers = connect.return_value.request.call_args.args
+    assert (method, path, body.decode(), headers["Idempotency-Key"]) == ("POST", "/hooks/made-up-token", '{"a": "é"}', "17")
+
+    with pytest.raises(BrokenPipeError):
+        post(WEBHOOK, "{}", "18", 10.0)
+    assert connect.call_count == 2
+
+
+def test_a_stopped_delivery_resends_at_most_one_chunk(spark, warehouse):
+    cards = frame(spark, "call_id long, payload string", [(call_id, "{}") for call_id in range(5)])
+    ledger = warehouse.table("deliveries")
+    publish = ledger.publish
+
+    def publish_only_once(*arguments, **options):
+        if ledger.exists():
+            raise OSError("planned stop")
+        publish(*arguments, **options)
+
+    with patch.object(ledger, "publish", publish_only_once), pytest.raises(OSError):
+        deliver_cards(cards, ledger, WEBHOOK, connections=1, cards_per_chunk=2, post=lambda *_: 200)
+    resumed = deliver_cards(cards, ledger, WEBHOOK, connections=1, cards_per_chunk=2, post=lambda *_: 202)
+    assert rows_of(resumed, "call_id", "status_code") == list(enumerate([200, 200, 202, 202, 202]))
+
+
+def test_a_silent_webhook_is_not_waited_for_card_after_card(spark, warehouse):
+    def silent(*_):
+        raise TimeoutError
+
+    cards = frame(spark, "call_id long, payload string", [(call_id, "{}") for call_id in range(9)])
+    errors = values_of(deliver_cards(cards, warehouse.table("deliveries"), WEBHOOK, connections=1, post=silent), "error")
+    assert [error.startswith("not tried") for error in errors] == [False] * 3 + [True] * 6
+
+
+def test_the_start_card_goes_out_before_the_job_works_and_a_refusal_does_no_harm(warehouse):
+    happened = []
+
+    def post(url, body, key, timeout):
+        happened.append((json.loads(body)["summary"][2:], timeout))
+        return 200 if len(happened) == 1 else 500
+
+    with Monitor(warehouse, webhook_url=WEBHOOK, post=post).job("sorting"):
+        happened.append("work")
+    assert happened == [("Pipeline Started: sorting", 10.0), "work", ("Pipeline Success: sorting", 10.0)]
+    assert values_of(Monitor(warehouse).unposted_calls(), "kind") == ["success"]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_missed_trigger_is_listed_with_the_next_start_in_its_environment(spark, tmp_path):
+    columns = ("job_run_id", "kind", "subject", "environment", "called_at", "parent_run_id")
+    listed = [
+        (1, "success", "x_silver_transform", None, at(1), None),
+        (2, "start", "x_gold_aggregate", "prod", at(0), 1),
+        (3, "start", "x_model_training", None, at(0), None),
+        (4, "start", "x_model_training", "prod", at(1), None),
+        (5, "start", "x_model_training", None, at(3), None),
+        (6, "start", "x_model_training", None, at(2), 9),
+        (7, "success", "bronze_ingestion", "dev", at(4), None),
+        (8, "start", "silver_transform", "dev", at(4), None),
+        (9, "success", "model_training", "dev", at(5), None),
+        (10, "success", "Model_Training", "dev", at(5), None),
+    ]
+    calls = [{"call_id": number, **dict(zip(columns, call))} for number, call in enumerate(listed)]
+    missed = queries.missed_triggers(spark, write_inputs(tmp_path, monitor_calls=calls * 2))
+    assert rows_of(missed, "job_run_id", "missing_job", "next_start_at") == [
+        (1, "x_model_training", at(2)),
+        (7, "silver_transform", at(4)),
+        (9, "model_inference", None),
+    ]
 
 
 def test_without_a_webhook_every_card_is_listed_as_not_sent(spark, awkward_dir):

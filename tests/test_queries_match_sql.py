@@ -30,6 +30,7 @@ from tests.support import AS_IF_LARGE, assert_matches_sql
 SQL_OF_QUERY = {
     layers.bronze_ingest: layers_sql.BRONZE_FROM_CSV,
     layers.bronze_file_checks: layers_sql.CHECKS_BY_FILE,
+    layers.landing_incremental_load: layers_sql.FILE_LEDGER,
     layers.json_lines_ingest: layers_sql.BRONZE_FROM_JSON,
     layers.landing_quarantine: layers_sql.REFUSED_FILES_AND_LINES,
     layers.landing_schema_check: layers_sql.FILE_COLUMN_DIFFERENCES,
@@ -100,12 +101,15 @@ SQL_OF_QUERY = {
     monitoring.model_metric_cards: monitoring_sql.MODEL_CARDS,
     monitoring.run_durations: monitoring_sql.RUN_OUTCOMES,
     monitoring.run_trigger_chains: monitoring_sql.TRIGGER_CHAINS,
+    monitoring.missed_triggers: monitoring_sql.UNTRIGGERED_JOBS,
     monitoring.job_timeout_audit: monitoring_sql.FAILURES_RETRIES_AND_OVERRUNS,
     monitoring.next_job_lookup: monitoring_sql.SILVER_JOB_BY_LISTING,
     monitoring.telemetry_rollup: monitoring_sql.TELEMETRY_TOTALS,
     monitoring.vector_dot_alerts: monitoring_sql.PAIR_ALARMS,
     plans.medallion_run: plans_sql.GOLD_FROM_PASSING_FILES,
     plans.medallion_resume: plans_sql.LAYER_COUNTS,
+    plans.catalog_publish: plans_sql.CATALOG_LAYERS,
+    plans.live_run_notifications: plans_sql.CARDS_OF_LAYER_RUN,
     plans.log_monitoring_run: plans_sql.DAILY_JOB_ACTIVITY,
     streaming.stream_medallion: streaming_sql.LIVE_GOLD,
     streaming.stream_log_ingest: streaming_sql.LINES_BY_DAY_AND_LEVEL,

@@ -88,16 +88,29 @@ def test_many_files_are_streamed_in_place_and_a_distant_repeat_alerts_once(spark
     assert not Path(warehouse.location("monitor_calls_inbox")).exists()
 
 
-def test_a_table_that_was_cut_is_not_counted_again_when_it_gains_files(spark, warehouse, tmp_path):
-    def deliver(number):
-        write_records(tmp_path / "measurements.parquet" / f"{number}.parquet", "measurements", [{"specimen_id": 1}])
-
-    deliver(0)
-    queries.stream_medallion(spark, str(tmp_path), warehouse.root, portions=1)
-    deliver(1)
-    with pytest.raises(ValueError, match="filled from other rows"):
-        queries.stream_medallion(spark, str(tmp_path), warehouse.root, portions=1)
-    assert warehouse.read("live_rejects").count() == 1
+@pytest.mark.parametrize("first_files", [1, 4])
+def test_every_file_lands_once_however_many_the_table_began_with(spark, warehouse, tmp_path, first_files):
+    def deliver(path, count):
+        write_records(tmp_path / path, "log_documents", [{"logged_at": at(0)}] * count)
+
+    def streamed(folder="in put"):
+        counts = queries.stream_log_histogram(spark, str(tmp_path / folder), warehouse.root, portions=2)
+        return sum(values_of(counts, "doc_count"))
+
+    for number in range(first_files):
+        deliver(f"in put/log_documents.parquet/{number}.parquet", 4 // first_files)
+    assert streamed() == 4
+    deliver("in put/log_documents.parquet/new.parquet", 10)
+    deliver("in put/log_documents.parquet/0.parquet", 100)
+    assert streamed() == streamed() == 114
+    deliver("next day/log_documents.parquet", 4)
+    assert streamed("next day") == 118
+
+
+def test_run_tracking_only_adds_to_what_is_stored(spark, warehouse, awkward_dir):
+    queries.stream_run_tracking(spark, awkward_dir, warehouse.root)
+    states = warehouse.table("live_run_states")
+    assert states.loads() == {"stream": 2} and not states.unpublished_folders()
 
 
 def test_a_lateness_closes_old_days_but_keeps_their_counts(spark, warehouse, tmp_path):

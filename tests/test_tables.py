@@ -3,7 +3,7 @@
 from itertools import cycle, product
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
@@ -72,7 +72,8 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
 def test_only_folders_of_the_same_run_are_removed(spark, warehouse):
     location = warehouse.location("days")
     rows = frame(spark, "id int, day int", [(0, 0), (1, 1)])
-    Table(spark, location, "day").replace(rows)
+    with patch("petalake.sources.tables._written_by_this_run", {}):
+        Table(spark, location, "day").replace(rows)
     table = Table(spark, location)
     table.append(rows)
     earlier_run, this_run = table.folders()["0"]
@@ -84,6 +85,21 @@ def test_only_folders_of_the_same_run_are_removed(spark, warehouse):
     assert values_of(table.read(), "id") == [1, 1]
 
 
+def test_replaced_copies_go_once_their_grace_period_is_over(spark, warehouse):
+    def replace_at(seconds):
+        with patch("petalake.sources.tables.time", SimpleNamespace(monotonic=lambda: seconds)):
+            table = Table(spark, warehouse.location("numbers"))
+            table.replace(spark.range(1))
+        return table.folders()[""][0]
+
+    copies = [replace_at(seconds) for seconds in (1, 10, 3609)]
+    foreign = Path(warehouse.location("numbers"), "data", "notes.txt")
+    foreign.write_text("not written by the table")
+    assert all(map(on_disk, copies))
+    replace_at(3610)
+    assert list(map(on_disk, copies)) == [False, True, True] and foreign.exists()
+
+
 def test_published_tables_appear_as_views_in_the_catalog(spark, tmp_path):
     with configured(spark, {"spark.petalake.catalog.schema": "default"}):
         table = Warehouse(spark, str(tmp_path)).table("viewed_days", partition_by="day")
@@ -92,6 +108,7 @@ def test_published_tables_appear_as_views_in_the_catalog(spark, tmp_path):
     table.append(frame(spark, "id long, day date", [(1, at(0).date())]))
     table.append(frame(spark, "id long, day date, note string", [(2, at(1).date(), "new")]))
     assert rows_of(spark.sql("SELECT * FROM viewed_days")) == [(1, at(0).date(), None), (2, at(1).date(), "new")]
+    assert "mergeSchema" not in spark.sql("SHOW CREATE TABLE viewed_days").first()[0]
 
 
 def test_a_name_falls_back_to_the_catalog(spark, warehouse):
