@@ -4,12 +4,21 @@ import pytest
 
 from petalake.llm import queries, sql
 from tests.llm.support import assert_begins_like_sql
+from tests.support import rows_of, values_of
 
 SQL_OF_QUERY = {
     queries.benchmark_contamination: sql.BENCHMARK_HITS,
     queries.language_model_scores: sql.UNIGRAM_SCORES,
     queries.quality_verdicts: sql.WORD_AND_LINE_MEASURES,
 }
+WITHOUT_SQL = (
+    queries.document_languages,
+    queries.license_findings,
+    queries.quality_scores,
+    queries.token_digests,
+    queries.near_duplicate_classes,
+    queries.personal_data_spans,
+)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus", "empty_corpus"])
@@ -17,3 +26,13 @@ SQL_OF_QUERY = {
 def test_the_query_matches_its_sql(spark, request, query, folder):
     data_dir = request.getfixturevalue(folder)
     assert_begins_like_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+
+
+@pytest.mark.parametrize("folder", ["odd_corpus", "empty_corpus"])
+@pytest.mark.parametrize("query", WITHOUT_SQL, ids=lambda query: query.__name__)
+def test_every_row_gets_one_complete_result(spark, request, query, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = rows_of(query(spark, data_dir))
+    assert [row[0] for row in found] == values_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    assert all(value is not None for row in found for value in row[2:])
+    assert all(0 <= value <= 1 for row in found for value in row if isinstance(value, float))
