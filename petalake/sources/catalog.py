@@ -28,12 +28,12 @@ def define_view(
     """
 
     def select(lacking: Sequence[str], source: str) -> str:
-        values = ("NULL" if column.name in lacking else _quoted(column.name) for column in schema)
-        casts = (f"CAST({value} AS {to.dataType.simpleString()}) AS {_quoted(to.name)}" for value, to in zip(values, schema))
+        values = ("NULL" if column.name in lacking else quoted(column.name) for column in schema)
+        casts = (f"CAST({value} AS {to.dataType.simpleString()}) AS {quoted(to.name)}" for value, to in zip(values, schema))
         return f"SELECT {', '.join(casts)} FROM {source}"
 
     def files(group: Sequence[str]) -> str:
-        pattern = _quoted(f"{base}/{{{','.join(group)}}}")
+        pattern = quoted(f"{base}/{{{','.join(group)}}}")
         return f"parquet.{pattern} WITH ('basePath' = {_text(base)})"
 
     parts = [select(lacking, files(group)) for lacking, group in folders.items()] or [select(schema.names, "range(0)")]
@@ -41,7 +41,8 @@ def define_view(
     spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({_text(name)}) AS {' UNION ALL '.join(parts)}")
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """A name in the form in which its dots and spaces mean nothing to Spark."""
     return "`" + identifier.replace("`", "``") + "`"
 
 

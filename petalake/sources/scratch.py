@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from petalake.functions.sizes import value_bytes
+from petalake.sources.catalog import quoted
 from petalake.sources.storage import OwnPath, Storage
 
 _scope_folders: ContextVar[list[OwnPath]] = ContextVar("scope_folders")
@@ -112,7 +113,9 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     spark = rows.sparkSession
     folder = new_folder(spark, "snapshot")
     _scope_folders.get([]).append(folder)
-    sizes = {f"bytes of {field.name}": F.sum(value_bytes(F.col(field.name), field.dataType)) for field in rows.schema}
+    sizes = {
+        f"bytes of {field.name}": F.sum(value_bytes(F.col(quoted(field.name)), field.dataType)) for field in rows.schema
+    }
     aggregates = {"row count": F.count("*"), **sizes, **figures}
     observation = Observation()
     rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())).write.parquet(folder.location)
