@@ -103,7 +103,8 @@ def train(
     sizes = np.diff(bounds)
     for step in range(1, steps + 1 if len(labels) else 0):
         bags = random.integers(len(labels), size=bags_per_step)
-        slopes = gradient(parameters, instances[ranges(bounds[bags], sizes[bags])], bounds_of(sizes[bags]), labels[bags])
+        batch = instances[ranges(bounds[bags], sizes[bags])]
+        slopes = gradient(parameters, batch, bounds_of(sizes[bags]), labels[bags])
         rate = learning_rate * (1 - (step - 1) / steps) * (1 - slow**step) ** 0.5 / (1 - fast**step)
         for value, slope, mean, square in zip(parameters, slopes, means, squares):
             slope += _WEIGHT_DECAY * value

@@ -30,7 +30,9 @@ _WINDOWS = (
     "token_offset long, n_repeated long, n_tokens long, over_budget boolean, text string,"
     " loss_spans array<struct<start long, end long>>"
 )
-_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
+_DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
+)
 _ROWS_PER_BATCH = 512
 
 
@@ -79,7 +81,8 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: WindowB
     placed = scan_in_order(stored, ["conv_id"], ["place"], token_offset=sum_before(F.col("tokens"))).drop("place")
 
     # A turn near the end of its section may be history in the next, and the system turn is needed in all.
-    own, reached = (F.expr(f"(token_offset + {more}) DIV {budget.section_tokens}") for more in (0, budget.history_tokens))
+    own = F.expr(f"token_offset DIV {budget.section_tokens}")
+    reached = F.expr(f"(token_offset + {budget.history_tokens}) DIV {budget.section_tokens}")
     seated = placed.withColumn("section", F.explode(F.sequence(own, reached)))
     everything = seated.unionByName(_repeated_system_turns(stored.rows, budget))
     return _per_group(everything, ["conv_id", "section"], partial(_windows, budget), _WINDOWS)
@@ -119,7 +122,9 @@ def _repeated_system_turns(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
 
 
-def _per_group(rows: DataFrame, keys: list[str], handle: Callable[[Iterator[dict]], Iterable[dict]], ddl: str) -> DataFrame:
+def _per_group(
+    rows: DataFrame, keys: list[str], handle: Callable[[Iterator[dict]], Iterable[dict]], ddl: str
+) -> DataFrame:
     """Stream each group through ``handle`` in the order of ``token_offset``, and put ``conv_id`` before its results."""
     schema = StructType([StructField("conv_id", rows.schema["conv_id"].dataType), *StructType.fromDDL(ddl)])
     arrow_schema = to_arrow_schema(schema)

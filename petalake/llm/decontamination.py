@@ -120,11 +120,11 @@ def _united(parts: Column) -> Column:
     """The findings of several shards as one."""
 
     def absorb(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
+        all_but_last, last = F.slice(merged, 1, F.size(merged) - 1), F.try_element_at(merged, F.lit(-1))
         longer = last.withField("end_word", span["end_word"]).withField("end_byte", span["end_byte"])
         return (
             F.when(span["end_word"] <= last["end_word"], merged)
-            .when(span["first_word"] <= last["end_word"], F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer))
+            .when(span["first_word"] <= last["end_word"], F.array_append(all_but_last, longer))
             .otherwise(F.array_append(merged, span))
         )
 

@@ -83,7 +83,8 @@ class _Scanner:
         ]
         taken = np.zeros(len(words), dtype=bool)
         kept = []
-        for alignment, template in sorted(found, key=lambda match: (-match[0].score, -self._coverage(*match), match[1])):
+        found.sort(key=lambda match: (-match[0].score, -self._coverage(*match), match[1]))
+        for alignment, template in found:
             if not taken[alignment.start : alignment.end].any():
                 taken[alignment.start : alignment.end] = True
                 kept.append((alignment, template))

@@ -79,7 +79,8 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     A null text is empty and costs only its end. A model of no texts still gives every text a finite score.
     Rows are independent. Texts that the model was fitted on score somewhat better than like ones that it was not.
     """
-    return annotate(docs, batch_function(docs.sparkSession, partial(_score, model), _RESULT, _SLICE_BYTES)(whole_text()))
+    scorer = batch_function(docs.sparkSession, partial(_score, model), _RESULT, _SLICE_BYTES)
+    return annotate(docs, scorer(whole_text()))
 
 
 def _count_bytes(params: MixingParams, table: np.ndarray, batch: pa.RecordBatch) -> None:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 
@@ -45,6 +46,14 @@ class BitPredictors:
     gates: np.ndarray
 
 
+class _Runs(NamedTuple):
+    """Consecutive bits that belong to one text and gate, and how many they are."""
+
+    texts: np.ndarray
+    gates: np.ndarray
+    sizes: np.ndarray
+
+
 def code_lengths(stream: Texts, predictors: BitPredictors) -> np.ndarray:
     """The bits that each text costs. Blocks double in length, since each teaches less than the one before."""
     slots = context_hashes(stream, predictors.orders) >> np.uint32(32 - predictors.table_bits)
@@ -68,7 +77,8 @@ def code_lengths(stream: Texts, predictors: BitPredictors) -> np.ndarray:
             row[:] = logits.take(own_slots.take(positions).astype(np.intp).take(byte_of_step) + nodes)
         inputs *= LOGIT_UNIT
         runs = run_bounds(gates, texts)[:-1]
-        mixer.learn(inputs, nodes, (steps & 1).astype(np.float32), texts[runs], gates[runs], np.add.reduceat(lengths, runs))
+        bits = (steps & 1).astype(np.float32)
+        mixer.learn(inputs, nodes, bits, _Runs(texts[runs], gates[runs], np.add.reduceat(lengths, runs)))
         done += block
     return mixer.costs[np.argsort(order)]
 
@@ -85,10 +95,9 @@ class _Mixer:
         self._cell_variances = np.full_like(self._cell_errors, _REFINEMENT_INERTIA)
         self.costs = np.zeros(texts)
 
-    def learn(
-        self, inputs: np.ndarray, nodes: np.ndarray, bits: np.ndarray, texts: np.ndarray, gates: np.ndarray, sizes: np.ndarray
-    ) -> None:
-        """Charge each text for a block of ``bits``, then adapt to them. They come in runs of one text and gate."""
+    def learn(self, inputs: np.ndarray, nodes: np.ndarray, bits: np.ndarray, runs: _Runs) -> None:
+        """Charge each text for a block of ``bits``, then adapt to them."""
+        texts, gates, sizes = runs
         firsts = bounds_of(sizes)[:-1]
         weights = self._weights[texts, gates].astype(np.float32).T
         logits = sum(np.repeat(weight, sizes) * row for weight, row in zip(weights, inputs))

@@ -135,7 +135,8 @@ def _weigh(block: pa.Table, frequencies: Frequencies, text_count: int, params: D
         totals, shared = sums(weights.astype(float), bounds), sums(weights.astype(float) * is_shared, bounds)
         for text in np.flatnonzero((shared >= threshold * totals) & (shared > 0)):
             own = slice(bounds[text], bounds[text + 1])
-            packed = {"shingles": hashes[own][is_shared[own]].tobytes(), "weights": weights[own][is_shared[own]].tobytes()}
+            common = bounds[text] + np.flatnonzero(is_shared[own])
+            packed = {"shingles": hashes[common].tobytes(), "weights": weights[common].tobytes()}
             yield {
                 "node": block["node"][part.start + text].as_py(),
                 "total": totals[text],

@@ -47,7 +47,9 @@ _FORMS = {
     "iban": ("^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##", "^^## #### #### #### #### #### ###"),
     "ip": ("2001:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2001:db8:%%%%::%%%#", "fe80::%%%%:%%%%:%%%%:%%%#"),
     "national_id": ("###-##-####",),
-    "person": ("{given} {Word}", "{given} {Word}", "{given} ^. {Word}", "{given} van der {Word}", "{given} {Word}-{Word}"),
+    "person": (
+        "{given} {Word}", "{given} {Word}", "{given} ^. {Word}", "{given} van der {Word}", "{given} {Word}-{Word}",
+    ),
     "phone": (
         "(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "+## ## #### ####", "+## ### #######",
         "0## #### ####", "0# ## ## ## ##",
@@ -78,11 +80,11 @@ _CUES = {
 _LOOK_ALIKES = (
     "#", "##", "###", "19##", "#####", "##.##", "#,###", "$##.##", "#.#.#", "##:##", "19##-20##", "(19##)", "##-###",
     "on ##/##/20##", "20##-0#-1#", "{month} ##, 19##", "on ## {month} 19##", "page ###", "## {word}", "#. {Word}",
-    "version #.#", "{Word} {Word}, Version #.#", "^^^ {Word} {Word} {Word}, version #", "^^ ^^-^^ #.#", "the ^^^ {Word}",
-    "{Word}", "{Word} {Word}", "the {Word} {Word}", "{Word} {Word} {Word} {Word}", "{Word} | {Word} | {word}",
-    "{Word}: {word}", "{word} = ##", '{word} = "{word}"', "({word})", "[#]", "{word}_{word}", "{Word}!! {Word}$$$",
-    "commit " + "%" * 40, "checksum " + "%" * 32, "order ########", "ISBN 978-#-###-#####-#", "{word}{word}{word}",
-    "{Word}{word}{word}", "^" * 21, "{Word}. {Word}. ^. {Word}",
+    "version #.#", "{Word} {Word}, Version #.#", "^^^ {Word} {Word} {Word}, version #", "^^ ^^-^^ #.#",
+    "the ^^^ {Word}", "{Word}", "{Word} {Word}", "the {Word} {Word}", "{Word} {Word} {Word} {Word}",
+    "{Word} | {Word} | {word}", "{Word}: {word}", "{word} = ##", '{word} = "{word}"', "({word})", "[#]",
+    "{word}_{word}", "{Word}!! {Word}$$$", "commit " + "%" * 40, "checksum " + "%" * 32, "order ########",
+    "ISBN 978-#-###-#####-#", "{word}{word}{word}", "{Word}{word}{word}", "^" * 21, "{Word}. {Word}. ^. {Word}",
     # Card numbers and dotted addresses are left to the patterns, which can test their check digit and range.
     "#" * 16, "#### #### #### ####", "###.##.###.##", "##.###.#.###", "###.###.###.###",
 )

@@ -32,7 +32,8 @@ def pattern_spans(text: str) -> list[Span]:
         (match.span() for match in _CARD.finditer(text) if len(match[0]) >= 12 and _is_card(_digits(match[0]))),
         (match.span() for match in _PHONE.finditer(text) if 9 <= len(_digits(match[0])) <= 15),
     )
-    return sorted(((kind, *span) for kind, spans in zip(PATTERN_KINDS, found) for span in spans), key=lambda span: span[1])
+    spans = [(kind, *span) for kind, own in zip(PATTERN_KINDS, found) for span in own]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

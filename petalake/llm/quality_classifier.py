@@ -64,7 +64,9 @@ class QualityModel:
 
 
 @scratch_scope()
-def fit_quality_model(docs: DataFrame, labels: DataFrame, params: ClassifierParams = ClassifierParams()) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, params: ClassifierParams = ClassifierParams()
+) -> QualityModel:
     """Learn from a bounded sample of the documents that ``labels`` (``doc_id``, ``label`` 0 or 1) covers.
 
     Null ids and other labels teach nothing. Several labels of one id are averaged, and of several texts with

@@ -53,7 +53,8 @@ def score_unigrams(docs: DataFrame, model: UnigramModel, max_frequent: int = 1 <
     Workers hold the tokens that make up at least one ``max_frequent``-th of all, which cannot be more than that many.
     """
     frequent = model.counts.where(F.col("count") >= model.tokens / max_frequent).toArrow()
-    kernel = partial(_score_frequent, pd.Index(frequent["token"].to_numpy()), np.log10(frequent["count"].to_numpy() + 1))
+    log_counts = np.log10(frequent["count"].to_numpy() + 1)
+    kernel = partial(_score_frequent, pd.Index(frequent["token"].to_numpy()), log_counts)
     scorer = batch_function(docs.sparkSession, kernel, "n_tokens long, known long, logs double, rare array<long>")
     row, part, rest = (unused_name(docs, name) for name in ("_row", "_part", "_rest"))
     numbered = docs.withColumns({part: scorer(whole_text()), row: F.monotonically_increasing_id()})

@@ -28,7 +28,7 @@ def odd_corpus(tmp_path_factory):
         tmp_path_factory.mktemp("odd_corpus"),
         documents=rows,
         benchmark=[(10, item), (10, item), (9, item), (None, "spam spam"), (3, None), (4, "..."), (5, "1234")],
-        labels=[(0, 0), (3, 0), (6, 0), (6, 0), (7, None), (None, 1), (99, 1), *((number, 1) for number in range(8, 20))],
+        labels=[(0, 0), (3, 0), (6, 0), (6, 0), (7, None), (None, 1), (99, 1), *((key, 1) for key in range(8, 20))],
     )
 
 

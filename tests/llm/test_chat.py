@@ -24,7 +24,8 @@ def tokenizer(spark):
 def digests_of(turns):
     targets = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(targets), hashlib.sha256(targets.encode()).hexdigest()
+    turns_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, targets))
+    return len(turns), turns_digest, len(targets), loss_digest
 
 
 @given(st.lists(st.integers(1, 12), max_size=15), st.integers(-2, 20), st.integers(0, 8))
@@ -65,7 +66,7 @@ def test_control_strings_nulls_ties_and_repeats_come_back_as_defined(spark, toke
         3: [("system", "alone")],
     }
     records = [(conv, number, *turn) for conv, turns in conversations.items() for number, turn in enumerate(turns)]
-    records += [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "assistant", "a"), (None, 0, None, None)]
+    records += [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "assistant", "a"), (None, 0, None)]
     records += [(None, 1, "assistant", "a")]
     conversations[None] = [("", ""), ("assistant", "a"), ("assistant", "a"), ("user", "b"), ("user", "last")]
     found = rows_of(read_back(format_conversations(frame(spark, TURNS, records), tokenizer)))

@@ -44,7 +44,7 @@ MEASURING = {
     "language": lambda docs: language.identify_languages(docs, language.fit_language_model(docs)),
     "licenses": licenses.scan_licenses,
     "classifier": lambda docs: score_quality(docs, fitted_quality_model(docs)),
-    "mixing": lambda docs: lm_scoring.score_texts(docs, lm_scoring.fit_mixing_model(docs, lm_scoring.MixingParams((1,), 8))),
+    "mixing": lambda docs: lm_scoring.score_texts(docs, lm_scoring.fit_mixing_model(docs)),
     "unigrams": lambda docs: unigrams.score_unigrams(docs, unigrams.fit_unigrams(docs)),
     "tokens": lambda docs: bpe.encode(docs, bpe.load_tokenizer(docs.sparkSession)),
     "classes": near_duplicates.find_near_duplicates,

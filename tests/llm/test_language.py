@@ -44,9 +44,11 @@ def test_no_path_scores_higher_than_the_one_found(sequences, penalty):
 
 
 def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
-    parts = [(lang, prose(count, 50, LANGUAGES[lang])) for lang, count in (("aa", 20), ("bb", 60), ("cc", 1), ("aa", 20))]
+    sizes = (("aa", 20), ("bb", 60), ("cc", 1), ("aa", 20))
+    parts = [(lang, prose(count, 50, LANGUAGES[lang])) for lang, count in sizes]
     loanword = f"{prose(20, 51)} exüb {prose(20, 52)} 世界"
-    mixed, plain = in_order(identify_languages(documents(spark, ["😀 ".join(text for _, text in parts), loanword]), model))
+    docs = documents(spark, ["😀 ".join(text for _, text in parts), loanword])
+    mixed, plain = in_order(identify_languages(docs, model))
     assert [(span["lang"], mixed["text"][span["start"] : span["end"]] + ".") for span in mixed["lang_spans"]] == parts
     assert mixed["lang_pred"] == "bb" and 0.4 < mixed["lang_score"] < 0.7
     assert plain["lang_spans"] == [{"lang": "aa", "start": 0, "end": len(loanword)}] and plain["lang_score"] > 0.99

@@ -16,7 +16,7 @@ sequences = st.lists(st.integers(0, 3), min_size=1, max_size=10).map(np.array)
 
 def matches_in(spark, texts, **options):
     return [
-        [(match["license"], row["text"][match["start"] : match["end"]], match["coverage"]) for match in row["license_matches"]]
+        [(one["license"], row["text"][one["start"] : one["end"]], one["coverage"]) for one in row["license_matches"]]
         for row in in_order(scan_licenses(documents(spark, texts), **options))
     ]
 

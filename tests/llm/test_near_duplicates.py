@@ -41,7 +41,8 @@ def classes_by_all_pairs(texts):
         return one == other or (bags[one] & bags[other]).total() >= 0.8 * (bags[one] | bags[other]).total() > 0
 
     numbers = range(len(texts))
-    return list(least_linked(numbers, (p for p in combinations(numbers, 2) if similar(texts[p[0]], texts[p[1]]))).values())
+    links = [(one, other) for one, other in combinations(numbers, 2) if similar(texts[one], texts[other])]
+    return list(least_linked(numbers, links).values())
 
 
 def edited_corpus():
@@ -80,7 +81,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, settings, block_bytes
     expected = classes_by_all_pairs(texts)
     with configured(spark, settings):
         found = in_order(find_near_duplicates(documents(spark, texts), DedupParams(block_bytes=block_bytes)))
-    assert [(row["class_id"], row["class_size"]) for row in found] == [(label, expected.count(label)) for label in expected]
+    assert [row["class_id"] for row in found] == expected
+    assert [row["class_size"] for row in found] == [expected.count(label) for label in expected]
     assert 3 < len(set(expected[:71])) < 40
 
 

@@ -31,7 +31,12 @@ def plainly_matched(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(value)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (pattern, check) in rules.items() for m in re.finditer(pattern, text) if check(m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, check) in rules.items()
+        for match in re.finditer(pattern, text)
+        if check(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -55,7 +60,8 @@ def test_decoding_and_marginals_equal_an_enumeration_of_all_labellings(seed):
     weighted = {}
     for kinds in product((None, 0, 1), repeat=len(spans)):
         chosen = tuple((candidate, kind) for candidate, kind in enumerate(kinds) if kind is not None)
-        gaps = [(spans[b][1] - spans[a][2], x, y) for (a, x), (b, y) in zip(chosen, chosen[1:]) if spans[a][0] == spans[b][0]]
+        neighbours = zip(chosen, chosen[1:])
+        gaps = [(spans[b][1] - spans[a][2], x, y) for (a, x), (b, y) in neighbours if spans[a][0] == spans[b][0]]
         if all(gap >= 0 for gap, _, _ in gaps):
             used, touching = np.zeros(scores.shape), np.zeros(transitions.shape)
             for entity in chosen:
@@ -75,7 +81,8 @@ def test_unseen_generated_entities_are_found_with_their_exact_bounds(spark):
     texts, truth = zip(*generated_examples(600, seed=1))
     found = in_order(pii.find_personal_data(documents(spark, texts)))
     spans, certain = (
-        {(row["doc_id"], *span.values()) for row in found for span in row[column]} for column in ("spans", "pattern_spans")
+        {(row["doc_id"], *span.values()) for row in found for span in row[column]}
+        for column in ("spans", "pattern_spans")
     )
     expected = {(number, *span) for number, own in enumerate(truth) for span in own}
     assert certain <= spans
@@ -86,8 +93,8 @@ def test_masking_replaces_what_patterns_and_model_find_and_nothing_else(spark):
     masked_of_text = {
         "Écrivez à made.up@example.org, or use 192.0.2.17.": "Écrivez à [EMAIL], or use [IP].",
         "Ask Dr. Quillon Farthing about card 4111 1111 1111 1111.": "Ask Dr. [PERSON] about card [CARD].",
-        "She lives at 221 Invented Street and was born on 03/14/1962.": "She lives at [ADDRESS] and was born on [BIRTH_DATE].",
-        "Ring (202) 555-0143 or write to nobody [at] example [dot] org today.": "Ring [PHONE] or write to [EMAIL] today.",
+        "She lives at 221 Invented Street, born on 03/14/1962.": "She lives at [ADDRESS], born on [BIRTH_DATE].",
+        "Ring (202) 555-0143 or write to nobody [at] example [dot] org now.": "Ring [PHONE] or write to [EMAIL] now.",
         'set token = "00ff00ff00ff00ff00ff00ff00ff00ff" first': 'set token = "[SECRET]" first',
     }
     clean = ["Version 2.0 of the Open Widget Toolkit cost $19.99 in 1998.", prose(3000, seed=1), "", None]
@@ -96,7 +103,8 @@ def test_masking_replaces_what_patterns_and_model_find_and_nothing_else(spark):
 
 
 def test_a_model_can_be_fitted_to_a_table_of_labelled_sentences(spark):
-    records = [(f"shows badge Q-{n} at gate {n % 9}", [("badge", 12, 17)]) for n in range(100, 400)] + [("gate 7", None)]
+    records = [(f"shows badge Q-{n} at gate {n % 9}", [("badge", 12, 17)]) for n in range(100, 400)]
+    records += [("gate 7", None)]
     labelled = frame(spark, "text string, spans array<struct<kind string, start long, end long>>", records)
     examples = pii.sample_examples(labelled, max_examples=200)
     masked = pii.mask_personal_data(documents(spark, ["gate 3 lost badge Q-777"]), pii.fit_span_model(examples))

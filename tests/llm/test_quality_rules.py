@@ -45,7 +45,7 @@ def test_repeated_words_and_lines_equal_a_brute_force_count(spark):
         own = row["text"].split()
         windows = [tuple(own[start : start + 8]) for start in range(len(own) - 7)]
         seen = Counter(windows)
-        covered = {place for start, window in enumerate(windows) if seen[window] > 1 for place in range(start, start + 8)}
+        covered = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
         lines = [line for line in row["text"].split("\n") if line.strip()]
         assert (row["n_repeat_words"], row["n_dup_lines"]) == (len(covered), len(lines) - len(set(lines)))
 
@@ -63,14 +63,16 @@ def test_documents_are_rejected_just_beyond_each_limit(spark):
         sentence(distinct[:9] * 2 + distinct[9:49]),
         None,
     ]
-    assert [row["kept"] for row in in_order(assess_quality(documents(spark, texts)))] == [True, False, True, False, False]
+    verdicts = [row["kept"] for row in in_order(assess_quality(documents(spark, texts)))]
+    assert verdicts == [True, False, True, False, False]
     losing = assess_quality(documents(spark, [f"{line}\n{'y' * 30}", f"{line}\n{'y' * 31}"]), QualityRules(min_words=1))
     assert [(row["base_failed"], row["kept"]) for row in in_order(losing)] == [(False, True), (False, False)]
 
 
 def test_filtering_cleans_the_text_in_the_jvm_without_a_shuffle(spark):
     text = prose(60, seed=2)
-    records = [(1, f"Home | News | Sport\n{text}", 0, "x"), (2, " | ".join(words(60, seed=3)), 0, "y"), (3, text, 7, "z")]
+    menu = " | ".join(words(60, seed=3))
+    records = [(1, f"Home | News | Sport\n{text}", 0, "x"), (2, menu, 0, "y"), (3, text, 7, "z")]
     kept = filter_by_quality(frame(spark, "doc_id long, text string, n_chars long, kept string", records))
     assert rows_of(kept) == [(1, text, len(text), "x"), (3, text, 7, "z")]
     assert not any(node in plan_of(kept) for node in ("Exchange", "Python", "Arrow"))
