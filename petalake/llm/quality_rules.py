@@ -167,12 +167,12 @@ def _repeated_windows(words: Column, size: int) -> Column:
     """
     count = F.size(words) - (size - 1)
     starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-    hashed = F.transform(starts, lambda start: F.shiftleft(F.hash(F.slice(words, start, size)).cast("long"), 32) + start)
+    hashed = F.transform(starts, lambda at: F.shiftleft(F.hash(F.slice(words, at, size)).cast("long"), 32) + at)
     suspects = F.transform(
         _with_a_twin(hashed, lambda entry: F.shiftright(entry, 32)),
         lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"),
     )
-    windows = F.transform(suspects, lambda start: _struct(words=F.concat_ws(" ", F.slice(words, start, size)), at=start))
+    windows = F.transform(suspects, lambda at: _struct(words=F.concat_ws(" ", F.slice(words, at, size)), at=at))
     return F.sort_array(_with_a_twin(windows, lambda window: window["words"])["at"])
 
 
