@@ -1,9 +1,10 @@
 """Near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
-A shingle weighs its count in the text times ``1 + ln((1 + N) / (1 + df))``, where ``N`` is the number of distinct
-texts and ``df`` how many of them have it. Boilerplate that many texts share thus counts for little, and exact copies
-do not change any weight. Consistent weighted samples are banded to find candidates, which are linked if their exact
-weighted Jaccard similarity reaches the threshold. A class is a connected component of these links.
+A shingle that a text has ``tf`` times weighs ``(1 + ln tf) * (1 + ln((N + s) / (df + s)))``, where ``N`` is the number
+of distinct texts, ``df`` how many of them have it, and ``s`` the square root of ``N``. Boilerplate that is all over the
+corpus thus counts for less, the smoothing keeps a group of near copies from devaluing the very content it shares, and
+exact copies change no weight at all. Consistent weighted samples are banded to find candidates, which are linked if
+their exact weighted Jaccard similarity reaches the threshold. A class is a connected component of these links.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. Equal texts are
 always one class; null counts as the empty text, and a text without words matches only its exact copies.
@@ -11,6 +12,7 @@ always one class; null counts as the empty text, and a text without words matche
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -126,11 +128,12 @@ def _vectors(texts: Snapshot, params: DedupParams) -> Snapshot:
 
 def _weigh(block: pa.Table, frequencies: Frequencies, text_count: int, params: DedupParams) -> Iterator[dict]:
     sampler = WeightedSampler(params.bands * params.band_samples)
-    threshold = params.threshold - _ROUNDING
+    threshold, smoothing = params.threshold - _ROUNDING, math.sqrt(text_count)
     for part in slices_of(block["text"], SLICE_BYTES):
         hashes, counts, bounds = shingles_of(block["text"][part], params.shingle_words)
         texts_with = frequencies.of(hashes)
-        weights = (counts * (1 + np.log((1 + text_count) / (1 + texts_with)))).astype(np.float32)
+        rarity = 1 + np.log((text_count + smoothing) / (texts_with + smoothing))
+        weights = ((1 + np.log(counts)) * rarity).astype(np.float32)
         is_shared = texts_with > 1
         totals, shared = sums(weights.astype(float), bounds), sums(weights.astype(float) * is_shared, bounds)
         for text in np.flatnonzero((shared >= threshold * totals) & (shared > 0)):

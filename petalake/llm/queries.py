@@ -97,8 +97,9 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with the least id, and the number, of the documents that are its exact or near copies."""
-    return find_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "class_id", "class_size")
+    """Each document with the least id among its exact and near copies, and whether it is the one to keep."""
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
+    return find_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "class_id", kept)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

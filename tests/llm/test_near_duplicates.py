@@ -33,9 +33,11 @@ def classes_by_all_pairs(texts):
 
     bags = {text: shingles(text) for text in set(texts)}
     frequency = Counter(shingle for bag in bags.values() for shingle in bag)
+    smoothing = math.sqrt(len(bags))
     for bag in bags.values():
         for shingle in bag:
-            bag[shingle] *= 1 + math.log((1 + len(bags)) / (1 + frequency[shingle]))
+            rarity = 1 + math.log((len(bags) + smoothing) / (frequency[shingle] + smoothing))
+            bag[shingle] = (1 + math.log(bag[shingle])) * rarity
 
     def similar(one, other):
         return one == other or (bags[one] & bags[other]).total() >= 0.8 * (bags[one] | bags[other]).total() > 0
@@ -51,11 +53,11 @@ def edited_corpus():
     family = [words(150, seed=0)]
     for number in range(70):
         copy = list(draw.choice(family))
-        for _ in range(draw.randint(1, 2)):
+        for _ in range(draw.randint(1, 4)):
             copy[draw.randrange(150)] = f"edit{number}"
         family.append(copy)
     boilerplate = [f"{prose(60, seed=1)} {prose(15, seed)}" for seed in range(10, 40)]
-    odd = ["", "", "?!", "...", "two words", "Two, words!", "two words more", "la " * 50, "la " * 55, "la " * 90]
+    odd = ["", "", "?!", "...", "two words", "Two, words!", "two words more", "la " * 50, "la " * 55, "la " * 900]
     return [*map(" ".join, family), *boilerplate, *odd, *[prose(40, seed=2)] * 30, prose(40, seed=2).upper()]
 
 
