@@ -33,7 +33,8 @@ def export_copies(
 def check_copies(copies: Mapping[str, DataFrame], folder: str, run: JobRun) -> None:
     """Emit a quality event per copy: it must have rows, and its files must name the required columns."""
     for route, copy in copies.items():
-        columns = copy.columns if route == CATALOG_ROUTE else stored_columns(copy.sparkSession, f"{folder}/{route}", route)
+        in_catalog = route == CATALOG_ROUTE
+        columns = copy.columns if in_catalog else stored_columns(copy.sparkSession, f"{folder}/{route}", route)
         complete = set(FLOWER_COLUMNS) <= set(columns)
         # A copy that lacks a column may not be readable at all.
         checks = {"required_columns": complete} | ({"not_empty": not copy.isEmpty()} if complete else {})

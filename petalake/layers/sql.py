@@ -174,7 +174,7 @@ SELECT unnest(['parquet', 'csv', 'json', 'sql']) AS route, * FROM (
 
 FILE_LEDGER = f"""
 SELECT file_id, path,
-       CASE WHEN original <> file_id THEN 'repeat' WHEN lines[1] = {_HEADER} THEN 'loaded' ELSE 'refused' END AS outcome,
+       if(original <> file_id, 'repeat', if(lines[1] = {_HEADER}, 'loaded', 'refused')) AS outcome,
        nullif(original, file_id) AS repeat_of, if(original = file_id, coalesce(line_count, 0), 0) AS bronze_rows
 FROM (SELECT *, first(file_id) OVER (PARTITION BY path, content ORDER BY arrived_at, file_id) AS original
       FROM ({_FILES}) WHERE file_format = 'csv')

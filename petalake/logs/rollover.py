@@ -1,23 +1,33 @@
 """Numbered log indices that roll over by age or size.
 
 Each boundary depends on the one before, which looks like a job for a single pass in order. Instead,
-every document first learns where the next index would begin if it opened one itself; the real
-boundaries are then the path along those links from the first document.
+totals per block of time show which few blocks can hold a boundary, and every other block shrinks to
+one row. Each remaining row then learns where the next index would begin if it opened one itself; the
+real boundaries are the path along those links from the first document.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from petalake.functions.numbers import whole_quotient
 from petalake.functions.times import DAY, MICROSECOND
 from petalake.logs.store import GIGABYTE, text_bytes
 from petalake.operators.chains import follow_path
 from petalake.operators.ordered import position, scan_in_order, sum_before
+from petalake.schemas import LONG, schema_of
+from petalake.sources.inputs import literal_rows
 from petalake.sources.scratch import Snapshot, snapshot
 
+# Bounds the totals that are collected and the block numbers that are broadcast.
+_BLOCKS = 65_536
+
 
 def rolled_indices(documents: DataFrame, max_age: timedelta = DAY, max_bytes: int = GIGABYTE) -> DataFrame:
     """One row per index: its number, time span, documents and size, and whether it is the one still written.
@@ -28,28 +38,60 @@ def rolled_indices(documents: DataFrame, max_age: timedelta = DAY, max_bytes: in
     if max_age <= timedelta(0) or max_bytes <= 0:
         raise ValueError("The age and size limits of an index must be above 0")
     size = F.col("size")
-    sized = documents.select("log_id", "received_at", text_bytes().alias("size"))
-    numbered = scan_in_order(sized, [], ["received_at", "log_id"], node=position(), bytes_before=sum_before(size))
-    arrivals = snapshot(numbered.drop("log_id"))
+    scans = {"node": position(), "bytes_before": sum_before(size), "docs_before": sum_before(F.col("docs"))}
+    with snapshot(near_boundaries(documents, max_age, max_bytes)) as condensed:
+        arrivals = snapshot(scan_in_order(condensed, [], ["time", "log_id"], **scans).drop("log_id"))
     openers = follow_path(_next_openers(arrivals, max_age, max_bytes), start=1)
-    # The running figures of an index's first and last document say everything about it.
+    # The running figures of an index's first and last row say everything about it.
     ends = arrivals.rows.join(_index_ends(openers, arrivals.row_count), "node")
     return ends.groupBy("index_number").agg(
-        F.min("received_at").alias("opened_at"),
-        F.max("received_at").alias("last_received"),
-        (F.max("node") - F.min("node") + 1).alias("doc_count"),
+        F.timestamp_micros(F.min("time")).alias("opened_at"),
+        F.timestamp_micros(F.max("time")).alias("last_received"),
+        (F.max(F.col("docs_before") + F.col("docs")) - F.min("docs_before")).alias("doc_count"),
         (F.max(F.col("bytes_before") + size) - F.min("bytes_before")).alias("text_bytes"),
         (F.col("index_number") == openers.row_count).alias("is_write_index"),
     )
 
 
+def near_boundaries(documents: DataFrame, max_age: timedelta, max_bytes: int, blocks: int = _BLOCKS) -> DataFrame:
+    """``time``, ``size`` and ``docs``: per document where an index may open in its block, and else per block."""
+    sized = documents.select("log_id", F.unix_micros("received_at").alias("time"), text_bytes().alias("size"))
+    first, last = sized.agg(F.zeroifnull(F.min("time")), F.zeroifnull(F.max("time"))).first()
+    placed = sized.withColumn("block", whole_quotient(F.col("time") - first, F.lit((last - first) // blocks + 1)))
+    figures = (F.min("time").alias("start"), F.max("time").alias("time"), F.sum("size").alias("size"))
+    totals = snapshot(placed.groupBy("block").agg(*figures, F.count("*").alias("docs"))).rows
+    possible = _blocks_with_boundaries(sorted(totals.collect()), max_age // MICROSECOND, max_bytes)
+    chosen = F.broadcast(literal_rows(documents.sparkSession, zip(possible), schema_of(block=LONG)))
+    single = placed.join(chosen, "block", "semi").withColumn("docs", F.lit(1))
+    return single.unionByName(totals.join(chosen, "block", "anti"), allowMissingColumns=True).drop("block", "start")
+
+
+def _blocks_with_boundaries(totals: Sequence[Row], max_age: int, max_bytes: int) -> list[int]:
+    """Follow the earliest and the latest block in which each index can open. They drift apart only slowly."""
+    end_times = [block.time for block in totals]
+    bytes_before = [0, *accumulate(block.size for block in totals)]
+    possible: list[Row] = []
+    earliest = latest = listed = 0
+    while earliest < len(totals):
+        by_age, by_size = totals[earliest].start + max_age, bytes_before[earliest] + max_bytes
+        following = min(bisect_left(end_times, by_age), bisect_left(bytes_before, by_size) - 1)
+        if following <= earliest or latest >= len(totals):
+            possible += totals[max(earliest, listed) :]
+            break
+        possible += totals[max(earliest, listed) : latest + 1]
+        by_age, by_size = end_times[latest] + max_age, bytes_before[latest + 1] + max_bytes
+        earliest, listed = following, latest + 1
+        latest = min(bisect_left(end_times, by_age), bisect_left(bytes_before, by_size))
+    return [block.block for block in possible]
+
+
 def _next_openers(arrivals: Snapshot, max_age: timedelta, max_bytes: int) -> DataFrame:
     """For each document, the first one that an index opened by it would have no room for.
 
     Documents and their limits are laid out on a time axis and on a bytes axis. Counting the
     documents before each limit replaces a range join.
     """
-    axes = [(F.unix_micros("received_at"), max_age // MICROSECOND), (F.col("bytes_before"), max_bytes)]
+    axes = [(F.col("time"), max_age // MICROSECOND), (F.col("bytes_before"), max_bytes)]
     points = (
         F.struct(F.lit(axis).alias("axis"), (start + offset).alias("at"), F.lit(int(offset == 0)).alias("documents"))
         for axis, (start, limit) in enumerate(axes)

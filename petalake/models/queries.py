@@ -127,7 +127,8 @@ def batch_inference(
 
     Any other ``input_table`` is a table of the warehouse or of Spark's catalog.
     """
-    inputs = {input_table: read_input_as_stored(spark, data_dir, input_table)} if input_table == "scoring_samples" else {}
+    is_input = input_table == "scoring_samples"
+    inputs = {input_table: read_input_as_stored(spark, data_dir, input_table)} if is_input else {}
     warehouse = Warehouse(spark, output, inputs)
     rows = _training_rows(spark, data_dir)
     training.ensure_released(ModelStore(warehouse), rows, "measurements", run_time, params, model_name)
@@ -163,7 +164,8 @@ def model_backtest(
     warehouse = Warehouse(spark, output)
     store = ModelStore(warehouse)
     run_id = training.train_final_model(store, _training_rows(spark, data_dir), "measurements", run_time, params=params)
-    rescored = backtest.rescore(read_input(spark, data_dir, "scored_history"), store.load(store.find_by_run(run_id).uri))
+    stored = store.load(store.find_by_run(run_id).uri)
+    rescored = backtest.rescore(read_input(spark, data_dir, "scored_history"), stored)
     return backtest.compare_with_earlier(warehouse.publish("backtest_predictions", rescored))
 
 

@@ -45,10 +45,11 @@ def profile_run(
 
 def feature_profiles(scored: DataFrame) -> DataFrame:
     """Per feature: its statistics, its correlation with each feature, its histogram, and its figures by class."""
+    other = F.col("feature_b")
     correlations = (
         profile.correlation_matrix(scored, FEATURES)
         .groupBy(F.col("feature_a").alias("feature"))
-        .agg(*(F.max(F.when(F.col("feature_b") == name, F.col("correlation"))).alias(f"corr_{name}") for name in FEATURES))
+        .agg(*(F.max(F.when(other == name, F.col("correlation"))).alias(f"corr_{name}") for name in FEATURES))
     )
     counts = F.sort_array(F.collect_list(F.struct("bin", "value_count")))["value_count"]
     histograms = profile.histogram(scored, FEATURES, _BINS).groupBy("feature").agg(counts.alias("histogram"))
@@ -58,7 +59,8 @@ def feature_profiles(scored: DataFrame) -> DataFrame:
     by_class = rank_values(count_values(finite_values(scored, FEATURES, [_CLASS]), by), by).groupBy(*by)
     mean = F.sum(F.col("value") * F.col("copies")) / copies
     figures = by_class.agg(copies.alias("value_count"), mean.alias("mean"), *exact_quantiles(QUARTILES))
-    classes = figures.groupBy("feature").agg(F.sort_array(F.collect_list(F.struct(figures.columns[1:]))).alias("classes"))
+    in_order = F.sort_array(F.collect_list(F.struct(figures.columns[1:])))
+    classes = figures.groupBy("feature").agg(in_order.alias("classes"))
 
     parts = (profile.describe(scored, FEATURES), correlations, histograms, classes)
     if_empty = {"histogram": F.array_repeat(F.lit(0), _BINS), "classes": F.array()}

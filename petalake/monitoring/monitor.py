@@ -109,7 +109,8 @@ class Monitor:
     def _announce(self, call: Mapping[str, Any]) -> None:
         if not self._webhook_url:
             return
-        row = self.spark.range(0, 1, 1, 1).select(F.inline(F.array(F.from_json(F.lit(json.dumps(call)), MONITOR_CALLS))))
+        parsed = F.from_json(F.lit(json.dumps(call)), MONITOR_CALLS)
+        row = self.spark.range(0, 1, 1, 1).select(F.inline(F.array(parsed)))
         for call_id, payload in alert_cards(row).select("call_id", "payload").collect():
             _, outcome, status, error = posting.attempt(self._post, self._webhook_url, call_id, payload)
             if outcome == posting.DELIVERED:

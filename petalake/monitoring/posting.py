@@ -34,7 +34,8 @@ class WebhookClient:
         self._connection = None
         path = urlunsplit(urlsplit(url)._replace(scheme="", netloc=""))
         try:
-            connection.request("POST", path, body.encode(), {"Content-Type": "application/json", "Idempotency-Key": key})
+            headers = {"Content-Type": "application/json", "Idempotency-Key": key}
+            connection.request("POST", path, body.encode(), headers)
             response = connection.getresponse()
             response.read()
         except Exception as error:

@@ -16,7 +16,7 @@ from petalake.sources.warehouse import Warehouse
 def loads_of(
     warehouse: Warehouse, job: str, data_dir: str, table: str, column: str, count: int
 ) -> list[tuple[Load, DataFrame]]:
-    """The input ``table`` as named loads: ``count`` of about equal size for the files that each run of ``job`` found new.
+    """The input ``table`` as named loads: ``count`` of like size for the files that each run of ``job`` found new.
 
     Loads are ascending ranges of ``column``. Rows with equal values stay together, and rows without one go with
     the first load. Names and cuts are kept in the warehouse, so a file that is offered again, after a stop or

@@ -21,12 +21,18 @@ from petalake.sources.inputs import literal_rows
 from petalake.sources.warehouse import Warehouse
 
 # How each layer is made from the table before it, and the rule it must meet to be published.
-_STAGES = ((lambda rows: rows, checks.row_count(at_least=1)), (clean_rows, ENOUGH_ROWS), (species_summary, ONE_ROW_PER_SPECIES))
+_STAGES = (
+    (lambda rows: rows, checks.row_count(at_least=1)),
+    (clean_rows, ENOUGH_ROWS),
+    (species_summary, ONE_ROW_PER_SPECIES),
+)
 
-_RECEIVED = schema_of(position=INT, stage=STRING, kind=STRING, theme_color=STRING, record_count=LONG, tables_published=INT)
+_RECEIVED = schema_of(
+    position=INT, stage=STRING, kind=STRING, theme_color=STRING, record_count=LONG, tables_published=INT
+)
 
 
-def run_strictly(warehouse: Warehouse, monitor: Monitor, source: str = "measurements", tables: Sequence[str] = LAYERS) -> None:
+def run_strictly(warehouse: Warehouse, monitor: Monitor, source: str, tables: Sequence[str] = LAYERS) -> None:
     """Publish the layers in order. The first that fails its rule is not published, and raises ``QualityError``."""
     for before, table, (derive, rule) in zip((source, *tables), tables, _STAGES):
         with monitor.job(table, input_table=before) as run:

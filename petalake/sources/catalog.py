@@ -29,7 +29,10 @@ def define_view(
 
     def select(lacking: Sequence[str], source: str) -> str:
         values = ("NULL" if column.name in lacking else quoted(column.name) for column in schema)
-        casts = (f"CAST({value} AS {to.dataType.simpleString()}) AS {quoted(to.name)}" for value, to in zip(values, schema))
+        casts = (
+            f"CAST({value} AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+            for value, column in zip(values, schema)
+        )
         return f"SELECT {', '.join(casts)} FROM {source}"
 
     def files(group: Sequence[str]) -> str:

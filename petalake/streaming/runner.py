@@ -34,7 +34,7 @@ def read_stream(
     files_per_batch: int = MAX_FILES_PER_BATCH,
     **options: str,
 ) -> DataFrame:
-    """The files that appear in ``folder``, under a declared schema. None is too old, as by Spark's default it can be."""
+    """The files that appear in ``folder``, under a declared schema. Unlike by Spark's default, none is too old."""
     reader = spark.readStream.format(file_format).schema(schema)
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **options).load(folder)
 

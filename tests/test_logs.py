@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from petalake.logs import parsing, queries, sql
 from petalake.logs.files import read_log_files
 from petalake.logs.levels import RoutingRules
-from petalake.logs.rollover import rolled_indices
+from petalake.logs.rollover import near_boundaries, rolled_indices
 from petalake.logs.store import LogStore
 from petalake.logs.traces import errors_with_details
 from petalake.schemas import LOG_DOCUMENTS
@@ -133,3 +133,20 @@ def test_rollover_by_age_and_size_equals_a_pass_in_order(spark):
 
     documents = [{"received_at": time, "log_id": i, "message": "é" * (size // 2)} for time, i, size in arrivals]
     assert rows_of(rolled_indices(frame(spark, LOG_DOCUMENTS, reversed(documents)), max_age, 150)) == expected
+
+
+@pytest.mark.parametrize(("hours", "max_bytes"), [(20, 10**9), (999, 9_000), (20, 10_000)])
+def test_few_documents_are_looked_at_singly_but_every_opener_is(spark, hours, max_bytes):
+    random = Random(8)
+    arrivals = sorted((at(minutes=random.randrange(6000)), i, random.choice((0, 2, 10, 40))) for i in range(4000))
+    openers, held = [], 0
+    for arrival in arrivals:
+        if not openers or arrival[0] - openers[-1][0] >= timedelta(hours=hours) or held >= max_bytes:
+            openers.append(arrival)
+            held = 0
+        held += arrival[2]
+    documents = [{"received_at": time, "log_id": i, "message": "x" * size} for time, i, size in arrivals]
+    condensed = near_boundaries(frame(spark, LOG_DOCUMENTS, documents), timedelta(hours=hours), max_bytes, blocks=500)
+    log_ids, counts = zip(*rows_of(condensed, "log_id", "docs"))
+    assert {log_id for _, log_id, _ in openers} <= set(log_ids)
+    assert len(set(log_ids)) < 400 and sum(counts) == 4000

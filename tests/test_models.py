@@ -110,7 +110,8 @@ def test_copies_count_as_rows_so_separable_points_are_certain(spark):
 
 @pytest.mark.parametrize(("share", "sizes"), [(2.0, [1, 99, 900]), (0.1, [1, 10, 90])])
 def test_a_large_training_set_is_thinned_alike_in_every_class(spark, share, sizes):
-    rows = spark.range(1000).selectExpr("double(id % 7) AS x", "if(id = 0, 'rare', if(id < 100, 'few', 'many')) AS label")
+    label = "if(id = 0, 'rare', if(id < 100, 'few', 'many')) AS label"
+    rows = spark.range(1000).selectExpr("double(id % 7) AS x", label)
     cells = count_cells(rows, quantile_bins(rows, ["x"]), ["label"])
     assert values_of(rows_to_fit(cells, "label", share, seed=1).groupBy("label").count(), "count") == sizes
 

@@ -96,14 +96,16 @@ def test_failed_posts_are_recorded_and_only_they_are_tried_again(spark, warehous
 
 def test_posts_carry_the_card_and_its_key_over_one_connection(monkeypatch):
     connect = MagicMock()
-    connect.return_value.getresponse.side_effect = [MagicMock(status=503), MagicMock(status=200)] + [BrokenPipeError] * 2
+    answers = [MagicMock(status=503), MagicMock(status=200), BrokenPipeError, BrokenPipeError]
+    connect.return_value.getresponse.side_effect = answers
     monkeypatch.setattr("http.client.HTTPSConnection", connect)
     monkeypatch.setattr("urllib.request.getproxies", dict)
     post = posting.WebhookClient()
     assert [post(WEBHOOK, '{"a": "é"}', "17", 10.0) for _ in range(2)] == [503, 200]
     connect.assert_called_once_with("chat.invalid", None, timeout=10.0)
     method, path, body, headers = connect.return_value.request.call_args.args
-    assert (method, path, body.decode(), headers["Idempotency-Key"]) == ("POST", "/hooks/made-up-token", '{"a": "é"}', "17")
+    assert (method, path, body.decode()) == ("POST", "/hooks/made-up-token", '{"a": "é"}')
+    assert headers["Idempotency-Key"] == "17"
 
     with pytest.raises(BrokenPipeError):
         post(WEBHOOK, "{}", "18", 10.0)
@@ -131,7 +133,8 @@ def test_a_silent_webhook_is_not_waited_for_card_after_card(spark, warehouse):
         raise TimeoutError
 
     cards = frame(spark, "call_id long, payload string", [(call_id, "{}") for call_id in range(9)])
-    errors = values_of(deliver_cards(cards, warehouse.table("deliveries"), WEBHOOK, connections=1, post=silent), "error")
+    ledger = deliver_cards(cards, warehouse.table("deliveries"), WEBHOOK, connections=1, post=silent)
+    errors = values_of(ledger, "error")
     assert [error.startswith("not tried") for error in errors] == [False] * 3 + [True] * 6
 
 

@@ -23,7 +23,9 @@ def run(spark, tmp_path):
 
     def run_query(name, **tables):
         records = {
-            table: [{INPUT_SCHEMAS[table].names[0]: key, **dict(zip(names.split(), row))} for key, row in enumerate(rows)]
+            table: [
+                {INPUT_SCHEMAS[table].names[0]: key, **dict(zip(names.split(), row))} for key, row in enumerate(rows)
+            ]
             for table, (names, rows) in tables.items()
         }
         return QUERIES[name](spark, write_inputs(tmp_path / str(next(folders)), **records))
@@ -32,7 +34,8 @@ def run(spark, tmp_path):
 
 
 def test_statuses_are_counted_as_written_and_ties_go_by_code_point(run):
-    rows = [("app.monitoring", status) for status in ("failed", "Success", "Started", "Started", None)] + [("app", "Success")]
+    rows = [("app.monitoring", status) for status in ("failed", "Success", "Started", "Started", None)]
+    rows += [("app", "Success")]
     found = run("dash_status_overview", log_documents=("logger pipeline_status", rows))
     assert_rows(found, [("Started", 2, 1), ("Success", 1, 2), ("failed", 1, 3)])
 
@@ -46,7 +49,8 @@ def test_the_sixth_table_of_a_day_drops_out_and_only_whole_words_match(run):
 
 
 def test_a_message_with_both_words_counts_once(run):
-    rows = [(at(0), "b", "Started, completed"), (at(0), "a", "started"), (at(0), "b", "restarted"), (at(0), None, "started")]
+    messages = [("b", "Started, completed"), ("a", "started"), ("b", "restarted"), (None, "started")]
+    rows = [(at(0), *message) for message in messages]
     found = run("dash_execution_timeline", log_documents=("logged_at pipeline_name message", rows))
     assert_rows(found, [(at(0), "a", 1, 1), (at(0), "b", 1, 2)])
 
@@ -60,7 +64,8 @@ def test_metrics_rank_by_their_rounded_mean_of_finite_values(run):
 
 def test_jobs_rank_by_errors_and_warnings_together(run):
     rows = [("z", "warning"), ("z", "WARN"), ("z", "error"), ("a", "FATAL"), (None, "ERROR")]
-    found = run("dash_error_table", log_documents=("pipeline_name level", rows + [(job, "ERROR") for job in "abcdefghij"]))
+    rows += [(job, "ERROR") for job in "abcdefghij"]
+    found = run("dash_error_table", log_documents=("pipeline_name level", rows))
     others = [(job, "ERROR", 1, 1, place) for place, job in enumerate("abcdefghi", 2)]
     assert_rows(found, [("z", "WARN", 2, 3, 1), ("z", "ERROR", 1, 3, 1), *others])
 
@@ -125,13 +130,15 @@ def test_scoring_takes_production_then_one_of_the_last_three_runs(run):
         for name, flags in saved.items()
         for day, flag in enumerate(flags)
     ]
-    changes = [("staged", 1, "Production"), ("staged", 2, "Production"), ("staged", 2, "Archived"), ("stale", 2, "Production")]
+    changes = [("staged", 1, "Production"), ("staged", 2, "Production"), ("staged", 2, "Archived")]
+    changes += [("stale", 2, "Production")]
     found = run(
         "scoring_model_resolution",
         model_runs=("run_id model_name start_time artifacts", runs),
         stage_changes=("changed_at model_name version stage", [(at(9), *change) for change in changes]),
     )
-    assert_rows(found, [("staged", "stage", 1, "staged0"), ("recent", "recent_run", 2, "recent1"), ("stale", "none", None, None)])
+    taken = [("staged", "stage", 1, "staged0"), ("recent", "recent_run", 2, "recent1")]
+    assert_rows(found, [*taken, ("stale", "none", None, None)])
 
 
 def test_of_a_repeated_column_the_first_decides_whether_it_is_numeric(run):
