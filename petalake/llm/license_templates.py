@@ -84,7 +84,7 @@ _VERSIONED_TITLES = {
     "Apache": ("Apache License", ("1.1", "2.0")),
     "EPL": ("Eclipse Public License", ("1.0", "2.0")),
     "GFDL": ("GNU Free Documentation License", ("1.2", "1.3")),
-    "GPL": ("GNU General Public License", ("2.0", "3.0")),
+    "GPL": ("GNU General Public License", ("1.0", "2.0", "3.0")),
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
     "MPL": ("Mozilla Public License", ("1.1", "2.0")),
 }

@@ -23,7 +23,7 @@ from petalake.llm import semi_crf
 from petalake.llm.arrays import records
 from petalake.llm.documents import annotate, revise, whole_text
 from petalake.llm.pii_examples import Example, generated_examples
-from petalake.llm.pii_patterns import Span, pattern_spans
+from petalake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from petalake.llm.span_features import Candidates
 from petalake.llm.tasks import batch_function
 from petalake.llm.texts import Texts, byte_class
@@ -79,8 +79,8 @@ def default_span_model() -> SpanModel:
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add ``pattern_spans`` and ``spans``, each by kind, start and excluded end in code points, in order of start.
 
-    ``spans`` holds all pattern spans, which come first on equal starts, and those of the model that lie within none
-    of them. A null or empty text has no spans. Rows are independent.
+    ``spans`` holds all pattern spans, and those of the model that lie within none of them. Equal starts go in the
+    order of ``PATTERN_KINDS``, other kinds last. A null or empty text has no spans. Rows are independent.
     """
     kernel = partial(_list_spans, model or default_span_model())
     finder = batch_function(docs.sparkSession, kernel, f"pattern_spans {_SPANS}, spans {_SPANS}")
@@ -117,7 +117,7 @@ def _joined(certain: list[Span], learned: list[Span]) -> list[Span]:
     starts = [start for _, start, _ in certain]
     reaches = list(accumulate((end for _, _, end in certain), max, initial=0))
     added = [(kind, start, end) for kind, start, end in learned if end > reaches[bisect_right(starts, start)]]
-    return sorted(certain + added, key=lambda span: span[1])
+    return sorted(certain + added, key=lambda span: (span[1], (*PATTERN_KINDS, span[0]).index(span[0])))
 
 
 def _list_spans(model: SpanModel, column: pa.Array) -> pa.Array:

@@ -11,6 +11,8 @@ import re
 import string
 from collections.abc import Iterator
 
+from petalake.llm.pii_patterns import is_card_number
+
 # A text and its entities, each by type, start and excluded end in code points.
 Example = tuple[str, list[tuple[str, int, int]]]
 
@@ -33,12 +35,14 @@ _CHOICES = {
     "small": "a an and are as at be by for from he in is it of on only that the this to was with "
     "das der die für in mit und von zu de des du et la le les pour qui un con el en los para por que y",
 }
+_CARD_FORMS = ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####")
 _FORMS = {
     "address": (
         "## {Word} {road}", "### {Word} {road}", "#### {Word} {Word} {road}", "# {Word} {road}", "## {via} {Word}",
         "## {via} de la {Word}", "PO Box ####",
     ),
     "birth_date": ("##/##/19##", "19##-0#-1#", "##.0#.19##", "{month} ##, 19##", "## {month} 19##", "# {month} 200#"),
+    "card": _CARD_FORMS,
     "email": (
         "{word}@{word}.{tld}", "{word}.{word}@{word}.{tld}", "{word}_##@{word}.{word}.{tld}",
         "{word}.##@{word}#.{word}.{tld}", "{word} [at] {word} [dot] {tld}", "{word}(at){word}(dot){tld}",
@@ -65,6 +69,7 @@ _CUED_FORMS = {
 _CUES = {
     "address": ("lives at ", "Address: ", "send it to "),
     "birth_date": ("born ", "born on ", "date of birth: ", "DOB: ", "geboren am "),
+    "card": ("card ", "Visa ", ""),
     "email": ("Email: ", "write to ", "contact "),
     "iban": ("IBAN ", "IBAN: ", "account "),
     "ip": ("from ", "host "),
@@ -84,9 +89,10 @@ _LOOK_ALIKES = (
     "the ^^^ {Word}", "{Word}", "{Word} {Word}", "the {Word} {Word}", "{Word} {Word} {Word} {Word}",
     "{Word} | {Word} | {word}", "{Word}: {word}", "{word} = ##", '{word} = "{word}"', "({word})", "[#]",
     "{word}_{word}", "{Word}!! {Word}$$$", "commit " + "%" * 40, "checksum " + "%" * 32, "order ########",
-    "ISBN 978-#-###-#####-#", "{word}{word}{word}", "{Word}{word}{word}", "^" * 21, "{Word}. {Word}. ^. {Word}",
-    # Card numbers and dotted addresses are left to the patterns, which can test their check digit and range.
-    "#" * 16, "#### #### #### ####", "###.##.###.##", "##.###.#.###", "###.###.###.###",
+    "ISBN 978-#-###-#####-#", "{word}{word}{word}", "{Word}{word}{word}", "^" * 21, "{Word}. {Word}. ^. {Word}", '"{Word}"', '"{Word} {Word}"', '"##{word}"',
+    "(C) 20## {Word} {Word} {Word}", "date 19##-0#-1#", "{Word} {small} {Word} {Word}",
+    # Card numbers with a wrong check digit, and dotted addresses, which are left to the pattern that tests their range.
+    *_CARD_FORMS * 4, "###.##.###.##", "##.###.#.###", "###.###.###.###",
 )
 _SYLLABLES = [
     onset + vowel + coda
@@ -103,12 +109,13 @@ def generated_examples(count: int, seed: int = 0) -> Iterator[Example]:
         noisy = draw.random() < 0.08
         text, entities = _running_text(draw, noisy, capital=True), []
         for _ in range(draw.randint(1, 2)):
-            if draw.random() < 0.45:
-                text += _filled(draw.choice(_LOOK_ALIKES), draw)
+            if draw.random() < 0.55:
+                text += _value(draw.choice(_LOOK_ALIKES), draw, is_card=False)
             else:
                 kind = draw.choice([*_FORMS, *_CUED_FORMS, "secret"])
                 cue = draw.choice(_CUES[kind]) if kind == "birth_date" or draw.random() < 0.55 else ""
-                value = _filled(draw.choice(_FORMS[kind] + (_CUED_FORMS.get(kind, ()) if cue else ())), draw)
+                forms = _FORMS[kind] + (_CUED_FORMS.get(kind, ()) if cue else ())
+                value = _value(draw.choice(forms), draw, is_card=kind == "card")
                 entities.append((kind, len(text + cue), len(text + cue + value)))
                 text += cue + value + '"' * cue.endswith('"')
             ending = draw.choice([" ", " ", " ", ", ", ". "])
@@ -127,6 +134,13 @@ def _running_text(draw: random.Random, noisy: bool, capital: bool) -> str:
     return text
 
 
+def _value(form: str, draw: random.Random, is_card: bool) -> str:
+    """A value of ``form`` that has a card's check digit exactly if it is meant to be one."""
+    while is_card_number(value := _filled(form, draw)) != is_card:
+        continue
+    return value
+
+
 def _filled(form: str, draw: random.Random) -> str:
     def value(slot: re.Match) -> str:
         if slot[1] is None:

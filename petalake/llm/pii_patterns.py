@@ -29,7 +29,7 @@ def pattern_spans(text: str) -> list[Span]:
     found = (
         _emails(text),
         (match.span() for match in addresses if all(map(_fits_a_byte, match[0].split(".")))),
-        (match.span() for match in _CARD.finditer(text) if len(match[0]) >= 12 and _is_card(_digits(match[0]))),
+        (match.span() for match in _CARD.finditer(text) if len(match[0]) >= 12 and is_card_number(match[0])),
         (match.span() for match in _PHONE.finditer(text) if 9 <= len(_digits(match[0])) <= 15),
     )
     spans = [(kind, *span) for kind, own in zip(PATTERN_KINDS, found) for span in own]
@@ -55,7 +55,9 @@ def _fits_a_byte(number: str) -> bool:
     return not number[:-3].strip("0") and int(number[-3:]) <= 255
 
 
-def _is_card(digits: str) -> bool:
+def is_card_number(text: str) -> bool:
+    """Whether the digits in ``text`` are 12 to 19 and pass Luhn's test."""
+    digits = _digits(text)
     if not 12 <= len(digits) <= 19:
         return False
     return (sum(map(int, digits[::-2])) + sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])) % 10 == 0

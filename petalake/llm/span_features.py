@@ -49,7 +49,6 @@ class Candidates:
         self._glued = starts == np.roll(ends, 1)
         first_of_line = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
         self._lines = np.bincount(first_of_line, minlength=len(starts) + 1)[:-1].cumsum()
-        self._digit_places = np.flatnonzero(data - np.uint8(ord("0")) < 10)
         traits = np.bitwise_or.reduceat(texts.mapped(_TRAITS) * in_word, starts)
         accented_capital = (self._initial == 0xC3) & (data[starts + 1] < 0x9F)
         capital = (self._initial - np.uint8(ord("A")) < 26) | accented_capital
@@ -95,9 +94,10 @@ class Candidates:
             layout[unfinished] = layout[unfinished] * GOLDEN + 16 * shape + size
             marks[unfinished] |= (shapes[tokens] < 128).astype(np.uint64) << shapes[tokens] % 64
 
-        digits = np.searchsorted(self._digit_places, ends[lasts]) - np.searchsorted(self._digit_places, starts[firsts])
-        size = np.searchsorted(_LENGTH_CLASSES, ends[lasts] - starts[firsts], side="right")
         content = self.tokens.texts.content
+        digits, checks_out = _digit_figures(content, starts[firsts], ends[lasts])
+        like_a_card = checks_out & (digits >= 12) & (digits <= 19)
+        size = np.searchsorted(_LENGTH_CLASSES, ends[lasts] - starts[firsts], side="right")
         opening = np.ndarray(len(content), "<u4", content + bytes(4), strides=(1,))[starts[firsts]]
         before = [at(words, firsts - distance) for distance in (1, 2, 3)]
         left, right = (at(shapes, firsts - 1), self._glued[firsts]), at(joints, lasts + 1)
@@ -107,6 +107,9 @@ class Candidates:
             (layout,),
             (marks,),
             (marks, digits),
+            (like_a_card, outline),
+            (like_a_card, layout),
+            (like_a_card, digits),
             (size, digits > 0),
             (shapes[firsts], shapes[lasts]),
             (opening, size > 8),
@@ -158,3 +161,15 @@ class Candidates:
             pairs.append(opening * MAX_TOKENS + reach)
         opening, reach = np.divmod(np.sort(np.concatenate(pairs)), MAX_TOKENS)
         return anchors[opening], anchors[opening + reach]
+
+
+def _digit_figures(content: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many digits each stretch of bytes has, and whether they pass Luhn's test."""
+    values = np.frombuffer(content, np.uint8) - np.uint8(ord("0"))
+    places = np.flatnonzero(values < 10)
+    first, end = np.searchsorted(places, starts), np.searchsorted(places, ends)
+    plain = values[places]
+    # Every second digit from the right is doubled, so there is one running sum for either parity of the end.
+    doubled, parities = 2 * plain - 9 * (plain > 4), np.arange(len(places)) % 2
+    before = np.stack([bounds_of(np.where(parities == parity, doubled, plain)) for parity in (0, 1)])
+    return end - first, (before[end % 2, end] - before[end % 2, first]) % 10 == 0

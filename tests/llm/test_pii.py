@@ -95,6 +95,7 @@ def test_masking_replaces_what_patterns_and_model_find_and_nothing_else(spark):
         "Ask Dr. Quillon Farthing about card 4111 1111 1111 1111.": "Ask Dr. [PERSON] about card [CARD].",
         "She lives at 221 Invented Street, born on 03/14/1962.": "She lives at [ADDRESS], born on [BIRTH_DATE].",
         "Ring (202) 555-0143 or write to nobody [at] example [dot] org now.": "Ring [PHONE] or write to [EMAIL] now.",
+        "use +1 (202) 555-0143 4111111111111111, not 4111111111111112": "use [PHONE] [CARD], not 4111111111111112",
         'set token = "00ff00ff00ff00ff00ff00ff00ff00ff" first': 'set token = "[SECRET]" first',
     }
     clean = ["Version 2.0 of the Open Widget Toolkit cost $19.99 in 1998.", prose(3000, seed=1), "", None]
