@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from petalake import schemas
+from petalake.layers.delivery_files import read_delivery_folder
 from petalake.logs.files import read_log_files
 from petalake.models.forest import ForestParams
 from petalake.models.store import MODEL_NAME
@@ -22,7 +23,7 @@ from petalake.plans.five_stages import FAILED, RETRIES, TARGETS, FiveStages
 from petalake.plans.log_monitoring import monitor_logs
 from petalake.session import build_session
 from petalake.sources.exports import write_folder
-from petalake.sources.inputs import read_delivery_folder, read_input, read_inputs
+from petalake.sources.inputs import read_input, read_inputs
 from petalake.sources.scratch import scratch_scope
 from petalake.sources.warehouse import Warehouse
 from petalake.streaming import jobs

@@ -75,6 +75,7 @@ def check_files(
     """One result per file and rule. Every figure of a file that gave no rows is 0."""
     observed = (
         files.select("file_id")
+        .distinct()
         .join(observe(bronze, rules, ["file_id"]), "file_id", "left")
         .join(observe(quarantine, [_EXACT_COLUMNS], ["file_id"]), "file_id", "left")
     )

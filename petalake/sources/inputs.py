@@ -34,21 +34,6 @@ def read_input_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(input_location(data_dir, name))
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/.../<source>/<batch>.csv`` and ``.json`` as rows of the landing table."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{csv,json}")
-    name_parts = r"([^/]*)/([^/]*)\.(csv|json)\z"
-    return files.load(folder).select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        "path",
-        F.regexp_extract("path", name_parts, 1).alias("source"),
-        F.regexp_extract("path", name_parts, 2).alias("batch_id"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.regexp_extract("path", name_parts, 3).alias("file_format"),
-        F.col("content").cast("string").alias("content"),
-    )
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from petalake.layers import bronze, export, gold, incremental, queries, silver, sql
+from petalake.layers.delivery_files import read_delivery_folder
 from petalake.layers.gate import publish_passing_deliveries
 from petalake.monitoring.monitor import Monitor
 from petalake.operators.checks import QualityError
 from petalake.schemas import FLOWER, FLOWER_COLUMNS, LANDING_FILES, MEASUREMENTS
+from petalake.session import configured
 from petalake.sources.exports import read_folder, write_folder
 from petalake.sources.inputs import read_input
 from petalake.sources.tables import Load
@@ -40,6 +42,28 @@ def test_bronze_records_five_checks_per_file_and_keeps_the_rows(spark, warehouse
     assert events_of(warehouse) == [("start", "bronze_ingestion"), ("quality", "raw"), ("success", "bronze_ingestion")]
 
 
+def test_files_that_are_read_in_parts_give_the_same_bronze(spark, warehouse, tmp_path):
+    # The damaged deliveries are made up for the test.
+    contents = {
+        "a+1.csv": csv_text(FLOWERS).replace("\n", "\r\n") + "cut",
+        "b.csv": "other,header\n" + csv_text(FLOWERS),
+        "c.json": '{"species": "setosa"}\n' * 100,
+    }
+    (tmp_path / "files" / "wet meadow").mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / "files" / "wet meadow" / name).write_bytes(content.encode())
+
+    def ingested(**sizes):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+            warehouse.inputs["landing_files"] = read_delivery_folder(spark, str(tmp_path / "files"), **sizes)
+        bronze.ingest(warehouse, formats=["csv", "json"])
+        return [rows_of(warehouse.read(name)) for name in ("bronze", "bronze_quarantine", "bronze_checks")]
+
+    assert ingested() == ingested(max_whole_bytes=0, lines_per_part=20)
+    assert warehouse.read("landing_files").count() > 10
+    assert set(rows_of(warehouse.read("bronze"), "source", "batch_id")) == {("wet meadow", "a+1"), ("wet meadow", "c")}
+
+
 def test_strict_bronze_publishes_nothing_but_still_says_why(spark, warehouse):
     warehouse.inputs["landing_files"] = frame(spark, LANDING_FILES, delivered_files(['{}\n\n{"cut'], "json"))
     with pytest.raises(QualityError, match="row_count"):

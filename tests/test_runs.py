@@ -3,7 +3,7 @@
 import logging
 from datetime import date, timedelta
 from random import Random
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -13,6 +13,7 @@ from petalake.layers import silver
 from petalake.models.forest import ForestParams
 from petalake.named_queries import QUERIES, query_arguments
 from petalake.plans import queries
+from petalake.registry.runs import append_statistics
 from tests.odd_tables import csv_text, delivered_files, sound_flowers
 from tests.support import at, events_of, failing, rows_of, values_of, write_inputs, write_records
 
@@ -77,8 +78,11 @@ def test_all_stages_run_from_files_on_the_command_line(petalake, warehouse, tmp_
     data_dir = write_inputs(tmp_path, scoring_samples=[{"sample_id": 1, **flower}, {"sample_id": 2}])
     folders = ("--data", data_dir, "--files", tmp_path / "files", "--output", warehouse.root)
 
-    status, lines = petalake("run", *folders, "--target", "prod", "--trees", 9, "--max-depth", 3)
+    fails_once = {"wraps": append_statistics, "side_effect": [OSError("planned stop"), DEFAULT]}
+    with patch("petalake.models.training.append_statistics", **fails_once):
+        status, lines = petalake("run", *folders, "--target", "prod", "--trees", 9, "--model-name", "own")
     assert status == 0
+    assert rows_of(warehouse.read("prod_model_registry"), "model_name", "version") == [("own", 1)]
     assert [line.split()[2] for line in lines] == ["rows=151", "rows=150", "rows=3", "rows=30", "rows=1"]
     assert set(rows_of(warehouse.read("prod_bronze"), "source", "batch_id")) == {("meadow", "b1")}
     assert values_of(warehouse.read("prod_model_stats"), "accuracy")[0] >= 0.85
