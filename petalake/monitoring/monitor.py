@@ -96,12 +96,12 @@ class Monitor:
             **fields,
         }
         _log(call, facts)
-        for step in (self._keep, self._announce):
+        for action, step in (("store", self._keep), ("post", self._announce)):
             try:
                 step(call)
             except Exception:
                 # Monitoring must neither fail a healthy job nor hide the error of a failing one.
-                _event_log.exception("Could not store or post a monitor call of %s", self.folder)
+                _event_log.exception("Could not %s a monitor call of %s", action, self.folder)
 
     def _keep(self, call: Mapping[str, Any]) -> None:
         self._storage.create(f"{self.folder}/call-{call['call_id']}.json", json.dumps(call))

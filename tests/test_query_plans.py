@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from petalake.functions.times import DAY
 from petalake.layers.deliveries import csv_rows, json_rows
 from petalake.layers.gold import species_summary
 from petalake.layers.silver import clean_rows
+from petalake.logs.rollover import near_boundaries
+from petalake.logs.store import GIGABYTE
+from petalake.models.training import HoldOut, training_input
 from petalake.monitoring.vector_alarm import score_pairs
 from petalake.named_queries import QUERIES
 from petalake.session import configured
@@ -68,3 +72,16 @@ def test_log_lines_are_parsed_once_for_their_traces(spark, sample_dir):
     errors = QUERIES["log_error_details"](spark, sample_dir)
     errors.collect()
     assert plan_of(errors).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_a_hold_out_never_goes_back_to_its_source(spark, sample_dir):
+    plan = plan_of(HoldOut(training_input(read_input(spark, sample_dir, "measurements"))).rows)
+    assert plan.count("FileScan") == 1 and "measurements" not in plan
+
+
+def test_rollover_drops_most_documents_in_one_scan_before_any_shuffle(spark, sample_dir):
+    documents = read_input(spark, sample_dir, "log_documents")
+    condensed = near_boundaries(documents, DAY, GIGABYTE)
+    plan = plan_of(condensed)
+    assert plan.count("log_documents.parquet") == 1 and "hashpartitioning" not in plan
+    assert condensed.where("log_id IS NOT NULL").count() < documents.count() / 20
