@@ -8,7 +8,7 @@ formats, disguised e-mail addresses, account numbers and credentials.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import accumulate
@@ -24,7 +24,7 @@ from petalake.llm.arrays import records
 from petalake.llm.documents import annotate, revise, whole_text
 from petalake.llm.pii_examples import Example, generated_examples
 from petalake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from petalake.llm.span_features import Candidates
+from petalake.llm.span_features import Tokens
 from petalake.llm.tasks import batch_function
 from petalake.llm.texts import Texts, byte_class
 
@@ -49,14 +49,15 @@ def fit_span_model(examples: Iterable[Example], epochs: int = 2) -> SpanModel:
     kinds = tuple(sorted({kind for _, entities in examples for kind, _, _ in entities}))
     if not kinds:
         raise ValueError("The examples hold no entity to learn from")
-    candidates = Candidates(Texts.of(pa.array([text for text, _ in examples])))
-    segments, hashes = candidates.segments(), candidates.features()
+    tokens = Tokens(Texts.of(pa.array([text for text, _ in examples])))
+    candidates = np.hstack(list(tokens.candidates()))
+    segments, hashes = tokens.segments(candidates), tokens.features(candidates)
     kind_of_span = {
         (number, start, end): kinds.index(kind)
         for number, (_, entities) in enumerate(examples)
         for kind, start, end in entities
     }
-    spans = zip(*(values.tolist() for values in (segments.sequences, *candidates.spans(slice(None)))))
+    spans = zip(*(values.tolist() for values in (segments.sequences, *tokens.spans(candidates))))
     truth = np.array([kind_of_span.get(span, -1) for span in spans], dtype=np.int64)
     distinct, counts = np.unique(hashes, return_counts=True)
     features = pd.Index(distinct[counts > 1])
@@ -103,16 +104,27 @@ def _find(model: SpanModel, column: pa.Array) -> tuple[list[list[Span]], list[li
     may_match = np.logical_or.reduceat(texts.mapped(_IN_EVERY_PATTERN).view(bool), texts.bounds[:-1])
     certain = [pattern_spans(text.as_py()) if possible else [] for text, possible in zip(column, may_match)]
 
-    candidates = Candidates(texts)
-    segments = candidates.segments()
-    scores = semi_crf.span_scores(model.weights, _rows_of(model.features, candidates.features()))
-    chosen, kinds = semi_crf.best_labelling(segments, scores, model.transitions)
     learned: list[list[Span]] = [[] for _ in certain]
-    for text, kind, start, end in zip(segments.sequences[chosen], kinds, *candidates.spans(chosen)):
-        learned[text].append((model.kinds[kind], int(start), int(end)))
+    for text, span in _entities(model, Tokens(texts)):
+        learned[text].append(span)
     return certain, [_joined(own, more) if more else own for own, more in zip(certain, learned)]
 
 
+def _entities(model: SpanModel, tokens: Tokens) -> Iterator[tuple[int, Span]]:
+    """The spans of the best labelling, each with the number of its text."""
+    hopeful, hopeful_scores = [], []
+    for portion in tokens.candidates():
+        scores = semi_crf.span_scores(model.weights, _rows_of(model.features, tokens.features(portion)))
+        has_a_chance = semi_crf.could_be_best(scores, model.transitions).any(axis=1)
+        hopeful.append(portion[:, has_a_chance])
+        hopeful_scores.append(scores[has_a_chance])
+    candidates = np.hstack(hopeful)
+    segments = tokens.segments(candidates)
+    chosen, kinds = semi_crf.best_labelling(segments, np.vstack(hopeful_scores), model.transitions)
+    for text, kind, start, end in zip(segments.sequences[chosen], kinds, *tokens.spans(candidates[:, chosen])):
+        yield text, (model.kinds[kind], int(start), int(end))
+
+
 def _joined(certain: list[Span], learned: list[Span]) -> list[Span]:
     starts = [start for _, start, _ in certain]
     reaches = list(accumulate((end for _, _, end in certain), max, initial=0))

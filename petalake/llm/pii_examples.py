@@ -89,8 +89,9 @@ _LOOK_ALIKES = (
     "the ^^^ {Word}", "{Word}", "{Word} {Word}", "the {Word} {Word}", "{Word} {Word} {Word} {Word}",
     "{Word} | {Word} | {word}", "{Word}: {word}", "{word} = ##", '{word} = "{word}"', "({word})", "[#]",
     "{word}_{word}", "{Word}!! {Word}$$$", "commit " + "%" * 40, "checksum " + "%" * 32, "order ########",
-    "ISBN 978-#-###-#####-#", "{word}{word}{word}", "{Word}{word}{word}", "^" * 21, "{Word}. {Word}. ^. {Word}", '"{Word}"', '"{Word} {Word}"', '"##{word}"',
-    "(C) 20## {Word} {Word} {Word}", "date 19##-0#-1#", "{Word} {small} {Word} {Word}",
+    "ISBN 978-#-###-#####-#", "{word}{word}{word}", "{Word}{word}{word}", "^" * 21, "{Word}. {Word}. ^. {Word}",
+    '"{Word}"', '"{Word} {Word}"', '"##{word}"', "(C) 20## {Word} {Word} {Word}", "date 19##-0#-1#",
+    "{Word} {small} {Word} {Word}",
     # Card numbers with a wrong check digit, and dotted addresses, which are left to the pattern that tests their range.
     *_CARD_FORMS * 4, "###.##.###.##", "##.###.#.###", "###.###.###.###",
 )

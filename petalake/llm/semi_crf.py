@@ -36,14 +36,15 @@ class _Path(NamedTuple):
     before: _Path | None
 
 
-def best_labelling(segments: Segments, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The candidates and types of the highest-scoring labelling, in order. ``scores`` has a column per type.
+def could_be_best(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """A typed candidate that stays below 0 even with the best transitions on both sides is in no best labelling."""
+    return scores > -2 * max(transitions.max(), 0)
 
-    A typed candidate that stays below 0 even with the best transitions on both sides cannot be part of it,
-    so the dynamic programme visits only the others.
-    """
+
+def best_labelling(segments: Segments, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates and types of the highest-scoring labelling, in order. ``scores`` has a column per type."""
     sources, targets, _ = segments.nodes()
-    candidates, kinds = np.nonzero(scores > -2 * max(transitions.max(), 0))
+    candidates, kinds = np.nonzero(could_be_best(scores, transitions))
     ending_at: dict[int, list[_Path]] = defaultdict(list)
     leaders, leader_ends = [_Path(0.0, -1, -1, None)], [-1]
     for end, candidate, kind in sorted(zip(targets[candidates].tolist(), candidates.tolist(), kinds.tolist())):

@@ -7,6 +7,7 @@ has at most ``MAX_TOKENS`` tokens, and begins and ends with a token that stands
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -17,6 +18,8 @@ from petalake.llm.texts import ALPHANUMERIC, Texts, byte_class
 MAX_TOKENS = 16
 # Ordinary words that a candidate may have between its ends, such as the "van der" of a name.
 _MAX_PLAIN_WORDS = 2
+# In a table of numbers every token begins ``MAX_TOKENS`` candidates, so they are handed out in portions.
+_OPENINGS_PER_PORTION = 4096
 
 _PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
 _LOWER, _UPPER, _DIGIT, _NOT_HEX = 1, 2, 4, 8
@@ -31,8 +34,8 @@ _TRAITS = bytes(
 _LENGTH_CLASSES = np.array([1, 2, 3, 4, 5, 6, 9, 12, 16, 20, 21, 32, 48])
 
 
-class Candidates:
-    """The tokens and candidates of ``texts``. Candidates are sorted by their first and last token."""
+class Tokens:
+    """The tokens of ``texts``. Candidates are given as two rows, of the numbers of their first and last tokens."""
 
     def __init__(self, texts: Texts):
         data = np.frombuffer(texts.content, np.uint8)
@@ -43,7 +46,9 @@ class Candidates:
         is_mark, edge = texts.mapped(_PUNCTUATION).view(bool), np.diff(in_word, prepend=False)
         starts = np.flatnonzero(edge & in_word | is_mark)
         ends = np.flatnonzero(edge & ~in_word | np.roll(is_mark, 1))
-        self.tokens = texts.lowered().cut(starts, ends)
+        self._tokens = texts.lowered().cut(starts, ends)
+        self._words = self._tokens.hashes()
+        self._digits = _Digits(data)
 
         self._initial = data[starts]
         self._glued = starts == np.roll(ends, 1)
@@ -55,27 +60,49 @@ class Candidates:
         # Whether letters could be hexadecimal matters only next to digits.
         word_shapes = np.where(traits & _DIGIT, traits, traits | _NOT_HEX) + 16 * capital + 128
         self._shapes = np.where(is_mark[starts], self._initial, word_shapes).astype(np.uint64)
+        self._joints = 2 * self._shapes + self._glued
 
         titled = capital & ((traits & _LOWER > 0) | (ends - starts == 1))
         striking = titled | (traits & _DIGIT > 0) | (ends - starts >= 20)
-        self.firsts, self.lasts = self._pairs(striking | self._in_marked_context(is_mark[starts]), is_mark[starts])
-
-    def segments(self) -> Segments:
+        stands_out = striking | self._in_marked_context(is_mark[starts])
+        self._anchors = np.flatnonzero(stands_out)
+        self._plain_words_before = bounds_of(~stands_out & ~is_mark[starts])[self._anchors]
+
+    def candidates(self) -> Iterator[np.ndarray]:
+        """All candidates, sorted by first and last token, in portions of bounded size. There is at least one."""
+        anchors, plain_words, lines = self._anchors, self._plain_words_before, self._lines[self._anchors]
+        for first in range(0, len(anchors) + 1, _OPENINGS_PER_PORTION):
+            pairs, opening = [], np.arange(first, first + _OPENINGS_PER_PORTION)
+            for reach in range(MAX_TOKENS):
+                opening = opening[opening + reach < len(anchors)]
+                closing = opening + reach
+                opening = opening[
+                    (anchors[closing] - anchors[opening] < MAX_TOKENS)
+                    & (lines[closing] == lines[opening])
+                    & (plain_words[closing] - plain_words[opening] <= _MAX_PLAIN_WORDS)
+                ]
+                pairs.append(opening * MAX_TOKENS + reach)
+            opening, reach = np.divmod(np.sort(np.concatenate(pairs)), MAX_TOKENS)
+            yield anchors[np.stack((opening, opening + reach))]
+
+    def segments(self, candidates: np.ndarray) -> Segments:
         """The candidates by their text and their tokens within it."""
-        texts = np.searchsorted(self.tokens.bounds, self.firsts, side="right") - 1
-        origins = self.tokens.bounds[texts]
-        return Segments(texts, self.firsts - origins, self.lasts + 1 - origins, self.tokens.counts())
-
-    def spans(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """The start and excluded end of the ``chosen`` candidates in their texts, in code points."""
-        offsets = self.tokens.texts.code_point_offsets
-        return offsets(self.tokens.starts[self.firsts[chosen]]), offsets(self.tokens.ends[self.lasts[chosen]])
-
-    def features(self) -> np.ndarray:
+        firsts, lasts = candidates
+        texts = np.searchsorted(self._tokens.bounds, firsts, side="right") - 1
+        origins = self._tokens.bounds[texts]
+        return Segments(texts, firsts - origins, lasts + 1 - origins, self._tokens.counts())
+
+    def spans(self, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and excluded end of the candidates in their texts, in code points."""
+        firsts, lasts = candidates
+        offsets = self._tokens.texts.code_point_offsets
+        return offsets(self._tokens.starts[firsts]), offsets(self._tokens.ends[lasts])
+
+    def features(self, candidates: np.ndarray) -> np.ndarray:
         """A column of feature hashes per candidate."""
-        firsts, lasts, shapes = self.firsts, self.lasts, self._shapes
-        starts, ends, words = self.tokens.starts, self.tokens.ends, self.tokens.hashes()
-        joints = 2 * shapes + self._glued
+        firsts, lasts = candidates
+        starts, ends = self._tokens.starts, self._tokens.ends
+        words, shapes, joints = self._words, self._shapes, self._joints
         lines = self._lines[firsts]
 
         def at(values: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -94,11 +121,11 @@ class Candidates:
             layout[unfinished] = layout[unfinished] * GOLDEN + 16 * shape + size
             marks[unfinished] |= (shapes[tokens] < 128).astype(np.uint64) << shapes[tokens] % 64
 
-        content = self.tokens.texts.content
-        digits, checks_out = _digit_figures(content, starts[firsts], ends[lasts])
+        digits, checks_out = self._digits.between(starts[firsts], ends[lasts])
         like_a_card = checks_out & (digits >= 12) & (digits <= 19)
         size = np.searchsorted(_LENGTH_CLASSES, ends[lasts] - starts[firsts], side="right")
-        opening = np.ndarray(len(content), "<u4", content + bytes(4), strides=(1,))[starts[firsts]]
+        first_bytes = np.minimum(starts[firsts, None] + np.arange(4), ends[lasts, None])
+        opening = np.frombuffer(self._tokens.texts.content, np.uint8)[first_bytes].view("<u4")[:, 0]
         before = [at(words, firsts - distance) for distance in (1, 2, 3)]
         left, right = (at(shapes, firsts - 1), self._glued[firsts]), at(joints, lasts + 1)
         conjunctions = (
@@ -143,33 +170,23 @@ class Candidates:
 
         chunks = np.cumsum(~self._glued)
         joined = np.bincount(chunks[is_one_of(b"@_")], minlength=len(chunks) + 1)[chunks] > 0
-        beside = np.roll(is_one_of(b'=:")]'), 1) | np.roll(is_one_of(b"(["), -1)
+        goes_on = np.diff(self._lines, prepend=-1) == 0
+        beside = np.roll(is_one_of(b'=:")]'), 1) & goes_on | np.roll(is_one_of(b"([") & goes_on, -1)
         return is_one_of(b"+(") | ~is_mark & (joined | beside)
 
-    def _pairs(self, stands_out: np.ndarray, is_mark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        anchors = np.flatnonzero(stands_out)
-        plain_words, lines = bounds_of(~stands_out & ~is_mark)[anchors], self._lines[anchors]
-        pairs, opening = [], np.arange(len(anchors))
-        for reach in range(MAX_TOKENS):
-            opening = opening[opening + reach < len(anchors)]
-            closing = opening + reach
-            opening = opening[
-                (anchors[closing] - anchors[opening] < MAX_TOKENS)
-                & (lines[closing] == lines[opening])
-                & (plain_words[closing] - plain_words[opening] <= _MAX_PLAIN_WORDS)
-            ]
-            pairs.append(opening * MAX_TOKENS + reach)
-        opening, reach = np.divmod(np.sort(np.concatenate(pairs)), MAX_TOKENS)
-        return anchors[opening], anchors[opening + reach]
-
-
-def _digit_figures(content: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many digits each stretch of bytes has, and whether they pass Luhn's test."""
-    values = np.frombuffer(content, np.uint8) - np.uint8(ord("0"))
-    places = np.flatnonzero(values < 10)
-    first, end = np.searchsorted(places, starts), np.searchsorted(places, ends)
-    plain = values[places]
-    # Every second digit from the right is doubled, so there is one running sum for either parity of the end.
-    doubled, parities = 2 * plain - 9 * (plain > 4), np.arange(len(places)) % 2
-    before = np.stack([bounds_of(np.where(parities == parity, doubled, plain)) for parity in (0, 1)])
-    return end - first, (before[end % 2, end] - before[end % 2, first]) % 10 == 0
+
+class _Digits:
+    """The digits of a batch, with running sums for Luhn's test."""
+
+    def __init__(self, data: np.ndarray):
+        values = data - np.uint8(ord("0"))
+        self._places = np.flatnonzero(values < 10)
+        plain = values[self._places]
+        # Every second digit from the right is doubled, so there is one running sum for either parity of the end.
+        doubled, parities = 2 * plain - 9 * (plain > 4), np.arange(len(plain)) % 2
+        self._sums = np.stack([bounds_of(np.where(parities == parity, doubled, plain)) for parity in (0, 1)])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many digits each stretch of bytes has, and whether they pass the test."""
+        first, end = np.searchsorted(self._places, starts), np.searchsorted(self._places, ends)
+        return end - first, (self._sums[end % 2, end] - self._sums[end % 2, first]) % 10 == 0

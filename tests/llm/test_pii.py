@@ -103,6 +103,12 @@ def test_masking_replaces_what_patterns_and_model_find_and_nothing_else(spark):
     assert [row["text"] for row in masked] == [*masked_of_text.values(), *clean]
 
 
+def test_entities_are_found_on_both_sides_of_a_long_table_of_numbers(spark):
+    table = "3 14 " * 5000
+    (row,) = in_order(pii.mask_personal_data(documents(spark, [f"SSN 000-12-3456 and {table}and SSN 000-65-4321"])))
+    assert row["text"] == f"SSN [NATIONAL_ID] and {table}and SSN [NATIONAL_ID]"
+
+
 def test_a_model_can_be_fitted_to_a_table_of_labelled_sentences(spark):
     records = [(f"shows badge Q-{n} at gate {n % 9}", [("badge", 12, 17)]) for n in range(100, 400)]
     records += [("gate 7", None)]
