@@ -133,7 +133,11 @@ class _Scanner:
             if position < done or diagonal in tried:
                 continue
             tried.add(diagonal)
-            near = slice(*np.searchsorted(positions, [diagonal - band, diagonal + len(own) + band]))
+            start, end = max(diagonal - band, done), diagonal + len(own) + band
+            within_reach = set(text[start:end].tolist())
+            if sum(word in within_reach for word in own.tolist()) / len(own) < min_coverage:
+                continue
+            near = slice(*np.searchsorted(positions, [start, end]))
             if len(set(places[near][abs(diagonals[near] - diagonal) <= band])) < self._needed[template]:
                 continue
             alignment = align_in_band(own, text[done:], diagonal - done, band)
