@@ -97,8 +97,8 @@ def replay(warehouse: Warehouse, data_dir: str, name: str, job: StreamingJob, po
 
 def _files_to_copy(intakes: list[list[SourceFile]], portions: int) -> Iterator[list[SourceFile]]:
     seen: set[str] = set()
-    for files in intakes:
-        too_few = not seen and len(files) < portions
+    for number, files in enumerate(intakes):
+        too_few = number == 0 and len(files) < portions
         yield [file for file in files if too_few or file.url in seen]
         seen.update(file.url for file in files)
 
