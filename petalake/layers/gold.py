@@ -19,10 +19,15 @@ from petalake.sources.warehouse import Warehouse
 SUMS = tuple(f"sum_{measure}" for measure in MEASURES)
 
 
-def species_summary(silver: DataFrame) -> DataFrame:
-    """The mean of each measure and the number of rows, per species as written."""
+def species_figures() -> list[Column]:
+    """The aggregates that make a row of gold: the mean of each measure and the number of rows."""
     means = (F.avg(measure).alias(name) for measure, name in zip(MEASURES, AVERAGES))
-    return silver.groupBy(LABEL).agg(*means, F.count("*").alias("count_records"))
+    return [*means, F.count("*").alias("count_records")]
+
+
+def species_summary(silver: DataFrame) -> DataFrame:
+    """One row of gold per species as written."""
+    return silver.groupBy(LABEL).agg(*species_figures())
 
 
 def build_gold(

@@ -25,6 +25,8 @@ class Rule:
 
     ``figure`` builds an aggregate from the table's schema. Only rules of severity ``ERROR`` decide
     the verdict. A rule that ``needs_shuffle`` cannot be observed while the table is being written.
+    ``merge`` is the aggregate, if there is one, that makes the figure from those of parts of the table.
+    ``only_reads`` names a column if the figure depends on nothing but which values occur in it.
     """
 
     name: str
@@ -34,6 +36,8 @@ class Rule:
     above: float | None = None
     severity: str = ERROR
     needs_shuffle: bool = False
+    merge: Callable[[Column], Column] | None = None
+    only_reads: str | None = None
 
     def __post_init__(self) -> None:
         if self.severity not in (ERROR, WARN):
@@ -70,18 +74,22 @@ def _least(schema: StructType, column: str) -> Column:
     return F.min(nan_to_null(_values(schema, column).try_cast("double")))
 
 
+def _total(counts: Column) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def row_count(at_least: int | None = None, at_most: int | None = None) -> Rule:
     """Observes the number of rows."""
-    return Rule("row_count", lambda _: F.count("*"), at_least, at_most)
+    return Rule("row_count", lambda _: F.count("*"), at_least, at_most, merge=_total)
 
 
 def no_missing_cells(columns: Sequence[str]) -> Rule:
     """Observes the number of null or NaN cells."""
 
     def figure(schema: StructType) -> Column:
-        return F.coalesce(F.sum(how_many(missing_cell(schema, column) for column in columns)), F.lit(0))
+        return _total(how_many(missing_cell(schema, column) for column in columns))
 
-    return Rule("missing_cells", figure, at_most=0)
+    return Rule("missing_cells", figure, at_most=0, merge=_total)
 
 
 def missing_share(column: str, at_most: float) -> Rule:
@@ -99,7 +107,7 @@ def distinct_values(column: str, at_least: int | None = None, at_most: int | Non
     def figure(schema: StructType) -> Column:
         return F.count_distinct(_values(schema, column))
 
-    return Rule(f"{column}_count", figure, at_least, at_most, needs_shuffle=True)
+    return Rule(f"{column}_count", figure, at_least, at_most, needs_shuffle=True, only_reads=column)
 
 
 def required_values(column: str, values: Sequence[str]) -> Rule:
@@ -108,7 +116,7 @@ def required_values(column: str, values: Sequence[str]) -> Rule:
     def figure(schema: StructType) -> Column:
         return how_many(F.bool_or(_values(schema, column) == value) for value in values)
 
-    return Rule(f"required_{column}", figure, at_least=len(values))
+    return Rule(f"required_{column}", figure, at_least=len(values), only_reads=column)
 
 
 def allowed_values(column: str, values: Sequence[str]) -> Rule:
@@ -140,7 +148,7 @@ def least_value(columns: Sequence[str], above: float) -> Rule:
     def figure(schema: StructType) -> Column:
         return F.array_min(F.array(*(_least(schema, column) for column in columns)))
 
-    return Rule("least_value", figure, above=above)
+    return Rule("least_value", figure, above=above, merge=F.min)
 
 
 def required_columns(columns: Sequence[str]) -> Rule:

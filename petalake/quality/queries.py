@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalake.layers.gold import species_summary
 from petalake.layers.silver import clean_rows
 from petalake.operators.checks import Rule, run_checks
 from petalake.operators.profile import profile_columns
 from petalake.quality import audits
+from petalake.quality.derived_layers import layers_to_check
 from petalake.quality.reporting import check_tables, summarise_layers
 from petalake.quality.rules import ACCEPTANCE_RULES, LAYER_RULES, TRAINING_RULES
 from petalake.schemas import FLOWER_COLUMNS
@@ -71,6 +71,5 @@ def layer_quality_summary(
     rules: Mapping[str, Sequence[Rule]] = LAYER_RULES,
 ) -> DataFrame:
     """Check bronze, silver and gold as wholes, each by its own rules and severities."""
-    bronze = read_input(spark, data_dir, "measurements")
-    layers = {"bronze": bronze, "silver": clean_rows(bronze), "gold": species_summary(clean_rows(bronze))}
+    layers, rules = layers_to_check(read_input(spark, data_dir, "measurements"), rules)
     return summarise_layers(Warehouse(spark, output, layers), rules).withColumnRenamed("verdict", "layer_passed")

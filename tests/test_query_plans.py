@@ -13,6 +13,9 @@ from petalake.logs.store import GIGABYTE
 from petalake.models.training import HoldOut, training_input
 from petalake.monitoring.vector_alarm import score_pairs
 from petalake.named_queries import QUERIES
+from petalake.operators.checks import missing_share
+from petalake.quality.derived_layers import layers_to_check
+from petalake.quality.rules import LAYER_RULES
 from petalake.session import configured
 from petalake.sources.inputs import read_input
 from tests.support import plan_of
@@ -75,13 +78,21 @@ def test_log_lines_are_parsed_once_for_their_traces(spark, sample_dir):
 
 
 def test_a_hold_out_never_goes_back_to_its_source(spark, sample_dir):
-    plan = plan_of(HoldOut(training_input(read_input(spark, sample_dir, "measurements"))).rows)
-    assert plan.count("FileScan") == 1 and "measurements" not in plan
+    source = training_input(read_input(spark, sample_dir, "measurements"))
+    rows = HoldOut(source).rows
+    assert plan_of(rows).count("FileScan") == 1 and set(rows.inputFiles()).isdisjoint(source.inputFiles())
 
 
 def test_rollover_drops_most_documents_in_one_scan_before_any_shuffle(spark, sample_dir):
     documents = read_input(spark, sample_dir, "log_documents")
     condensed = near_boundaries(documents, DAY, GIGABYTE)
     plan = plan_of(condensed)
-    assert plan.count("log_documents.parquet") == 1 and "hashpartitioning" not in plan
+    assert plan.count("ReadSchema: struct<log_id") == 1 and "hashpartitioning" not in plan
     assert condensed.where("log_id IS NOT NULL").count() < documents.count() / 20
+
+
+def test_layers_share_one_scan_unless_a_rule_needs_their_rows(spark, sample_dir):
+    bronze = read_input(spark, sample_dir, "measurements")
+    for rules, further_scans in ((LAYER_RULES, 0), ({"silver": [missing_share("source", 0.1)]}, 3)):
+        layers, _ = layers_to_check(bronze, rules)
+        assert sum(rows.inputFiles() == bronze.inputFiles() for rows in layers.values()) == further_scans
