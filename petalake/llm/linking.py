@@ -3,12 +3,14 @@
 First every text is compared with the hub of each of its buckets, which is linear and settles nearly all of a
 group of copies, however large. The texts left outside their hub's class are then compared with the rest of the
 bucket, so the classes are those that verifying every candidate pair would give. Comparisons run in tiles of
-bounded size, and a tile returns only links that join two classes.
+bounded size, and a tile returns only links that join two classes. A text with too much content of its own to be
+similar to anything in a bucket takes no part in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -21,30 +23,29 @@ from petalake.llm.components import connected_components
 from petalake.operators.lookup import join_lookup
 from petalake.sources.scratch import Snapshot, snapshot
 
-# ``shingles`` and ``weights`` hold only the shingles that other texts have too; ``total`` is the weight of all.
-VECTOR_SCHEMA = "node long, total double, slack double, bands array<long>, size long, shingles binary, weights binary"
+# ``shingles`` and ``weights`` hold only the shingles that other texts have too. They weigh ``shared``, of ``total``.
+VECTOR_SCHEMA = "node long, total double, shared double, bands array<long>, size long, shingles binary, weights binary"
 
+# A tile's work grows with the square of its texts, so their number is limited as well as their bytes.
+_TEXTS_PER_SIDE = 128
 
-def slack(shared: np.ndarray, total: np.ndarray, threshold: float) -> np.ndarray:
-    """Two texts can reach the threshold only if their slacks add up to 0 or more.
-
-    Their common weight must be ``threshold / (1 + threshold)`` of both totals together, and cannot exceed the mean
-    of the weights that each shares with any text at all.
-    """
-    return shared / 2 - total * threshold / (1 + threshold)
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
 def link_classes(vectors: DataFrame, threshold: float, tile_bytes: int) -> Snapshot:
     """Each ``node`` that is similar to another, with the ``component`` of all that are linked to it."""
-    members = vectors.select(F.explode("bands").alias("bucket"), "node", "slack", "total", "size")
+    size = F.greatest("size", F.lit(tile_bytes // _TEXTS_PER_SIDE))
+    members = vectors.select(F.explode("bands").alias("bucket"), "node", "shared", "total", size.alias("size"))
     # The hub is the text with the least content of its own: the original, if the others are edits of one.
     hubs = members.groupBy("bucket").agg(
-        F.max(F.struct(F.col("slack") / F.col("total"), "node"))["node"].alias("hub"),
+        F.max(F.struct(F.col("shared") / F.col("total"), "node"))["node"].alias("hub"),
+        F.min("total").alias("least_total"),
         _parts(F.sum("size"), tile_bytes).alias("parts"),
         F.count("*").alias("texts"),
     )
     crowded = join_lookup(members, snapshot(hubs.where(F.col("texts") > 1)), ["bucket"])
-    spokes = crowded.where(F.col("node") != F.col("hub"))
+    has_a_chance = _is_enough(F.col("shared"), F.col("total") + F.col("least_total"), threshold)
+    spokes = crowded.where((F.col("node") != F.col("hub")) & has_a_chance)
     classes = connected_components(_compare(vectors, snapshot(_hub_tiles(spokes)), threshold))
 
     # In a bucket of two, the one pair has been compared.
@@ -54,6 +55,11 @@ def link_classes(vectors: DataFrame, threshold: float, tile_bytes: int) -> Snaps
     return connected_components(_compare(vectors, seats, threshold).union(classes.rows))
 
 
+def _is_enough(common: Numbers, both_totals: Numbers, threshold: float) -> Numbers:
+    """Whether two texts with this much weight in common are similar."""
+    return common >= threshold * (both_totals - common)
+
+
 def _hub_tiles(spokes: DataFrame) -> DataFrame:
     pairs = spokes.groupBy("hub", "node").agg(F.max("parts").alias("parts"))
     tiled = pairs.select(F.xxhash64("hub", _part_of("parts")).alias("tile"), "hub", "node")
@@ -69,13 +75,12 @@ def _remaining_tiles(spokes: DataFrame, classes: Snapshot, tile_bytes: int) -> S
     labelled = with_both.withColumns({"label": label, "outside": label != F.coalesce("hub_component", "hub")})
     buckets = labelled.groupBy("bucket").agg(
         (F.min("label") != F.max("label")).alias("mixed"),
-        F.max("slack").alias("most_slack"),
         F.bit_xor(F.xxhash64("node", "outside")).alias("cast"),
         _parts(F.sum(F.when(F.col("outside"), F.col("size"))), tile_bytes).alias("probe_parts"),
         _parts(F.sum("size"), tile_bytes).alias("target_parts"),
     )
     # The same texts often meet in several bands, and need comparing in only one.
-    unsettled = snapshot(buckets.where(F.col("mixed") & (F.col("most_slack") >= 0)).dropDuplicates(["cast"]))
+    unsettled = snapshot(buckets.where("mixed").dropDuplicates(["cast"]))
     if not unsettled.row_count:
         return None
 
@@ -85,9 +90,9 @@ def _remaining_tiles(spokes: DataFrame, classes: Snapshot, tile_bytes: int) -> S
 
     as_probe = tiles("target_parts", lambda part: F.xxhash64("bucket", _part_of("probe_parts"), part), True)
     as_target = tiles("probe_parts", lambda part: F.xxhash64("bucket", part, _part_of("target_parts")), False)
-    hopeful = join_lookup(labelled, unsettled, ["bucket"]).where(F.col("slack") + F.col("most_slack") >= 0)
+    members = join_lookup(labelled, unsettled, ["bucket"])
     roles = F.when(F.col("outside"), F.concat(as_probe, as_target)).otherwise(as_target)
-    seats = hopeful.select("node", "label", F.inline(roles)).groupBy("tile", "node", "label")
+    seats = members.select("node", "label", F.inline(roles)).groupBy("tile", "node", "label")
     return snapshot(seats.agg(F.bool_or("probe").alias("probe"), F.bool_or(~F.col("probe")).alias("target")))
 
 
@@ -110,12 +115,13 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     (shingles, bounds), (weights, _) = joined_bytes(tile["shingles"]), joined_bytes(tile["weights"])
     numbers, distinct = pd.factorize(np.frombuffer(shingles, np.uint64))
     weights, bounds = np.frombuffer(weights, np.float32), bounds // 8
-    labels, totals, slacks, probes, targets = (
-        tile[name].to_numpy().copy() for name in ("label", "total", "slack", "probe", "target")
+    labels, totals, shared, probes, targets = (
+        tile[name].to_numpy().copy() for name in ("label", "total", "shared", "probe", "target")
     )
     sizes, probe_weights, links = np.diff(bounds), np.zeros(len(distinct)), []
     for probe in np.flatnonzero(probes):
-        others = targets & (labels != labels[probe]) & (slacks + slacks[probe] >= 0)
+        has_a_chance = _is_enough(np.minimum(shared, shared[probe]), totals + totals[probe], threshold)
+        others = targets & has_a_chance & (labels != labels[probe])
         if targets[probe]:
             others[:probe] &= ~probes[:probe]
         if not others.any():
@@ -124,7 +130,7 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
         probe_weights[numbers[own]] = weights[own]
         common = sums(np.minimum(probe_weights[numbers[theirs]], weights[theirs]), bounds_of(sizes[others]))
         probe_weights[numbers[own]] = 0
-        joined = np.unique(labels[others][common >= threshold * (totals[probe] + totals[others] - common)])
+        joined = np.unique(labels[others][_is_enough(common, totals[others] + totals[probe], threshold)])
         links += [(labels[probe], label) for label in joined]
         labels[np.isin(labels, joined)] = labels[probe]
     return pa.table(list(np.array(links, dtype=np.int64).reshape(-1, 2).T), ["one", "other"])

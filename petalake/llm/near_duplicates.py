@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from petalake.llm.arrays import slices_of, sums
 from petalake.llm.documents import unused_name, whole_text
-from petalake.llm.linking import VECTOR_SCHEMA, link_classes, slack
+from petalake.llm.linking import VECTOR_SCHEMA, link_classes
 from petalake.llm.shingles import Frequencies, shared_frequencies, shingles_of
 from petalake.llm.tasks import SLICE_BYTES, limit_batches
 from petalake.llm.weighted_sampling import WeightedSampler
@@ -143,7 +143,7 @@ def _weigh(block: pa.Table, frequencies: Frequencies, text_count: int, params: D
             yield {
                 "node": block["node"][part.start + text].as_py(),
                 "total": totals[text],
-                "slack": slack(shared[text], totals[text], threshold),
+                "shared": shared[text],
                 "bands": sampler.band_keys(hashes[own], weights[own], params.bands),
                 "size": sum(map(len, packed.values())),
                 **packed,

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from petalake.llm import linking
 from petalake.llm.arrays import mix
 from petalake.llm.components import connected_components
 from petalake.llm.near_duplicates import DedupParams, drop_near_duplicates, find_near_duplicates
@@ -88,6 +89,23 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, settings, block_bytes
     assert 3 < len(set(expected[:71])) < 40
 
 
+def test_a_crowd_of_near_copies_and_near_misses_takes_a_linear_number_of_comparisons(spark, monkeypatch):
+    def edited(number):
+        places = random.Random(number).sample(range(5, 115, 5), 1 if number % 2 else 3)
+        return " ".join(f"edit{number}" if place in places else word for place, word in enumerate(original))
+
+    def counting(vectors, tiles, threshold):
+        seats.append(tiles.row_count)
+        return compare(vectors, tiles, threshold)
+
+    original, seats, compare = words(140, seed=0), [], linking._compare
+    monkeypatch.setattr(linking, "_compare", counting)
+    texts = [" ".join(original), *map(edited, range(1, 601)), *(f"unrelated {number}" for number in range(20_000))]
+    found = in_order(find_near_duplicates(documents(spark, texts)).where("doc_id <= 600"))
+    assert [row["class_id"] for row in found] == [0 if number % 2 else number for number in range(601)]
+    assert sum(seats) < 2 * 600
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     one, other, third = (prose(200, seed) for seed in (1, 2, 3))
     records = [
