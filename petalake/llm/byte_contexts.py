@@ -5,11 +5,12 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from petalake.llm.arrays import bounds_of, ranges
+from petalake.llm.arrays import bounds_of
 from petalake.llm.texts import NOT_SPACE, Texts, byte_class
 
 # Ends every text. UTF-8 never uses this byte.
@@ -21,11 +22,13 @@ _ENDS_WORD = byte_class(rb"[^0-9A-Za-z\x80-\xfe]")
 
 @dataclass(frozen=True)
 class ByteCode:
-    """A Huffman code, which spells a byte of ordinary text in about half as many bits as its binary form does.
+    """A Huffman code for the bytes after each byte. It spells ordinary text in well under half of eight bits a byte.
+
+    A byte is always given together with the one before it, as the pair ``256 * previous + byte``.
 
     Attributes:
         steps: The decisions of all codes, each as twice its tree node plus its bit. Busier nodes have lower numbers.
-        firsts: Where each byte's decisions begin in ``steps``.
+        firsts: Where each pair's decisions begin in ``steps``.
     """
 
     steps: np.ndarray
@@ -33,24 +36,34 @@ class ByteCode:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, byte_counts: np.ndarray) -> ByteCode:
-        """The code for 256 counts. Bytes that were never seen get a code too, of moderate length."""
-        floor = int(byte_counts.sum() >> 16) + 1
-        trees = sorted((max(int(count), floor), [byte]) for byte, count in enumerate(byte_counts))
-        paths: list[list[int]] = [[] for _ in trees]
-        for node in reversed(range(len(trees) - 1)):
-            (zeros, zero_bytes), (ones, one_bytes) = heapq.heappop(trees), heapq.heappop(trees)
-            for bit, members in enumerate((zero_bytes, one_bytes)):
-                for byte in members:
-                    paths[byte].insert(0, 2 * node + bit)
-            heapq.heappush(trees, (zeros + ones, zero_bytes + one_bytes))
+    def of(cls, pair_counts: np.ndarray) -> ByteCode:
+        """The code for the counts of all pairs. Those that were never seen get a code too, of moderate length."""
+        rows = [tuple(row) for row in pair_counts.reshape(256, 256).tolist()]
+        trees = {row: _huffman_paths(row) for row in set(rows)}
+        paths = [path for row in rows for path in trees[row]]
         lengths = np.array([len(path) for path in paths])
-        return cls(np.concatenate(paths), bounds_of(lengths)[:-1], lengths)
-
-    def spell(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The decisions of the bytes ``data``, joined, and how many each byte has."""
-        lengths = self.lengths.take(data)
-        return self.steps.take(ranges(self.firsts.take(data), lengths)), lengths
+        return cls(np.fromiter(chain.from_iterable(paths), np.intp), bounds_of(lengths)[:-1], lengths)
+
+    def spell(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The decisions of ``pairs``, joined, and the number of the pair that each belongs to."""
+        lengths = self.lengths.take(pairs)
+        owners = np.repeat(np.arange(len(pairs)), lengths)
+        places = (self.firsts.take(pairs) - bounds_of(lengths)[:-1]).take(owners)
+        places += np.arange(len(places))
+        return self.steps.take(places), owners
+
+
+def _huffman_paths(counts: Sequence[int]) -> list[list[int]]:
+    floor = (sum(counts) >> 16) + 1
+    trees = sorted((max(count, floor), [byte]) for byte, count in enumerate(counts))
+    paths: list[list[int]] = [[] for _ in trees]
+    for node in reversed(range(len(trees) - 1)):
+        (zeros, zero_bytes), (ones, one_bytes) = heapq.heappop(trees), heapq.heappop(trees)
+        for bit, members in enumerate((zero_bytes, one_bytes)):
+            for byte in members:
+                paths[byte].insert(0, 2 * node + bit)
+        heapq.heappush(trees, (zeros + ones, zero_bytes + one_bytes))
+    return paths
 
 
 def byte_stream(column: pa.Array, normalize: bool) -> Texts:
@@ -70,10 +83,24 @@ def byte_stream(column: pa.Array, normalize: bool) -> Texts:
     return Texts(data.tobytes(), np.append(0, ends) + np.arange(len(texts) + 1))
 
 
-def context_hashes(stream: Texts, orders: Sequence[int]) -> np.ndarray:
-    """For every byte, 32-bit hashes of the last bytes before it, one row per order, and last of its word so far.
+def byte_pairs(stream: Texts) -> np.ndarray:
+    """Every byte as a pair with the one before it. ``END`` stands before the first of a text."""
+    data = np.frombuffer(stream.content, np.uint8)
+    previous = np.roll(data, 1)
+    previous[stream.bounds[:-1]] = END
+    return previous * np.uint32(256) + data
+
+
+def slots_of(events: np.ndarray, table_bits: int) -> np.ndarray:
+    """Where the contexts of ``context_events`` begin in a table."""
+    return (events >> np.uint32(8)) * _MULTIPLIER >> np.uint32(32 - table_bits)
+
+
+def context_events(stream: Texts, orders: Sequence[int]) -> np.ndarray:
+    """Every byte in each of its contexts, as 16 bits of the context's hash above the byte's pair.
 
-    No context reaches back into an earlier text. The high bits are the well mixed ones.
+    There is a row for the last bytes of each order, and a last one for the word so far. No context reaches back
+    into an earlier text.
     """
     values = np.frombuffer(stream.content, np.uint8) + np.uint32(1)
     hashes = np.zeros((len(orders) + 1, len(values)), dtype=np.uint32)
@@ -91,4 +118,4 @@ def context_hashes(stream: Texts, orders: Sequence[int]) -> np.ndarray:
     terms = (terms ^ (terms >> np.uint32(15))) * _MULTIPLIER
     before = np.cumsum(terms, dtype=np.uint32) - terms
     hashes[-1] = before - before.take(word_starts)
-    return hashes
+    return hashes & np.uint32(0xFFFF0000) | byte_pairs(stream)

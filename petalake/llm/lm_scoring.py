@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from petalake.llm.arrays import records, slices_of
-from petalake.llm.byte_contexts import ByteCode, byte_stream, context_hashes
+from petalake.llm.byte_contexts import ByteCode, byte_pairs, byte_stream, context_events, slots_of
 from petalake.llm.documents import annotate, whole_text
 from petalake.llm.mixer import GATE_COUNTS, LOGIT_UNIT, BitPredictors, code_lengths
 from petalake.llm.tasks import BATCH_BYTES, batch_function
@@ -58,7 +58,7 @@ class MixingModel:
 def fit_mixing_model(docs: DataFrame, params: MixingParams = MixingParams()) -> MixingModel:
     """Count every bit of every text: one scan finds the code that spells bytes in bits, and one counts those."""
     texts = docs.select(whole_text().alias("text"))
-    code = ByteCode.of(count_table(texts, 256, partial(_count_bytes, params)))
+    code = ByteCode.of(count_table(texts, 256 * 256, partial(_count_pairs, params)))
     shape = (len(params.orders) + 1, (1 << params.table_bits) + 256, 2)
     counts = count_table(texts, math.prod(shape), partial(_count_bits, params, code)).reshape(shape)
 
@@ -79,31 +79,25 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     A null text is empty and costs only its end. A model of no texts still gives every text a finite score.
     Rows are independent. Texts that the model was fitted on score somewhat better than like ones that it was not.
     """
-    scorer = batch_function(docs.sparkSession, partial(_score, model), _RESULT, _SLICE_BYTES)
+    scorer = batch_function(docs.sparkSession, partial(_score, model), _RESULT, 2 * _SLICE_BYTES)
     return annotate(docs, scorer(whole_text()))
 
 
-def _count_bytes(params: MixingParams, table: np.ndarray, batch: pa.RecordBatch) -> None:
+def _count_pairs(params: MixingParams, table: np.ndarray, batch: pa.RecordBatch) -> None:
     for part in slices_of(batch["text"], _SLICE_BYTES):
-        stream = byte_stream(batch["text"][part], params.normalize)
-        table += np.bincount(np.frombuffer(stream.content, np.uint8), minlength=256)
+        np.add.at(table, byte_pairs(byte_stream(batch["text"][part], params.normalize)), 1)
 
 
 def _count_bits(params: MixingParams, code: ByteCode, table: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Pairs of slot and byte are counted first, so that only the distinct ones have to be spelled in bits."""
-
-    def pairs_of(texts: pa.Array) -> np.ndarray:
-        stream = byte_stream(texts, params.normalize)
-        slots = context_hashes(stream, params.orders) >> np.uint32(32 - params.table_bits)
-        return slots << np.uint32(8) | np.frombuffer(stream.content, np.uint8)
-
+    """Events are counted first, so that only the distinct ones have to be spelled in bits."""
     for large in slices_of(batch["text"], BATCH_BYTES // 2):
         texts = batch["text"][large]
-        parts = [pairs_of(texts[part]) for part in slices_of(texts, _SLICE_BYTES)]
+        streams = (byte_stream(texts[part], params.normalize) for part in slices_of(texts, _SLICE_BYTES))
+        parts = [context_events(stream, params.orders) for stream in streams]
         for counts, *own in zip(table.reshape(len(params.orders) + 1, -1), *parts):
-            pairs, repeats = np.unique(np.concatenate(own), return_counts=True)
-            steps, lengths = code.spell(pairs & 0xFF)
-            np.add.at(counts, np.repeat(2 * (pairs >> 8), lengths) + steps, np.repeat(repeats, lengths))
+            events, repeats = np.unique(np.concatenate(own), return_counts=True)
+            steps, owners = code.spell(events & 0xFFFF)
+            np.add.at(counts, 2 * slots_of(events, params.table_bits)[owners] + steps, repeats[owners])
 
 
 def _score(model: MixingModel, column: pa.Array) -> pa.Array:

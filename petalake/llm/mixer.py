@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from petalake.llm.arrays import bounds_of, ranges, run_bounds
-from petalake.llm.byte_contexts import ByteCode, context_hashes
+from petalake.llm.byte_contexts import ByteCode, context_events, slots_of
 from petalake.llm.texts import Texts
 
 LOGIT_UNIT = 1 / 12
@@ -56,8 +56,8 @@ class _Runs(NamedTuple):
 
 def code_lengths(stream: Texts, predictors: BitPredictors) -> np.ndarray:
     """The bits that each text costs. Blocks double in length, since each teaches less than the one before."""
-    slots = context_hashes(stream, predictors.orders) >> np.uint32(32 - predictors.table_bits)
-    data = np.frombuffer(stream.content, np.uint8)
+    events = context_events(stream, predictors.orders)
+    slots, pairs = slots_of(events, predictors.table_bits), events[0].astype(np.uint16)
     order = np.argsort(-np.diff(stream.bounds))
     starts, sizes = stream.bounds[order], np.diff(stream.bounds)[order]
     mixer = _Mixer(len(stream), len(slots))
@@ -70,15 +70,16 @@ def code_lengths(stream: Texts, predictors: BitPredictors) -> np.ndarray:
         by_gate = np.argsort(gates, kind="stable")
         positions, gates, texts = positions[by_gate], gates[by_gate], np.repeat(np.arange(len(taken)), taken)[by_gate]
 
-        steps, lengths = predictors.code.spell(data.take(positions))
-        nodes, byte_of_step = steps >> 1, np.repeat(np.arange(len(positions)), lengths)
+        steps, byte_of_step = predictors.code.spell(pairs.take(positions).astype(np.intp))
+        nodes, bits = steps >> 1, (steps.astype(np.uint8) & 1).astype(np.float32)
         inputs = np.empty((len(slots), len(steps)), dtype=np.float32)
         for row, logits, own_slots in zip(inputs, predictors.logits, slots):
-            row[:] = logits.take(own_slots.take(positions).astype(np.intp).take(byte_of_step) + nodes)
-        inputs *= LOGIT_UNIT
-        runs = run_bounds(gates, texts)[:-1]
-        bits = (steps & 1).astype(np.float32)
-        mixer.learn(inputs, nodes, bits, _Runs(texts[runs], gates[runs], np.add.reduceat(lengths, runs)))
+            places = own_slots.take(positions).astype(np.intp).take(byte_of_step)
+            places += nodes
+            np.multiply(logits.take(places), np.float32(LOGIT_UNIT), out=row)
+        runs = run_bounds(gates, texts)
+        run_sizes = np.diff(np.searchsorted(byte_of_step, runs))
+        mixer.learn(inputs, nodes, bits, _Runs(texts[runs[:-1]], gates[runs[:-1]], run_sizes))
         done += block
     return mixer.costs[np.argsort(order)]
 

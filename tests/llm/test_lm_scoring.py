@@ -36,8 +36,8 @@ def test_the_stream_holds_the_words_and_one_end():
 
 
 def test_frequent_bytes_get_short_codes_and_unseen_ones_a_code_too():
-    lengths = ByteCode.of(np.array([4000, 2000, 1000] + [0] * 253)).lengths
-    assert list(lengths[:3]) == [1, 2, 3] and (0.5**lengths).sum() == 1
+    lengths = ByteCode.of(np.pad([4000, 2000, 1000], (0, 256 * 256 - 3))).lengths.reshape(256, 256)
+    assert list(lengths[0, :3]) == [1, 2, 3] and ((0.5**lengths).sum(axis=1) == 1).all()
 
 
 @pytest.mark.parametrize("length", [0, 127, 128, 700])
