@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from petalake.llm.arrays import records, slices_of
 from petalake.llm.byte_contexts import ByteCode, byte_pairs, byte_stream, context_events, slots_of
@@ -79,8 +79,12 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     A null text is empty and costs only its end. A model of no texts still gives every text a finite score.
     Rows are independent. Texts that the model was fitted on score somewhat better than like ones that it was not.
     """
-    scorer = batch_function(docs.sparkSession, partial(_score, model), _RESULT, 2 * _SLICE_BYTES)
-    return annotate(docs, scorer(whole_text()))
+    return annotate(docs, text_scores(docs.sparkSession, model))
+
+
+def text_scores(spark: SparkSession, model: MixingModel) -> Column:
+    """The columns of ``score_texts`` as one struct, which can share a Python worker with other columns."""
+    return batch_function(spark, partial(_score, model), _RESULT, 2 * _SLICE_BYTES)(whole_text())
 
 
 def _count_pairs(params: MixingParams, table: np.ndarray, batch: pa.RecordBatch) -> None:
