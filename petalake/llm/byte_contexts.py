@@ -10,13 +10,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from petalake.llm.arrays import bounds_of
+from petalake.llm.arrays import GOLDEN, bounds_of, mix
 from petalake.llm.texts import NOT_SPACE, Texts, byte_class
 
 # Ends every text. UTF-8 never uses this byte.
 END = 0xFF
 
-_MULTIPLIER = np.uint32(0x9E3779B1)
 _ENDS_WORD = byte_class(rb"[^0-9A-Za-z\x80-\xfe]")
 
 
@@ -91,31 +90,27 @@ def byte_pairs(stream: Texts) -> np.ndarray:
     return previous * np.uint32(256) + data
 
 
-def slots_of(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """Where the contexts of ``context_events`` begin in a table."""
-    return (events >> np.uint32(8)) * _MULTIPLIER >> np.uint32(32 - table_bits)
-
-
-def context_events(stream: Texts, orders: Sequence[int]) -> np.ndarray:
-    """Every byte in each of its contexts, as 16 bits of the context's hash above the byte's pair.
+def context_hashes(stream: Texts, orders: Sequence[int]) -> np.ndarray:
+    """The 64-bit hash of each context of every byte. All include the byte before, which chooses the code.
 
     There is a row for the last bytes of each order, and a last one for the word so far. No context reaches back
-    into an earlier text.
+    into an earlier text, and each row has hashes of its own.
     """
-    values = np.frombuffer(stream.content, np.uint8) + np.uint32(1)
-    hashes = np.zeros((len(orders) + 1, len(values)), dtype=np.uint32)
-    recent = np.zeros(len(values), dtype=np.uint32)
+    values = np.frombuffer(stream.content, np.uint8) + np.uint64(1)
+    hashes = np.empty((len(orders) + 1, len(values)), dtype=np.uint64)
+    recent = np.zeros(len(values), dtype=np.uint64)
     for order in range(1, max(orders) + 1):
-        recent[1:] = (recent[:-1] + values[:-1]) * _MULTIPLIER
+        np.multiply(recent[:-1] + values[:-1], GOLDEN, out=recent[1:])
         recent[stream.bounds[:-1]] = 0
-        hashes[:-1][np.equal(orders, order)] = recent
+        for row, salt, length in zip(hashes, mix(np.arange(len(hashes)) + 1), (*orders, 1)):
+            if length == order:
+                np.add(recent, salt, out=row)
 
-    positions = np.arange(len(values), dtype=np.uint32)
+    positions = np.arange(len(values))
     begins_word = np.roll(stream.mapped(_ENDS_WORD), 1)
     begins_word[stream.bounds[:-1]] = 1
     word_starts = np.maximum.accumulate(positions * begins_word)
-    terms = (values + ((positions - word_starts) << np.uint32(9))) * _MULTIPLIER
-    terms = (terms ^ (terms >> np.uint32(15))) * _MULTIPLIER
-    before = np.cumsum(terms, dtype=np.uint32) - terms
-    hashes[-1] = before - before.take(word_starts)
-    return hashes & np.uint32(0xFFFF0000) | byte_pairs(stream)
+    terms = mix(values + ((positions - word_starts) << 9).view(np.uint64))
+    before = np.cumsum(terms) - terms
+    hashes[-1] += before - before.take(word_starts)
+    return hashes

@@ -2,6 +2,9 @@
 
 Spark counts, over all training texts, which bit followed each hashed context. Those counts are the bit
 predictors; ``mixer`` combines them with gated weights that it learns online within each scored text.
+
+Contexts are told apart by 64-bit hashes, and their table grows with the corpus. Frequent ones are looked up inside
+the tasks; the rare rest is joined to the texts that have them.
 """
 
 from __future__ import annotations
@@ -12,18 +15,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from petalake.llm.arrays import records, slices_of
-from petalake.llm.byte_contexts import ByteCode, byte_pairs, byte_stream, context_events, slots_of
-from petalake.llm.documents import annotate, whole_text
-from petalake.llm.mixer import GATE_COUNTS, LOGIT_UNIT, BitPredictors, code_lengths
-from petalake.llm.tasks import BATCH_BYTES, batch_function
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from petalake.llm.arrays import lists, records, slices_of
+from petalake.llm.byte_contexts import ByteCode, byte_pairs, byte_stream, context_hashes
+from petalake.llm.context_counts import count_contexts
+from petalake.llm.documents import annotate, unused_name, whole_text
+from petalake.llm.mixer import BitPredictors, ContextIndex, ContextTable, code_lengths
+from petalake.llm.tasks import batch_function
 from petalake.llm.totals import count_table
+from petalake.session import configured
+from petalake.sources.scratch import snapshot
 
-# Added to the counts of both bits, so that no prediction is certain.
-_PRIOR_COUNT = 0.4
 _SLICE_BYTES = 128 << 10
+# The tasks' tallies leave the disk as soon as they are added up.
+_EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _RESULT = "n_bytes long, bits_per_byte double, log10_probability double"
 
 
@@ -33,44 +40,39 @@ class MixingParams:
 
     Attributes:
         orders: The lengths in bytes of the contexts, ascending. The current word's beginning is always one more.
-        table_bits: Each context has ``2 ** table_bits`` slots, up to 24 bits. A slot takes 16 bytes in every
-            counting task and 1 byte in the model.
+        max_frequent: Workers hold at most this many contexts. The others are joined, so no score depends on it.
         normalize: Whether to model the words alone, in lower case and each followed by one space.
     """
 
     orders: tuple[int, ...] = (2, 3, 5)
-    table_bits: int = 20
+    max_frequent: int = 1 << 20
     normalize: bool = True
 
     def __post_init__(self) -> None:
-        if not self.orders or not 1 <= self.table_bits <= 24:
-            raise ValueError("Give at least one order, and from 1 to 24 table bits")
+        if not self.orders or self.orders[0] < 1 or list(self.orders) != sorted(self.orders):
+            raise ValueError("Give at least one order; orders must be positive and ascending")
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """Bit predictors of fixed size, with the form of text that they were counted on."""
+    """Bit predictors, the table of the contexts too rare for them, if any, and the form of text that was counted."""
 
     predictors: BitPredictors
+    rare: DataFrame | None
     normalize: bool
 
 
 def fit_mixing_model(docs: DataFrame, params: MixingParams = MixingParams()) -> MixingModel:
     """Count every bit of every text: one scan finds the code that spells bytes in bits, and one counts those."""
-    texts = docs.select(whole_text().alias("text"))
-    code = ByteCode.of(count_table(texts, 256 * 256, partial(_count_pairs, params)))
-    shape = (len(params.orders) + 1, (1 << params.table_bits) + 256, 2)
-    counts = count_table(texts, math.prod(shape), partial(_count_bits, params, code)).reshape(shape)
-
-    logits = np.zeros(shape[:2], dtype=np.int8)
-    for row, (zeros, ones) in zip(logits, counts.transpose(0, 2, 1)):
-        # A slot that was used just once would only let a training text predict itself.
-        used = np.flatnonzero(zeros + ones > 1)
-        odds = (ones[used] + _PRIOR_COUNT) / (zeros[used] + _PRIOR_COUNT)
-        row[used] = np.rint(np.log(odds) / LOGIT_UNIT).clip(-127, 127)
-    # Every byte passes the root node, so the slot at a context's own hash counts the context.
-    gates = np.searchsorted(GATE_COUNTS, counts[-1].sum(axis=1), side="right").astype(np.uint8)
-    return MixingModel(BitPredictors(code, params.orders, params.table_bits, logits, gates), params.normalize)
+    texts, count = docs.select(whole_text().alias("text")), F.col("count")
+    pair_counts = count_table(texts, 256 * 256, partial(_count_pairs, params))
+    code = ByteCode.of(pair_counts)
+    with configured(docs.sparkSession, _EAGER_CLEANUP):
+        contexts = snapshot(count_contexts(texts, int(pair_counts.sum()), code, params.orders, params.normalize)).rows
+    limit = _highest_rare_count(contexts, params.max_frequent)
+    frequent = contexts.where(count > limit).toArrow().sort_by([("count", "descending"), ("context", "ascending")])
+    predictors = BitPredictors(code, params.orders, ContextTable.of(*frequent.columns))
+    return MixingModel(predictors, contexts.where(count <= limit) if limit else None, params.normalize)
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -78,13 +80,45 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     A null text is empty and costs only its end. A model of no texts still gives every text a finite score.
     Rows are independent. Texts that the model was fitted on score somewhat better than like ones that it was not.
+    If the model has rare contexts, ``docs`` is read twice and must give the same rows both times.
     """
-    return annotate(docs, text_scores(docs.sparkSession, model))
-
-
-def text_scores(spark: SparkSession, model: MixingModel) -> Column:
-    """The columns of ``score_texts`` as one struct, which can share a Python worker with other columns."""
-    return batch_function(spark, partial(_score, model), _RESULT, 2 * _SLICE_BYTES)(whole_text())
+    name = unused_name(docs, "_scores")
+    return annotate(with_text_scores(docs, model, name), F.col(name)).drop(name)
+
+
+def with_text_scores(docs: DataFrame, model: MixingModel, name: str) -> DataFrame:
+    """Add the columns of ``score_texts`` as the struct ``name``, which can share a Python worker with other columns."""
+    spark, predictors = docs.sparkSession, model.predictors
+    scorer = batch_function(spark, partial(_score, predictors, model.normalize), _RESULT, 2 * _SLICE_BYTES)
+    if model.rare is None:
+        return docs.withColumn(name, scorer(whole_text()))
+
+    kernel = partial(_missing_contexts, predictors.frequent.index, predictors.orders, model.normalize)
+    missing = batch_function(spark, kernel, "array<long>", _SLICE_BYTES // 2)(whole_text())
+    # Rows with equal keys only get each other's contexts too. The id spreads the copies of a text over tasks.
+    row_key = F.xxhash64(whole_text(), *({"doc_id"} & {*docs.columns}))
+    key, rare = unused_name(docs, f"{name}_key"), unused_name(docs, f"{name}_rare")
+    found = (
+        docs.select(row_key.alias(key), missing.alias("missing"))
+        .select(key, F.explode_outer(F.array_distinct("missing")).alias("context"))
+        .join(model.rare.hint("merge"), "context")
+        .repartition(key)
+        .groupBy(key)
+        .agg(F.collect_set(F.struct(*model.rare.columns)).alias(rare))
+    )
+    joined = docs.withColumn(key, row_key).join(found.hint("merge"), key, "left")
+    return joined.withColumn(name, scorer(whole_text(), F.col(rare))).drop(key, rare)
+
+
+def _highest_rare_count(contexts: DataFrame, max_frequent: int) -> int:
+    """A count that at most ``max_frequent`` contexts exceed; 0 if there are no more than that."""
+    classes = contexts.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*"))
+    held = 0
+    for _, highest, size in sorted(classes.collect(), reverse=True):
+        held += size
+        if held > max_frequent:
+            return highest
+    return 0
 
 
 def _count_pairs(params: MixingParams, table: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -92,19 +126,20 @@ def _count_pairs(params: MixingParams, table: np.ndarray, batch: pa.RecordBatch)
         np.add.at(table, byte_pairs(byte_stream(batch["text"][part], params.normalize)), 1)
 
 
-def _count_bits(params: MixingParams, code: ByteCode, table: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Events are counted first, so that only the distinct ones have to be spelled in bits."""
-    for large in slices_of(batch["text"], BATCH_BYTES // 2):
-        texts = batch["text"][large]
-        streams = (byte_stream(texts[part], params.normalize) for part in slices_of(texts, _SLICE_BYTES))
-        parts = [context_events(stream, params.orders) for stream in streams]
-        for counts, *own in zip(table.reshape(len(params.orders) + 1, -1), *parts):
-            events, repeats = np.unique(np.concatenate(own), return_counts=True)
-            steps, owners = code.spell(events & 0xFFFF)
-            np.add.at(counts, 2 * slots_of(events, params.table_bits)[owners] + steps, repeats[owners])
+def _missing_contexts(frequent: ContextIndex, orders: tuple[int, ...], normalize: bool, column: pa.Array) -> pa.Array:
+    """The contexts of each text that are not frequent. Where the longest order is frequent, the shorter are too."""
+    stream = byte_stream(column, normalize)
+    *shorter, longest, word = hashes = context_hashes(stream, orders)
+    unsettled, new_words = (np.flatnonzero(frequent.rows_of(own) == frequent.absent) for own in (longest, word))
+    places = [unsettled[frequent.rows_of(own[unsettled]) == frequent.absent] for own in shorter]
+    places += [unsettled, new_words]
+    contexts, positions = np.concatenate([own[at] for own, at in zip(hashes, places)]), np.concatenate(places)
+    order = np.argsort(positions, kind="stable")
+    return lists(np.searchsorted(positions[order], stream.bounds), contexts[order].view(np.int64))
 
 
-def _score(model: MixingModel, column: pa.Array) -> pa.Array:
-    stream = byte_stream(column, model.normalize)
-    bits, sizes = code_lengths(stream, model.predictors), np.diff(stream.bounds)
+def _score(predictors: BitPredictors, normalize: bool, column: pa.Array, rare: pa.Array | None = None) -> pa.Array:
+    stream = byte_stream(column, normalize)
+    table = None if rare is None else ContextTable.of(*rare.flatten().flatten())
+    bits, sizes = code_lengths(stream, predictors, table), np.diff(stream.bounds)
     return records(n_bytes=sizes, bits_per_byte=bits / sizes, log10_probability=-bits * math.log10(2))

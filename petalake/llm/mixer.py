@@ -11,9 +11,11 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from petalake.llm.arrays import bounds_of, ranges, run_bounds
-from petalake.llm.byte_contexts import ByteCode, context_events, slots_of
+from petalake.llm.arrays import bounds_of, joined_bytes, ranges, run_bounds
+from petalake.llm.byte_contexts import ByteCode, byte_pairs, context_hashes
 from petalake.llm.texts import Texts
 
 LOGIT_UNIT = 1 / 12
@@ -30,21 +32,75 @@ _REFINED_NODES, _REFINED_LEVELS = 32, 4
 _MAX_LOGIT, _MAX_REFINEMENT = 12, 0.9
 
 
+class ContextIndex:
+    """Finds contexts by their whole hash. Most take one probe; those that lost their slot go through a hash map."""
+
+    def __init__(self, contexts: np.ndarray):
+        self.absent = len(contexts)
+        bits = (2 * len(contexts) + 1).bit_length()
+        self._shift = np.uint64(64 - bits)
+        self._contexts = np.append(contexts, np.uint64(0))
+        self._rows = np.full(1 << bits, self.absent, dtype=np.int32)
+        slots = self._slots(contexts)
+        np.minimum.at(self._rows, slots, np.arange(len(contexts), dtype=np.int32))
+        displaced = np.flatnonzero(self._contexts[self._rows[slots]] != contexts)
+        distinct, firsts = np.unique(contexts[displaced], return_index=True)
+        self._displaced, self._displaced_rows = pd.Index(distinct), np.append(displaced[firsts], self.absent)
+
+    def rows_of(self, contexts: np.ndarray) -> np.ndarray:
+        """The first row of each context, or ``absent``."""
+        rows = self._rows.take(self._slots(contexts)).astype(np.intp)
+        others = np.flatnonzero(self._contexts.take(rows) != contexts)
+        rows[others] = self._displaced_rows[self._displaced.get_indexer(contexts.take(others))]
+        return rows
+
+    def _slots(self, contexts: np.ndarray) -> np.ndarray:
+        return (contexts >> self._shift).view(np.int64)
+
+
 @dataclass(frozen=True)
-class BitPredictors:
-    """What the corpus has taught, one row per context.
+class ContextTable:
+    """What the corpus has taught about some contexts. One more row stands for all others and predicts nothing.
 
     Attributes:
-        logits: The log odds of a 1, in ``LOGIT_UNIT``, at the slot that is a context's hash plus a tree node.
-        gates: The gate for each hash of a word's beginning.
+        logits: The log odds of a 1, in ``LOGIT_UNIT``, at a context's start plus a tree node.
+        last_nodes: The node from which on a context's logits are all 0.
+        gates: The gate for each context, where it is a word's beginning.
     """
 
-    code: ByteCode
-    orders: tuple[int, ...]
-    table_bits: int
+    index: ContextIndex
     logits: np.ndarray
+    starts: np.ndarray
+    last_nodes: np.ndarray
     gates: np.ndarray
 
+    @classmethod
+    def of(cls, contexts: pa.Array, counts: pa.Array, logits: pa.Array) -> ContextTable:
+        """The table of some rows of ``count_contexts``, which may repeat. Earlier ones are found faster."""
+        content, bounds = joined_bytes(logits)
+        return cls(
+            ContextIndex(contexts.to_numpy().view(np.uint64)),
+            np.frombuffer(content + bytes(1), np.int8),
+            bounds,
+            np.append(np.diff(bounds) - 1, 0).astype(np.uint8),
+            np.searchsorted(GATE_COUNTS, np.append(counts.to_numpy(), 0), side="right").astype(np.uint8),
+        )
+
+    def logits_at(self, rows: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The logit of each of ``nodes`` in the context ``rows[owner]``."""
+        places = self.starts.take(rows).take(owners)
+        places += np.minimum(nodes, self.last_nodes.take(rows).take(owners))
+        return self.logits.take(places)
+
+
+@dataclass(frozen=True)
+class BitPredictors:
+    """The part of a model that every worker holds."""
+
+    code: ByteCode
+    orders: tuple[int, ...]
+    frequent: ContextTable
+
 
 class _Runs(NamedTuple):
     """Consecutive bits that belong to one text and gate, and how many they are."""
@@ -54,31 +110,45 @@ class _Runs(NamedTuple):
     sizes: np.ndarray
 
 
-def code_lengths(stream: Texts, predictors: BitPredictors) -> np.ndarray:
-    """The bits that each text costs. Blocks double in length, since each teaches less than the one before."""
-    events = context_events(stream, predictors.orders)
-    slots, pairs = slots_of(events, predictors.table_bits), events[0].astype(np.uint16)
+def code_lengths(stream: Texts, predictors: BitPredictors, rare: ContextTable | None = None) -> np.ndarray:
+    """The bits that each text costs. Blocks double in length, since each teaches less than the one before.
+
+    ``rare`` has the contexts of these texts that the model knows besides the frequent ones.
+    """
+    hashes, pairs, frequent = context_hashes(stream, predictors.orders), byte_pairs(stream), predictors.frequent
+    rows = [frequent.index.rows_of(own) for own in hashes]
+    all_gates = frequent.gates.take(rows[-1])
+    if rare:
+        missing = np.flatnonzero(rows[-1] == frequent.index.absent)
+        all_gates[missing] = rare.gates.take(rare.index.rows_of(hashes[-1].take(missing)))
     order = np.argsort(-np.diff(stream.bounds))
     starts, sizes = stream.bounds[order], np.diff(stream.bounds)[order]
-    mixer = _Mixer(len(stream), len(slots))
+    mixer = _Mixer(len(stream), len(rows))
     done = 0
     while done < sizes[0]:
         block = min(max(done, _FIRST_BLOCK_BYTES), _LARGEST_BLOCK_BYTES)
         taken = np.minimum(sizes[sizes > done] - done, block)
         positions = ranges(starts[: len(taken)] + done, taken)
-        gates = predictors.gates.take(slots[-1].take(positions))
+        gates = all_gates.take(positions)
         by_gate = np.argsort(gates, kind="stable")
         positions, gates, texts = positions[by_gate], gates[by_gate], np.repeat(np.arange(len(taken)), taken)[by_gate]
 
-        steps, byte_of_step = predictors.code.spell(pairs.take(positions).astype(np.intp))
-        nodes, bits = steps >> 1, (steps.astype(np.uint8) & 1).astype(np.float32)
-        inputs = np.empty((len(slots), len(steps)), dtype=np.float32)
-        for row, logits, own_slots in zip(inputs, predictors.logits, slots):
-            places = own_slots.take(positions).astype(np.intp).take(byte_of_step)
-            places += nodes
-            np.multiply(logits.take(places), np.float32(LOGIT_UNIT), out=row)
+        block_pairs = pairs.take(positions).astype(np.intp)
+        steps, byte_of_step = predictors.code.spell(block_pairs)
+        lengths = predictors.code.lengths.take(block_pairs)
+        step_bounds = bounds_of(lengths)
+        nodes, bits = (steps >> 1).astype(np.uint8), (steps.astype(np.uint8) & 1).astype(np.float32)
+        inputs = np.empty((len(rows), len(steps)), dtype=np.float32)
+        for own_inputs, own_rows, own_hashes in zip(inputs, rows, hashes):
+            found = own_rows.take(positions)
+            logits = frequent.logits_at(found, byte_of_step, nodes)
+            if rare and len(missing := np.flatnonzero(found == frequent.index.absent)):
+                found = rare.index.rows_of(own_hashes.take(positions[missing]))
+                places = ranges(step_bounds[missing], lengths[missing])
+                logits[places] = rare.logits_at(found, np.arange(len(found)).repeat(lengths[missing]), nodes[places])
+            np.multiply(logits, np.float32(LOGIT_UNIT), out=own_inputs)
         runs = run_bounds(gates, texts)
-        run_sizes = np.diff(np.searchsorted(byte_of_step, runs))
+        run_sizes = np.diff(step_bounds[runs])
         mixer.learn(inputs, nodes, bits, _Runs(texts[runs[:-1]], gates[runs[:-1]], run_sizes))
         done += block
     return mixer.costs[np.argsort(order)]

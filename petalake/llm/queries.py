@@ -10,7 +10,7 @@ from petalake.llm.decontamination import find_contamination
 from petalake.llm.documents import in_fold, read_documents
 from petalake.llm.language import fit_language_model, identify_languages
 from petalake.llm.licenses import scan_licenses
-from petalake.llm.lm_scoring import fit_mixing_model, text_scores
+from petalake.llm.lm_scoring import fit_mixing_model, with_text_scores
 from petalake.llm.near_duplicates import find_near_duplicates
 from petalake.llm.pii import find_personal_data
 from petalake.llm.pii_patterns import PATTERN_KINDS
@@ -72,7 +72,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), in_fold(7, 2)
     training = docs.where(~held_out)
     unigrams = fit_unigrams(training)
-    scored = docs.withColumn("mixing", text_scores(spark, fit_mixing_model(training)))
+    scored = with_text_scores(docs, fit_mixing_model(training), "mixing")
     return score_unigrams(scored, unigrams).select(
         "doc_id",
         held_out.alias("held_out"),

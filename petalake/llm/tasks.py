@@ -16,7 +16,7 @@ from petalake.llm.arrays import slices_of
 # The code that tasks need is sent along with them, so that the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-Kernel = Callable[[pa.Array], pa.Array]
+Kernel = Callable[..., pa.Array]
 
 BATCH_BYTES = 4 << 20
 SLICE_BYTES = 512 << 10
@@ -31,8 +31,8 @@ def limit_batches(spark: SparkSession) -> None:
 
 def batch_function(
     spark: SparkSession, kernel: Kernel, result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
-    """``kernel`` as a function of a text or binary column.
+) -> Callable[..., Column]:
+    """``kernel`` as a function of a text or binary column, and of any further columns that it takes.
 
     The kernel gets whole values, about ``slice_bytes`` at a time, and returns one result for each. It is
     broadcast with the model it is bound to, which each Python worker then loads once; the caller
@@ -43,8 +43,9 @@ def batch_function(
     arrow_type = to_arrow_type(data_type)
     shared = spark.sparkContext.broadcast(_WithItsCode(kernel))
 
-    def apply_kernel(values: pa.Array) -> pa.Array:
-        results = [shared.value(values[part]).cast(arrow_type) for part in slices_of(values, slice_bytes)]
+    def apply_kernel(*columns: pa.Array) -> pa.Array:
+        parts = slices_of(columns[0], slice_bytes)
+        results = [shared.value(*(column[part] for column in columns)).cast(arrow_type) for part in parts]
         return pa.concat_arrays(results) if results else pa.array([], arrow_type)
 
     return F.arrow_udf(apply_kernel, data_type)

@@ -1,21 +1,22 @@
 """Context mixing is a true probability model that learns from the corpus and from the text so far."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from petalake.llm.byte_contexts import ByteCode, byte_stream
+from petalake.llm.byte_contexts import ByteCode, byte_pairs, byte_stream, context_hashes
 from petalake.llm.lm_scoring import MixingParams, fit_mixing_model, score_texts
-from petalake.llm.mixer import code_lengths
+from petalake.llm.mixer import LOGIT_UNIT, code_lengths
 from petalake.llm.texts import Texts
 from petalake.llm.unigrams import fit_unigrams, score_unigrams
 from tests.llm.support import documents, in_order, prose
 from tests.support import assert_rows, frame
 
-PARAMS = MixingParams(table_bits=16)
+PARAMS = MixingParams()
 TRAINING = [prose(300, seed) for seed in range(40)] + ["", None]
 
 
@@ -66,7 +67,32 @@ def test_unseen_prose_costs_less_than_its_letters_shuffled(spark, model):
 
 def test_the_counts_do_not_depend_on_partitions(spark, model):
     other = fit_mixing_model(documents(spark, TRAINING).repartition(5), PARAMS)
-    assert np.array_equal(other.predictors.logits, model.predictors.logits)
+    assert np.array_equal(other.predictors.frequent.logits, model.predictors.frequent.logits)
+
+
+def test_every_context_predicts_from_its_own_counts_alone(model):
+    stream, table = byte_stream(pa.array(TRAINING), normalize=True), model.predictors.frequent
+    texts = [b"\xff" + text for text in stream.content.split(b"\xff")[:-1]]
+    pasts = [text[: end + 1][-20:] for text in texts for end in range(len(text))]
+    plain = [[past[-order:] for past in pasts] for order in PARAMS.orders]
+    plain.append([re.search(rb"[a-z]+$|.$", past)[0] for past in pasts])
+    steps, owners = model.predictors.code.spell(byte_pairs(stream))
+    for contexts, hashes in zip(plain, context_hashes(stream, PARAMS.orders)):
+        events = [(contexts[owner], step) for owner, step in zip(owners.tolist(), steps.tolist())]
+        seen = Counter(events)
+        zeros, ones = np.array([(seen[context, step & ~1], seen[context, step | 1]) for context, step in events]).T
+        expected = np.rint(np.log((ones + 0.4) / (zeros + 0.4)) / LOGIT_UNIT).clip(-127, 127) * (zeros + ones > 1)
+        assert np.array_equal(table.logits_at(table.index.rows_of(hashes), owners, steps >> 1), expected)
+
+
+@pytest.mark.parametrize("max_frequent", [0, 300])
+def test_scores_are_the_same_when_most_contexts_are_too_rare_for_the_workers(spark, model, max_frequent):
+    joining = fit_mixing_model(documents(spark, TRAINING), MixingParams(max_frequent=max_frequent))
+    held = joining.predictors.frequent.index.absent
+    assert held <= max_frequent and held + joining.rare.count() == model.predictors.frequent.index.absent
+    records = [(1, prose(200, seed=101)), *[(1, prose(90, seed=102))] * 2, (None, None), (None, "unheard of")]
+    docs = frame(spark, "doc_id long, text string", records)
+    assert_rows(score_texts(docs, joining), [tuple(row) for row in score_texts(docs, model).collect()])
 
 
 def test_word_scores_are_exact_when_most_words_are_too_rare_for_the_workers(spark):
