@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from petalake.llm import semi_crf
 from petalake.llm.arrays import records
 from petalake.llm.documents import annotate, revise, whole_text
-from petalake.llm.pii_examples import Example, generated_examples
+from petalake.llm.pii_examples import Example, generated_examples, with_other_cases
 from petalake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from petalake.llm.span_features import Tokens
 from petalake.llm.tasks import batch_function
@@ -38,18 +38,25 @@ class SpanModel:
     """A fitted field. ``weights`` has a column per kind, a row of zeros, and then a row per known feature."""
 
     kinds: tuple[str, ...]
+    cues: pd.Index
     features: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
 
 
 def fit_span_model(examples: Iterable[Example], epochs: int = 2) -> SpanModel:
-    """Fit to examples in memory. An entity that is no candidate segment cannot be learned and counts as none."""
+    """Fit to examples in memory.
+
+    Words that mostly lead up to an entity become cues, after which even plain words are candidates. An entity that
+    is still no candidate segment cannot be learned and counts as none.
+    """
     examples = list(examples)
     kinds = tuple(sorted({kind for _, entities in examples for kind, _, _ in entities}))
     if not kinds:
         raise ValueError("The examples hold no entity to learn from")
-    tokens = Tokens(Texts.of(pa.array([text for text, _ in examples])))
+    texts = Texts.of(pa.array([text for text, _ in examples]))
+    cues = Tokens(texts).cues_of({(number, start) for number, (_, own) in enumerate(examples) for _, start, _ in own})
+    tokens = Tokens(texts, cues)
     candidates = np.hstack(list(tokens.candidates()))
     segments, hashes = tokens.segments(candidates), tokens.features(candidates)
     kind_of_span = {
@@ -62,7 +69,7 @@ def fit_span_model(examples: Iterable[Example], epochs: int = 2) -> SpanModel:
     distinct, counts = np.unique(hashes, return_counts=True)
     features = pd.Index(distinct[counts > 1])
     fitted = semi_crf.train(segments, _rows_of(features, hashes), truth, (len(features) + 1, len(kinds)), epochs)
-    return SpanModel(kinds, features, *fitted)
+    return SpanModel(kinds, cues, features, *fitted)
 
 
 def sample_examples(labelled: DataFrame, max_examples: int = 50_000) -> list[Example]:
@@ -74,7 +81,7 @@ def sample_examples(labelled: DataFrame, max_examples: int = 50_000) -> list[Exa
 @cache
 def default_span_model() -> SpanModel:
     """The model of the generated examples. Add labelled sentences of your own corpus to those for a better one."""
-    return fit_span_model(generated_examples(_DEFAULT_EXAMPLES))
+    return fit_span_model(with_other_cases(generated_examples(_DEFAULT_EXAMPLES)))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -105,7 +112,7 @@ def _find(model: SpanModel, column: pa.Array) -> tuple[list[list[Span]], list[li
     certain = [pattern_spans(text.as_py()) if possible else [] for text, possible in zip(column, may_match)]
 
     learned: list[list[Span]] = [[] for _ in certain]
-    for text, span in _entities(model, Tokens(texts)):
+    for text, span in _entities(model, Tokens(texts, model.cues)):
         learned[text].append(span)
     return certain, [_joined(own, more) if more else own for own, more in zip(certain, learned)]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from petalake.llm.pii_patterns import is_card_number
 
@@ -124,6 +124,23 @@ def generated_examples(count: int, seed: int = 0) -> Iterator[Example]:
         yield text.rstrip(), entities
 
 
+def with_other_cases(examples: Iterable[Example]) -> Iterator[Example]:
+    """The examples, and copies with names and addresses in capitals or, after a cue, in lower case.
+
+    Some texts without entities are repeated in capitals too, so that capitals alone do not make a name.
+    """
+    for number, (text, entities) in enumerate(examples):
+        yield text, entities
+        if not entities and number % 4 == 0:
+            yield text.upper(), entities
+        for kind, start, end in entities:
+            if kind in ("person", "address"):
+                before, value, after = text[:start], text[start:end], text[end:]
+                yield before + value.upper() + after, entities
+                if before.endswith(_CUES[kind]) and " " in value:
+                    yield before + value.lower() + after, entities
+
+
 def _running_text(draw: random.Random, noisy: bool, capital: bool) -> str:
     """A few words; in ``noisy`` text each trails a run of one symbol."""
     text = ""

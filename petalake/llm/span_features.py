@@ -1,7 +1,8 @@
 """The candidate segments of a batch of texts, and features that describe each as a whole.
 
 A token is a run of letters and digits, or a single ASCII punctuation mark. A candidate lies within one line,
-has at most ``MAX_TOKENS`` tokens, and begins and ends with a token that stands out from running text.
+has at most ``MAX_TOKENS`` tokens, and begins and ends with a token that stands out from running text:
+by a capital of any script, a digit, its length, a mark beside it, or a cue shortly before it.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import string
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 
 from petalake.llm.arrays import GOLDEN, bounds_of, mix
 from petalake.llm.semi_crf import Segments
@@ -18,6 +20,9 @@ from petalake.llm.texts import ALPHANUMERIC, Texts, byte_class
 MAX_TOKENS = 16
 # Ordinary words that a candidate may have between its ends, such as the "van der" of a name.
 _MAX_PLAIN_WORDS = 2
+# So many tokens after a cue stand out, however they are written.
+_CUE_REACH = 5
+_MIN_CUE_USES = 3
 # In a table of numbers every token begins ``MAX_TOKENS`` candidates, so they are handed out in portions.
 _OPENINGS_PER_PORTION = 4096
 
@@ -37,7 +42,7 @@ _LENGTH_CLASSES = np.array([1, 2, 3, 4, 5, 6, 9, 12, 16, 20, 21, 32, 48])
 class Tokens:
     """The tokens of ``texts``. Candidates are given as two rows, of the numbers of their first and last tokens."""
 
-    def __init__(self, texts: Texts):
+    def __init__(self, texts: Texts, cues: pd.Index | None = None):
         data = np.frombuffer(texts.content, np.uint8)
         in_word = texts.mapped(ALPHANUMERIC).view(bool).copy()
         # Characters with these lead bytes are spaces, punctuation and symbols; they only separate tokens.
@@ -54,20 +59,29 @@ class Tokens:
         self._glued = starts == np.roll(ends, 1)
         first_of_line = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
         self._lines = np.bincount(first_of_line, minlength=len(starts) + 1)[:-1].cumsum()
-        traits = np.bitwise_or.reduceat(texts.mapped(_TRAITS) * in_word, starts)
-        accented_capital = (self._initial == 0xC3) & (data[starts + 1] < 0x9F)
-        capital = (self._initial - np.uint8(ord("A")) < 26) | accented_capital
+        byte_traits = _traits_of(texts) * in_word
+        traits, capital = np.bitwise_or.reduceat(byte_traits, starts), byte_traits[starts] & _UPPER > 0
         # Whether letters could be hexadecimal matters only next to digits.
         word_shapes = np.where(traits & _DIGIT, traits, traits | _NOT_HEX) + 16 * capital + 128
         self._shapes = np.where(is_mark[starts], self._initial, word_shapes).astype(np.uint64)
         self._joints = 2 * self._shapes + self._glued
 
-        titled = capital & ((traits & _LOWER > 0) | (ends - starts == 1))
-        striking = titled | (traits & _DIGIT > 0) | (ends - starts >= 20)
+        striking = (traits & (_UPPER | _DIGIT) > 0) | (ends - starts >= 20)
         stands_out = striking | self._in_marked_context(is_mark[starts])
+        if cues is not None:
+            stands_out |= self._after(cues) & ~is_mark[starts]
         self._anchors = np.flatnonzero(stands_out)
         self._plain_words_before = bounds_of(~stands_out & ~is_mark[starts])[self._anchors]
 
+    def cues_of(self, entity_starts: set[tuple[int, int]]) -> pd.Index:
+        """The tokens and pairs of tokens that are mostly followed by an entity, given by its text and start."""
+        tokens = np.tile(np.arange(len(self._words)), (2, 1))
+        places = zip(self.segments(tokens).sequences.tolist(), self.spans(tokens)[0].tolist())
+        leads_in = np.roll([place in entity_starts for place in places], -1) & (np.roll(self._lines, -1) == self._lines)
+        phrases, numbers, counts = np.unique(np.concatenate(self._phrases()), return_inverse=True, return_counts=True)
+        uses = np.bincount(numbers, np.tile(leads_in, 2))
+        return pd.Index(phrases[(uses >= _MIN_CUE_USES) & (2 * uses >= counts)])
+
     def candidates(self) -> Iterator[np.ndarray]:
         """All candidates, sorted by first and last token, in portions of bounded size. There is at least one."""
         anchors, plain_words, lines = self._anchors, self._plain_words_before, self._lines[self._anchors]
@@ -162,6 +176,20 @@ class Tokens:
                 row += part.astype(np.uint64, copy=False)
         return hashes
 
+    def _phrases(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each token, alone and with the one before it in its line."""
+        before = np.roll(self._words, 1) * (np.diff(self._lines, prepend=-1) == 0)
+        return self._words, (before + np.uint64(1)) * GOLDEN + self._words
+
+    def _after(self, cues: pd.Index) -> np.ndarray:
+        """The tokens within reach of a cue in their line."""
+        alone, paired = (cues.get_indexer(phrases) >= 0 for phrases in self._phrases())
+        found = np.flatnonzero(alone | paired)[:, None]
+        following = found + np.arange(1, _CUE_REACH + 1)
+        reached = np.zeros(len(self._words) + _CUE_REACH, dtype=bool)
+        reached[following[self._lines.take(following, mode="clip") == self._lines[found]]] = True
+        return reached[: len(self._words)]
+
     def _in_marked_context(self, is_mark: np.ndarray) -> np.ndarray:
         """The tokens that may open a phone number, and the words beside marks that addresses and settings use."""
 
@@ -175,6 +203,16 @@ class Tokens:
         return is_one_of(b"+(") | ~is_mark & (joined | beside)
 
 
+def _traits_of(texts: Texts) -> np.ndarray:
+    """The traits of every byte. Beyond ASCII, a letter's first byte carries its case."""
+    data, traits = np.frombuffer(texts.content, np.uint8), texts.mapped(_TRAITS).copy()
+    points = np.frombuffer(data[data >= 0x80].tobytes().decode().encode("utf-32-le"), "<u4")
+    numbers, distinct = pd.factorize(points)
+    cases = [_UPPER * letter.istitle() | _LOWER * letter.islower() for letter in map(chr, distinct)]
+    traits[data >= 0xC0] |= np.array(cases, dtype=np.uint8)[numbers]
+    return traits
+
+
 class _Digits:
     """The digits of a batch, with running sums for Luhn's test."""
 

@@ -103,6 +103,27 @@ def test_masking_replaces_what_patterns_and_model_find_and_nothing_else(spark):
     assert [row["text"] for row in masked] == [*masked_of_text.values(), *clean]
 
 
+def test_names_and_addresses_are_masked_in_other_cases_and_scripts(spark):
+    masked_of_text = {
+        "my name is john smith": "my name is [PERSON]",
+        "Ask Mr. JOHN SMITH about it.": "Ask Mr. [PERSON] about it.",
+        "It went to 12 MAIN STREET by post.": "It went to [ADDRESS] by post.",
+        "She lives at 12 main street, in town.": "She lives at [ADDRESS], in town.",
+        "Ask Dr. Иван Петров about it.": "Ask Dr. [PERSON] about it.",
+        "Ask Dr. Νίκος Παππάς about it.": "Ask Dr. [PERSON] about it.",
+    }
+    clean = ["THE SOFTWARE IS PROVIDED WITHOUT WARRANTY OF ANY KIND", "Сегодня идёт дождь.", "call me when you can"]
+    masked = in_order(pii.mask_personal_data(documents(spark, [*masked_of_text, *clean])))
+    assert [row["text"] for row in masked] == [*masked_of_text.values(), *clean]
+
+
+def test_a_fit_learns_the_cues_of_entities_that_look_like_plain_words(spark):
+    names = ["".join(letters) for letters in product("bdklm", "aeiou", "nrst", "aeiou")]
+    model = pii.fit_span_model([(f"the user alias {name} left", [("alias", 15, 19)]) for name in names])
+    masked = pii.mask_personal_data(documents(spark, ["the user alias zuvo left"]), model)
+    assert masked.first()["text"] == "the user alias [ALIAS] left"
+
+
 def test_entities_are_found_on_both_sides_of_a_long_table_of_numbers(spark):
     table = "3 14 " * 5000
     (row,) = in_order(pii.mask_personal_data(documents(spark, [f"SSN 000-12-3456 and {table}and SSN 000-65-4321"])))
