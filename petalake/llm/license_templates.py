@@ -8,12 +8,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of at least three words that shows ``license`` if ``min_coverage`` of its words are found."""
+    """A wording of at least three words that shows ``license`` if ``min_coverage`` of its words are found.
+
+    Unless it must be complete, an excerpt of ``min_excerpt_words`` shows the license too, whatever its share.
+    """
 
     license: str
     kind: str
     text: str
     min_coverage: float = 0.8
+    min_excerpt_words: int = 30
 
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted

@@ -36,9 +36,10 @@ def scan_licenses(
     """Add ``license_matches``, in order of position, and ``licenses``, their distinct sorted identifiers.
 
     A match has its template's ``license`` and ``kind``, the ``coverage`` (the share of the template's words that
-    were found in order), and its ``start`` and excluded ``end`` in code points. Of overlapping matches the one
-    that aligns best stays, and on a tie the one with higher coverage, then the earlier template. A null or empty
-    text has none. Rows are independent. Every worker holds all templates, so their size is limited.
+    were found in order), and its ``start`` and excluded ``end`` in code points. A long excerpt is a match
+    with partial coverage. Of overlapping matches the one that aligns best stays, and on a tie the one with higher
+    coverage, then the earlier template. A null or empty text has none. Rows are independent. Every worker holds all
+    templates, so their size is limited.
     """
     templates = default_templates() if templates is None else templates
     if not 0 < sum(len(template.text.encode()) for template in templates) <= max_template_bytes:
@@ -64,7 +65,9 @@ class _Scanner:
         chosen = [winnow(own, _WINNOW_WINDOW) for own in grams]
         counts = np.array([len(places) for places in chosen])
         must_be_complete = [template.min_coverage >= 1 for template in templates]
-        self._needed = np.ceil(counts * np.where(must_be_complete, 1, _MIN_FINGERPRINT_SHARE))
+        excerpts = np.array([template.min_excerpt_words for template in templates]) / words.counts()
+        self._excerpt_coverages = np.where(must_be_complete, 1, np.minimum(excerpts, 1))
+        self._needed = np.ceil(counts * np.where(must_be_complete, 1, _MIN_FINGERPRINT_SHARE * self._excerpt_coverages))
 
         fingerprints = np.concatenate([own[places] for own, places in zip(grams, chosen)])
         order = np.argsort(fingerprints)
@@ -123,9 +126,24 @@ class _Scanner:
     def _alignments(
         self, template: int, text: np.ndarray, positions: np.ndarray, places: np.ndarray
     ) -> Iterator[Alignment]:
-        """The occurrences of one template in one text, from left to right."""
+        """The occurrences of one template in one text. Excerpts are sought between the whole ones, to cut none."""
+        whole, excerpt = self._templates[template].min_coverage, self._excerpt_coverages[template]
+        searches = [(0, len(text), whole)]
+        while searches:
+            start, end, coverage = searches.pop()
+            near = slice(*np.searchsorted(positions, [start, end]))
+            found = self._occurrences(template, text[start:end], positions[near] - start, places[near], coverage)
+            found = [one._replace(start=one.start + start, end=one.end + start) for one in found]
+            yield from found
+            if excerpt < whole and (found or coverage == whole):
+                gaps = zip([start, *(one.end for one in found)], [*(one.start for one in found), end])
+                searches += [(*gap, excerpt) for gap in gaps]
+
+    def _occurrences(
+        self, template: int, text: np.ndarray, positions: np.ndarray, places: np.ndarray, min_coverage: float
+    ) -> Iterator[Alignment]:
+        """The alignments that reach ``min_coverage``, from left to right."""
         own = self._words[template]
-        min_coverage = self._templates[template].min_coverage
         band = 0 if min_coverage >= 1 else min(len(own) // 4 + 1, _MAX_BAND)
         diagonals = positions - places
         done, tried = 0, set()

@@ -48,7 +48,25 @@ def test_coverage_is_the_share_of_the_template_that_is_there(spark):
     edited = " ".join([*own[:20], "two", "more", *own[20:50], "changed", *own[51:70], *own[74:]])
     texts = [f"{edited} and again: {' '.join(own[10:])}", " ".join(own[:79]), " ".join(own[50:] + own[:50])]
     found = matches_in(spark, texts, templates=[Template("Own", "text", " ".join(own))])
-    assert found == [[("Own", edited, 0.95), ("Own", " ".join(own[10:]), 0.9)], [], []]
+    assert found == [
+        [("Own", edited, 0.95), ("Own", " ".join(own[10:]), 0.9)],
+        [("Own", " ".join(own[:79]), 0.79)],
+        [("Own", " ".join(own[50:]), 0.5), ("Own", " ".join(own[:50]), 0.5)],
+    ]
+
+
+def test_a_grant_without_its_warranty_is_reported_with_partial_coverage(spark):
+    whole = LICENSE_TEXTS["MIT"].rstrip(".")
+    grant = whole.partition(".\nTHE SOFTWARE IS PROVIDED")[0]
+    found = matches_in(spark, [f"MIT License\n{grant}.\n{prose(50, 1)}", f"{grant}. {prose(200, 2)} {whole}"])
+    assert found == [[("MIT", grant, 87 / 163)], [("MIT", grant, 87 / 163), ("MIT", whole, 1.0)]]
+
+
+def test_every_excerpt_of_thirty_words_is_found(spark):
+    own = [f"w{number}" for number in range(300)]
+    excerpts = [" ".join(own[start : start + 30]) for start in range(271)]
+    found = matches_in(spark, [*excerpts, " ".join(own[:29])], templates=[Template("Own", "text", " ".join(own))])
+    assert found == [*([("Own", excerpt, 0.1)] for excerpt in excerpts), []]
 
 
 def test_names_must_be_complete_and_within_one_text(spark):
