@@ -11,12 +11,15 @@ import numpy as np
 import pyarrow as pa
 
 from petalake.llm.arrays import GOLDEN, bounds_of, mix
-from petalake.llm.texts import NOT_SPACE, Texts, byte_class
+from petalake.llm.texts import Texts
 
 # Ends every text. UTF-8 never uses this byte.
 END = 0xFF
+# A context of up to this many bytes fits into one integer together with the byte that follows it.
+PACKED_ORDER = 7
 
-_ENDS_WORD = byte_class(rb"[^0-9A-Za-z\x80-\xfe]")
+_SPACE = np.uint8(0x20)
+_INVERSE_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class ByteCode:
         trees = {row: _huffman_paths(row) for row in set(rows)}
         paths = [path for row in rows for path in trees[row]]
         lengths = np.array([len(path) for path in paths])
-        return cls(np.fromiter(chain.from_iterable(paths), np.intp), bounds_of(lengths)[:-1], lengths)
+        return cls(np.fromiter(chain.from_iterable(paths), np.int16), bounds_of(lengths)[:-1], lengths)
 
     def spell(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The decisions of ``pairs``, joined, and the number of the pair that each belongs to."""
@@ -71,15 +74,27 @@ def byte_stream(column: pa.Array, normalize: bool) -> Texts:
     With ``normalize``, A to Z are in lower case and the only white space is one space after every word.
     """
     texts = Texts.of(column)
+    data = np.frombuffer(texts.content, np.uint8).copy()
     if not normalize:
-        data = np.frombuffer(texts.content, np.uint8).copy()
         data[texts.bounds[1:] - 1] = END
         return Texts(data.tobytes(), texts.bounds)
-    in_word = texts.mapped(NOT_SPACE).view(bool)
+    data += _between(data, b"AZ") * np.uint8(32)
+    np.maximum(data, _between(data, b"\t\r") * _SPACE, out=data)
+    in_word = data != _SPACE
     kept = in_word | np.roll(in_word, 1)
     ends = texts.bounds[1:] - np.searchsorted(np.flatnonzero(~kept), texts.bounds[1:])
-    data = np.insert(texts.lowered().mapped(bytes.maketrans(b"\t\n\v\f\r", b"     "))[kept], ends, END)
-    return Texts(data.tobytes(), np.append(0, ends) + np.arange(len(texts) + 1))
+    return Texts(np.insert(data[kept], ends, END).tobytes(), np.append(0, ends) + np.arange(len(texts) + 1))
+
+
+def _between(data: np.ndarray, limits: bytes) -> np.ndarray:
+    return data - np.uint8(limits[0]) <= limits[1] - limits[0]
+
+
+def word_beginnings(stream: Texts) -> np.ndarray:
+    """Whether each byte is the first of a text or follows one that is no ASCII letter or digit, nor beyond ASCII."""
+    previous = np.roll(np.frombuffer(stream.content, np.uint8), 1)
+    previous[stream.bounds[:-1]] = END
+    return ~(_between(previous | 32, b"az") | _between(previous, b"09") | _between(previous, b"\x80\xfe"))
 
 
 def byte_pairs(stream: Texts) -> np.ndarray:
@@ -90,27 +105,79 @@ def byte_pairs(stream: Texts) -> np.ndarray:
     return previous * np.uint32(256) + data
 
 
-def context_hashes(stream: Texts, orders: Sequence[int]) -> np.ndarray:
-    """The 64-bit hash of each context of every byte. All include the byte before, which chooses the code.
+class Contexts:
+    """The contexts of every byte of a stream: the last bytes of each order, and the word so far.
+
+    All include the byte before, which chooses the code, and none reaches back into an earlier text.
 
-    There is a row for the last bytes of each order, and a last one for the word so far. No context reaches back
-    into an earlier text, and each row has hashes of its own.
+    Attributes:
+        widest: For each byte, the hash of the context that reaches back farthest. It contains the others, so it
+            settles what they are, and each of them occurs at least as often as it does.
     """
-    values = np.frombuffer(stream.content, np.uint8) + np.uint64(1)
-    hashes = np.empty((len(orders) + 1, len(values)), dtype=np.uint64)
-    recent = np.zeros(len(values), dtype=np.uint64)
-    for order in range(1, max(orders) + 1):
-        np.multiply(recent[:-1] + values[:-1], GOLDEN, out=recent[1:])
-        recent[stream.bounds[:-1]] = 0
-        for row, salt, length in zip(hashes, mix(np.arange(len(hashes)) + 1), (*orders, 1)):
-            if length == order:
-                np.add(recent, salt, out=row)
-
-    positions = np.arange(len(values))
-    begins_word = np.roll(stream.mapped(_ENDS_WORD), 1)
-    begins_word[stream.bounds[:-1]] = 1
-    word_starts = np.maximum.accumulate(positions * begins_word)
-    terms = mix(values + ((positions - word_starts) << 9).view(np.uint64))
-    before = np.cumsum(terms) - terms
-    hashes[-1] += before - before.take(word_starts)
-    return hashes
+
+    def __init__(self, stream: Texts, orders: Sequence[int]):
+        size = len(stream.content)
+        self._orders, self._salts = orders, _salts(orders)
+        # The hash of any stretch is a polynomial in its bytes: the difference of two prefix sums, scaled to its end.
+        # Bytes are complemented, so that a leading ``END`` adds nothing and equals the beginning of a text.
+        terms = _powers(_INVERSE_GOLDEN, size + 1)
+        terms[1:] *= ~np.frombuffer(stream.content, np.uint8)
+        self._sums, self._scales = np.cumsum(terms, out=terms), _powers(GOLDEN, size + 1)[1:]
+
+        origins = np.arange(size, dtype=np.int32)
+        self._word_starts = np.maximum.accumulate(origins * word_beginnings(stream))
+        origins -= orders[-1]
+        word_is_widest = self._word_starts <= origins
+        np.minimum(origins, self._word_starts, out=origins)
+        text_starts = stream.bounds[:-1].astype(np.int32).repeat(np.diff(stream.bounds))
+        self._origins = np.maximum(origins, text_starts, out=origins)
+
+        self.widest = self._sums.take(origins, mode="clip")
+        np.subtract(self._sums[:-1], self.widest, out=self.widest)
+        self.widest *= self._scales
+        self.widest += self._salts[-2:].take(word_is_widest.view(np.uint8), mode="clip")
+
+    def hashes_at(self, positions: np.ndarray) -> np.ndarray:
+        """The 64-bit hashes of some bytes' contexts: a row per order, then the word's, each with hashes of its own."""
+        earliest, hashes = self._origins.take(positions), np.empty((len(self._salts), len(positions)), np.uint64)
+        origins = [positions - order for order in self._orders]
+        origins.append(np.minimum(self._word_starts.take(positions), positions - 1))
+        for row, own in zip(hashes, origins):
+            self._sums.take(np.maximum(own, earliest, out=own), mode="clip", out=row)
+        np.subtract(self._sums.take(positions), hashes, out=hashes)
+        hashes *= self._scales.take(positions)
+        hashes += self._salts[:, None]
+        return hashes
+
+
+def context_hashes(stream: Texts, orders: Sequence[int]) -> np.ndarray:
+    """The hash of each context of every byte, as ``Contexts.hashes_at`` gives them."""
+    return Contexts(stream, orders).hashes_at(np.arange(len(stream.content)))
+
+
+def packed_grams(stream: Texts, order: int) -> np.ndarray:
+    """Every byte of a ``byte_stream`` with the ``order`` before it as one integer, the later bytes above."""
+    content = bytes([END] * PACKED_ORDER) + stream.content
+    eights = np.ndarray(len(stream.content), "<u8", content, strides=(1,))
+    return eights & np.uint64((1 << 64) - (1 << 8 * (PACKED_ORDER - order)))
+
+
+def unpack_grams(grams: np.ndarray, orders: Sequence[int], row: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the last byte of each of ``packed_grams``, its hash in that ``row`` of ``context_hashes``, and its pair."""
+    hashes, in_text = np.full(len(grams), _salts(orders)[row]), np.ones(len(grams), dtype=bool)
+    for back, scale in enumerate(_powers(GOLDEN, orders[row] + 1)[1:], 1):
+        values = ~(grams >> np.uint64(8 * (PACKED_ORDER - back))).astype(np.uint8)
+        in_text &= values != 0
+        hashes += values * in_text * scale
+    return hashes, (grams >> np.uint64(48)).astype(np.uint16).byteswap()
+
+
+def _salts(orders: Sequence[int]) -> np.ndarray:
+    """What sets the rows of hashes apart. The word's is the same whatever the orders."""
+    return mix(np.arange(len(orders) + 1, 0, -1))
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``, from 1 on, modulo 2**64."""
+    low, high = base ** np.arange(1024, dtype=np.uint64), base ** np.arange(0, count, 1024, dtype=np.uint64)
+    return np.multiply.outer(high, low).ravel()[:count]

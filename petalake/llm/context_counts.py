@@ -13,9 +13,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from petalake.llm.arrays import GOLDEN, bounds_of, cut_bytes, owners_of, ranges, run_bounds, slices_of
-from petalake.llm.byte_contexts import ByteCode, byte_pairs, byte_stream, context_hashes
+from petalake.llm.byte_contexts import (
+    PACKED_ORDER,
+    ByteCode,
+    Contexts,
+    byte_pairs,
+    byte_stream,
+    context_hashes,
+    packed_grams,
+    unpack_grams,
+    word_beginnings,
+)
 from petalake.llm.mixer import LOGIT_UNIT
 from petalake.llm.tasks import BATCH_BYTES, limit_batches
+from petalake.llm.texts import Texts
 
 # Added to the counts of both bits, so that no prediction is certain.
 _PRIOR_COUNT = 0.4
@@ -61,10 +72,10 @@ def _merged(contexts: np.ndarray, pairs: np.ndarray, counts: np.ndarray | None =
     keys.sort()
     keys &= low_bits
     order = keys.view(np.int64)
-    contexts, pairs = contexts.take(order), pairs.take(order)
+    contexts, pairs = contexts.take(order, mode="clip"), pairs.take(order, mode="clip")
     bounds = run_bounds(contexts, pairs)
     firsts = bounds[:-1]
-    totals = np.diff(bounds if counts is None else bounds_of(counts.take(order)).take(bounds))
+    totals = np.diff(bounds if counts is None else bounds_of(counts.take(order, mode="clip")).take(bounds))
     return _Events(contexts.take(firsts), pairs.take(firsts), totals), order.take(firsts)
 
 
@@ -74,16 +85,44 @@ def _emptied(pending: list[_Events]) -> _Events:
     return _merged(*columns)[0]
 
 
-def _events_of(texts: pa.Array, orders: Sequence[int], normalize: bool) -> list[_Events]:
-    """The longest order settles the shorter ones, so those are counted from its distinct events."""
-    streams = [byte_stream(texts[part], normalize) for part in slices_of(texts, _SLICE_BYTES)]
-    pairs = np.concatenate([byte_pairs(stream).astype(np.uint16) for stream in streams])
-    hashes = np.empty((len(orders) + 1, len(pairs)), dtype=np.uint64)
-    for stream, start in zip(streams, bounds_of([len(stream.content) for stream in streams])):
-        hashes[:, start : start + len(stream.content)] = context_hashes(stream, orders)
-    longest, positions = _merged(hashes[-2], pairs)
-    shorter = [_merged(row.take(positions), longest.pairs, longest.counts)[0] for row in hashes[:-2]]
-    return [*shorter, longest, _merged(hashes[-1], pairs)[0]]
+def _events_of(texts: pa.Array, orders: Sequence[int], normalize: bool) -> Iterator[_Events]:
+    stream = byte_stream(texts, normalize)
+    yield _merged(*_word_events(stream))[0]
+    yield from _packed_events(stream, orders)
+    for row, order in enumerate(orders):
+        if order > PACKED_ORDER:
+            parts = (byte_stream(texts[part], normalize) for part in slices_of(texts, _SLICE_BYTES))
+            hashes = np.concatenate([context_hashes(part, orders)[row].copy() for part in parts])
+            yield _merged(hashes, byte_pairs(stream).astype(np.uint16))[0]
+
+
+def _packed_events(stream: Texts, orders: Sequence[int]) -> Iterator[_Events]:
+    """One sort of the bytes themselves groups the events of all short orders, so only distinct ones are hashed."""
+    short = [order for order in orders if order <= PACKED_ORDER]
+    if not short:
+        return
+    grams, totals = packed_grams(stream, short[-1]), None
+    grams.sort()
+    for row, order in reversed(list(enumerate(short))):
+        bounds = run_bounds(grams if totals is None else grams >> np.uint64(8 * (PACKED_ORDER - order)))
+        grams, totals = grams.take(bounds[:-1]), bounds if totals is None else totals.take(bounds)
+        yield _Events(*unpack_grams(grams, orders, row), np.diff(totals))
+
+
+def _word_events(stream: Texts) -> _Events:
+    """Words are counted whole, with the bytes before and after them, and each distinct one is spelled out once."""
+    data, starts = np.frombuffer(stream.content, np.uint8), np.flatnonzero(word_beginnings(stream))
+    ends = np.append(starts[1:], len(data))
+    words, firsts = _merged(stream.cut(starts, ends).hashes(), data.take(starts - 1))
+    starts = starts.take(firsts) - 1
+    sizes = ends.take(firsts) - starts
+    spelled = Texts(data.take(ranges(starts, sizes)).tobytes(), bounds_of(sizes))
+    # Next to order 1, the word is the widest context of all its bytes but the first.
+    contexts, beginnings = Contexts(spelled, (1,)), spelled.bounds[:-1] + 1
+    hashes = contexts.widest
+    hashes[beginnings] = contexts.hashes_at(beginnings)[-1]
+    columns = hashes, byte_pairs(spelled).astype(np.uint16)
+    return _Events(*(np.delete(column, beginnings - 1) for column in columns), words.counts.repeat(sizes - 1))
 
 
 def _tally(
@@ -91,8 +130,12 @@ def _tally(
 ) -> Iterator[pa.RecordBatch]:
     pending: list[_Events] = []
     for batch in batches:
-        for part in slices_of(batch["text"], BATCH_BYTES // 2):
-            pending += _events_of(batch["text"][part], orders, normalize)
+        for part in slices_of(batch["text"], BATCH_BYTES):
+            for found in _events_of(batch["text"][part], orders, normalize):
+                pending.append(found)
+                # Text that hardly repeats itself would only fill the task's memory if it waited to be merged.
+                if len(found.counts) >= _EVENTS_PER_TALLY // 2:
+                    yield from _in_buckets(pending.pop(), buckets)
             if sum(len(events.counts) for events in pending) >= _EVENTS_PER_TALLY:
                 pending.append(_emptied(pending))
                 if len(pending[0].counts) >= 0.7 * _EVENTS_PER_TALLY:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petalake.llm.arrays import lists, records, slices_of
-from petalake.llm.byte_contexts import ByteCode, byte_pairs, byte_stream, context_hashes
+from petalake.llm.byte_contexts import ByteCode, Contexts, byte_pairs, byte_stream
 from petalake.llm.context_counts import count_contexts
 from petalake.llm.documents import annotate, unused_name, whole_text
 from petalake.llm.mixer import BitPredictors, ContextIndex, ContextTable, code_lengths
@@ -89,14 +89,14 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
 def with_text_scores(docs: DataFrame, model: MixingModel, name: str) -> DataFrame:
     """Add the columns of ``score_texts`` as the struct ``name``, which can share a Python worker with other columns."""
     spark, predictors = docs.sparkSession, model.predictors
-    scorer = batch_function(spark, partial(_score, predictors, model.normalize), _RESULT, 2 * _SLICE_BYTES)
+    scorer = batch_function(spark, partial(_score, predictors, model.normalize), _RESULT)
     if model.rare is None:
         return docs.withColumn(name, scorer(whole_text()))
 
     kernel = partial(_missing_contexts, predictors.frequent.index, predictors.orders, model.normalize)
-    missing = batch_function(spark, kernel, "array<long>", _SLICE_BYTES // 2)(whole_text())
+    missing = batch_function(spark, kernel, "array<long>")(whole_text())
     # Rows with equal keys only get each other's contexts too. The id spreads the copies of a text over tasks.
-    row_key = F.xxhash64(whole_text(), *({"doc_id"} & {*docs.columns}))
+    row_key = F.xxhash64(F.col("text").cast("string"), *({"doc_id"} & {*docs.columns}))
     key, rare = unused_name(docs, f"{name}_key"), unused_name(docs, f"{name}_rare")
     found = (
         docs.select(row_key.alias(key), missing.alias("missing"))
@@ -123,19 +123,18 @@ def _highest_rare_count(contexts: DataFrame, max_frequent: int) -> int:
 
 def _count_pairs(params: MixingParams, table: np.ndarray, batch: pa.RecordBatch) -> None:
     for part in slices_of(batch["text"], _SLICE_BYTES):
-        np.add.at(table, byte_pairs(byte_stream(batch["text"][part], params.normalize)), 1)
+        table += np.bincount(byte_pairs(byte_stream(batch["text"][part], params.normalize)), minlength=len(table))
 
 
 def _missing_contexts(frequent: ContextIndex, orders: tuple[int, ...], normalize: bool, column: pa.Array) -> pa.Array:
-    """The contexts of each text that are not frequent. Where the longest order is frequent, the shorter are too."""
+    """The contexts of each text that are not frequent. Where a byte's widest is frequent, its others are too."""
     stream = byte_stream(column, normalize)
-    *shorter, longest, word = hashes = context_hashes(stream, orders)
-    unsettled, new_words = (np.flatnonzero(frequent.rows_of(own) == frequent.absent) for own in (longest, word))
-    places = [unsettled[frequent.rows_of(own[unsettled]) == frequent.absent] for own in shorter]
-    places += [unsettled, new_words]
-    contexts, positions = np.concatenate([own[at] for own, at in zip(hashes, places)]), np.concatenate(places)
-    order = np.argsort(positions, kind="stable")
-    return lists(np.searchsorted(positions[order], stream.bounds), contexts[order].view(np.int64))
+    contexts = Contexts(stream, orders)
+    unsettled = np.flatnonzero(frequent.rows_of(contexts.widest) == frequent.absent)
+    hashes = contexts.hashes_at(unsettled).T.ravel()
+    missing = np.flatnonzero(frequent.rows_of(hashes) == frequent.absent)
+    positions = unsettled[missing // (len(orders) + 1)]
+    return lists(np.searchsorted(positions, stream.bounds), hashes[missing].view(np.int64))
 
 
 def _score(predictors: BitPredictors, normalize: bool, column: pa.Array, rare: pa.Array | None = None) -> pa.Array:

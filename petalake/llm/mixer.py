@@ -2,20 +2,21 @@
 
 Every text starts from the same weights and adapts them as it goes: each block of it is predicted with what
 the blocks before it taught. The cost of a text is therefore a true code length that no other text affects.
+
+Lookups per byte or bit use ``mode="clip"``, which is about twice as fast as having NumPy check every index.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from petalake.llm.arrays import bounds_of, joined_bytes, ranges, run_bounds
-from petalake.llm.byte_contexts import ByteCode, byte_pairs, context_hashes
+from petalake.llm.arrays import bounds_of, joined_bytes, mix, ranges, run_bounds
+from petalake.llm.byte_contexts import ByteCode, Contexts, byte_pairs
 from petalake.llm.texts import Texts
 
 LOGIT_UNIT = 1 / 12
@@ -29,33 +30,51 @@ _FIRST_BLOCK_BYTES, _LARGEST_BLOCK_BYTES = 128, 16_384
 # How much evidence it takes to move the weights and the refinements from where they start.
 _WEIGHT_INERTIA, _REFINEMENT_INERTIA = 100.0, 50.0
 _REFINED_NODES, _REFINED_LEVELS = 32, 4
+_CELLS = _REFINED_NODES * _REFINED_LEVELS
 _MAX_LOGIT, _MAX_REFINEMENT = 12, 0.9
+# The bits of a byte are read in units of this many. Only bytes with a rare, long code take more than one.
+_UNIT_BITS = 8
+_NO_BIT = 0xFFFF
+# Units that are mixed at once, few enough for their arrays to stay in the processor's cache.
+_MIXED_UNITS = 16 << 10
+_CACHED_CONTEXTS, _CACHED_NODES = 1 << 19, 32
+# In place of a gate: a context that the worker has not met yet, and one that it does not cache.
+_UNMET, _UNCACHED = 254, 255
 
 
 class ContextIndex:
-    """Finds contexts by their whole hash. Most take one probe; those that lost their slot go through a hash map."""
+    """Finds contexts by their whole hash. Most take one probe; those that lost their slot go on to a smaller table."""
 
     def __init__(self, contexts: np.ndarray):
         self.absent = len(contexts)
-        bits = (2 * len(contexts) + 1).bit_length()
-        self._shift = np.uint64(64 - bits)
         self._contexts = np.append(contexts, np.uint64(0))
-        self._rows = np.full(1 << bits, self.absent, dtype=np.int32)
-        slots = self._slots(contexts)
-        np.minimum.at(self._rows, slots, np.arange(len(contexts), dtype=np.int32))
-        displaced = np.flatnonzero(self._contexts[self._rows[slots]] != contexts)
-        distinct, firsts = np.unique(contexts[displaced], return_index=True)
-        self._displaced, self._displaced_rows = pd.Index(distinct), np.append(displaced[firsts], self.absent)
+        self._tables: list[np.ndarray] = []
+        rows, keys = np.arange(len(contexts), dtype=np.int32), contexts
+        while len(rows) or not self._tables:
+            table = np.full(1 << (2 * len(rows) + (1 << 14)).bit_length(), self.absent, dtype=np.int32)
+            slots = _slots(keys, table)
+            np.minimum.at(table, slots, rows)
+            displaced = np.flatnonzero(self._contexts[table[slots]] != contexts[rows])
+            rows, keys = rows[displaced], mix(keys[displaced])
+            self._tables.append(table)
 
     def rows_of(self, contexts: np.ndarray) -> np.ndarray:
         """The first row of each context, or ``absent``."""
-        rows = self._rows.take(self._slots(contexts)).astype(np.intp)
-        others = np.flatnonzero(self._contexts.take(rows) != contexts)
-        rows[others] = self._displaced_rows[self._displaced.get_indexer(contexts.take(others))]
+        return self._probe(contexts, contexts, *self._tables)
+
+    def _probe(self, contexts: np.ndarray, keys: np.ndarray, table: np.ndarray, *further: np.ndarray) -> np.ndarray:
+        rows = table.take(_slots(keys, table), mode="clip").astype(np.intp)
+        others = np.flatnonzero(self._contexts.take(rows, mode="clip") != contexts)
+        others = others[rows[others] != self.absent]
+        if further and len(others):
+            rows[others] = self._probe(contexts[others], mix(keys[others]), *further)
+        else:
+            rows[others] = self.absent
         return rows
 
-    def _slots(self, contexts: np.ndarray) -> np.ndarray:
-        return (contexts >> self._shift).view(np.int64)
+
+def _slots(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(65 - len(table).bit_length())).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -88,26 +107,131 @@ class ContextTable:
 
     def logits_at(self, rows: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The logit of each of ``nodes`` in the context ``rows[owner]``."""
-        places = self.starts.take(rows).take(owners)
-        places += np.minimum(nodes, self.last_nodes.take(rows).take(owners))
-        return self.logits.take(places)
+        nodes = np.minimum(nodes, self.last_nodes.take(rows).take(owners, mode="clip"))
+        return self.logits.take(self.starts.take(rows).take(owners, mode="clip") + nodes, mode="clip")
 
 
-@dataclass(frozen=True)
 class BitPredictors:
-    """The part of a model that every worker holds."""
+    """The part of a model that every worker holds.
+
+    A byte's widest context settles its others. So when a worker first meets a common one, it lays the logits of them
+    all side by side, and from then on reads them in one step. This cache has a fixed size and changes no result.
+    """
+
+    def __init__(self, code: ByteCode, orders: tuple[int, ...], frequent: ContextTable):
+        self.code, self.orders, self.frequent = code, orders, frequent
+        cached = min(frequent.index.absent, _CACHED_CONTEXTS)
+        self._gates = np.append(np.full(cached, _UNMET), _UNCACHED).astype(np.uint8)
+        self._cache_size = cached * _CACHED_NODES
+        # The logits of the current stream's uncached bytes follow the cache, bit by bit.
+        self._logits = np.zeros((self._cache_size + self._cache_size // 8, len(orders) + 1), dtype=np.int8)
+        self._spellings, self._first_spellings, self._uncached_pairs = _spellings_of(code)
+
+    def __reduce__(self) -> tuple:
+        return BitPredictors, (self.code, self.orders, self.frequent)
+
+    def predict(self, stream: Texts, rare: ContextTable | None) -> _Predictions:
+        """What every context says about the bits of ``stream``. The result holds until the next call."""
+        contexts, pairs = Contexts(stream, self.orders), byte_pairs(stream)
+        rows = self.frequent.index.rows_of(contexts.widest)
+        gates = self._gates.take(rows, mode="clip")
+        unmet = np.flatnonzero(gates == _UNMET)
+        new_rows, firsts = np.unique(rows[unmet], return_index=True)
+        self._remember(new_rows, contexts.hashes_at(unmet[firsts]))
+        gates[unmet] = self._gates[rows[unmet]]
+
+        others = np.flatnonzero((gates == _UNCACHED) | self._uncached_pairs.take(pairs, mode="clip"))
+        logits, gates[others] = self._look_up(contexts.hashes_at(others), pairs[others], rare)
+        if self._cache_size + len(logits) > len(self._logits):
+            self._logits = np.pad(self._logits[: self._cache_size], ((0, 2 * len(logits)), (0, 0)))
+        self._logits[self._cache_size :][: len(logits)] = logits
+        lengths, places, spellings = self.code.lengths[pairs[others]], rows * _CACHED_NODES, pairs.copy()
+        places[others] = self._cache_size + bounds_of(lengths)[:-1]
+        spellings[others] = self._first_spellings[pairs[others]]
+
+        extra = (lengths - 1) // _UNIT_BITS
+        long = others.repeat(extra)
+        added = gates[long], places[long], ranges(spellings[others] + 1, extra)
+        columns = (np.insert(column, long + 1, more) for column, more in zip((gates, places, spellings), added))
+        return _Predictions(*columns, long, self._logits, self._spellings)
+
+    def _remember(self, rows: np.ndarray, hashes: np.ndarray) -> None:
+        found = [self.frequent.index.rows_of(own) for own in hashes]
+        owners, nodes = np.arange(len(rows))[:, None], np.arange(_CACHED_NODES, dtype=np.uint8)
+        cache = self._logits[: self._cache_size].reshape(-1, _CACHED_NODES, len(hashes))
+        cache[rows] = np.stack([self.frequent.logits_at(own, owners, nodes) for own in found], axis=-1)
+        self._gates[rows] = self.frequent.gates.take(found[-1])
+
+    def _look_up(self, hashes: np.ndarray, pairs: np.ndarray, rare: ContextTable | None) -> tuple[np.ndarray, ...]:
+        """The logits of the bits of ``pairs``, with a column per context, and the gate of each pair."""
+        steps, owners = self.code.spell(pairs)
+        frequent, nodes, lengths = self.frequent, (steps >> 1).astype(np.uint8), self.code.lengths.take(pairs)
+        logits, bounds = np.empty((len(steps), len(hashes)), dtype=np.int8), bounds_of(lengths)
+        for column, own in zip(logits.T, hashes):
+            rows = frequent.index.rows_of(own)
+            column[:], gates = frequent.logits_at(rows, owners, nodes), frequent.gates.take(rows)
+            if rare and len(missing := np.flatnonzero(rows == frequent.index.absent)):
+                rows, places = rare.index.rows_of(own[missing]), ranges(bounds[missing], lengths[missing])
+                column[places] = rare.logits_at(rows, np.arange(len(rows)).repeat(lengths[missing]), nodes[places])
+                gates[missing] = rare.gates.take(rows)
+        return logits, gates
+
+
+def _spellings_of(code: ByteCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The units of all codes, where those of each uncached pair begin, and which pairs are never cached.
+
+    A unit has for each bit ``256 * offset + step``: how far from the byte's place its logits are, and its decision,
+    with the nodes that are refined together as one. The first units are those of cached bytes, one for each pair.
+    """
+    pairs = np.arange(len(code.lengths)).repeat(code.lengths)
+    depths, nodes = np.arange(len(pairs)) - code.firsts[pairs], code.steps.astype(np.intp) >> 1
+    steps = 2 * np.minimum(nodes, _REFINED_NODES - 1) + (code.steps & 1)
+    firsts = len(code.lengths) + bounds_of(-(-code.lengths // _UNIT_BITS))
+    units = np.full((firsts[-1], _UNIT_BITS), _NO_BIT, dtype=np.uint16)
+    units.ravel()[firsts[pairs] * _UNIT_BITS + depths] = 256 * depths + steps
+    uncached = (code.lengths > _UNIT_BITS) | (np.maximum.reduceat(nodes, code.firsts) >= _CACHED_NODES)
+    cached = np.flatnonzero(~uncached[pairs])
+    units[pairs[cached], depths[cached]] = 256 * nodes[cached] + steps[cached]
+    return units, firsts[:-1], uncached
+
+
+class _Predictions(NamedTuple):
+    """A stream as units of bits, each with its gate, its place in ``logits`` and its row of ``units``.
+
+    Attributes:
+        long: The position of each byte that takes several units, once for each but its first.
+    """
+
+    gates: np.ndarray
+    places: np.ndarray
+    spellings: np.ndarray
+    long: np.ndarray
+    logits: np.ndarray
+    units: np.ndarray
+
+    def units_before(self, positions: np.ndarray) -> np.ndarray:
+        """How many units the bytes before each of ``positions`` take."""
+        return positions + np.searchsorted(self.long, positions)
 
-    code: ByteCode
-    orders: tuple[int, ...]
-    frequent: ContextTable
+    def bits_of(self, chosen: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The log odds by each context and the step of all bits of the ``chosen`` units, and ``bounds`` in bits."""
+        padded = self.units.take(self.spellings.take(chosen, mode="clip"), axis=0, mode="clip").ravel()
+        used = np.flatnonzero(padded != _NO_BIT)
+        spelled, bounds = padded.take(used, mode="clip"), np.searchsorted(used, bounds * _UNIT_BITS)
+        used >>= _UNIT_BITS.bit_length() - 1
+        places = self.places.take(chosen, mode="clip").take(used, mode="clip")
+        places += spelled >> 8
+        inputs = self.logits.take(places, axis=0, mode="clip").T.astype(np.float32, order="C")
+        inputs *= np.float32(LOGIT_UNIT)
+        return inputs, spelled.astype(np.uint8), bounds
 
 
 class _Runs(NamedTuple):
-    """Consecutive bits that belong to one text and gate, and how many they are."""
+    """Consecutive bits that belong to one text and gate, in the order of the texts, and the bounds between them."""
 
     texts: np.ndarray
     gates: np.ndarray
-    sizes: np.ndarray
+    bounds: np.ndarray
 
 
 def code_lengths(stream: Texts, predictors: BitPredictors, rare: ContextTable | None = None) -> np.ndarray:
@@ -115,41 +239,25 @@ def code_lengths(stream: Texts, predictors: BitPredictors, rare: ContextTable |
 
     ``rare`` has the contexts of these texts that the model knows besides the frequent ones.
     """
-    hashes, pairs, frequent = context_hashes(stream, predictors.orders), byte_pairs(stream), predictors.frequent
-    rows = [frequent.index.rows_of(own) for own in hashes]
-    all_gates = frequent.gates.take(rows[-1])
-    if rare:
-        missing = np.flatnonzero(rows[-1] == frequent.index.absent)
-        all_gates[missing] = rare.gates.take(rare.index.rows_of(hashes[-1].take(missing)))
+    predictions = predictors.predict(stream, rare)
     order = np.argsort(-np.diff(stream.bounds))
     starts, sizes = stream.bounds[order], np.diff(stream.bounds)[order]
-    mixer = _Mixer(len(stream), len(rows))
+    mixer = _Mixer(len(stream), len(predictors.orders) + 1)
     done = 0
     while done < sizes[0]:
         block = min(max(done, _FIRST_BLOCK_BYTES), _LARGEST_BLOCK_BYTES)
-        taken = np.minimum(sizes[sizes > done] - done, block)
-        positions = ranges(starts[: len(taken)] + done, taken)
-        gates = all_gates.take(positions)
-        by_gate = np.argsort(gates, kind="stable")
-        positions, gates, texts = positions[by_gate], gates[by_gate], np.repeat(np.arange(len(taken)), taken)[by_gate]
-
-        block_pairs = pairs.take(positions).astype(np.intp)
-        steps, byte_of_step = predictors.code.spell(block_pairs)
-        lengths = predictors.code.lengths.take(block_pairs)
-        step_bounds = bounds_of(lengths)
-        nodes, bits = (steps >> 1).astype(np.uint8), (steps.astype(np.uint8) & 1).astype(np.float32)
-        inputs = np.empty((len(rows), len(steps)), dtype=np.float32)
-        for own_inputs, own_rows, own_hashes in zip(inputs, rows, hashes):
-            found = own_rows.take(positions)
-            logits = frequent.logits_at(found, byte_of_step, nodes)
-            if rare and len(missing := np.flatnonzero(found == frequent.index.absent)):
-                found = rare.index.rows_of(own_hashes.take(positions[missing]))
-                places = ranges(step_bounds[missing], lengths[missing])
-                logits[places] = rare.logits_at(found, np.arange(len(found)).repeat(lengths[missing]), nodes[places])
-            np.multiply(logits, np.float32(LOGIT_UNIT), out=own_inputs)
-        runs = run_bounds(gates, texts)
-        run_sizes = np.diff(step_bounds[runs])
-        mixer.learn(inputs, nodes, bits, _Runs(texts[runs[:-1]], gates[runs[:-1]], run_sizes))
+        begins, left = starts[sizes > done] + done, sizes[sizes > done] - done
+        firsts = predictions.units_before(begins)
+        taken = predictions.units_before(begins + np.minimum(left, block)) - firsts
+        for low, high in pairwise(run_bounds(bounds_of(taken)[:-1] // _MIXED_UNITS).tolist()):
+            chosen, key_count = ranges(firsts[low:high], taken[low:high]), (high - low) * _GATES
+            keys = np.arange(0, key_count, _GATES, dtype=np.min_scalar_type(key_count)).repeat(taken[low:high])
+            keys += predictions.gates.take(chosen, mode="clip")
+            by_run = np.argsort(keys, kind="stable")
+            bounds = run_bounds(keys.take(by_run, mode="clip"))
+            texts, gates = np.divmod(keys[by_run[bounds[:-1]]].astype(np.intp), _GATES)
+            inputs, steps, bounds = predictions.bits_of(chosen.take(by_run, mode="clip"), bounds)
+            mixer.learn(inputs, steps, _Runs(low + texts, gates, bounds), np.count_nonzero(left > block))
         done += block
     return mixer.costs[np.argsort(order)]
 
@@ -162,34 +270,55 @@ class _Mixer:
         start = [[*((1 - word) * shares / shares.sum()), word] for word in _WORD_WEIGHTS]
         self._weights = np.tile(start, (texts, 1, 1))
         self._curvatures = np.tile(_WEIGHT_INERTIA * np.eye(inputs), (texts, _GATES, 1, 1))
-        self._cell_errors = np.zeros(texts * _REFINED_NODES * _REFINED_LEVELS, dtype=np.float32)
+        self._cell_errors = np.zeros(texts * _CELLS, dtype=np.float32)
         self._cell_variances = np.full_like(self._cell_errors, _REFINEMENT_INERTIA)
         self.costs = np.zeros(texts)
 
-    def learn(self, inputs: np.ndarray, nodes: np.ndarray, bits: np.ndarray, runs: _Runs) -> None:
-        """Charge each text for a block of ``bits``, then adapt to them."""
-        texts, gates, sizes = runs
-        firsts = bounds_of(sizes)[:-1]
-        weights = self._weights[texts, gates].astype(np.float32).T
-        logits = sum(np.repeat(weight, sizes) * row for weight, row in zip(weights, inputs))
-        mixed = 1 / (1 + np.exp(-logits.clip(-_MAX_LOGIT, _MAX_LOGIT)))
-        errors, variances = bits - mixed, mixed * (1 - mixed)
+    def learn(self, inputs: np.ndarray, steps: np.ndarray, runs: _Runs, unfinished: int) -> None:
+        """Charge each text for a block of ``steps``. Then adapt the first ``unfinished`` texts, which have more."""
+        texts, gates, bounds = runs
+        sizes, bits = np.diff(bounds), (steps & 1).astype(np.float32)
+        mixed = np.zeros_like(bits)
+        for weights, row in zip(self._weights[texts, gates].astype(np.float32).T, inputs):
+            terms = weights.repeat(sizes)
+            terms *= row
+            mixed -= terms
+        np.exp(mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed), out=mixed)
+        mixed += 1
+        np.divide(1, mixed, out=mixed)
+        variances = 1 - mixed
+        variances *= mixed
 
         # The adaptive probability map corrects by the errors seen so far at this node and level of probability.
-        cells = (np.repeat(texts * _REFINED_NODES, sizes) + np.minimum(nodes, _REFINED_NODES - 1)) * _REFINED_LEVELS
-        cells += (mixed * _REFINED_LEVELS).astype(np.intp)
-        used = slice(cells.max() + 1)
-        refinements = (self._cell_errors[used] / self._cell_variances[used]).clip(-_MAX_REFINEMENT, _MAX_REFINEMENT)
-        refined = mixed + refinements.take(cells) * variances
-        np.subtract.at(self.costs, texts, np.add.reduceat(np.log2(abs(1 - bits - refined)), firsts))
-        self._cell_errors[used] += np.bincount(cells, errors)
-        self._cell_variances[used] += np.bincount(cells, variances)
-
-        # An online Newton step, because the inputs are too much alike for plain gradient steps.
-        curvatures, weighted = self._curvatures[texts, gates], inputs * variances
-        for one, other in combinations_with_replacement(range(len(inputs)), 2):
-            curvatures[:, one, other] += np.add.reduceat(weighted[one] * inputs[other], firsts)
-            curvatures[:, other, one] = curvatures[:, one, other]
-        slopes = np.add.reduceat(inputs * errors, firsts, axis=1).T
+        cells = np.repeat((texts - texts[0]) * _CELLS, sizes)
+        cells += (steps >> 1) * _REFINED_LEVELS + np.multiply(mixed, _REFINED_LEVELS, out=terms).astype(np.uint8)
+        used = slice(texts[0] * _CELLS, (texts[-1] + 1) * _CELLS)
+        cell_errors, cell_variances = self._cell_errors[used], self._cell_variances[used]
+        refined = (cell_errors / cell_variances).clip(-_MAX_REFINEMENT, _MAX_REFINEMENT).take(cells, mode="clip")
+        refined *= variances
+        refined += mixed
+        refined -= np.subtract(1, bits, out=terms)
+        np.log2(np.abs(refined, out=refined), out=terms)
+        np.subtract.at(self.costs, texts, np.add.reduceat(terms, bounds[:-1]))
+
+        if count := np.searchsorted(texts, unfinished):
+            end = bounds[count]
+            errors, variances = np.subtract(bits[:end], mixed[:end], out=terms[:end]), variances[:end]
+            cell_errors += np.bincount(cells[:end], errors, len(cell_errors))
+            cell_variances += np.bincount(cells[:end], variances, len(cell_variances))
+            self._adapt(inputs[:, :end], errors, variances, _Runs(texts[:count], gates[:count], bounds[: count + 1]))
+
+    def _adapt(self, inputs: np.ndarray, errors: np.ndarray, variances: np.ndarray, runs: _Runs) -> None:
+        """An online Newton step, because the inputs are too much alike for plain gradient steps."""
+        texts, gates, firsts = runs.texts, runs.gates, runs.bounds[:-1]
+        sums = np.empty((len(inputs), len(inputs) + 1, len(texts)), dtype=np.float32)
+        weighted, terms = np.empty_like(errors), np.empty_like(errors)
+        for one, row in enumerate(inputs):
+            sums[one, -1] = np.add.reduceat(np.multiply(row, errors, out=terms), firsts)
+            np.multiply(row, variances, out=weighted)
+            for other in range(one, len(inputs)):
+                np.multiply(weighted, inputs[other], out=terms)
+                sums[one, other] = sums[other, one] = np.add.reduceat(terms, firsts)
+        curvatures = self._curvatures[texts, gates] + sums[:, :-1].T
         self._curvatures[texts, gates] = curvatures
-        self._weights[texts, gates] += np.linalg.solve(curvatures, slopes[:, :, None])[:, :, 0]
+        self._weights[texts, gates] += np.linalg.solve(curvatures, sums[:, -1].T[:, :, None])[:, :, 0]

@@ -1,6 +1,7 @@
 """Context mixing is a true probability model that learns from the corpus and from the text so far."""
 
 import math
+import pickle
 import re
 from collections import Counter
 
@@ -9,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from petalake.llm.byte_contexts import ByteCode, byte_pairs, byte_stream, context_hashes
+from petalake.llm.context_counts import count_contexts
 from petalake.llm.lm_scoring import MixingParams, fit_mixing_model, score_texts
-from petalake.llm.mixer import LOGIT_UNIT, code_lengths
+from petalake.llm.mixer import LOGIT_UNIT, ContextIndex, code_lengths
 from petalake.llm.texts import Texts
 from petalake.llm.unigrams import fit_unigrams, score_unigrams
 from tests.llm.support import documents, in_order, prose
@@ -95,6 +97,44 @@ def test_scores_are_the_same_when_most_contexts_are_too_rare_for_the_workers(spa
     assert_rows(score_texts(docs, joining), [tuple(row) for row in score_texts(docs, model).collect()])
 
 
+def test_a_familiar_text_takes_about_one_lookup_a_byte(model, monkeypatch):
+    text = byte_stream(pa.array(TRAINING[:1]), normalize=True).content
+    cost, looked_up, rows_of = cost_of(model, text), [], ContextIndex.rows_of
+
+    def counted(index, contexts):
+        looked_up.append(len(contexts))
+        return rows_of(index, contexts)
+
+    monkeypatch.setattr(ContextIndex, "rows_of", counted)
+    assert cost_of(model, text) == cost
+    assert len(text) <= sum(looked_up) < 1.5 * len(text)
+
+
+@pytest.mark.parametrize("cached_contexts", [0, 50])
+def test_costs_do_not_depend_on_what_a_worker_has_cached(model, monkeypatch, cached_contexts):
+    texts = pa.array([prose(400, seed=103), "qüixotic 漢字 42! " * 40, "", TRAINING[0]])
+    stream, size = byte_stream(texts, normalize=True), len(pickle.dumps(model.predictors))
+    expected = code_lengths(stream, model.predictors)
+    assert len(pickle.dumps(model.predictors)) == size
+    monkeypatch.setattr("petalake.llm.mixer._CACHED_CONTEXTS", cached_contexts)
+    fresh = pickle.loads(pickle.dumps(model.predictors))
+    assert all(np.array_equal(code_lengths(stream, fresh), expected) for _ in range(2))
+
+
+@pytest.mark.parametrize("orders", [(1,), (2, 7, 9)])
+def test_contexts_of_any_order_are_counted_within_their_texts(spark, model, orders):
+    # The texts are made up for the test.
+    texts = ["ab", "", "a", "\0\0a\0", "ab ab,ab", "Überlanges überlanges", "漢字" * 9, prose(40, seed=104)] * 2
+    pasts = [b"\xff" + text.encode()[:end] for text in texts for end in range(len(text.encode()) + 1)]
+    plain = [(order, past[-order:]) for order in orders for past in pasts]
+    plain += [re.search(rb"[0-9A-Za-z\x80-\xfe]+\Z|.\Z", past, re.DOTALL)[0] for past in pasts]
+    hashes = context_hashes(byte_stream(pa.array(texts), normalize=False), orders).view(np.int64).ravel().tolist()
+    seen = Counter(plain)
+    rows = frame(spark, "text string", zip(texts)).coalesce(1)
+    counted = count_contexts(rows, 0, model.predictors.code, orders, normalize=False).select("context", "count")
+    assert_rows(counted, [(hashed, seen[context]) for hashed, context in set(zip(hashes, plain))])
+
+
 def test_word_scores_are_exact_when_most_words_are_too_rare_for_the_workers(spark):
     def tokens(text):
         return [*(text or "").lower().split(), None]
