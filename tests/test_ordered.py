@@ -13,7 +13,7 @@ from petalake.operators.ordered import group_sum, max_before, position, scan_sum
 from petalake.operators.ranges import sample_bounds, with_range_number
 from petalake.session import configured
 from petalake.sources.scratch import snapshot
-from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, at, frame, plan_of, rows_of, values_of
+from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, at, frame, plan_of, rows_of, values_of, write_records
 
 
 @pytest.mark.usefixtures("either_size")
@@ -59,19 +59,33 @@ def test_range_numbers_follow_the_sort_order_of_odd_keys(spark, data_type, ascen
     assert rows_of(numbered, "place", "range") == [(place, place) for place in range(len(ascending))]
 
 
-def test_loads_hold_every_row_once_and_keep_equal_values_together(spark, warehouse):
-    values = [None, None, *(number // 5 for number in range(200))]
-    rows = frame(spark, "batch int", zip(values))
-    loads = [values_of(part, "batch") for _, part in loads_of(warehouse, "backlog", rows, "batch", 3)]
+def batches_by_load(warehouse, data_dir, count):
+    loads = loads_of(warehouse, "backlog", str(data_dir), "measurements", "batch_id", count)
+    return [(load, values_of(part, "batch_id")) for load, part in loads]
+
+
+def deliver(data_dir, file, batches):
+    write_records(data_dir / "measurements.parquet" / file, "measurements", ({"batch_id": batch} for batch in batches))
+
+
+def test_loads_hold_every_row_once_and_keep_equal_values_together(warehouse, tmp_path):
+    values = [None, None, *(f"{number // 5:02}" for number in range(200))]
+    deliver(tmp_path, "all.parquet", values)
+    loads = [batches for _, batches in batches_by_load(warehouse, tmp_path, 3)]
     assert Counter(value for load in loads for value in load) == Counter(values)
     assert sum(len(set(load)) for load in loads) == len(set(values))
     assert all(loads)
 
 
-def test_a_backlog_is_not_resumed_with_other_rows(spark, warehouse):
-    loads_of(warehouse, "backlog", spark.range(10), "id", 2)
-    with pytest.raises(ValueError, match="was begun with"):
-        loads_of(warehouse, "backlog", spark.range(11), "id", 2)
+def test_a_backlog_is_not_resumed_with_other_rows(warehouse, tmp_path):
+    values = [f"{number:02}" for number in range(11)]
+    deliver(tmp_path, "first.parquet", values[:10])
+    begun = batches_by_load(warehouse, tmp_path, 2)
+    deliver(tmp_path, "other.parquet", values)
+    loads = batches_by_load(warehouse, tmp_path, 2)
+    assert loads[:2] == begun
+    assert len(loads) == len({load for load, _ in loads}) == 4
+    assert sorted(value for _, batches in loads[2:] for value in batches) == values
 
 
 def test_a_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark):
