@@ -94,7 +94,12 @@ def word_beginnings(stream: Texts) -> np.ndarray:
     """Whether each byte is the first of a text or follows one that is no ASCII letter or digit, nor beyond ASCII."""
     previous = np.roll(np.frombuffer(stream.content, np.uint8), 1)
     previous[stream.bounds[:-1]] = END
-    return ~(_between(previous | 32, b"az") | _between(previous, b"09") | _between(previous, b"\x80\xfe"))
+    return ~in_words(previous)
+
+
+def in_words(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is an ASCII letter or digit, or beyond ASCII."""
+    return _between(data | 32, b"az") | _between(data, b"09") | _between(data, b"\x80\xfe")
 
 
 def byte_pairs(stream: Texts) -> np.ndarray:
@@ -162,14 +167,26 @@ def packed_grams(stream: Texts, order: int) -> np.ndarray:
     return eights & np.uint64((1 << 64) - (1 << 8 * (PACKED_ORDER - order)))
 
 
-def unpack_grams(grams: np.ndarray, orders: Sequence[int], row: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the last byte of each of ``packed_grams``, its hash in that ``row`` of ``context_hashes``, and its pair."""
+def packed_words(stream: Texts, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each word as one integer, the earlier bytes above, filled up with zeros."""
+    eights = np.ndarray(len(stream.content), "<u8", stream.content + bytes(8), strides=(1,))
+    masks = np.array([(1 << 8 * size) - 1 for size in range(9)], dtype=np.uint64)
+    words = eights[starts]
+    words &= masks.take(sizes, mode="clip")
+    return words.byteswap(inplace=True)
+
+
+def unpack_grams(grams: np.ndarray, order: int, orders: Sequence[int], row: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the last byte of each of ``packed_grams``, the hash of the ``order`` bytes before it, and its pair.
+
+    The hashes are those of that ``row`` of ``context_hashes``.
+    """
     hashes, in_text = np.full(len(grams), _salts(orders)[row]), np.ones(len(grams), dtype=bool)
-    for back, scale in enumerate(_powers(GOLDEN, orders[row] + 1)[1:], 1):
-        values = ~(grams >> np.uint64(8 * (PACKED_ORDER - back))).astype(np.uint8)
+    for back, scale in enumerate(_powers(GOLDEN, order + 1)[1:], 1):
+        values = ~grams.view(np.uint8)[PACKED_ORDER - back :: 8]
         in_text &= values != 0
         hashes += values * in_text * scale
-    return hashes, (grams >> np.uint64(48)).astype(np.uint16).byteswap()
+    return hashes, grams.view(np.uint16)[3::4].byteswap()
 
 
 def _salts(orders: Sequence[int]) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -20,7 +20,9 @@ from petalake.llm.byte_contexts import (
     byte_pairs,
     byte_stream,
     context_hashes,
+    in_words,
     packed_grams,
+    packed_words,
     unpack_grams,
     word_beginnings,
 )
@@ -30,7 +32,7 @@ from petalake.llm.texts import Texts
 
 # Added to the counts of both bits, so that no prediction is certain.
 _PRIOR_COUNT = 0.4
-_SLICE_BYTES = 32 << 10
+_SLICE_BYTES, _SORTED_BYTES = 32 << 10, 2 << 20
 # A task holds about this many counts by itself before it hands them to Spark.
 _EVENTS_PER_TALLY = 3 << 20
 _TEXT_BYTES_PER_BUCKET = 1 << 20
@@ -79,76 +81,150 @@ def _merged(contexts: np.ndarray, pairs: np.ndarray, counts: np.ndarray | None =
     return _Events(contexts.take(firsts), pairs.take(firsts), totals), order.take(firsts)
 
 
-def _emptied(pending: list[_Events]) -> _Events:
-    columns = [np.concatenate(column) for column in zip(*pending)]
+def _joined(pending: list[_Events]) -> _Events:
+    events = _Events(*map(np.concatenate, zip(*pending)))
     pending.clear()
-    return _merged(*columns)[0]
-
-
-def _events_of(texts: pa.Array, orders: Sequence[int], normalize: bool) -> Iterator[_Events]:
-    stream = byte_stream(texts, normalize)
-    yield _merged(*_word_events(stream))[0]
-    yield from _packed_events(stream, orders)
-    for row, order in enumerate(orders):
-        if order > PACKED_ORDER:
-            parts = (byte_stream(texts[part], normalize) for part in slices_of(texts, _SLICE_BYTES))
-            hashes = np.concatenate([context_hashes(part, orders)[row].copy() for part in parts])
-            yield _merged(hashes, byte_pairs(stream).astype(np.uint16))[0]
-
-
-def _packed_events(stream: Texts, orders: Sequence[int]) -> Iterator[_Events]:
-    """One sort of the bytes themselves groups the events of all short orders, so only distinct ones are hashed."""
-    short = [order for order in orders if order <= PACKED_ORDER]
-    if not short:
-        return
-    grams, totals = packed_grams(stream, short[-1]), None
-    grams.sort()
-    for row, order in reversed(list(enumerate(short))):
-        bounds = run_bounds(grams if totals is None else grams >> np.uint64(8 * (PACKED_ORDER - order)))
-        grams, totals = grams.take(bounds[:-1]), bounds if totals is None else totals.take(bounds)
-        yield _Events(*unpack_grams(grams, orders, row), np.diff(totals))
-
-
-def _word_events(stream: Texts) -> _Events:
-    """Words are counted whole, with the bytes before and after them, and each distinct one is spelled out once."""
-    data, starts = np.frombuffer(stream.content, np.uint8), np.flatnonzero(word_beginnings(stream))
-    ends = np.append(starts[1:], len(data))
-    words, firsts = _merged(stream.cut(starts, ends).hashes(), data.take(starts - 1))
-    starts = starts.take(firsts) - 1
-    sizes = ends.take(firsts) - starts
-    spelled = Texts(data.take(ranges(starts, sizes)).tobytes(), bounds_of(sizes))
+    return events
+
+
+def _emptied(pending: list[_Events]) -> _Events:
+    return _merged(*_joined(pending))[0]
+
+
+class _SortedCounts:
+    """Counts integers in sorted runs, which merge without jumping around in memory."""
+
+    def __init__(self) -> None:
+        self._runs: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def __len__(self) -> int:
+        return sum(len(values) for values, _ in self._runs)
+
+    def add(self, values: np.ndarray) -> None:
+        """Count ``values``, which are sorted in place."""
+        values.sort()
+        bounds = run_bounds(values)
+        self._runs.append((values.take(bounds[:-1], mode="clip"), np.diff(bounds)))
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct values in order, and their counts."""
+        if len(self._runs) > 1:
+            values, counts = map(np.concatenate, zip(*self._runs))
+            self._runs.clear()
+            order = np.argsort(values, kind="stable")
+            values, counts = values.take(order, mode="clip"), counts.take(order, mode="clip")
+            lasts = run_bounds(values)[1:] - 1
+            totals = np.cumsum(counts, out=counts).take(lasts, mode="clip")
+            self._runs.append((values.take(lasts, mode="clip"), np.diff(totals, prepend=0)))
+        return self._runs[0]
+
+
+class _Tally:
+    """The events of some texts. Short contexts are counted as plain bytes, and each distinct one is hashed once."""
+
+    def __init__(self, orders: Sequence[int], normalize: bool):
+        self._orders, self._normalize = orders, normalize
+        self._short = [order for order in orders if order <= PACKED_ORDER]
+        self._grams, self._words = _SortedCounts(), _SortedCounts()
+        self._first_pairs = np.zeros(256 * 256, dtype=np.int64)
+        self._hashed: list[_Events] = []
+
+    def __len__(self) -> int:
+        return len(self._grams) + len(self._words) + sum(len(events.counts) for events in self._hashed)
+
+    def add(self, texts: pa.Array) -> None:
+        """Count every byte of ``texts`` in each of its contexts."""
+        stream = byte_stream(texts, self._normalize)
+        if self._short:
+            self._grams.add(packed_grams(stream, self._short[-1]))
+        data, starts = np.frombuffer(stream.content, np.uint8), np.flatnonzero(word_beginnings(stream))
+        sizes = np.diff(starts, append=len(data))
+        self._first_pairs += np.bincount(data[starts - 1] * np.uint16(256) + data[starts], minlength=256 * 256)
+        self._words.add(packed_words(stream, starts, sizes))
+        if len(long := np.flatnonzero(sizes > PACKED_ORDER + 1)):
+            self._hashed.append(_merged(*_word_ends(stream, starts.take(long), sizes.take(long)))[0])
+        for row in range(len(self._short), len(self._orders)):
+            parts = (byte_stream(texts[part], self._normalize) for part in slices_of(texts, _SLICE_BYTES))
+            hashes = np.concatenate([context_hashes(part, self._orders)[row].copy() for part in parts])
+            self._hashed.append(_merged(hashes, byte_pairs(stream).astype(np.uint16))[0])
+
+    def merge(self) -> None:
+        """Add up what was counted in several parts."""
+        for counts in filter(None, (self._grams, self._words)):
+            counts.merge()
+        if len(self._hashed) > 1:
+            self._hashed.append(_emptied(self._hashed))
+
+    def events(self) -> Iterator[_Events]:
+        """All that was counted, in portions of bounded size."""
+        self.merge()
+        pending: list[_Events] = []
+        for found in chain(self._hashed, self._gram_events(), self._word_events()):
+            held = sum(len(events.counts) for events in pending)
+            if held and held + len(found.counts) > _EVENTS_PER_TALLY:
+                yield _joined(pending)
+            pending.append(found)
+        yield _joined(pending)
+
+    def _gram_events(self) -> Iterator[_Events]:
+        """One sort of the bytes themselves has grouped the events of all short orders."""
+        if not self._short:
+            return
+        grams, counts = self._grams.merge()
+        totals = bounds_of(counts)
+        for row, order in reversed(list(enumerate(self._short))):
+            bounds = run_bounds(grams >> np.uint64(8 * (PACKED_ORDER - order)))
+            grams, totals = grams.take(bounds[:-1], mode="clip"), totals.take(bounds, mode="clip")
+            yield _Events(*unpack_grams(grams, order, self._orders, row), np.diff(totals))
+
+    def _word_events(self) -> Iterator[_Events]:
+        """Words that begin alike are neighbours. The context of a word's first byte is the byte before it."""
+        words, counts = self._words.merge()
+        totals = bounds_of(counts)
+        for order in range(PACKED_ORDER, 0, -1):
+            shorter = words >> np.uint64(8)
+            kept = np.flatnonzero(in_words(shorter.astype(np.uint8)))
+            yield _Events(*unpack_grams(words[kept].byteswap(), order, self._orders, -1), np.diff(totals)[kept])
+            bounds = run_bounds(shorter)
+            words, totals = shorter.take(bounds[:-1], mode="clip"), totals.take(bounds, mode="clip")
+        pairs = np.flatnonzero(self._first_pairs)
+        yield _Events(*unpack_grams(pairs.astype(np.uint64).byteswap(), 1, self._orders, -1), self._first_pairs[pairs])
+
+
+def _word_ends(stream: Texts, starts: np.ndarray, sizes: np.ndarray) -> _Events:
+    """The events of long words past the bytes of ``packed_words``. Each distinct word is spelled out once."""
+    data = np.frombuffer(stream.content, np.uint8)
+    words, firsts = _merged(stream.cut(starts, starts + sizes).hashes(), data.take(starts))
+    starts, sizes = starts.take(firsts), sizes.take(firsts)
+    spelled = Texts(data.take(ranges(starts, sizes), mode="clip").tobytes(), bounds_of(sizes))
     # Next to order 1, the word is the widest context of all its bytes but the first.
-    contexts, beginnings = Contexts(spelled, (1,)), spelled.bounds[:-1] + 1
-    hashes = contexts.widest
-    hashes[beginnings] = contexts.hashes_at(beginnings)[-1]
-    columns = hashes, byte_pairs(spelled).astype(np.uint16)
-    return _Events(*(np.delete(column, beginnings - 1) for column in columns), words.counts.repeat(sizes - 1))
+    hashes = Contexts(spelled, (1,)).widest
+    sizes -= PACKED_ORDER + 1
+    ends = ranges(spelled.bounds[1:] - sizes, sizes)
+    return _Events(hashes[ends], byte_pairs(spelled)[ends].astype(np.uint16), words.counts.repeat(sizes))
 
 
 def _tally(
     orders: Sequence[int], normalize: bool, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pending: list[_Events] = []
+    tally = _Tally(orders, normalize)
     for batch in batches:
-        for part in slices_of(batch["text"], BATCH_BYTES):
-            for found in _events_of(batch["text"][part], orders, normalize):
-                pending.append(found)
-                # Text that hardly repeats itself would only fill the task's memory if it waited to be merged.
-                if len(found.counts) >= _EVENTS_PER_TALLY // 2:
-                    yield from _in_buckets(pending.pop(), buckets)
-            if sum(len(events.counts) for events in pending) >= _EVENTS_PER_TALLY:
-                pending.append(_emptied(pending))
-                if len(pending[0].counts) >= 0.7 * _EVENTS_PER_TALLY:
-                    yield from _in_buckets(pending.pop(), buckets)
-    if pending:
-        yield from _in_buckets(_emptied(pending), buckets)
+        for part in slices_of(batch["text"], _SORTED_BYTES):
+            tally.add(batch["text"][part])
+            if len(tally) >= _EVENTS_PER_TALLY:
+                tally.merge()
+                if len(tally) >= 0.7 * _EVENTS_PER_TALLY:
+                    yield from (rows for events in tally.events() for rows in _in_buckets(events, buckets))
+                    tally = _Tally(orders, normalize)
+    if tally:
+        yield from (rows for events in tally.events() for rows in _in_buckets(events, buckets))
 
 
 def _in_buckets(events: _Events, buckets: int) -> list[pa.RecordBatch]:
     numbers = ((events.contexts >> np.uint64(24)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(numbers, kind="stable")
     bounds = run_bounds(numbers.take(order))
-    packed = [cut_bytes(column.take(order), bounds * column.itemsize) for column in events]
+    packed = [cut_bytes(column.take(order, mode="clip"), bounds * column.itemsize) for column in events]
     table = pa.table([numbers[order[bounds[:-1]]].astype(np.int64), *packed], ["bucket", *_Events._fields])
     return table.to_batches(len(table) * BATCH_BYTES // table.nbytes + 1)
 

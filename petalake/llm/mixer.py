@@ -32,12 +32,16 @@ _WEIGHT_INERTIA, _REFINEMENT_INERTIA = 100.0, 50.0
 _REFINED_NODES, _REFINED_LEVELS = 32, 4
 _CELLS = _REFINED_NODES * _REFINED_LEVELS
 _MAX_LOGIT, _MAX_REFINEMENT = 12, 0.9
-# The bits of a byte are read in units of this many. Only bytes with a rare, long code take more than one.
-_UNIT_BITS = 8
-_NO_BIT = 0xFFFF
-# Units that are mixed at once, few enough for their arrays to stay in the processor's cache.
-_MIXED_UNITS = 16 << 10
+# Bytes that are mixed at once, few enough for their arrays to stay in the processor's cache.
+_MIXED_BYTES = 32 << 10
+# The commonest contexts have a table of their own, which is small for the same reason.
+_COMMON_CONTEXTS = 1 << 16
+# A byte's address holds, from the top, its place among the logits, its place among the spellings, and its length.
+_SPELLING_BITS, _LENGTH_BITS = 22, 6
+_PLACE_UNIT = 1 << (_SPELLING_BITS + _LENGTH_BITS)
 _CACHED_CONTEXTS, _CACHED_NODES = 1 << 19, 32
+# The cache has a layer for every so many nodes, so that the busy ones of all contexts lie close together.
+_LAYER_NODES = 16
 # In place of a gate: a context that the worker has not met yet, and one that it does not cache.
 _UNMET, _UNCACHED = 254, 255
 
@@ -57,10 +61,21 @@ class ContextIndex:
             displaced = np.flatnonzero(self._contexts[table[slots]] != contexts[rows])
             rows, keys = rows[displaced], mix(keys[displaced])
             self._tables.append(table)
+        self._common = None
+        if len(contexts) > _COMMON_CONTEXTS:
+            rows = np.arange(_COMMON_CONTEXTS, dtype=np.min_scalar_type(_COMMON_CONTEXTS - 1))
+            self._common = np.full(4 * len(rows), rows[-1])
+            np.minimum.at(self._common, _slots(contexts[rows], self._common), rows)
 
     def rows_of(self, contexts: np.ndarray) -> np.ndarray:
         """The first row of each context, or ``absent``."""
-        return self._probe(contexts, contexts, *self._tables)
+        if self._common is None:
+            return self._probe(contexts, contexts, *self._tables)
+        rows = self._common.take(_slots(contexts, self._common), mode="clip").astype(np.intp)
+        others = np.flatnonzero(self._contexts.take(rows, mode="clip") != contexts)
+        rest = contexts.take(others, mode="clip")
+        rows[others] = self._probe(rest, rest, *self._tables)
+        return rows
 
     def _probe(self, contexts: np.ndarray, keys: np.ndarray, table: np.ndarray, *further: np.ndarray) -> np.ndarray:
         rows = table.take(_slots(keys, table), mode="clip").astype(np.intp)
@@ -124,15 +139,16 @@ class BitPredictors:
         self._gates = np.append(np.full(cached, _UNMET), _UNCACHED).astype(np.uint8)
         self._cache_size = cached * _CACHED_NODES
         # The logits of the current stream's uncached bytes follow the cache, bit by bit.
-        self._logits = np.zeros((self._cache_size + self._cache_size // 8, len(orders) + 1), dtype=np.int8)
-        self._spellings, self._first_spellings, self._uncached_pairs = _spellings_of(code)
+        self._logits = _aligned_zeros(self._cache_size + self._cache_size // 8, len(orders) + 1)
+        self._spellings, self._addresses = _spellings_of(code, cached), (code.firsts << _LENGTH_BITS) + code.lengths
+        self._uncached_pairs = np.maximum.reduceat(code.steps >> 1, code.firsts) >= _CACHED_NODES
 
     def __reduce__(self) -> tuple:
         return BitPredictors, (self.code, self.orders, self.frequent)
 
     def predict(self, stream: Texts, rare: ContextTable | None) -> _Predictions:
         """What every context says about the bits of ``stream``. The result holds until the next call."""
-        contexts, pairs = Contexts(stream, self.orders), byte_pairs(stream)
+        contexts, pairs = Contexts(stream, self.orders), byte_pairs(stream).astype(np.intp)
         rows = self.frequent.index.rows_of(contexts.widest)
         gates = self._gates.take(rows, mode="clip")
         unmet = np.flatnonzero(gates == _UNMET)
@@ -143,23 +159,25 @@ class BitPredictors:
         others = np.flatnonzero((gates == _UNCACHED) | self._uncached_pairs.take(pairs, mode="clip"))
         logits, gates[others] = self._look_up(contexts.hashes_at(others), pairs[others], rare)
         if self._cache_size + len(logits) > len(self._logits):
-            self._logits = np.pad(self._logits[: self._cache_size], ((0, 2 * len(logits)), (0, 0)))
+            cache = self._logits[: self._cache_size]
+            self._logits = _aligned_zeros(len(cache) + 2 * len(logits), logits.shape[1])
+            self._logits[: len(cache)] = cache
         self._logits[self._cache_size :][: len(logits)] = logits
-        lengths, places, spellings = self.code.lengths[pairs[others]], rows * _CACHED_NODES, pairs.copy()
-        places[others] = self._cache_size + bounds_of(lengths)[:-1]
-        spellings[others] = self._first_spellings[pairs[others]]
+        places = self._cache_size + bounds_of(self.code.lengths[pairs[others]])[:-1]
+        addresses = np.multiply(rows, _LAYER_NODES * _PLACE_UNIT, out=rows)
+        addresses[others] = places * _PLACE_UNIT + (len(self.code.steps) << _LENGTH_BITS)
+        addresses += self._addresses.take(pairs, mode="clip")
 
-        extra = (lengths - 1) // _UNIT_BITS
-        long = others.repeat(extra)
-        added = gates[long], places[long], ranges(spellings[others] + 1, extra)
-        columns = (np.insert(column, long + 1, more) for column, more in zip((gates, places, spellings), added))
-        return _Predictions(*columns, long, self._logits, self._spellings)
+        by_gate = [np.flatnonzero(gates == gate) for gate in range(_GATES)]
+        addresses = np.concatenate([addresses.take(positions, mode="clip") for positions in by_gate])
+        return _Predictions(by_gate, addresses.view(np.uint64), self._logits, self._spellings)
 
     def _remember(self, rows: np.ndarray, hashes: np.ndarray) -> None:
         found = [self.frequent.index.rows_of(own) for own in hashes]
         owners, nodes = np.arange(len(rows))[:, None], np.arange(_CACHED_NODES, dtype=np.uint8)
-        cache = self._logits[: self._cache_size].reshape(-1, _CACHED_NODES, len(hashes))
-        cache[rows] = np.stack([self.frequent.logits_at(own, owners, nodes) for own in found], axis=-1)
+        logits = np.stack([self.frequent.logits_at(own, owners, nodes) for own in found], axis=-1)
+        layers = self._logits[: self._cache_size].reshape(_CACHED_NODES // _LAYER_NODES, -1, _LAYER_NODES, len(hashes))
+        layers[:, rows] = np.split(logits, len(layers), axis=1)
         self._gates[rows] = self.frequent.gates.take(found[-1])
 
     def _look_up(self, hashes: np.ndarray, pairs: np.ndarray, rare: ContextTable | None) -> tuple[np.ndarray, ...]:
@@ -169,61 +187,68 @@ class BitPredictors:
         logits, bounds = np.empty((len(steps), len(hashes)), dtype=np.int8), bounds_of(lengths)
         for column, own in zip(logits.T, hashes):
             rows = frequent.index.rows_of(own)
-            column[:], gates = frequent.logits_at(rows, owners, nodes), frequent.gates.take(rows)
+            column[:] = frequent.logits_at(rows, owners, nodes)
             if rare and len(missing := np.flatnonzero(rows == frequent.index.absent)):
-                rows, places = rare.index.rows_of(own[missing]), ranges(bounds[missing], lengths[missing])
-                column[places] = rare.logits_at(rows, np.arange(len(rows)).repeat(lengths[missing]), nodes[places])
-                gates[missing] = rare.gates.take(rows)
+                found, places = rare.index.rows_of(own[missing]), ranges(bounds[missing], lengths[missing])
+                column[places] = rare.logits_at(found, np.arange(len(found)).repeat(lengths[missing]), nodes[places])
+        # The last context is the word's, which sets the gate.
+        gates = frequent.gates.take(rows)
+        if rare and len(missing):
+            gates[missing] = rare.gates.take(found)
         return logits, gates
 
 
-def _spellings_of(code: ByteCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The units of all codes, where those of each uncached pair begin, and which pairs are never cached.
+def _aligned_zeros(rows: int, columns: int) -> np.ndarray:
+    """A table of bytes that begins with a line of the processor's cache."""
+    space = np.zeros(rows * columns + 64, dtype=np.int8)
+    return space[-space.ctypes.data % 64 :][: rows * columns].reshape(rows, columns)
+
 
-    A unit has for each bit ``256 * offset + step``: how far from the byte's place its logits are, and its decision,
-    with the nodes that are refined together as one. The first units are those of cached bytes, one for each pair.
+def _spellings_of(code: ByteCode, cached_contexts: int) -> np.ndarray:
+    """All of ``code.steps`` for cached bytes, and then again for uncached ones.
+
+    Each bit is ``256 * offset + step``: how far from the byte's place its logits are, and its decision, with the
+    nodes that are refined together as one.
     """
-    pairs = np.arange(len(code.lengths)).repeat(code.lengths)
-    depths, nodes = np.arange(len(pairs)) - code.firsts[pairs], code.steps.astype(np.intp) >> 1
+    depths, nodes = np.arange(len(code.steps)) - code.firsts.repeat(code.lengths), code.steps.astype(np.intp) >> 1
     steps = 2 * np.minimum(nodes, _REFINED_NODES - 1) + (code.steps & 1)
-    firsts = len(code.lengths) + bounds_of(-(-code.lengths // _UNIT_BITS))
-    units = np.full((firsts[-1], _UNIT_BITS), _NO_BIT, dtype=np.uint16)
-    units.ravel()[firsts[pairs] * _UNIT_BITS + depths] = 256 * depths + steps
-    uncached = (code.lengths > _UNIT_BITS) | (np.maximum.reduceat(nodes, code.firsts) >= _CACHED_NODES)
-    cached = np.flatnonzero(~uncached[pairs])
-    units[pairs[cached], depths[cached]] = 256 * nodes[cached] + steps[cached]
-    return units, firsts[:-1], uncached
+    cached = nodes // _LAYER_NODES * _LAYER_NODES * cached_contexts + nodes % _LAYER_NODES
+    return np.concatenate([(256 * offsets + steps).astype(np.uint32) for offsets in (cached, depths)])
 
 
 class _Predictions(NamedTuple):
-    """A stream as units of bits, each with its gate, its place in ``logits`` and its row of ``units``.
+    """The bytes of a stream in the order of their gates, so that those of a block that share a gate are neighbours.
 
     Attributes:
-        long: The position of each byte that takes several units, once for each but its first.
+        by_gate: For each gate, the positions of its bytes in the stream.
     """
 
-    gates: np.ndarray
-    places: np.ndarray
-    spellings: np.ndarray
-    long: np.ndarray
+    by_gate: list[np.ndarray]
+    addresses: np.ndarray
     logits: np.ndarray
-    units: np.ndarray
+    spellings: np.ndarray
 
-    def units_before(self, positions: np.ndarray) -> np.ndarray:
-        """How many units the bytes before each of ``positions`` take."""
-        return positions + np.searchsorted(self.long, positions)
+    def first_from(self, positions: np.ndarray) -> np.ndarray:
+        """The first byte at or after each of ``positions`` in the stream, with a column per gate."""
+        offsets = bounds_of([len(own) for own in self.by_gate])[:-1]
+        return np.stack([own.searchsorted(positions) for own in self.by_gate], axis=-1) + offsets
 
     def bits_of(self, chosen: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The log odds by each context and the step of all bits of the ``chosen`` units, and ``bounds`` in bits."""
-        padded = self.units.take(self.spellings.take(chosen, mode="clip"), axis=0, mode="clip").ravel()
-        used = np.flatnonzero(padded != _NO_BIT)
-        spelled, bounds = padded.take(used, mode="clip"), np.searchsorted(used, bounds * _UNIT_BITS)
-        used >>= _UNIT_BITS.bit_length() - 1
-        places = self.places.take(chosen, mode="clip").take(used, mode="clip")
+        """The log odds by each context and the step of all bits of the ``chosen`` bytes, and ``bounds`` in bits."""
+        addresses = self.addresses.take(chosen, mode="clip")
+        lengths = addresses & ((1 << _LENGTH_BITS) - 1)
+        addresses >>= _LENGTH_BITS
+        firsts = bounds_of(lengths.view(np.int64))
+        # A running sum counts through the bits of a byte, and then jumps to the address of the next.
+        places = np.ones(firsts[-1], dtype=np.uint64)
+        places[0], places[firsts[1:-1]] = addresses[0], addresses[1:] - addresses[:-1] - lengths[:-1] + 1
+        np.cumsum(places, out=places)
+        spelled = self.spellings.take(places.view(np.int64) & ((1 << _SPELLING_BITS) - 1), mode="clip")
+        places = np.right_shift(places, _SPELLING_BITS, out=places).view(np.int64)
         places += spelled >> 8
         inputs = self.logits.take(places, axis=0, mode="clip").T.astype(np.float32, order="C")
         inputs *= np.float32(LOGIT_UNIT)
-        return inputs, spelled.astype(np.uint8), bounds
+        return inputs, spelled.astype(np.uint8), firsts.take(bounds)
 
 
 class _Runs(NamedTuple):
@@ -243,21 +268,17 @@ def code_lengths(stream: Texts, predictors: BitPredictors, rare: ContextTable |
     order = np.argsort(-np.diff(stream.bounds))
     starts, sizes = stream.bounds[order], np.diff(stream.bounds)[order]
     mixer = _Mixer(len(stream), len(predictors.orders) + 1)
-    done = 0
+    done, ends = 0, predictions.first_from(starts)
     while done < sizes[0]:
-        block = min(max(done, _FIRST_BLOCK_BYTES), _LARGEST_BLOCK_BYTES)
-        begins, left = starts[sizes > done] + done, sizes[sizes > done] - done
-        firsts = predictions.units_before(begins)
-        taken = predictions.units_before(begins + np.minimum(left, block)) - firsts
-        for low, high in pairwise(run_bounds(bounds_of(taken)[:-1] // _MIXED_UNITS).tolist()):
-            chosen, key_count = ranges(firsts[low:high], taken[low:high]), (high - low) * _GATES
-            keys = np.arange(0, key_count, _GATES, dtype=np.min_scalar_type(key_count)).repeat(taken[low:high])
-            keys += predictions.gates.take(chosen, mode="clip")
-            by_run = np.argsort(keys, kind="stable")
-            bounds = run_bounds(keys.take(by_run, mode="clip"))
-            texts, gates = np.divmod(keys[by_run[bounds[:-1]]].astype(np.intp), _GATES)
-            inputs, steps, bounds = predictions.bits_of(chosen.take(by_run, mode="clip"), bounds)
-            mixer.learn(inputs, steps, _Runs(low + texts, gates, bounds), np.count_nonzero(left > block))
+        block, left = min(max(done, _FIRST_BLOCK_BYTES), _LARGEST_BLOCK_BYTES), sizes[sizes > done] - done
+        taken, unfinished = np.minimum(left, block), np.count_nonzero(left > block)
+        begins, ends = ends[: len(left)], predictions.first_from(starts[: len(left)] + done + taken)
+        texts, gates = np.nonzero(ends > begins)
+        firsts, counts = begins[texts, gates], (ends - begins)[texts, gates]
+        for low, high in pairwise(run_bounds(bounds_of(taken)[texts] // _MIXED_BYTES).tolist()):
+            chosen = ranges(firsts[low:high], counts[low:high])
+            inputs, steps, bounds = predictions.bits_of(chosen, bounds_of(counts[low:high]))
+            mixer.learn(inputs, steps, _Runs(texts[low:high], gates[low:high], bounds), unfinished)
         done += block
     return mixer.costs[np.argsort(order)]
 
@@ -277,12 +298,13 @@ class _Mixer:
     def learn(self, inputs: np.ndarray, steps: np.ndarray, runs: _Runs, unfinished: int) -> None:
         """Charge each text for a block of ``steps``. Then adapt the first ``unfinished`` texts, which have more."""
         texts, gates, bounds = runs
-        sizes, bits = np.diff(bounds), (steps & 1).astype(np.float32)
-        mixed = np.zeros_like(bits)
-        for weights, row in zip(self._weights[texts, gates].astype(np.float32).T, inputs):
-            terms = weights.repeat(sizes)
+        sizes, bits, weights = np.diff(bounds), steps & 1, -self._weights[texts, gates].astype(np.float32).T
+        mixed = weights[0].repeat(sizes)
+        mixed *= inputs[0]
+        for own, row in zip(weights[1:], inputs[1:]):
+            terms = own.repeat(sizes)
             terms *= row
-            mixed -= terms
+            mixed += terms
         np.exp(mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed), out=mixed)
         mixed += 1
         np.divide(1, mixed, out=mixed)
@@ -290,14 +312,15 @@ class _Mixer:
         variances *= mixed
 
         # The adaptive probability map corrects by the errors seen so far at this node and level of probability.
-        cells = np.repeat((texts - texts[0]) * _CELLS, sizes)
-        cells += (steps >> 1) * _REFINED_LEVELS + np.multiply(mixed, _REFINED_LEVELS, out=terms).astype(np.uint8)
         used = slice(texts[0] * _CELLS, (texts[-1] + 1) * _CELLS)
+        cells = (texts * _CELLS - used.start).astype(np.min_scalar_type(used.stop - used.start)).repeat(sizes)
+        cells += (steps >> 1) * _REFINED_LEVELS + np.multiply(mixed, _REFINED_LEVELS, out=terms).astype(np.uint8)
+        cells = cells.astype(np.intp)
         cell_errors, cell_variances = self._cell_errors[used], self._cell_variances[used]
         refined = (cell_errors / cell_variances).clip(-_MAX_REFINEMENT, _MAX_REFINEMENT).take(cells, mode="clip")
         refined *= variances
         refined += mixed
-        refined -= np.subtract(1, bits, out=terms)
+        refined -= bits ^ 1
         np.log2(np.abs(refined, out=refined), out=terms)
         np.subtract.at(self.costs, texts, np.add.reduceat(terms, bounds[:-1]))
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from petalake.llm import context_counts
 from petalake.llm.byte_contexts import ByteCode, byte_pairs, byte_stream, context_hashes
 from petalake.llm.context_counts import count_contexts
 from petalake.llm.lm_scoring import MixingParams, fit_mixing_model, score_texts
@@ -135,6 +136,57 @@ def test_contexts_of_any_order_are_counted_within_their_texts(spark, model, orde
     assert_rows(counted, [(hashed, seen[context]) for hashed, context in set(zip(hashes, plain))])
 
 
+def tallied(batches, orders=PARAMS.orders):
+    events, batches = Counter(), [pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in batches]
+    for batch in context_counts._tally(orders, False, 3, batches):
+        for _, *packed in zip(*batch.to_pydict().values()):
+            for context, pair, count in zip(*map(np.frombuffer, packed, context_counts._TYPES)):
+                events[int(context), int(pair)] += int(count)
+    return events
+
+
+def test_a_task_hashes_a_short_context_once_however_many_batches_have_it(monkeypatch):
+    hashed, unpack_grams = [], context_counts.unpack_grams
+
+    def counted(grams, *rest):
+        hashed.append(len(grams))
+        return unpack_grams(grams, *rest)
+
+    monkeypatch.setattr(context_counts, "unpack_grams", counted)
+    events, in_one_batch = tallied([TRAINING]), sum(hashed)
+    hashed.clear()
+    assert tallied([text] for text in TRAINING) == events
+    assert sum(hashed) < 1.1 * in_one_batch
+
+
+@pytest.mark.parametrize("orders", [(1,), (2, 3, 5), (2, 7, 9), (8,)])
+@pytest.mark.parametrize("events_per_tally", [1, 2000, 1 << 20])
+def test_tallies_hold_every_byte_in_every_context_whenever_they_are_handed_on(monkeypatch, orders, events_per_tally):
+    # The texts are made up for the test.
+    texts = ["", None, "\0\0a\0b", "漢字" * 9, " ".join("abcdefghijkl"[:size] for size in range(13)), *TRAINING[:3]]
+    texts += ["abcdefghijkl"[:size] + end for size in range(6, 11) for end in ("", "\0", ",,")]
+    stream = byte_stream(pa.array(texts * 2), normalize=False)
+    pairs = byte_pairs(stream).tolist()
+    expected = Counter(event for row in context_hashes(stream, orders).tolist() for event in zip(row, pairs))
+    monkeypatch.setattr(context_counts, "_EVENTS_PER_TALLY", events_per_tally)
+    assert tallied([*([text] for text in texts), [], texts], orders) == expected
+
+
+def test_common_contexts_are_found_without_the_large_table(monkeypatch):
+    contexts, unknown = np.random.default_rng(0).integers(1 << 64, size=(2, 200_000), dtype=np.uint64)
+    index, probed, probe = ContextIndex(np.append(contexts, contexts[:9])), [], ContextIndex._probe
+    assert np.array_equal(index.rows_of(contexts), np.arange(len(contexts)))
+    assert (index.rows_of(np.append(unknown, np.uint64(0))) == index.absent).all()
+
+    def counted(index, contexts, *rest):
+        probed.append(len(contexts))
+        return probe(index, contexts, *rest)
+
+    monkeypatch.setattr(ContextIndex, "_probe", counted)
+    assert np.array_equal(index.rows_of(contexts[:10_000]), np.arange(10_000))
+    assert sum(probed) < 500
+
+
 def test_word_scores_are_exact_when_most_words_are_too_rare_for_the_workers(spark):
     def tokens(text):
         return [*(text or "").lower().split(), None]
