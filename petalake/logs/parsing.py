stream_log_ingest: shuffle each log line once

Symptom: Storing log lines shuffled almost eight times the bytes of the input.
Evidence: On 900,000 lines (18 MB), each of four micro-batches shuffled 15 MB of raw lines to drop repeats, then 19 MB of parsed entries to group the files by day.
Fix: One range shuffle of the raw lines by day and key now drops repeats, drops lines already stored and lays out the files; parsing follows it, the task count follows the batch's size, and a much-copied line is thinned out first.
Effect: at 1 GB of input CPU 764 -> 794 s, shuffle 2.16 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.96 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 143 -> 260 MB; at 6 GB of input CPU 2563 -> 2367 s, shuffle 13.43 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 5.72 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 875 -> 779 s, shuffle 2.14 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.96 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 143 -> 260 MB.

@@ -6,6 +6,8 @@ narrowest, which keeps the shuffle small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,18 @@ ENTRY_COLUMNS = ("is_metric", "logged_at", "thread", "level", "logger", "context
 # What precedes the message in both log layouts. The groups are prefix, time, thread, level, logger and context.
 ENTRY_HEAD = r"(METRIC )?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) (?:\[([^\]]*)\] )?(\S+) +(\S+) (?:(\S*) )?- "
 
+# The day with which an entry begins. There is no year 0.
+_LEADING_DAY = r"\A(?:METRIC )?(?!0000)(\d{4}-\d\d-\d\d) "
+
 _SCOPED_PATH = r"(?s)\A(data_quality|model)\.(.*)\.([^.]*)\z"
 
 
-def once_per_line(rows: DataFrame) -> DataFrame:
-    """One row for each line of each file, however often it was shipped."""
-    return rows.dropDuplicates(list(LINE_KEY))
+def once_per_line(rows: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
+    """One row for each line of each file, however often it was shipped.
+
+    Copies agree in every column, so ``key`` may also name further ones by which the rows are already arranged.
+    """
+    return rows.dropDuplicates(list(key))
 
 
 def is_logger(full_name: str) -> Column:
@@ -64,6 +72,12 @@ def entries(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("logged_at").isNotNull()).drop("line")
 
 
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that begin with a day, unparsed, with that day as ``log_date``. All entries are among them."""
+    day = F.regexp_extract("line", _LEADING_DAY, 1).try_cast("date")
+    return lines.where(F.col("line").rlike(_LEADING_DAY)).withColumn("log_date", day)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Stack traces, banners, cut and null lines, and lines with an impossible time."""
     return once_per_line(lines.where(_entry_time(F.regexp_extract("line", rf"\A{ENTRY_HEAD}", 2)).isNull()))
@@ -109,14 +123,14 @@ def metric_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def entry_documents(lines: DataFrame) -> DataFrame:
+def entry_documents(lines: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
     """Every entry once, with the columns of the log schema that its message fills."""
     from_monitor = is_logger(events.MONITOR_LOGGER)
     from_metrics = is_logger(events.METRICS_LOGGER)
     full_logger = F.when(from_monitor, events.MONITOR_LOGGER).when(from_metrics, events.METRICS_LOGGER)
     metric_name = F.when(_reports_metric(), _metric_path())
     metric_value = F.when(_reports_metric(), parse_decimal_number(_raw_value()))
-    calls = events.with_call_of_message(entries(once_per_line(lines)))
+    calls = events.with_call_of_message(entries(once_per_line(lines, key)))
     return calls.withColumn("kind", F.when(from_monitor, F.col("kind"))).select(
         *LINE_KEY,
         "logged_at",

@@ -6,31 +6,56 @@ partitions that lose a row. With a ``load``, a write that is already published i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from petalake.operators.lookup import join_lookup
+from petalake.session import shuffle_task_bytes
 from petalake.sources.scratch import Snapshot, scratch_scope, snapshot
 from petalake.sources.tables import WHOLE_TABLE, Load, Table
 
+# A sketch of this many keys finds any key that holds more than about 0.4% of the rows.
+_SKETCHED_KEYS = 512
 
-def clustered(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows arranged so that a small partition gets one file and a hot one is written by many tasks."""
+
+def clustered(rows: DataFrame, table: Table, keys: Sequence[str] = (), tasks: int = 1) -> DataFrame:
+    """Rows arranged so that a small partition gets one file and a hot one is written by many tasks.
+
+    With ``keys``, among them the partition column, each of ``tasks`` gets a range of keys. The rows can then
+    be grouped by key without a further shuffle.
+    """
+    if keys:
+        partition_first = sorted(keys, key=lambda key: key != table.partition_by)
+        return rows.repartitionByRange(tasks, *partition_first)
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
 
 
-def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
+def insert_new(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    load: Load | None = None,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Append the rows whose key the table does not hold yet.
 
     This keeps a feed free of repeats, however far apart they arrive, without holding every key ever
     seen as streaming state. If the partition column is among ``keys``, only the partitions that
     ``rows`` reach are searched.
+
+    With ``fold``, ``rows`` may hold copies of a row, and ``fold`` turns the new ones into the rows to store.
+    If it groups by all of ``keys``, one shuffle serves it, the lookup and the layout of the files.
     """
-    if not table.has_load(load):
-        with scratch_scope():
+    if table.has_load(load):
+        return
+    with scratch_scope():
+        if fold:
+            table.append(fold(_absent_by_key(table, rows, keys)), load)
+        else:
             table.append(clustered(absent_from(table, rows, keys), table), load)
 
 
@@ -104,14 +129,39 @@ def _union(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return stored.unionByName(incoming, allowMissingColumns=True)
 
 
-def _incoming(table: Table, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
+def _absent_by_key(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the table does not hold, clustered by ``keys``.
+
+    The keys that it holds travel through that same shuffle as marks, where an anti join would need its own.
+    """
+    key_hash = F.xxhash64(*keys)
+    commonest = F.call_function("approx_top_k", key_hash, F.lit(_SKETCHED_KEYS), F.lit(_SKETCHED_KEYS))
+    incoming = _incoming(table, rows, keys, commonest=commonest)
+    tasks = max(math.ceil(incoming.size_bytes / shuffle_task_bytes(rows.sparkSession)), 1)
+    if hot := [hashed for hashed, copies in incoming.figures["commonest"] if copies > incoming.row_count / tasks]:
+        # So many copies would swamp the task that gets their key, so they are dropped where they lie.
+        is_hot = key_hash.isin(hot)
+        hot_once = incoming.rows.where(is_hot).dropDuplicates(list(keys))
+        incoming = incoming.narrowed_to(_union(incoming.rows.where(~is_hot), hot_once))
+    if not table.exists():
+        return clustered(incoming.rows, table, keys, tasks)
+    stored = _within_reach(table, incoming, keys).select(*keys)
+    # The lookup is smaller without the partition column, and a mark that meets no row does no harm.
+    ids = [key for key in keys if key != table.partition_by] or keys
+    marks = join_lookup(stored, incoming.select(*ids), ids, "semi").distinct().withColumn("_held", F.lit(True))
+    gathered = clustered(_union(incoming.rows, marks), table, keys, tasks)
+    marked = gathered.withColumn("_held", F.max("_held").over(Window.partitionBy(*keys)))
+    return marked.where(F.col("_held").isNull()).drop("_held")
+
+
+def _incoming(table: Table, rows: DataFrame, keys: Sequence[str], **figures: Column) -> Snapshot:
     """Snapshot the rows, noting on the way where in the table their keys can lie."""
     reach = {}
     if table.partition_by in keys:
         reach["partitions"] = F.collect_set(table.partition_by)
     if isinstance(rows.schema[keys[0]].dataType, IntegralType):
         reach |= {"lowest_id": F.min(keys[0]), "highest_id": F.max(keys[0])}
-    return snapshot(rows, **reach)
+    return snapshot(rows, **reach, **figures)
 
 
 def _within_reach(table: Table, incoming: Snapshot, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +62,11 @@ def ingest_log_lines(lines: DataFrame, warehouse: Warehouse, interval: str | Non
     entries = warehouse.table("live_log_entries", "log_date")
     rejects = warehouse.table("live_log_rejects", "bucket")
     bucket = F.pmod(whole_quotient(F.col("log_file_id"), F.lit(_ADJACENT_FILES)), F.lit(_REJECT_BUCKETS))
+    key = [*parsing.LINE_KEY, "log_date"]
 
     def handle(batch: DataFrame, load: Load) -> None:
-        insert_new(entries, parsing.entry_documents(batch), [*parsing.LINE_KEY, "log_date"], load)
+        # A raw line is smaller than its entry, so it is parsed only after the shuffle.
+        insert_new(entries, parsing.dated_lines(batch), key, load, fold=partial(parsing.entry_documents, key=key))
         others = parsing.rejected_lines(batch).withColumn("bucket", bucket)
         insert_new(rejects, others, [*parsing.LINE_KEY, "bucket"], load)
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from petalake.monitoring.monitor import Monitor
 from petalake.schemas import INPUT_SCHEMAS
+from petalake.sources.tables import Draft, Table
 from petalake.sources.warehouse import Warehouse
 
 NAN = math.nan
@@ -130,3 +133,18 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after ``collect``, as adaptive execution has left it."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def plans_written_to(name: str) -> Iterator[list[str]]:
+    """Gather the plan of every write to the table ``name`` during the block."""
+    plans: list[str] = []
+    draft = Table.draft
+
+    def note_and_draft(table: Table, rows: DataFrame) -> Draft:
+        if table.location.endswith(name):
+            plans.append(plan_of(rows))
+        return draft(table, rows)
+
+    with patch.object(Table, "draft", note_and_draft):
+        yield plans

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from petalake.operators.merge import compact, insert_new, replace_groups, upsert
 from petalake.session import configured
 from petalake.sources.tables import Load
-from tests.support import assert_rows, failing, frame
+from tests.support import assert_rows, failing, frame, values_of
 
 SCHEMA = "key long, value int, day int"
 STORED = [(None, 5, 1), (1, 5, 1), (2, 5, 2)]
@@ -63,6 +63,22 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark,
     assert len(days.read([1]).inputFiles()) == 1
 
 
+@pytest.mark.parametrize("copies", [1, 20_000])
+def test_a_folding_insert_shares_a_hot_day_and_a_much_copied_row_among_tasks(spark, warehouse, copies):
+    key = F.greatest(F.col("id") - copies + 1, F.lit(0))
+    rows = spark.range(0, 100_000, 1, 8).select(key.alias("key"), (key % 1000 == 1).cast("int").alias("day"))
+    days = warehouse.table("days", partition_by="day")
+
+    def fold(gathered):
+        assert max(values_of(gathered.groupBy(F.spark_partition_id()).count(), "count")) < 10_000
+        return gathered.dropDuplicates(["key", "day"])
+
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        insert_new(days, rows, ["key", "day"], fold=fold)
+    assert days.read().count() == 100_000 - copies + 1
+    assert len(days.read([1]).inputFiles()) == 1
+
+
 def test_compaction_joins_pieces_and_keeps_repeated_rows(spark, table):
     table.append(frame(spark, SCHEMA, STORED[:2]))
     untouched = table.folders()["2"]

@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped in the middle of a micro-batch, and late or repeated rows."""
 
+import re
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -10,12 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from petalake.models.forest import ForestParams
 from petalake.models.store import MODEL_NAME, ModelStore
-from petalake.schemas import FEATURE_OF_MEASURE, LOG_DOCUMENTS
+from petalake.schemas import FEATURE_OF_MEASURE, LOG_DOCUMENTS, LOG_LINES
 from petalake.sources.inputs import read_input
 from petalake.sources.tables import Table
 from petalake.streaming import jobs, queries, sql
 from petalake.streaming.runner import read_stream
-from tests.support import assert_matches_sql, at, rows_of, values_of, write_records
+from tests.support import assert_matches_sql, at, plans_written_to, rows_of, values_of, write_records
 
 # By the table that a stream writes: its query, and the SQL for what that returns.
 STREAMS = {
@@ -107,6 +108,47 @@ def test_every_file_lands_once_however_many_the_table_began_with(spark, warehous
     assert streamed("next day") == 118
 
 
+def ship_lines(warehouse, inbox, *batches):
+    """Stream each batch of file id, line number and text into the log store as one micro-batch."""
+    for number, batch in enumerate(batches):
+        records = (dict(zip(("log_file_id", "line_no", "line"), line)) for line in batch)
+        write_records(inbox / f"{number}.parquet", "log_lines", records)
+        jobs.ingest_log_lines(read_stream(warehouse.spark, str(inbox), LOG_LINES), warehouse).awaitTermination()
+
+
+@pytest.mark.usefixtures("either_size")
+def test_log_entries_cross_one_shuffle_and_are_parsed_after_it(warehouse, tmp_path):
+    # The log lines are made up for the test.
+    lines = [(1, number, "2025-03-01 08:00:00,000 INFO app - ready") for number in range(3)]
+    with plans_written_to("live_log_entries") as plans:
+        ship_lines(warehouse, tmp_path / "inbox", lines[:2], lines[1:])
+    assert len(plans) == 2
+    for plan in plans:
+        path_of_lines = plan.partition("FileScan")[0]
+        assert re.findall("Generate|Exchange", path_of_lines) == ["Generate", "Exchange"]
+    assert values_of(warehouse.read("live_log_entries"), "line_no") == [0, 1, 2]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_odd_and_repeated_log_lines_are_each_stored_once(warehouse, tmp_path):
+    # The log lines, damaged ones included, are made up for the test.
+    entries = [
+        (None, None, "2025-03-01 00:00:00,000 INFO app - no key"),
+        (1, None, "2025-03-01 23:59:59,999 WARNING app - no number"),
+        (1, 1, "METRIC 2025-03-02 00:00:00,000 INFO metrics - record_count=3"),
+    ]
+    impossible = ("2025-02-30 08:00:00", "2025-03-01 24:00:00", "0000-03-01 08:00:00")
+    texts = [None, "", "2025-03-01 cut", "0001-01-01 cut", *(f"{time},000 INFO app - never" for time in impossible)]
+    others = [(2, number, text) for number, text in enumerate(texts)]
+    ship_lines(warehouse, tmp_path / "inbox", others[:2], entries[:2] * 2, [], (entries + others) * 2)
+    assert rows_of(warehouse.read("live_log_entries"), "log_file_id", "line_no", "log_date", "level", "message") == [
+        (None, None, at(0).date(), "INFO", "no key"),
+        (1, None, at(0).date(), "WARN", "no number"),
+        (1, 1, at(1).date(), "INFO", "record_count=3"),
+    ]
+    assert rows_of(warehouse.read("live_log_rejects"), "log_file_id", "line_no", "line") == others
+
+
 def test_run_tracking_only_adds_to_what_is_stored(spark, warehouse, awkward_dir):
     queries.stream_run_tracking(spark, awkward_dir, warehouse.root)
     states = warehouse.table("live_run_states")
