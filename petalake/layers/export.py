@@ -37,10 +37,15 @@ def check_copies(copies: Mapping[str, DataFrame], folder: str, run: JobRun) -> N
         columns = copy.columns if in_catalog else stored_columns(copy.sparkSession, f"{folder}/{route}", route)
         complete = set(FLOWER_COLUMNS) <= set(columns)
         # A copy that lacks a column may not be readable at all.
-        checks = {"required_columns": complete} | ({"not_empty": not copy.isEmpty()} if complete else {})
+        checks = {"required_columns": complete} | ({"not_empty": _has_rows(copy)} if complete else {})
         run.report_quality(f"export_{route}", all(checks.values()), checks)
 
 
+def _has_rows(copy: DataFrame) -> bool:
+    """Stops at the first split that has a row, whereas ``isEmpty`` starts a task on every split."""
+    return bool(copy.select().take(1))
+
+
 def fingerprints(copies: Mapping[str, DataFrame]) -> DataFrame:
     """Figures per route and species that would differ if a route lost nulls, NaN, padding or precision."""
     measures = [F.col(measure) for measure in MEASURES]

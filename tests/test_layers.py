@@ -199,6 +199,32 @@ def test_an_export_that_lost_a_column_fails_its_check(spark, warehouse, tmp_path
     assert [passed for _, passed in verdicts] == [True, False]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_checking_an_export_does_not_open_all_its_files(spark, warehouse, tmp_path, file_format):
+    write_folder(frame(spark, FLOWER, FLOWERS).repartition(16), f"{tmp_path}/{file_format}", file_format)
+    copy = read_folder(spark, f"{tmp_path}/{file_format}", file_format, FLOWER)
+    tracker = spark.sparkContext.statusTracker()
+
+    def job_ids():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    earlier = job_ids()
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), Monitor(warehouse).job("export") as run:
+        export.check_copies({file_format: copy}, str(tmp_path), run)
+    stages = {stage for job in job_ids() - earlier for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(tracker.getStageInfo(stage).numCompletedTasks for stage in stages) == 2
+
+
+@pytest.mark.parametrize("count", [0, 2])
+def test_an_export_of_repeated_null_rows_passes_its_check_but_an_empty_one_fails(spark, warehouse, tmp_path, count):
+    folder = str(tmp_path / "exports")
+    copies = export.export_copies(frame(spark, FLOWER, [{}] * count), folder, f"null_rows_{count}")
+    with Monitor(warehouse).job("export") as run:
+        export.check_copies(copies, folder, run)
+    assert values_of(Monitor(warehouse).calls().where("kind = 'quality'"), "passed") == [count > 0] * 4
+
+
 def test_the_gate_ignores_arrival_order_and_lists_what_it_refused(spark, warehouse, awkward_dir):
     measurements = read_input(spark, awkward_dir, "measurements")
     comes_first = F.col("batch_id").isin("b2", "b4")
