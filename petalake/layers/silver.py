silver_upsert: pick each specimen's current row once, on read

Symptom: Merging measurements shuffled over ten times the bytes of the input.
Evidence: On 2.4 million rows (22 MB), the loads shuffled 78 MB to pick each specimen's newest row and 72 MB to group the files by day, and the read shuffled 78 MB to pick the newest row again.
Fix: A load appends its clean rows through the shuffle by day alone and leaves the choice to the read and to compaction; its write tasks aim at half the usual bytes, since rows in arrival order compress better.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 450 -> 356 s, shuffle 2.66 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.54 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1583 -> 1187 s, shuffle 16.43 -> 9.76 GB, spill 2.60 -> 2.33 GB, read 3.73 -> 3.24 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 1107 -> 1141 MB; with hot keys, at 1 GB of input CPU 414 -> 334 s, shuffle 2.66 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -17,6 +17,7 @@ from petalake.operators.merge import clustered, compact
 from petalake.quality.reporting import publish_checked
 from petalake.quality.rules import SILVER_RULES
 from petalake.schemas import FLOWER_COLUMNS, LABEL, MEASURES
+from petalake.session import configured, shuffle_task_bytes
 from petalake.sources.scratch import scratch_scope, snapshot
 from petalake.sources.tables import Load
 from petalake.sources.warehouse import Warehouse
@@ -97,11 +98,16 @@ def merge_specimens(
 ) -> None:
     """Merge clean rows into the table behind ``current_specimens``. Order and repeats of loads do not matter.
 
-    A load only appends its newest row of each specimen, so it costs what it brings, however scattered its
-    corrections are. A day is folded once ``max_pieces`` loads have added to it; with 0, the whole table is.
+    A load only appends its rows, so it costs what it brings, however scattered its corrections are. Readers pick
+    the newest row of each specimen anyway, so a load spends no shuffle on that. A day is folded once
+    ``max_pieces`` loads have added to it; with 0, the whole table is.
     """
     table = warehouse.table(target, partition_by="ingestion_date")
-    table.append(clustered(_current_rows(clean_rows(bronze)), table), load)
+    changes = _with_ingestion_date(clean_rows(bronze).select("specimen_id", *_RECENCY))
+    # Rows in order of arrival compress well, so tasks and files of the usual size would take more memory to sort.
+    task_bytes = shuffle_task_bytes(bronze.sparkSession) // 2
+    with configured(bronze.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}):
+        table.append(clustered(changes, table), load)
     compact(table, max_pieces, fold=_current_rows)
 
 
@@ -112,4 +118,8 @@ def current_specimens(warehouse: Warehouse, name: str = "silver_changes") -> Dat
 
 def _current_rows(rows: DataFrame) -> DataFrame:
     newest = rows.groupBy("specimen_id").agg(F.max(F.struct(*_RECENCY)).alias("row")).select("specimen_id", "row.*")
-    return newest.withColumn("ingestion_date", utc_date(F.col("ingestion_timestamp")))
+    return _with_ingestion_date(newest)
+
+
+def _with_ingestion_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ingestion_date", utc_date(F.col("ingestion_timestamp")))

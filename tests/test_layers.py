@@ -17,7 +17,17 @@ from petalake.sources.exports import read_folder, write_folder
 from petalake.sources.inputs import read_input
 from petalake.sources.tables import Load
 from tests.odd_tables import csv_text, delivered_files, sound_flowers
-from tests.support import assert_matches_sql, at, events_of, frame, rows_of, values_of, write_inputs, write_records
+from tests.support import (
+    assert_matches_sql,
+    at,
+    events_of,
+    frame,
+    plans_written_to,
+    rows_of,
+    values_of,
+    write_inputs,
+    write_records,
+)
 
 FLOWERS = sound_flowers(Random(0))
 
@@ -109,6 +119,23 @@ def test_older_rows_in_a_later_load_replace_nothing(spark, warehouse, awkward_di
     assert_matches_sql(shown, sql.CURRENT_SPECIMENS, awkward_dir)
 
 
+def test_a_load_of_specimens_takes_one_shuffle(spark, warehouse, awkward_dir):
+    with plans_written_to("silver_changes") as plans:
+        silver.merge_specimens(warehouse, read_input(spark, awkward_dir, "measurements"))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_null_keys_ties_and_repeats_within_a_load_leave_one_current_row(spark, warehouse):
+    columns = ("specimen_id", "ingestion_timestamp", "batch_id", "sepal_length")
+    current = [(None, at(1), "a", 1.0), (1, at(0), "b", 2.0), (2, None, None, 1.0), (3, at(0), "", 1.0)]
+    older = [(None, at(0), "b", 9.0), (1, at(0), "a", 9.0), (1, at(0), "b", 1.0), (3, None, "z", 9.0)]
+    unclean = [(3, at(5), "z", None), (4, at(5), "z", 0.0)]
+    for load in ([], (older + current + unclean) * 2):
+        records = ({**FLOWERS[0], **dict(zip(columns, row))} for row in load)
+        silver.merge_specimens(warehouse, frame(spark, MEASUREMENTS, records))
+    assert rows_of(silver.current_specimens(warehouse), *columns) == current
+
+
 def test_replayed_loads_are_not_counted_twice_in_the_gold_history(spark, warehouse, awkward_dir):
     queries.gold_incremental_refresh(spark, awkward_dir, warehouse.root, loads=2)
     again = queries.gold_incremental_refresh(spark, awkward_dir, warehouse.root, loads=2)
